@@ -11,6 +11,8 @@ Keys = str | Sequence[str]
 
 # New ids are dealt out in this many independent lanes, picked by four hex digits of the key's MD5.
 ID_LANES = 16**4
+# 64-bit words in the filter of `narrowed`; ten million keys let about 1% of other rows through.
+FILTER_WORDS = 1 << 21
 
 
 def _names(keys: Keys) -> list[str]:
@@ -69,9 +71,25 @@ def missing(rows: DataFrame, other: DataFrame, keys: Keys) -> DataFrame:
     return flag_matching(rows, other, keys, "_found").where(~F.col("_found")).drop("_found")
 
 
-def unseen(batch: DataFrame, table: DataFrame, keys: Keys) -> DataFrame:
-    """As `missing`, for a table far larger than the batch: a small batch leaves it unshuffled."""
-    return missing(batch, matching(table.select(*_names(keys)), batch, keys), keys)
+def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The table without most rows whose key is not in the batch, at the cost of a scan.
+
+    This keeps a large table out of the shuffle of an exact join with a small batch. The batch's
+    keys set bits in a Bloom filter (Bloom, 1970) of at most `FILTER_WORDS` rows, which bounds the
+    broadcast for any batch: one that is too large for the filter merely lets more rows through.
+    """
+    digest = f"xxhash64(`{key}`)"
+    word = F.expr(f"pmod({digest}, {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({digest} >> {n} & 63))" for n in (40, 46, 52, 58)))
+    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    all_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return table.join(F.broadcast(words), all_set, "left_semi")
+
+
+def unseen(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows of a batch of distinct keys that a much larger table lacks."""
+    known = narrowed(table.select(key), batch, key).distinct().withColumn("_known", F.lit(True))
+    return batch.join(known, key, "left").where(F.col("_known").isNull()).drop("_known")
 
 
 def apply_changes(table: DataFrame, changes: DataFrame, keys: Keys) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.addresses import both_ends, has_address_length, is_filled
 from ledgerloom.functions.keys import document_id
-from ledgerloom.operators.keyed import first_per_key, matching, union_all
+from ledgerloom.operators.keyed import first_per_key, narrowed, union_all
 from ledgerloom.schemas import RAW_TRANSACTIONS
 
 # The order in which writes reach the store.
@@ -22,7 +22,7 @@ def current_documents(documents: DataFrame, key: str) -> DataFrame:
 
 def with_stored_document(batch: DataFrame, documents: DataFrame, key: str) -> DataFrame:
     """Add the struct `stored`, the current document or null, to a batch of distinct keys."""
-    found = current_documents(matching(documents, batch, key), key)
+    found = current_documents(narrowed(documents, batch, key), key)
     return batch.join(found.select(key, F.struct(*documents.columns).alias("stored")), key, "left")
 
 

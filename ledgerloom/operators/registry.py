@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.addresses import is_filled, looks_like_address, normalize_address
 from ledgerloom.functions.keys import document_id
 from ledgerloom.functions.times import instant
-from ledgerloom.operators.keyed import attach, first_per_key, matching, unseen
+from ledgerloom.operators.keyed import attach, first_per_key, narrowed, unseen
 from ledgerloom.operators.ordered import running, running_sum
 from ledgerloom.operators.raw_store import with_stored_document
 from ledgerloom.schemas import RAW_WALLETS
@@ -154,7 +154,7 @@ def request_history(requests: DataFrame) -> DataFrame:
 def lookup_wallets(wallets: DataFrame, requests: DataFrame) -> DataFrame:
     """The document that each lookup request finds under its lower-cased address, if any."""
     lookups = lowered_requests(requests, "lookup").select("request_id", "address")
-    found = first_per_key(matching(wallets, lookups, "address"), "address", F.col("doc_id"))
+    found = first_per_key(narrowed(wallets, lookups, "address"), "address", F.col("doc_id"))
     answered = attach(lookups.distinct(), found, "address", "inner")
     return answered.select("request_id", *RAW_WALLETS.columns)
 

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from ledgerloom.operators.decode import NATIVE
-from ledgerloom.operators.keyed import matching
+from ledgerloom.operators.keyed import narrowed
 from ledgerloom.operators.raw_store import current_documents
 from ledgerloom.operators.registry import FETCH_LIMIT, LIST_LIMIT
 from ledgerloom.operators.warehouse import FEEDS, Feed, incremental_extract, read_cursor
@@ -62,10 +62,10 @@ def fetch_and_sync_cycle(
 
 
 def _current_changes(raw: Store, feed: Feed, cursor: datetime | None) -> DataFrame:
-    """The current document of each key written since the cursor; an ingest maintains no other."""
+    """The current documents, the only ones that an ingest maintains, that may be past the cursor."""
     documents = raw.read(feed.source)
     changed = incremental_extract(documents, feed, cursor)
-    return current_documents(matching(documents, changed, feed.key), feed.key)
+    return current_documents(narrowed(documents, changed, feed.key), feed.key)
 
 
 def reload_and_rebuild_marts(

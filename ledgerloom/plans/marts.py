@@ -43,6 +43,7 @@ SUMMARIZED_ROWS = Table(
     {**STAGED_TRANSACTION, "transaction_date": "date"},
     key=("transaction_hash",),
 )
+_REPAIRED_THROUGH = "summary_repaired_through"
 # A model's control total sums the first of these columns that it has.
 _CONTROL_COLUMNS = ("value_eth", "total_volume_eth", "net_balance_eth")
 
@@ -151,15 +152,21 @@ def append_write(staged: DataFrame, marts: Store, as_of: datetime) -> Append:
     return Append(TRANSACTIONS_APPEND, incremental.rows_to_append(staged, _append_mark(marts), as_of))
 
 
-def repair_daily_summary(loads: DataFrame, marts: Store, as_of: datetime) -> None:
-    """Rewrite just the dates on which warehouse rows start or stop counting.
+def repair_daily_summary(transactions: DataFrame, marts: Store, as_of: datetime) -> None:
+    """Rewrite just the dates on which rows start or stop counting, so as to equal a full build.
 
-    `loads` may be the whole warehouse or only the rows loaded since the last repair. Either way
-    the summary ends up with the measures of a full build.
+    Loads reach the warehouse whole and in time order. So a repair reads only the rows from the
+    newest load that the last one saw, and those without a load time.
     """
-    arrivals = staging.stage_transactions(loads)
+    loaded_at = F.col("loaded_at")
+    if seen := marts.mark(_REPAIRED_THROUGH):
+        since = instant(datetime.fromisoformat(seen))
+        transactions = transactions.where(loaded_at.isNull() | (loaded_at >= since))
+    newest = transactions.where(loaded_at <= instant(as_of)).agg(F.max(loaded_at)).first()[0]
+    arrivals = staging.stage_transactions(transactions)
     with cached(incremental.restage(marts.read(SUMMARIZED_ROWS), arrivals)) as changes:
-        marts.commit(*repair_writes(changes, marts, as_of))
+        marks = {_REPAIRED_THROUGH: newest.isoformat() if newest else seen}
+        marts.commit(*repair_writes(changes, marts, as_of), marks=marks)
 
 
 def repair_writes(changes: DataFrame, marts: Store, as_of: datetime) -> list[Upsert]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators import registry
-from ledgerloom.operators.keyed import flag_matching, matching, union_all
+from ledgerloom.operators.keyed import flag_matching, matching, narrowed, union_all
 from ledgerloom.schemas import RAW_WALLETS, TIME, Table
 from ledgerloom.sources.scratch import cached
 from ledgerloom.sources.store import Store, Upsert
@@ -44,7 +44,7 @@ def stream_wallet_registry(
 
 
 def _merged_history(arrived: DataFrame, wallets: DataFrame, history: DataFrame) -> DataFrame:
-    stored = matching(wallets.select("address"), arrived, "address")
+    stored = narrowed(wallets, arrived, "address")
     flagged = flag_matching(arrived, stored, "address", "was_stored")
     return (
         flagged.unionByName(matching(history, arrived, "address"))

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.functions.times import utc_now
+from ledgerloom.functions.times import instant, utc_now
 from ledgerloom.operators import warehouse as steps
-from ledgerloom.operators.keyed import assign_row_ids, attach, highest, matching, union_all
+from ledgerloom.operators.keyed import matching, narrowed, union_all
 from ledgerloom.operators.warehouse import TRANSACTION_FEED, WALLET_FEED
 from ledgerloom.plans.sync import refusals, wallet_merge
 from ledgerloom.schemas import DWH_TRANSACTIONS, Table
@@ -20,7 +20,7 @@ from ledgerloom.streaming.batches import Commit, apply_batches
 # For each hash that the stream has accepted: its oldest document so far and, if the stream itself
 # inserted the warehouse row, that row's id.
 SYNCED_HASHES = Table(
-    "synced_hashes", {"hash": "string", "doc_id": "string", "inserted_id": "bigint"}, key=("hash",)
+    "synced_hashes", {"hash": "string", "doc_id": "string", "id": "bigint"}, key=("hash",)
 )
 _WALLET_CURSOR = "stream_sync_wallets"
 
@@ -44,17 +44,20 @@ def stream_sync(
         wallets = steps.incremental_extract(read_wallets(), WALLET_FEED, cursor)
         cursor = steps.advance_sync_cursor(cursor, wallets.agg(F.max("last_updated")).first()[0])
 
-        accepted = steps.conform_to_warehouse(batch, TRANSACTION_FEED, now)
-        with (
-            cached(steps.one_offer_per_key(accepted, TRANSACTION_FEED)) as offers,
-            cached(_oldest_so_far(offers, target, warehouse.read(SYNCED_HASHES))) as oldest,
-        ):
-            written = oldest.withColumn("id", F.col("inserted_id")).dropna(subset=["id"])
-            touched = attach(target.drop("loaded_at"), offers.select("hash", "loaded_at"), "hash", "inner")
-            changes = union_all([written, touched.join(written.select("id"), "id", "left_anti")])
+        offers = steps.conform_to_warehouse(batch, TRANSACTION_FEED, now)
+        oldest = _oldest_so_far(offers, target, warehouse.read(SYNCED_HASHES))
+        with cached(oldest):
+            is_stored, is_own = F.col("is_stored").isNotNull(), F.col("id").isNotNull()
+            inserts = steps.with_new_ids(oldest.where(~is_stored), target, TRANSACTION_FEED)
+            corrections = oldest.where(is_own)
+            touched = (
+                matching(narrowed(target, offers, "hash"), offers, "hash")
+                .join(corrections.select("id"), "id", "left_anti")
+                .withColumn("loaded_at", instant(now))
+            )
             commit(
-                Upsert(DWH_TRANSACTIONS, changes),
-                Upsert(SYNCED_HASHES, oldest),
+                Upsert(DWH_TRANSACTIONS, union_all([inserts, corrections, touched])),
+                Upsert(SYNCED_HASHES, inserts.unionByName(oldest.where(is_stored))),
                 wallet_merge(wallets, warehouse, now),
                 refusals({WALLET_FEED: wallets, TRANSACTION_FEED: batch}),
                 marks={_WALLET_CURSOR: cursor and cursor.isoformat()},
@@ -64,14 +67,15 @@ def stream_sync(
 
 
 def _oldest_so_far(offers: DataFrame, target: DataFrame, synced: DataFrame) -> DataFrame:
-    """The offers that are the oldest document yet of their hash, with `inserted_id` settled."""
-    earlier = matching(synced, offers, "hash").withColumnRenamed("doc_id", "earlier_doc_id")
-    stored = matching(target.select("hash"), offers, "hash").distinct()
-    oldest = (
-        offers.join(earlier, "hash", "left")
+    """The offers that are the oldest document yet of their hash.
+
+    `is_stored` is null for a new hash, and `id` unless an earlier batch inserted the hash's row.
+    """
+    earlier = narrowed(synced, offers, "hash").withColumnRenamed("doc_id", "earlier_doc_id")
+    stored = narrowed(target.select("hash"), offers, "hash").distinct()
+    return (
+        steps.one_offer_per_key(offers, TRANSACTION_FEED)
+        .join(earlier, "hash", "left")
         .where(F.col("earlier_doc_id").isNull() | (F.col("doc_id") < F.col("earlier_doc_id")))
         .join(stored.withColumn("is_stored", F.lit(True)), "hash", "left")
     )
-    is_new = F.col("is_stored").isNull()
-    inserts = assign_row_ids(oldest.where(is_new), "hash", highest(target, "id"), "inserted_id")
-    return oldest.where(~is_new).unionByName(inserts).select(*offers.columns, "inserted_id")
