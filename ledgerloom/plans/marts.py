@@ -163,8 +163,7 @@ def repair_daily_summary(transactions: DataFrame, marts: Store, as_of: datetime)
         since = instant(datetime.fromisoformat(seen))
         transactions = transactions.where(loaded_at.isNull() | (loaded_at >= since))
     newest = transactions.where(loaded_at <= instant(as_of)).agg(F.max(loaded_at)).first()[0]
-    arrivals = staging.stage_transactions(transactions)
-    with cached(incremental.restage(marts.read(SUMMARIZED_ROWS), arrivals)) as changes:
+    with cached(incremental.restage(marts.read(SUMMARIZED_ROWS), transactions)) as changes:
         marks = {_REPAIRED_THROUGH: newest.isoformat() if newest else seen}
         marts.commit(*repair_writes(changes, marts, as_of), marks=marks)
 

@@ -10,7 +10,7 @@ from ledgerloom.functions.times import utc_now
 from ledgerloom.operators import incremental
 from ledgerloom.operators import marts as models
 from ledgerloom.operators.keyed import matching, union_all
-from ledgerloom.operators.staging import stage_transactions, stage_wallets
+from ledgerloom.operators.staging import stage_wallets
 from ledgerloom.plans.marts import SUMMARIZED_ROWS, append_write, repair_writes
 from ledgerloom.schemas import AMOUNT, STAGED_TRANSACTION, TIME, WALLET_ACTIVITY, Table
 from ledgerloom.sources.scratch import cached
@@ -44,10 +44,7 @@ def stream_marts(
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         now = clock()
-        with (
-            cached(stage_transactions(batch)) as arrivals,
-            cached(incremental.restage(marts.read(SUMMARIZED_ROWS), arrivals)) as changes,
-        ):
+        with cached(incremental.restage(marts.read(SUMMARIZED_ROWS), batch)) as changes:
             commit(*repair_writes(changes, marts, now), append_write(changes, marts, now))
 
     return apply_batches(loads, marts, "stream_marts", apply, interval)
@@ -62,29 +59,30 @@ def stream_wallet_activity(
 ) -> StreamingQuery:
     """After each batch, rewrite the activity of just the wallets that gain or lose a row.
 
-    On every start the table is laid out anew for the given warehouse `wallets` from the stored
-    totals, so idle wallets, and those registered since the last start, have their row.
+    The first batch after a start lays the table out anew for the given warehouse `wallets`, from
+    the stored totals, so that idle wallets and those registered since the last start have a row.
     """
-    staged_wallets = stage_wallets(wallets)
+    staged_wallets, is_laid_out = stage_wallets(wallets), False
 
     def activity(of_wallets: DataFrame, totals: DataFrame) -> DataFrame:
         return models.wallet_activity(models.wallet_transaction_totals(of_wallets, totals), clock())
 
     def apply(batch: DataFrame, commit: Commit) -> None:
+        nonlocal is_laid_out
         counted, stored_totals = marts.read(COUNTED_ROWS), marts.read(ADDRESS_TOTALS)
         with (
-            cached(stage_transactions(batch)) as arrivals,
-            cached(incremental.restage(counted, arrivals)) as changes,
+            cached(incremental.restage(counted, batch)) as changes,
             cached(incremental.updated_address_totals(stored_totals, counted, changes)) as totals,
         ):
             losers = incremental.wallets_with_losses(changes)
-            touched = matching(staged_wallets, union_all([totals, losers]), "wallet_address")
-            commit(
-                Upsert(COUNTED_ROWS, changes),
-                Upsert(ADDRESS_TOTALS, totals, replacing=losers),
-                Upsert(WALLET_ACTIVITY, activity(touched, totals)),
-            )
+            touched = union_all([totals, losers])
+            if is_laid_out:
+                of_wallets = matching(staged_wallets, touched, "wallet_address")
+                write = Upsert(WALLET_ACTIVITY, activity(of_wallets, totals))
+            else:
+                all_totals = totals.unionByName(missing(stored_totals, touched, "wallet_address"))
+                write = Replace(WALLET_ACTIVITY, activity(staged_wallets, all_totals))
+            commit(write, Upsert(COUNTED_ROWS, changes), Upsert(ADDRESS_TOTALS, totals, losers))
+        is_laid_out = True
 
-    marts.refresh()
-    marts.commit(Replace(WALLET_ACTIVITY, activity(staged_wallets, marts.read(ADDRESS_TOTALS))))
     return apply_batches(loads, marts, "stream_wallet_activity", apply, interval)

@@ -127,7 +127,8 @@ def tables(seed: int) -> dict[schemas.Table, list[dict]]:
     def response(number: int) -> dict:
         owner = pick([address for address in ADDRESSES if address is not None] + ["0x" + "f" * 40])
         action = pick(["txlist", "txlist", "txlist", "tokentx", "tokentx", "TXLIST"])
-        block = random.randrange(1000)
+        fetched_at = moment()
+        block = 10 * fetched_at.timetuple().tm_yday + random.randrange(30)
         items = [item(owner, block) for _ in range(pick([0, 1, 2, 3, 4, 5, 6, 100]))]
         # Only tokens get vast amounts, since a ledger's ETH total has to fit its column.
         for each in items:
@@ -138,7 +139,7 @@ def tables(seed: int) -> dict[schemas.Table, list[dict]]:
             "response_id": number,
             "wallet_address": owner,
             "api_action": action,
-            "fetched_at": moment(),
+            "fetched_at": fetched_at,
             "body": BROKEN_BODIES[number] if number < len(BROKEN_BODIES) else body,
         }
 

@@ -3,10 +3,11 @@
 import json
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom import schemas
 from ledgerloom.operators.staging import stage_transactions
 from ledgerloom.schemas import Table
+from ledgerloom.sources.store import Store
 
 A, B, C, D, E = ("0x" + letter * 40 for letter in "abcde")
 NOW = datetime(2024, 4, 1)
@@ -107,10 +109,11 @@ def write_snapshot(folder: Path, tables: Mapping[Table, Iterable[Mapping]]) -> s
 
 
 def land(folder: Path, table: Table, rows: Iterable[Mapping]) -> None:
-    """Add one file to a table's landing folder."""
+    """Add one file to a table's landing folder, whole, as a running stream may be watching."""
     files = folder / f"{table.name}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), files / f"part-{len(list(files.iterdir()))}.parquet")
+    pq.write_table(arrow_table(table, rows), files / ".draft")
+    (files / ".draft").rename(files / f"part-{len(list(files.iterdir()))}.parquet")
 
 
 def run_sql(snapshot: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
@@ -165,4 +168,13 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan as adaptive execution finally ran it."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().toString().rsplit("== Initial Plan ==", 1)[0]
+
+
+class Stopped(Exception):
+    """Stands for the end of a job's process."""
+
+
+def stopping(store: Store) -> AbstractContextManager:
+    """Make jobs on the store stop at the worst time: with all files written but none published."""
+    return mock.patch.object(store._files, "create_text", side_effect=Stopped)
