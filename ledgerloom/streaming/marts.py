@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.functions.times import utc_now
 from ledgerloom.operators import incremental
 from ledgerloom.operators import marts as models
-from ledgerloom.operators.keyed import matching, union_all
+from ledgerloom.operators.keyed import matching, missing, union_all
 from ledgerloom.operators.staging import stage_wallets
 from ledgerloom.plans.marts import SUMMARIZED_ROWS, append_write, repair_writes
 from ledgerloom.schemas import AMOUNT, STAGED_TRANSACTION, TIME, WALLET_ACTIVITY, Table
