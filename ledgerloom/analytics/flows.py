@@ -14,7 +14,6 @@ from ledgerloom.functions.amounts import (
 from ledgerloom.operators.calendar import fill_calendar
 from ledgerloom.operators.keyed import top_per_key
 from ledgerloom.operators.ordered import flag_upper_half
-from ledgerloom.operators.raw_store import ARRIVAL
 from ledgerloom.operators.staging import (
     dated_with_wallet,
     has_failed,
@@ -119,36 +118,6 @@ def top_counterparties(staged: DataFrame, limit: int = 5) -> DataFrame:
     )
 
 
-def distinct_token_transfers(sightings: DataFrame) -> DataFrame:
-    """Decoded token items with those of overlapping pages merged, each as it was last seen.
-
-    The hash alone will not do as a key, because one transaction can move tokens in several legs.
-    """
-    identity = ["wallet_address", "contract_address", "hash", "from_address", "to_address", "value_raw"]
-    return (
-        sightings.withColumn("contract_address", F.lower("contract_address"))
-        .where(is_filled(F.col("contract_address")))
-        .groupBy(*identity)
-        .agg(F.max_by("amount", F.struct(*ARRIVAL)).alias("amount"))
-    )
-
-
-def wallet_token_flows(sightings: DataFrame) -> DataFrame:
-    """Each wallet's flows per token contract. An amount or a total that is too large is null."""
-    amount = F.col("amount")
-    return (
-        distinct_token_transfers(sightings)
-        .groupBy("wallet_address", "contract_address")
-        .agg(
-            F.count("*").alias("transfer_count"),
-            F.count_if(amount.isNull()).alias("oversized_count"),
-            F.try_sum(or_zero(F.when(is_sender(), amount))).alias("sent_amount"),
-            F.try_sum(or_zero(F.when(is_receiver(), amount))).alias("received_amount"),
-        )
-        .withColumn("net_amount", exact_difference(F.col("received_amount"), F.col("sent_amount")))
-    )
-
-
 def daily_gas_fees(staged: DataFrame, outline: DataFrame | None = None) -> DataFrame:
     """Per date, the fees paid and wasted on failures, and the weighted and exact median gas price.
 

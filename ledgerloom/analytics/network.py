@@ -1,21 +1,22 @@
 """The transfer network as a whole: its separate parts, and its most important addresses.
 
 Both algorithms iterate on numbered addresses, which shuffle at a fraction of the size of their
-text, and write every step to the shared folder, so a lost executor costs at most one step.
+text. They write their state to the shared folder as they go, so a lost executor costs a few steps.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.addresses import both_ends, is_filled
-from ledgerloom.operators.keyed import assign_row_ids, attach, union_all
+from ledgerloom.operators.keyed import assign_row_ids, attach, flag_matching
 from ledgerloom.operators.staging import has_failed
-from ledgerloom.sources.scratch import cached, materialize
+from ledgerloom.sources.scratch import Scratch, materialize
 
 DAMPING = 0.85
 RANK_ITERATIONS = 20
-# The outgoing links of a hub are spread over lanes of about this many.
-LINKS_PER_LANE = 10_000
+ITERATIONS_PER_WRITE = 5
+# The node that holds the score which is spread evenly over all addresses. These count from 1.
+_POOL = 0
 
 
 def transfer_links(staged: DataFrame) -> DataFrame:
@@ -55,19 +56,19 @@ def address_clusters(staged: DataFrame) -> DataFrame:
     into whichever of itself and its neighbours hashes lowest. The graph shrinks by a constant
     factor each time, so even a long relay chain takes only logarithmically many steps.
     """
-    pairs = materialize(undirected(transfer_links(staged)))
-    numbers = materialize(_number_addresses(pairs))
     between_nodes = F.col("source") != F.col("target")
-    links = materialize(_relabel(pairs.where(between_nodes), numbers))
+    # On one 64-bit number xxhash64 is a permutation, so unrelated nodes never share a label.
+    lowest = F.min(F.least(F.xxhash64("source"), F.xxhash64("target"))).alias("label")
+    with Scratch(staged.sparkSession) as scratch:
+        pairs = scratch.table(undirected(transfer_links(staged)))
+        numbers = scratch.table(_number_addresses(pairs))
+        links = scratch.table(_relabel(pairs.where(between_nodes), numbers))
+        merges = [numbers.toDF("node", "label")]
+        while not links.isEmpty():
+            merges.append(both_directions(links).groupBy(F.col("source").alias("node")).agg(lowest))
+            links = scratch.table(undirected(_relabel(links, merges[-1]).where(between_nodes)))
+        members = materialize(_final_labels(merges).toDF("address", "step", "label"))
 
-    merges = [numbers.toDF("node", "label")]
-    while not links.isEmpty():
-        # On one 64-bit number xxhash64 is a permutation, so unrelated nodes never share a label.
-        lowest = F.min(F.least(F.xxhash64("source"), F.xxhash64("target"))).alias("label")
-        merges.append(both_directions(links).groupBy(F.col("source").alias("node")).agg(lowest))
-        links = materialize(undirected(_relabel(links, merges[-1]).where(between_nodes)))
-
-    members = materialize(_final_labels(merges).toDF("address", "step", "label"))
     clusters = members.groupBy("step", "label").agg(
         F.min("address").alias("cluster_address"), F.count("*").alias("cluster_size")
     )
@@ -98,65 +99,53 @@ def address_rank(
     so the scores sum to 1. `is_watched` tells which hubs are not yet among the staged `wallets`.
     """
     moved = transfer_links(staged).where(~has_failed() & (F.col("source") != F.col("target")))
-    pairs = materialize(moved.groupBy("source", "target").agg(F.count("*").alias("transfers")))
-    nodes = materialize(_ranked_nodes(pairs))
-    size = nodes.count()
-    edges = _edges_in_lanes(pairs, nodes).repartition("source", "lane")
-
-    # A score is what the node received along edges plus `base`, which is equal for all nodes.
-    blank = nodes.select("node", "lanes", F.lit(0.0).alias("received"))
-    scores, base = blank, 1 / max(size, 1)
-    with cached(edges.sortWithinPartitions("source", "lane")) as edges:
-        for _ in range(iterations if size else 0):
-            senders = scores.where(F.col("lanes") > 0).select(
-                F.col("node").alias("source"),
-                F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"),
-                (F.col("received") + base).alias("score"),
-            )
-            sent = edges.join(senders, ["source", "lane"]).select(
-                F.col("target").alias("node"),
-                (DAMPING * F.col("score") * F.col("share")).alias("received"),
-            )
-            scores = materialize(
-                union_all([blank, sent])
-                .groupBy("node")
-                .agg(F.max("lanes").alias("lanes"), F.sum("received").alias("received"))
-            )
-            base = (1 - scores.agg(F.sum("received")).first()[0]) / size
-
-    watched = wallets.select(F.col("wallet_address").alias("address")).distinct()
-    return (
-        nodes.join(scores, "node")
-        .join(watched.withColumn("watched", F.lit(True)), "address", "left")
-        .select(
-            "address",
-            (F.col("received") + base).alias("score"),
-            F.col("watched").isNotNull().alias("is_watched"),
+    score, is_pool = F.col("score"), F.col("node") == _POOL
+    with Scratch(staged.sparkSession) as scratch:
+        pairs = scratch.table(moved.groupBy("source", "target").count())
+        nodes = scratch.table(_ranked_nodes(pairs))
+        size = max(nodes.count(), 1)
+        flows = scratch.table(_score_flows(pairs, nodes))
+        # Being spread evenly, the pool passes its score on as the average address does.
+        from_pool = flows.groupBy("target").agg(
+            F.lit(_POOL).alias("node"), (F.sum("share") / size).alias("share")
         )
-    )
-
+        flows = flows.unionByName(scratch.table(from_pool))
+
+        scores = staged.sparkSession.sql(f"select {_POOL}L as node, 1D as score")
+        for done in range(1, iterations + 1):
+            scores = (
+                attach(flows, scores, "node", "inner")
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.sum(score * F.col("share")).alias("score"))
+            )
+            if done % ITERATIONS_PER_WRITE == 0 or done == iterations:
+                scores = scratch.table(scores, "scores")
 
-def _ranked_nodes(pairs: DataFrame) -> DataFrame:
-    """Each address with its number, its outgoing transfers and the lanes that they take."""
-    sends = F.col("address") == F.col("source")
-    addresses = (
-        pairs.withColumn("address", F.explode(F.array("source", "target")))
-        .groupBy("address")
-        .agg(
-            F.sum(F.when(sends, F.col("transfers"))).alias("outgoing"),
-            F.ceil(F.count_if(sends) / LINKS_PER_LANE).cast("int").alias("lanes"),
+        pooled = scores.where(is_pool).agg(F.sum(score)).scalar()
+        ranked = nodes.join(scores, "node", "left").select(
+            "address", (F.zeroifnull(score) + pooled / size).alias("score")
         )
-    )
-    return assign_row_ids(addresses, "address", 0, "node")
+        watched = wallets.select(F.col("wallet_address").alias("address"))
+        return materialize(flag_matching(ranked, watched, "address", "is_watched"))
 
 
-def _edges_in_lanes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Numbered edges with the `share` of their sender's score that they carry."""
-    from_nodes = attach(pairs, nodes.withColumnRenamed("address", "source"), "source", "inner").select(
-        F.col("node").alias("source"),
-        F.pmod(F.hash("target"), F.col("lanes")).alias("lane"),
-        (F.col("transfers") / F.col("outgoing")).alias("share"),
+def _ranked_nodes(pairs: DataFrame) -> DataFrame:
+    """Each address with its number, and its `outgoing` transfers if it has any."""
+    sent = F.when(F.col("address") == F.col("source"), F.col("count"))
+    ends = pairs.withColumn("address", F.explode(F.array("source", "target")))
+    addresses = ends.groupBy("address").agg(F.sum(sent).alias("outgoing"))
+    return assign_row_ids(addresses, "address", _POOL, "node")
+
+
+def _score_flows(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The `share` of its score that each `node` passes to each `target`, the pool included."""
+    senders = nodes.withColumnRenamed("address", "source")
+    sent = attach(pairs, senders, "source", "inner").select(
+        "node",
         F.col("target").alias("address"),
+        (DAMPING * F.col("count") / F.col("outgoing")).alias("share"),
     )
-    targets = nodes.select("address", F.col("node").alias("target"))
-    return attach(from_nodes, targets, "address", "inner").drop("address")
+    receivers = nodes.select("address", F.col("node").alias("target"))
+    unsent = F.when(F.col("outgoing").isNull(), 1.0).otherwise(1 - DAMPING)
+    to_pool = nodes.select("node", F.lit(_POOL).alias("target"), unsent.alias("share"))
+    return attach(sent, receivers, "address", "inner").drop("address").unionByName(to_pool)

@@ -12,8 +12,9 @@ from ledgerloom.functions.times import instant
 from ledgerloom.operators.keyed import attach, union_all
 from ledgerloom.operators.staging import dated, has_failed
 from ledgerloom.sources.parquet import literal_rows
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import Scratch, materialize
 
+STEPS_PER_WRITE = 4
 # Spent links are dropped once the labels in play are this many, and this share of the links.
 PRUNE_MIN_LABELS = 50_000
 PRUNE_SHARE = 0.05
@@ -30,15 +31,21 @@ def discovery_hops(staged: DataFrame, origins: Sequence[str]) -> DataFrame:
 
     `hops` is its least number of links from one, and `origin_address` the lowest that is so near.
     """
-    links = both_directions(undirected(transfer_links(staged)))
-    label = F.col("label")
+    # One number orders the ways to an address by hops, then origin, and aggregates without sorting.
+    origins = sorted(set(origins))
+    label, per_hop = F.col("label"), max(len(origins), 1)
+    names = F.lit(origins).cast("array<string>")
     found = _spread(
-        links,
-        _seeds(staged, origins, F.struct(F.lit(0).alias("hops"), F.col("address").alias("origin"))),
-        passed_on=F.struct((label["hops"] + 1).alias("hops"), label["origin"].alias("origin")),
+        both_directions(undirected(transfer_links(staged))),
+        _seeds(staged, origins, F.array_position(names, F.col("address")) - 1),
+        passed_on=label + per_hop,
         can_improve=F.lit(False),
     )
-    return found.select("address", "label.hops", label["origin"].alias("origin_address"))
+    return found.select(
+        "address",
+        F.floor(label / per_hop).cast("int").alias("hops"),
+        F.get(names, (label % per_hop).cast("int")).alias("origin_address"),
+    )
 
 
 def trace_funds(staged: DataFrame, source: str | None) -> DataFrame:
@@ -66,41 +73,55 @@ def _seeds(staged: DataFrame, addresses: Sequence[str], label: Column) -> DataFr
     return literal_rows(staged.sparkSession, {"address": "string"}, rows).withColumn("label", label)
 
 
-def _spread(links: DataFrame, seeds: DataFrame, passed_on: Column, can_improve: Column) -> DataFrame:
+def _spread(
+    links: DataFrame, seeds: DataFrame, passed_on: Column, can_improve: Column
+) -> DataFrame:
     """Pass labels along links until every address that can be reached holds its least one.
 
     `passed_on` is what a link offers its target, given its source's `label`. `can_improve` tells
-    whether a link could still lower its target's `label`. Only labels that just fell are passed
-    on. Once many addresses are labelled, the links that can no longer improve them are dropped and
-    those labels set aside, so the many last steps along relay chains touch little data.
+    whether a link could still lower its target's `label`. Once many addresses are labelled, the
+    links that can no longer improve them are dropped and those labels set aside, so the many last
+    steps along relay chains touch little data.
     """
-    links = materialize(links)
-    link_count = links.count()
     labels, set_aside = seeds.withColumn("is_fresh", F.lit(True)), []
-    while True:
-        frontier = labels.where("is_fresh").select(F.col("address").alias("source"), "label")
-        offers = attach(links, frontier, "source", "inner").select(
-            F.col("target").alias("address"), passed_on.alias("offer")
-        )
-        held, offered = F.min("label"), F.min("offer")
-        labels = materialize(
-            union_all([labels.select("address", "label"), offers.dropna()])
-            .groupBy("address")
-            .agg(
-                F.least(held, offered).alias("label"),
-                F.coalesce(offered < held, held.isNull()).alias("is_fresh"),
-            )
-        )
-        in_play, fresh = labels.agg(F.count("*"), F.count_if("is_fresh")).first()
-        if not fresh:
-            break
-        if in_play >= max(PRUNE_MIN_LABELS, PRUNE_SHARE * link_count):
-            targets = labels.select(F.col("address").alias("target"), "label")
-            useful = attach(links, targets, "target").where(F.col("label").isNull() | can_improve)
-            links = materialize(useful.drop("label"))
-            link_count = links.count()
-            set_aside.append(labels.where(~F.col("is_fresh")))
-            labels = labels.where("is_fresh")
+    with Scratch(links.sparkSession) as scratch:
+        links = scratch.table(links, "links")
+        link_count = links.count()
+        while True:
+            labels = materialize(_advance(labels, links, passed_on))
+            in_play, fresh = labels.agg(F.count("*"), F.count_if("is_fresh")).first()
+            if not fresh:
+                break
+            if in_play >= max(PRUNE_MIN_LABELS, PRUNE_SHARE * link_count):
+                targets = labels.select(F.col("address").alias("target"), "label")
+                is_useful = F.col("label").isNull() | can_improve
+                useful = attach(links, targets, "target").where(is_useful).drop("label")
+                links = scratch.table(useful, "links")
+                link_count = links.count()
+                set_aside.append(labels.where(~F.col("is_fresh")))
+                labels = labels.where("is_fresh")
     if not set_aside:
         return labels
     return union_all([*set_aside, labels]).groupBy("address").agg(F.min("label").alias("label"))
+
+
+def _advance(labels: DataFrame, links: DataFrame, passed_on: Column) -> DataFrame:
+    """Pass the fresh labels on for several steps. Fresh are then those that the last one lowered."""
+    frontier, passed = labels.where("is_fresh"), [labels]
+    for _ in range(STEPS_PER_WRITE):
+        senders = frontier.select(F.col("address").alias("source"), "label")
+        offers = attach(links, senders, "source", "inner").select(
+            F.col("target").alias("address"), passed_on.alias("label")
+        )
+        frontier = offers.dropna().groupBy("address").agg(F.min("label").alias("label"))
+        passed.append(frontier)
+    passed[-1] = frontier.withColumnRenamed("label", "last_offer")
+    held, offered = F.min("label"), F.min("last_offer")
+    return (
+        union_all(passed)
+        .groupBy("address")
+        .agg(
+            F.least(held, offered).alias("label"),
+            F.coalesce(offered < held, held.isNull()).alias("is_fresh"),
+        )
+    )

@@ -13,15 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import schemas
 from ledgerloom.functions.times import as_utc, utc_now
-from ledgerloom.operators import registry, staging
+from ledgerloom.operators import registry
 from ledgerloom.plans import cycles, dumps, ingest, monitoring
 from ledgerloom.plans import marts as mart_jobs
 from ledgerloom.plans import sync as sync_jobs
-from ledgerloom.quality.monitors import Monitored
 from ledgerloom.session import build_session
 from ledgerloom.sources import explorer
 from ledgerloom.sources.parquet import scan, scan_stream
-from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.store import Store
 from ledgerloom.streaming import marts as mart_streams
 from ledgerloom.streaming import registry as registry_stream
@@ -139,14 +137,9 @@ def repair(spark: SparkSession, args: Namespace) -> None:
 
 def monitor(spark: SparkSession, args: Namespace) -> int:
     """Run the anomaly monitors; exit with 1 if one fails."""
-    wallets, transactions = _warehouse_tables(args.warehouse)
-    monitored = Monitored(
-        wallets=staging.stage_wallets(wallets),
-        staged=materialize(staging.stage_transactions(transactions)),
-        runs=monitoring.log_monitor_run(args.marts, args.as_of),
-        as_of=args.as_of,
-    )
-    return _exit_code(monitoring.record_monitors(monitored, args.marts))
+    runs = monitoring.log_monitor_run(args.marts, args.as_of)
+    tables = _warehouse_tables(args.warehouse)
+    return _exit_code(monitoring.monitor_warehouse(*tables, runs, args.marts, args.as_of))
 
 
 def export(spark: SparkSession, args: Namespace) -> None:

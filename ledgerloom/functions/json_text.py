@@ -9,13 +9,24 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 def json_object(text: Column, fields: str) -> Column:
     """A struct of the declared `fields`; null unless the text is one complete JSON object.
 
-    A field of another type than declared reads as null. On its own, `from_json` also accepts
-    cut-off objects and ignores whatever follows the first one. So the text is read as the first
-    element of a pair, which is whole only if the parser got past the text's end.
+    A field of another type than declared reads as null.
     """
-    pair = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{fields}>>", _STANDARD_JSON
-    )
+    return _read_whole(text, f"struct<{fields}>")
+
+
+def json_fields(text: Column) -> Column:
+    """A map of all fields to variants; null unless the text is one complete JSON object."""
+    return _read_whole(text, "map<string, variant>")
+
+
+def _read_whole(text: Column, data_type: str) -> Column:
+    """On its own, `from_json` accepts cut-off objects and ignores whatever follows the first.
+
+    So the text is read as the first element of a pair, which is whole only if the parser got past
+    the text's end.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    pair = F.from_json(wrapped, f"array<{data_type}>", _STANDARD_JSON)
     whole = F.filter(F.array(pair), lambda read: (F.size(read) == 2) & F.get(read, 1).isNull())
     return F.get(F.get(whole, 0), 0)
 

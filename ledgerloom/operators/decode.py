@@ -1,6 +1,6 @@
 """From landed explorer responses to typed transfers.
 
-`read_pages` parses each body once. The item readers then give one row per item with a `reason`
+`parse_responses` reads each body once. `read_items` then gives one row per item with a `reason`
 that is null if the item is sound, so one bad item never costs the rest of its page.
 """
 
@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.addresses import is_filled
-from ledgerloom.functions.amounts import ETH_DECIMALS, from_wei, scale_base_units
+from ledgerloom.functions.amounts import ETH_DECIMALS, scale_base_units
 from ledgerloom.functions.json_text import json_object, json_type
 from ledgerloom.functions.times import from_epoch_seconds
-from ledgerloom.schemas import RESPONSE, WEI, ddl
+from ledgerloom.schemas import ADDRESS_COLUMNS, RESPONSE, TRANSFER, WEI, ddl
 
 # The explorer's names for its two feeds, and for the fields of an item.
 NATIVE = "txlist"
@@ -55,13 +55,13 @@ def succeeded() -> Column:
     return F.col("outcome") == "ok"
 
 
-def read_pages(responses: DataFrame, fields: Sequence[str] = ITEM_FIELDS) -> DataFrame:
-    """One row per response with its `outcome`, `error_message`, `item_count` and `items`.
+def parse_responses(responses: DataFrame, fields: Sequence[str] = ITEM_FIELDS) -> DataFrame:
+    """Each landed row as a page: its `outcome`, `error_message`, `item_count` and `items`.
 
     The outcome is `unreadable` unless the body is one complete JSON object; `ok` for status "1"
     with a result array; `rate_limited` for another status with a result text that says so; and
-    else `error`. Items hold the given `fields` as text. Copies of a response are dropped after
-    parsing, so that bodies are never shuffled.
+    else `error`. Items hold the given `fields` as text. Nothing is shuffled, so copies of a
+    response remain; they do no harm where the last write wins.
     """
     item_array = f"array<struct<{ddl(dict.fromkeys(fields, 'string'))}>>"
     body, envelope, other = F.col("body"), F.col("envelope"), F.col("other_result")
@@ -94,17 +94,17 @@ def read_pages(responses: DataFrame, fields: Sequence[str] = ITEM_FIELDS) -> Dat
             F.when(succeeded(), F.size(result)).otherwise(0).alias("item_count"),
             F.when(succeeded(), result).alias("items"),
         )
-        .dropDuplicates(list(RESPONSE))
     )
 
 
-def triage_responses(responses: DataFrame) -> DataFrame:
-    """The pages without their items, which is all that feed monitoring needs."""
-    return read_pages(responses, ["hash"]).drop("items")
+def read_pages(responses: DataFrame, fields: Sequence[str] = ITEM_FIELDS) -> DataFrame:
+    """One page per response. Copies are dropped after parsing, so bodies are never shuffled."""
+    return parse_responses(responses, fields).dropDuplicates(list(RESPONSE))
 
 
-def failed_responses(pages: DataFrame) -> DataFrame:
-    return pages.where(~succeeded()).select(*RESPONSE, "outcome", "error_message")
+def triage_responses(responses: DataFrame) -> DataFrame:
+    """One row per response without its items, which is all that feed monitoring needs."""
+    return parse_responses(responses, ["hash"]).drop("items").distinct()
 
 
 def is_number(text: Column, max_digits: int | None = None) -> Column:
@@ -122,104 +122,105 @@ def _first_fault(rules: dict[str, Column]) -> Column:
     return F.coalesce(*(F.when(~holds, reason) for reason, holds in rules.items()))
 
 
-def _native_fault(item: Column) -> Column:
-    numbers = {"value": _MAX_WEI_DIGITS, **_MAX_DIGITS}
-    return _first_fault(
-        {"missing_hash": is_filled(item["hash"]), "missing_from": item["from"].isNotNull()}
-        | {f"bad_{name}": is_number(item[name], digits) for name, digits in numbers.items()}
-    )
-
+def _is_known_feed() -> Column:
+    return F.col("api_action").isin(NATIVE, TOKEN)
 
-def _items(pages: DataFrame) -> DataFrame:
-    return pages.select(*RESPONSE, F.posexplode("items").alias("item_index", "item"))
 
+def read_items(pages: DataFrame, lenient: bool = False) -> DataFrame:
+    """One typed row per item, and a row without `item_index` for each page that has no items.
 
-def _address_or_null(text: Column) -> Column:
-    return F.when(text != "", F.lower(text))
+    ETH items follow the strict rules of the wallet service: they need a hash, a sender and every
+    number, and get `value_wei`. Token items, and with `lenient` all items, follow the crawl's:
+    missing numbers are 0, `value_raw` keeps an amount of any size, and the asset is named.
+    `amount` is in whole tokens, by the item's own decimals, and is null where it does not fit.
+    """
+    item, token = F.col("item"), is_token()
+    strict = F.lit(False) if lenient else is_native()
+    if_missing = F.when(~strict, "0")
+    numbers = {name: F.coalesce(item[name], if_missing) for name in ("value", *_MAX_DIGITS)}
+    units = numbers["value"]
+    decimals = F.coalesce(F.when(token, item["tokenDecimal"]), F.lit(str(ETH_DECIMALS)))
+    rules = {
+        "missing_hash": is_filled(item["hash"]),
+        "missing_from": ~strict | item["from"].isNotNull(),
+        "bad_value": is_number(units) & (~strict | (F.length(units) <= _MAX_WEI_DIGITS)),
+        **{f"bad_{name}": is_number(numbers[name], most) for name, most in _MAX_DIGITS.items()},
+        "bad_tokenDecimal": strict | is_number(decimals, _MAX_DECIMALS_DIGITS),
+    }
+    items = F.posexplode_outer(F.when(_is_known_feed(), F.col("items"))).alias("item_index", "item")
+    judged = pages.select(*RESPONSE, "outcome", "error_message", items).withColumn(
+        "reason", F.when(F.col("item_index").isNotNull(), _first_fault(rules))
+    )
 
+    # Only sound items are converted, since the numbers of the others may be out of any range.
+    is_sound = _is_sound()
+    whole = {name: F.when(is_sound, numbers[name].try_cast("bigint")) for name in _MAX_DIGITS}
 
-def _chain_columns(numbers: dict[str, Column]) -> dict[str, Column]:
-    """Gas, block and time. They are null on unsound items, whose numbers may be out of range."""
-    typed = {
-        name: F.when(F.col("reason").isNull(), numbers[name].try_cast("bigint"))
-        for name in _MAX_DIGITS
-    }
-    return {
-        "gas_used": typed["gasUsed"],
-        "gas_price": typed["gasPrice"],
-        "block_number": typed["blockNumber"],
-        "tx_timestamp": from_epoch_seconds(typed["timeStamp"]),
-    }
+    def asset(field: str, for_eth: str | None) -> Column:
+        return F.when(token, F.coalesce(item[field], F.lit(""))).when(~strict, for_eth)
+
+    return judged.withColumns(
+        {
+            "hash": item["hash"],
+            "from_address": F.when(strict | (item["from"] != ""), F.lower(item["from"])),
+            "to_address": F.when(item["to"] != "", F.lower(item["to"])),
+            "amount": F.when(is_sound, scale_base_units(units, decimals)),
+            "value_wei": F.when(is_sound & strict, units.try_cast(WEI)),
+            "value_raw": F.when(~strict, F.regexp_replace(units, r"\A0+(?=[0-9])", "")),
+            "gas_used": whole["gasUsed"],
+            "gas_price": whole["gasPrice"],
+            "block_number": whole["blockNumber"],
+            "tx_timestamp": from_epoch_seconds(whole["timeStamp"]),
+            "is_error": ~token & item["isError"].eqNullSafe("1"),
+            "token_name": asset("tokenName", "ETH"),
+            "token_symbol": asset("tokenSymbol", "ETH"),
+            "contract_address": asset("contractAddress", None),
+            "item": F.when(F.col("reason").isNotNull(), F.to_json(item)),
+        }
+    )
 
 
-def read_native_items(pages: DataFrame) -> DataFrame:
-    """The items of the ETH feed by the strict rules: a hash, a sender and every number present."""
-    item = F.col("item")
-    columns = {
-        "hash": item["hash"],
-        "from_address": F.lower(item["from"]),
-        "to_address": _address_or_null(item["to"]),
-        "value_eth": from_wei(item["value"]),
-        "value_wei": item["value"].try_cast(WEI),
-        "is_error": item["isError"].eqNullSafe("1"),
-        **_chain_columns({name: item[name] for name in _MAX_DIGITS}),
-    }
-    judged = _items(pages.where(is_native())).withColumn("reason", _native_fault(item))
-    return judged.withColumns(columns)
+def _is_sound() -> Column:
+    return F.col("item_index").isNotNull() & F.col("reason").isNull()
 
 
-def read_items_leniently(pages: DataFrame) -> DataFrame:
-    """The items of both feeds by the crawl's rules: missing numbers are 0, amounts of any size.
+def _opens_page() -> Column:
+    return F.coalesce("item_index", F.lit(0)) == 0
 
-    `value_raw` keeps every digit. `amount` is in whole tokens, by the item's own decimals, and is
-    null where it does not fit. ETH items always have 18 decimals, and token items never fail.
-    """
-    item = F.col("item")
-    numbers = {name: F.coalesce(item[name], F.lit("0")) for name in ("value", *_MAX_DIGITS)}
-    decimals = F.coalesce(F.when(is_token(), item["tokenDecimal"]), F.lit(str(ETH_DECIMALS)))
-    reason = _first_fault(
-        {"missing_hash": is_filled(item["hash"])}
-        | {f"bad_{name}": is_number(text, _MAX_DIGITS.get(name)) for name, text in numbers.items()}
-        | {"bad_tokenDecimal": is_number(decimals, _MAX_DECIMALS_DIGITS)}
-    )
-    value_raw = F.regexp_replace(numbers["value"], r"\A0+(?=[0-9])", "")
 
-    def asset(field: str, for_eth: str | None) -> Column:
-        return F.when(is_token(), F.coalesce(item[field], F.lit(""))).otherwise(for_eth)
-
-    columns = {
-        "hash": item["hash"],
-        "from_address": _address_or_null(item["from"]),
-        "to_address": _address_or_null(item["to"]),
-        "value_raw": value_raw,
-        "amount": scale_base_units(value_raw, F.when(F.col("reason").isNull(), decimals)),
-        "is_error": is_native() & item["isError"].eqNullSafe("1"),
-        "token_name": asset("tokenName", "ETH"),
-        "token_symbol": asset("tokenSymbol", "ETH"),
-        "contract_address": asset("contractAddress", None),
-        **_chain_columns(numbers),
-    }
-    judged = _items(pages.where(is_native() | is_token())).withColumn("reason", reason)
-    return judged.withColumns(columns)
+def sound(items: DataFrame) -> DataFrame:
+    """The items that decoded to a transfer."""
+    return items.where(_is_sound()).drop("outcome", "error_message", "reason", "item")
 
 
-def read_token_items(pages: DataFrame) -> DataFrame:
-    return read_items_leniently(pages.where(is_token()))
+def native_transfers(items: DataFrame) -> DataFrame:
+    """The ETH transfers among items read by the strict rules."""
+    transfers = sound(items).where(is_native()).withColumnRenamed("amount", "value_eth")
+    return transfers.select(
+        "response_id", "item_index", "hash", *TRANSFER, "value_wei", "tx_timestamp", "fetched_at"
+    )
 
 
-def sound(items: DataFrame) -> DataFrame:
-    """The items that decoded to a transfer."""
-    return items.where(F.col("reason").isNull()).drop("reason", "item")
+def token_transfers(items: DataFrame) -> DataFrame:
+    chain = ("gas_used", "gas_price", "block_number", "tx_timestamp")
+    asset = ("token_name", "token_symbol", "contract_address")
+    columns = ("hash", *ADDRESS_COLUMNS, "value_raw", "amount", *chain, *asset, "fetched_at")
+    return sound(items).where(is_token()).select("response_id", "item_index", *columns)
 
 
 def unsound(items: DataFrame) -> DataFrame:
-    """The other items, each with its response, position, reason and fields."""
-    return items.where(F.col("reason").isNotNull()).select(
-        *RESPONSE, "item_index", "reason", F.to_json("item").alias("item")
-    )
+    """The items that did not decode, each once, with its response, position, reason and fields."""
+    refused = items.where(F.col("reason").isNotNull())
+    return refused.select(*RESPONSE, "item_index", "reason", "item").distinct()
+
+
+def responses_of(items: DataFrame) -> DataFrame:
+    """The responses that the items were read from, each once, with its outcome and message."""
+    return items.where(_opens_page()).select(*RESPONSE, "outcome", "error_message").distinct()
 
 
-def native_fetches(pages: DataFrame) -> DataFrame:
+def native_fetches(items: DataFrame) -> DataFrame:
     """One row per response of the ETH feed; `saved` counts its sound items, null if it failed."""
-    kept = F.filter("items", lambda item: _native_fault(item).isNull())
-    return pages.where(is_native()).select(*RESPONSE, F.array_size(kept).alias("saved"))
+    copies = F.count_if(_opens_page())
+    saved = F.when(F.bool_or(succeeded()), (F.count_if(_is_sound()) / copies).cast("int"))
+    return items.where(is_native()).groupBy(*RESPONSE).agg(saved.alias("saved"))

@@ -86,9 +86,15 @@ def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return table.join(F.broadcast(words), all_set, "left_semi")
 
 
-def unseen(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The rows of a batch of distinct keys that a much larger table lacks."""
-    known = narrowed(table.select(key), batch, key).distinct().withColumn("_known", F.lit(True))
+def unseen(
+    batch: DataFrame, table: DataFrame, key: str, outline: DataFrame | None = None
+) -> DataFrame:
+    """The rows of a batch of distinct keys that a much larger table lacks.
+
+    `outline` holds the batch's keys, repeats allowed, if they are cheaper to read there.
+    """
+    candidates = narrowed(table.select(key), batch if outline is None else outline, key)
+    known = candidates.distinct().withColumn("_known", F.lit(True))
     return batch.join(known, key, "left").where(F.col("_known").isNull()).drop("_known")
 
 
@@ -103,13 +109,17 @@ def highest(rows: DataFrame, column: str) -> Column:
     return F.coalesce(rows.agg(F.max(column)).scalar(), F.lit(0))
 
 
-def assign_row_ids(rows: DataFrame, key: str, above: Column | int, name: str = "id") -> DataFrame:
+def assign_row_ids(
+    rows: DataFrame, key: str, above: Column | int, name: str = "id", where: Column | bool = True
+) -> DataFrame:
     """Give rows with distinct keys distinct ids above a mark, with small gaps.
 
     Each lane numbers its own rows, so there is no global sort, and an id depends on the keys
-    alone, so a task that runs again deals out the same ones.
+    alone, so a task that runs again deals out the same ones. Rows outside `where` get null.
     """
     lane = F.conv(F.substring(F.md5(F.col(key)), 1, 4), 16, 10).cast("bigint")
-    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(key)).cast("bigint") - 1
-    row_id = F.lit(above) + 1 + turn * ID_LANES + F.col("_lane")
-    return rows.withColumn("_lane", lane).withColumn(name, row_id).drop("_lane")
+    in_lane = Window.partitionBy("_lane", "_numbered").orderBy(key)
+    turn = F.row_number().over(in_lane).cast("bigint") - 1
+    row_id = F.when(F.col("_numbered"), F.lit(above) + 1 + turn * ID_LANES + F.col("_lane"))
+    laned = rows.withColumns({"_lane": lane, "_numbered": F.lit(where)})
+    return laned.withColumn(name, row_id).drop("_lane", "_numbered")

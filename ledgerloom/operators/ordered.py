@@ -123,33 +123,29 @@ def running(
             {name: m.combine(m.local(window), F.lit(None)) for name, m in measures.items()}
         )
 
-    sliced = rows.withColumn("_slice", cuts.slice_of(F.col(group), place))
-    across = Window.partitionBy(group).orderBy("_slice")
+    # Boxed, a null group joins like any other. Spark can then also tell that the join adds no
+    # rows, and leaves it out of plans that use none of the measures.
+    keys = {"_group": F.struct(group), "_slice": cuts.slice_of(F.col(group), place)}
+    across = Window.partitionBy("_group").orderBy("_slice")
+    carry = F.struct(*(m.carry(F.col(name), across).alias(name) for name, m in measures.items()))
     carries = (
-        sliced.where(cuts.splits(F.col(group)))
-        .groupBy(group, "_slice")
+        rows.where(cuts.splits(F.col(group)))
+        .withColumns(keys)
+        .groupBy(*keys)
         .agg(*(m.summary(place).alias(name) for name, m in measures.items()))
-        .select(
-            F.col(group).alias("_carry_group"),
-            F.col("_slice").alias("_carry_slice"),
-            F.struct(
-                *(m.carry(F.col(name), across).alias(name) for name, m in measures.items())
-            ).alias("_carry"),
-        )
+        .select(*keys, carry.alias("_carry"))
     )
     within = Window.partitionBy(group, "_slice").orderBy(*order)
-    same_slice = [
-        F.col(group).eqNullSafe(F.col("_carry_group")),
-        F.col("_slice") == F.col("_carry_slice"),
-    ]
     # A split group has one slice more than it has cuts: at most 2 * MAX_CUTS rows are broadcast.
     return (
-        sliced.withColumns({name: m.local(within) for name, m in measures.items()})
-        .join(F.broadcast(carries), same_slice, "left")
+        rows.withColumn("_slice", keys["_slice"])
+        .withColumns({name: m.local(within) for name, m in measures.items()})
+        .withColumn("_group", keys["_group"])
+        .join(F.broadcast(carries), list(keys), "left")
         .withColumns(
             {name: m.combine(F.col(name), F.col("_carry")[name]) for name, m in measures.items()}
         )
-        .drop("_slice", *carries.columns)
+        .drop(*carries.columns)
     )
 
 

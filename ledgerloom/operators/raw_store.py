@@ -59,9 +59,18 @@ def _ends(transfers: DataFrame) -> DataFrame:
     return ends.where(has_address_length(F.col("address")))
 
 
-def discover_addresses(transfers: DataFrame) -> DataFrame:
-    """The distinct senders and receivers that have the length of an address."""
-    return _ends(transfers).select("address").distinct()
+def discover_addresses(transfers: DataFrame, documents: DataFrame) -> DataFrame:
+    """The transfers' distinct senders and receivers that have the length of an address.
+
+    `transaction_count` is the number of `documents` that each takes part in, possibly 0.
+    """
+    is_seen = F.col("is_seen")
+    ends = union_all(
+        _ends(rows).select("address", F.lit(seen).alias("is_seen"))
+        for rows, seen in ((transfers, True), (documents, False))
+    )
+    tallies = F.bool_or(is_seen).alias("is_seen"), F.count_if(~is_seen).alias("transaction_count")
+    return ends.groupBy("address").agg(*tallies).where(is_seen).drop("is_seen")
 
 
 def address_participation(transfers: DataFrame) -> DataFrame:

@@ -24,8 +24,8 @@ from ledgerloom.schemas import (
     Table,
 )
 from ledgerloom.sources.parquet import literal_rows
-from ledgerloom.sources.scratch import cached, materialize
-from ledgerloom.sources.store import Replace, Store, Upsert
+from ledgerloom.sources.scratch import Scratch, materialize
+from ledgerloom.sources.store import Marks, Replace, Store, Upsert
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +53,15 @@ def register_wallets(requests: DataFrame, raw: Store) -> DataFrame:
     return raw.read(REGISTRATION_OUTCOMES)
 
 
+def ensure_wallets(requests: DataFrame, raw: Store) -> DataFrame:
+    """Start watching the unknown addresses that fetch requests name; return their new documents."""
+    sightings = registry.request_history(requests).where(F.col("seen_at").isNotNull())
+    added = registry.ensure_wallets(raw.read(RAW_WALLETS), sightings)
+    documents = raw.prepare(Upsert(RAW_WALLETS, added))
+    raw.commit(documents)
+    return documents.rows
+
+
 def choose_wallets(
     spark: SparkSession,
     read_wallets: Callable[[], DataFrame],
@@ -75,51 +84,56 @@ def choose_wallets(
     return literal_rows(spark, {"address": "string", "list_position": "int"}, rows)
 
 
-def quarantine(pages: DataFrame, items: DataFrame) -> list[Upsert]:
+def quarantine(items: DataFrame) -> list[Upsert]:
     """The writes that set aside failed responses with their message, and unsound items."""
     return [
-        Upsert(FAILED_RESPONSES, decode.failed_responses(pages)),
+        Upsert(FAILED_RESPONSES, decode.responses_of(items).where(~decode.succeeded())),
         Upsert(UNSOUND_ITEMS, decode.unsound(items)),
     ]
 
 
-def decode_transfers(
-    responses: DataFrame, read_items: Callable[[DataFrame], DataFrame], raw: Store
-) -> DataFrame:
-    """Return the transfers that one of the item readers finds, and quarantine everything else."""
-    pages = materialize(decode.read_pages(responses))
-    items = read_items(pages)
-    raw.commit(*quarantine(pages, items))
-    return decode.sound(items)
+def decode_responses(responses: DataFrame, raw: Store) -> DataFrame:
+    """Return the items of each response, once, and quarantine whatever did not decode."""
+    items = materialize(decode.read_items(decode.read_pages(responses)))
+    raw.commit(*quarantine(items))
+    return items
+
+
+def _native_items(responses: DataFrame) -> DataFrame:
+    return decode.read_items(decode.parse_responses(responses.where(decode.is_native())))
 
 
-def _fetch_counts(pages: DataFrame, raw: Store) -> Upsert:
-    fetches = decode.native_fetches(pages)
+def _fetch_counts(fetches: DataFrame, raw: Store) -> Upsert:
     return Upsert(RAW_WALLETS, registry.record_fetch_counts(raw.read(RAW_WALLETS), fetches))
 
 
-def record_fetch_counts(responses: DataFrame, raw: Store) -> None:
-    """The wallet half of `ingest_wallet_fetches`, on its own."""
-    raw.commit(_fetch_counts(decode.read_pages(responses.where(decode.is_native())), raw))
+def record_fetch_counts(responses: DataFrame, raw: Store) -> DataFrame:
+    """The wallet half of `ingest_wallet_fetches`. Returns the written documents with `is_new`."""
+    with Scratch(raw.spark) as scratch:
+        fetches = scratch.table(decode.native_fetches(_native_items(responses)))
+        documents = raw.prepare(_fetch_counts(fetches, raw), keep=["is_new"])
+    raw.commit(documents)
+    return documents.rows
 
 
 def ingest_wallet_fetches(
-    responses: DataFrame, raw: Store, marks: dict[str, str | int] | None = None
+    responses: DataFrame, raw: Store, marks: Marks | None = None
 ) -> dict[str, int]:
     """Upsert the ETH transfers of the responses and note each fetch on its wallet.
 
     Returns the number of responses by outcome.
     """
-    with cached(decode.read_pages(responses.where(decode.is_native()))) as pages:
-        items = decode.read_native_items(pages)
-        changes = raw_store.upsert_raw_transactions(raw.read(RAW_TRANSACTIONS), decode.sound(items))
+    with Scratch(raw.spark) as scratch:
+        items = scratch.table(_native_items(responses))
+        transfers = decode.native_transfers(items)
+        changes = raw_store.upsert_raw_transactions(raw.read(RAW_TRANSACTIONS), transfers)
         raw.commit(
             Upsert(RAW_TRANSACTIONS, changes),
-            _fetch_counts(pages, raw),
-            *quarantine(pages, items),
+            _fetch_counts(decode.native_fetches(items), raw),
+            *quarantine(items),
             marks=marks,
         )
-        outcomes = _count_outcomes(pages)
+        outcomes = _count_outcomes(items)
     log.info("Ingested responses: %s", outcomes)
     return outcomes
 
@@ -131,30 +145,24 @@ def crawl_transfers(responses: DataFrame, raw: Store, as_of: datetime) -> CrawlR
     a crawled store apart from one that feeds the ETH marts.
     """
     documents = raw.read(RAW_TRANSACTIONS)
-    with cached(decode.read_pages(responses)) as pages:
-        items = decode.read_items_leniently(pages)
-        writes = decode.sound(items).withColumnRenamed("amount", "value_eth")
+    with Scratch(raw.spark) as scratch:
+        items = scratch.table(decode.read_items(decode.parse_responses(responses), lenient=True))
+        writes = decode.sound(items).withColumnRenamed("amount", "value_eth").drop("value_wei")
         native = writes.where(decode.is_native()).drop("contract_address")
         tokens = writes.where(decode.is_token())
-        changes = materialize(raw_store.upsert_raw_transactions(documents, native, tokens))
-
-        stored = raw_store.current_documents(apply_changes(documents, changes, "doc_id"), "hash")
-        counts = (
-            raw_store.discover_addresses(writes)
-            .join(raw_store.address_participation(stored), "address", "left")
-            .fillna(0)
+        saved = raw.prepare(
+            Upsert(RAW_TRANSACTIONS, raw_store.upsert_raw_transactions(documents, native, tokens))
         )
-        found = materialize(registry.upsert_discovered_wallets(raw.read(RAW_WALLETS), counts, as_of))
-        raw.commit(
-            Upsert(RAW_TRANSACTIONS, changes),
-            Upsert(RAW_WALLETS, found),
-            Replace(DISCOVERED_WALLETS, found),
-            *quarantine(pages, items),
-        )
-        report = CrawlReport(_count_outcomes(pages), changes.count(), found.count())
+
+        stored = apply_changes(raw_store.current_documents(documents, "hash"), saved.rows, "hash")
+        counts = scratch.table(raw_store.discover_addresses(writes, stored))
+        wallets = registry.upsert_discovered_wallets(raw.read(RAW_WALLETS), counts, as_of)
+        found = raw.prepare(Upsert(RAW_WALLETS, wallets), keep=["is_new"])
+        raw.commit(saved, found, Replace(DISCOVERED_WALLETS, found.rows), *quarantine(items))
+        report = CrawlReport(_count_outcomes(items), saved.rows.count(), counts.count())
     log.info("%s", report)
     return report
 
 
-def _count_outcomes(pages: DataFrame) -> dict[str, int]:
-    return dict(pages.groupBy("outcome").count().collect())
+def _count_outcomes(items: DataFrame) -> dict[str, int]:
+    return dict(decode.responses_of(items).groupBy("outcome").count().collect())

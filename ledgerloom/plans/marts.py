@@ -1,7 +1,9 @@
 """Jobs that derive the ten models from the warehouse, publish them and keep them current."""
 
+import operator
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime, time
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +27,10 @@ from ledgerloom.schemas import (
     WALLET_DIMENSION,
     Table,
 )
+from ledgerloom.session import in_parallel
 from ledgerloom.sources.parquet import literal_rows
-from ledgerloom.sources.scratch import cached, materialize
-from ledgerloom.sources.store import Append, Replace, Store, Upsert
+from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.store import Append, Prepared, Replace, Store, Upsert, Write
 
 # How each stored model is built; the other six are views.
 STORED_MODELS = {
@@ -48,31 +51,56 @@ _REPAIRED_THROUGH = "summary_repaired_through"
 _CONTROL_COLUMNS = ("value_eth", "total_volume_eth", "net_balance_eth")
 
 
-def derive_models(wallets: DataFrame, transactions: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
+def derive_models(
+    wallets: DataFrame, transactions: DataFrame, as_of: datetime
+) -> dict[str, DataFrame]:
     """All ten models as a first build holds them, by name and in dependency order.
 
     The transactions are staged once and written down; everything else is lazy.
     """
+    views = _views(wallets, materialize(staging.stage_transactions(transactions)))
+    activity = models.wallet_activity(views["int_wallet_transactions"], as_of)
+    appended = incremental.rows_to_append(views["stg_transactions"], None, as_of)
+    return views | {
+        WALLET_ACTIVITY.name: activity,
+        WALLET_DIMENSION.name: models.wallet_dimension(views["ods_wallets"], activity),
+        DAILY_SUMMARY.name: models.daily_summary(views["int_daily_transactions"], as_of),
+        TRANSACTIONS_APPEND.name: appended,
+    }
+
+
+def _views(
+    wallets: DataFrame, staged: DataFrame, outline: DataFrame | None = None
+) -> dict[str, DataFrame]:
     stg_wallets = staging.stage_wallets(wallets)
-    stg_transactions = materialize(staging.stage_transactions(transactions))
     ods_wallets = staging.validated_wallets(stg_wallets).select(*stg_wallets.columns)
-    totals = models.wallet_transaction_totals(ods_wallets, models.address_totals(stg_transactions))
-    daily = models.daily_transactions(stg_transactions)
-    activity = models.wallet_activity(totals, as_of)
+    totals = models.wallet_transaction_totals(ods_wallets, models.address_totals(staged))
     return {
         "stg_wallets": stg_wallets,
-        "stg_transactions": stg_transactions,
+        "stg_transactions": staged,
         "ods_wallets": ods_wallets,
-        "ods_transactions": transaction_timeline(stg_transactions),
+        "ods_transactions": transaction_timeline(staged, outline),
         "int_wallet_transactions": totals,
-        "int_daily_transactions": daily,
-        WALLET_ACTIVITY.name: activity,
-        WALLET_DIMENSION.name: models.wallet_dimension(ods_wallets, activity),
-        DAILY_SUMMARY.name: models.daily_summary(daily, as_of),
-        TRANSACTIONS_APPEND.name: incremental.rows_to_append(stg_transactions, None, as_of),
+        "int_daily_transactions": models.daily_transactions(staged),
     }
 
 
+def _publish(views: Mapping[str, DataFrame], marts: Store) -> dict[str, DataFrame]:
+    published = {**views, **{table.name: marts.read(table) for table in STORED_MODELS}}
+    for name, model in published.items():
+        model.createOrReplaceTempView(name)
+    return published
+
+
+def open_models(wallets: DataFrame, transactions: DataFrame, marts: Store) -> dict[str, DataFrame]:
+    """Name all ten models in a reader's session, without building any.
+
+    The views show the warehouse as it is now, and the marts are those of the latest build.
+    """
+    outline = staging.standardize_transactions(transactions)
+    return _publish(_views(wallets, staging.stage_transactions(transactions), outline), marts)
+
+
 def build_marts(
     wallets: DataFrame,
     transactions: DataFrame,
@@ -85,19 +113,26 @@ def build_marts(
     The wallet marts are replaced whole, and the two incremental marts updated, in one commit.
     Every model can afterwards be queried under its name in the session.
     """
-    derived = derive_models(wallets, transactions, as_of)
-    summary = derived[DAILY_SUMMARY.name]
-    if (first_open := _first_open_date(marts)) is not None:
-        summary = summary.where(F.col("transaction_date") >= first_open)
-    marts.commit(
-        Replace(WALLET_ACTIVITY, derived[WALLET_ACTIVITY.name]),
-        Replace(WALLET_DIMENSION, derived[WALLET_DIMENSION.name]),
-        Upsert(DAILY_SUMMARY, summary),
-        append_write(derived["stg_transactions"], marts, as_of),
-    )
-    published = derived | {table.name: marts.read(table) for table in STORED_MODELS}
-    for name, model in published.items():
-        model.createOrReplaceTempView(name)
+    views = _views(wallets, materialize(staging.stage_transactions(transactions)))
+
+    def wallet_marts() -> list[Write]:
+        activity = models.wallet_activity(views["int_wallet_transactions"], as_of)
+        fact = marts.prepare(Replace(WALLET_ACTIVITY, activity))
+        dimension = models.wallet_dimension(views["ods_wallets"], fact.rows)
+        return [fact, marts.prepare(Replace(WALLET_DIMENSION, dimension))]
+
+    def daily_mart() -> list[Write]:
+        summary = models.daily_summary(views["int_daily_transactions"], as_of)
+        if (first_open := _first_open_date(marts)) is not None:
+            summary = summary.where(F.col("transaction_date") >= first_open)
+        return [marts.prepare(Upsert(DAILY_SUMMARY, summary))]
+
+    def append_mart() -> list[Write]:
+        return [marts.prepare(append_write(views["stg_transactions"], marts, as_of))]
+
+    built = in_parallel(marts.spark, operator.call, [wallet_marts, daily_mart, append_mart])
+    marts.commit(*chain.from_iterable(built))
+    published = _publish(views, marts)
     record_checks(with_sources(published, wallets, transactions), checks, marts, as_of)
     return published
 
@@ -135,7 +170,8 @@ def refresh_daily_summary(transactions: DataFrame, marts: Store, as_of: datetime
     else:
         is_open = F.col("tx_timestamp") >= instant(datetime.combine(first_open, time()))
         staged = staging.stage_recent_transactions(transactions, is_open)
-    marts.commit(Upsert(DAILY_SUMMARY, models.daily_summary(models.daily_transactions(staged), as_of)))
+    summary = models.daily_summary(models.daily_transactions(staged), as_of)
+    marts.commit(Upsert(DAILY_SUMMARY, summary))
 
 
 def append_new_transactions(transactions: DataFrame, marts: Store, as_of: datetime) -> None:
@@ -149,7 +185,8 @@ def append_new_transactions(transactions: DataFrame, marts: Store, as_of: dateti
 
 def append_write(staged: DataFrame, marts: Store, as_of: datetime) -> Append:
     """The write that appends, of rows already staged, those above the mart's highest id."""
-    return Append(TRANSACTIONS_APPEND, incremental.rows_to_append(staged, _append_mark(marts), as_of))
+    rows = incremental.rows_to_append(staged, _append_mark(marts), as_of)
+    return Append(TRANSACTIONS_APPEND, rows)
 
 
 def repair_daily_summary(transactions: DataFrame, marts: Store, as_of: datetime) -> None:
@@ -163,23 +200,28 @@ def repair_daily_summary(transactions: DataFrame, marts: Store, as_of: datetime)
         since = instant(datetime.fromisoformat(seen))
         transactions = transactions.where(loaded_at.isNull() | (loaded_at >= since))
     newest = transactions.where(loaded_at <= instant(as_of)).agg(F.max(loaded_at)).first()[0]
-    with cached(incremental.restage(marts.read(SUMMARIZED_ROWS), transactions)) as changes:
-        marks = {_REPAIRED_THROUGH: newest.isoformat() if newest else seen}
-        marts.commit(*repair_writes(changes, marts, as_of), marks=marks)
+    changes = restage_write(transactions, marts)
+    marks = {_REPAIRED_THROUGH: newest.isoformat() if newest else seen}
+    marts.commit(changes, repair_write(changes.rows, marts, as_of), marks=marks)
+
 
+def restage_write(loads: DataFrame, marts: Store) -> Prepared:
+    """Write the rows that the loads change among those that the daily summary stands on."""
+    changes = incremental.restage(marts.read(SUMMARIZED_ROWS), loads)
+    # Sorted, so that Parquet's statistics let later repairs skip the other dates.
+    dated = changes.withColumn("transaction_date", staging.transaction_date())
+    write = Upsert(SUMMARIZED_ROWS, dated.sortWithinPartitions("transaction_date"))
+    return marts.prepare(write, keep=["displaced"])
 
-def repair_writes(changes: DataFrame, marts: Store, as_of: datetime) -> list[Upsert]:
-    """The writes that apply restaged rows to the daily summary; a date left empty is deleted."""
+
+def repair_write(changes: DataFrame, marts: Store, as_of: datetime) -> Upsert:
+    """The write that applies restaged rows to the daily summary; a date left empty is deleted."""
     dates = incremental.touched_dates(changes)
     rows = incremental.rows_on(dates, marts.read(SUMMARIZED_ROWS), changes)
     summary = models.daily_summary(models.daily_transactions(rows), as_of)
     touched = [{"transaction_date": day} for day in dates]
-    # Sorted, so that Parquet's statistics let later repairs skip the other dates.
-    by_date = changes.withColumn("transaction_date", staging.transaction_date())
-    return [
-        Upsert(SUMMARIZED_ROWS, by_date.sortWithinPartitions("transaction_date")),
-        Upsert(DAILY_SUMMARY, summary, literal_rows(marts.spark, {"transaction_date": "date"}, touched)),
-    ]
+    replacing = literal_rows(marts.spark, {"transaction_date": "date"}, touched)
+    return Upsert(DAILY_SUMMARY, summary, replacing)
 
 
 def _first_open_date(marts: Store) -> date | None:

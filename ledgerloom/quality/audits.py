@@ -1,4 +1,4 @@
-"""Audits of how completely and how promptly transfers travel from the explorer to the warehouse."""
+"""Audits of how completely, promptly and faithfully raw documents reach the warehouse."""
 
 from datetime import datetime
 
@@ -7,30 +7,15 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.addresses import is_filled
 from ledgerloom.functions.amounts import or_zero
-from ledgerloom.functions.times import floor_time, whole_seconds_between
-from ledgerloom.operators.decode import (
-    PAGE_SIZE,
-    block_number,
-    is_native,
-    read_pages,
-    succeeded,
-    triage_responses,
-)
-from ledgerloom.operators.keyed import attach, first_per_key
-from ledgerloom.operators.ordered import earlier_max, flag_upper_half, running
+from ledgerloom.functions.times import whole_seconds_between
+from ledgerloom.operators.keyed import first_per_key, narrowed
+from ledgerloom.operators.ordered import flag_upper_half
 from ledgerloom.operators.raw_store import current_documents
 from ledgerloom.operators.staging import latest_loads
 from ledgerloom.operators.warehouse import is_past
 from ledgerloom.schemas import ADDRESS_COLUMNS, TRANSFER
 
 _COMPARED = (*TRANSFER, "tx_timestamp")
-# The hourly counter for each outcome of a response.
-OUTCOME_COUNTERS = {
-    "ok": "succeeded",
-    "rate_limited": "rate_limited",
-    "error": "errors",
-    "unreadable": "unreadable",
-}
 
 
 def reconcile_raw_and_warehouse(
@@ -54,10 +39,8 @@ def reconcile_raw_and_warehouse(
     stored = latest_loads(transactions.where(is_filled(F.col("hash")))).select(
         "hash", "id", values.alias("stored")
     )
-    unequal = F.concat_ws(
-        ",",
-        *(F.when(~F.col("raw")[name].eqNullSafe(F.col("stored")[name]), name) for name in _COMPARED),
-    )
+    equal = {name: F.col("raw")[name].eqNullSafe(F.col("stored")[name]) for name in _COMPARED}
+    unequal = F.concat_ws(",", *(F.when(~same, name) for name, same in equal.items()))
     finding = (
         F.when(F.col("id").isNull() & is_past("fetched_at", cursor), "pending")
         .when(F.col("id").isNull(), "missed")
@@ -113,59 +96,31 @@ def late_arrival_audit(transactions: DataFrame) -> DataFrame:
     )
 
 
-def fetch_coverage_gaps(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Full ETH pages that start above every block seen before for their wallet.
+def token_amounts_in_marts(documents: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The wallets whose ETH volume includes token amounts, and that volume without them.
 
-    A fetch reads only the newest page, so transfers between the two blocks may have been missed.
+    A crawl stores whole tokens in `value_eth`, and the sync drops the fields that say so. A
+    counted row is a token row if its hash's document names a contract and has the same amount.
     """
-    native = responses.where(is_native())
-    blocks = F.transform("items", block_number)
-    pages = read_pages(native, ["blockNumber"]).withColumns(
-        {"next_seen_block": F.array_min(blocks), "highest_block": F.array_max(blocks)}
-    )
-    history = running(
-        pages,
-        "wallet_address",
-        [F.col("fetched_at"), F.col("response_id")],
-        {"last_seen_block": earlier_max(F.col("highest_block"))},
-        outline=native.withColumn("wallet_address", F.lower("wallet_address")),
-    )
-    is_full = F.col("item_count") >= page_size
-    return history.where(is_full & (F.col("next_seen_block") > F.col("last_seen_block"))).select(
-        "response_id", "wallet_address", "fetched_at", "last_seen_block", "next_seen_block"
-    )
-
-
-def wallet_fetch_status(watched: DataFrame, responses: DataFrame) -> DataFrame:
-    """For each watched `address`, its last fetch, its last success and the failures since."""
-    named = responses.where(is_native() & F.lower("wallet_address").isNotNull())
-    fetches = triage_responses(named).withColumn("turn", F.struct("fetched_at", "response_id"))
-    last_success = F.col("last_success")
-    successes = fetches.groupBy("wallet_address").agg(
-        F.max(F.when(succeeded(), F.col("turn"))).alias("last_success")
+    names_contract = is_filled(F.col("contract_address"))
+    candidates = narrowed(documents, documents.where(names_contract), "hash")
+    tokens = (
+        current_documents(candidates, "hash")
+        .where(names_contract)
+        .select("hash", F.col("value_eth").alias("token_amount"))
     )
-    status = (
-        attach(fetches, successes, "wallet_address")
-        .groupBy("wallet_address")
+    value = F.col("value_eth")
+    is_token = value.isNotNull() & value.eqNullSafe(F.col("token_amount"))
+    return (
+        latest_loads(transactions)
+        .where(F.col("wallet_address").isNotNull())
+        .join(tokens, "hash", "left")
+        .groupBy(F.lower("wallet_address").alias("wallet_address"))
         .agg(
-            F.count("*").alias("fetches"),
-            F.max("fetched_at").alias("last_fetch_at"),
-            F.max(F.when(succeeded(), F.col("fetched_at"))).alias("last_success_at"),
-            F.count_if(last_success.isNull() | (F.col("turn") > last_success)).alias("failures_since"),
+            F.count("*").alias("transaction_count"),
+            F.count_if(is_token).alias("token_rows"),
+            F.sum(value).alias("reported_volume_eth"),
+            or_zero(F.sum(F.when(~is_token, value))).alias("native_volume_eth"),
         )
-    )
-    wallets = watched.select(F.col("address").alias("wallet_address"))
-    return wallets.join(status, "wallet_address", "left").fillna(0, ["fetches", "failures_since"])
-
-
-def hourly_fetch_health(triaged: DataFrame) -> DataFrame:
-    """Responses by outcome, and items delivered, per clock hour and feed. All columns add up."""
-    hour = floor_time(F.col("fetched_at"), 3600).alias("hour_start")
-    return triaged.groupBy(hour, "api_action").agg(
-        F.count("*").alias("responses"),
-        *(
-            F.count_if(F.col("outcome") == outcome).alias(counter)
-            for outcome, counter in OUTCOME_COUNTERS.items()
-        ),
-        F.sum("item_count").alias("item_count"),
+        .where(F.col("token_rows") > 0)
     )

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.analytics import behaviour, estimates, flows, network, reach
+from ledgerloom.analytics import behaviour, estimates, flows, holdings, network, reach, tokens
 from ledgerloom.operators import decode, timeline
 from ledgerloom.queries.snapshot import (
     RUN_TIME,
@@ -35,10 +35,29 @@ def top_counterparties(spark: SparkSession, data_dir: str, limit: int = 5) -> Da
     return flows.top_counterparties(staged_transactions(spark, data_dir), limit)
 
 
+def _token_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    responses = scan(spark, data_dir, EXPLORER_RESPONSES).where(decode.is_token())
+    return decode.token_transfers(decode.read_items(decode.parse_responses(responses)))
+
+
 def wallet_token_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wallet's inflow, outflow and net position per token, from overlapping pages."""
-    pages = decode.read_pages(scan(spark, data_dir, EXPLORER_RESPONSES))
-    return flows.wallet_token_flows(decode.sound(decode.read_token_items(pages)))
+    return tokens.wallet_token_flows(_token_sightings(spark, data_dir))
+
+
+def token_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every token contract seen, with its use and whether it borrows a busier one's symbol."""
+    return tokens.token_catalog(_token_sightings(spark, data_dir))
+
+
+def pass_through_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments that forward 90% to 100% of their sender's latest receipt within a day."""
+    return holdings.pass_through_transfers(staged_transactions(spark, data_dir))
+
+
+def fifo_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which receipts each watched wallet's payments spent, first in, first out, and their age."""
+    return holdings.fifo_lots(staged_wallets(spark, data_dir), staged_transactions(spark, data_dir))
 
 
 def daily_gas_fees(spark: SparkSession, data_dir: str) -> DataFrame:

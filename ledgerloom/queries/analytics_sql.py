@@ -179,3 +179,64 @@ WITH ends AS (
 SELECT address, count(*) AS approx_count, (SELECT count(*) FROM raw_transactions) AS total_documents
 FROM ends WHERE address <> '' GROUP BY address HAVING 200 * approx_count >= total_documents
 """
+
+TOKEN_CATALOG = f"""
+WITH {PAGES}, {LENIENT_TRANSFERS}, legs AS (
+    SELECT * REPLACE (lower(contract_address) AS contract_address),
+        row_number() OVER (ORDER BY fetched_at, response_id, item_index) AS arrival
+    FROM lenient_transfers WHERE api_action = 'tokentx' AND contract_address <> ''
+    QUALIFY row_number() OVER (
+        PARTITION BY lower(contract_address), hash, from_address, to_address, value_raw
+        ORDER BY fetched_at DESC, response_id DESC, item_index DESC) = 1
+), contracts AS (
+    SELECT contract_address, arg_max(token_name, arrival) AS token_name,
+        arg_max(token_symbol, arrival) AS token_symbol, count(*) AS transfer_count,
+        min(tx_timestamp) AS first_transfer_at, max(tx_timestamp) AS last_transfer_at
+    FROM legs GROUP BY 1
+)
+SELECT *, token_symbol <> '' AND row_number() OVER (PARTITION BY lower(token_symbol)
+    ORDER BY transfer_count DESC, contract_address) > 1 AS is_lookalike
+FROM contracts
+"""
+
+_MOVED = f"""{STAGED}, moved AS (
+    SELECT transaction_id AS id, from_address, to_address, value_eth,
+        epoch_us(transaction_timestamp) AS micros
+    FROM staged WHERE value_eth > 0 AND is_error IS NOT TRUE AND transaction_timestamp IS NOT NULL
+        AND from_address IS DISTINCT FROM to_address
+)"""
+
+PASS_THROUGH_TRANSFERS = f"""
+WITH {_MOVED}, latest AS (
+    SELECT p.from_address AS address, r.id AS receipt_id, p.id AS payment_id,
+        r.value_eth AS received_eth, p.value_eth AS sent_eth, p.micros - r.micros AS held
+    FROM moved p JOIN moved r ON r.to_address = p.from_address AND r.micros <= p.micros
+    WHERE p.from_address <> ''
+    QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY r.micros DESC, r.id DESC) = 1
+)
+SELECT * EXCLUDE (held), held // 1000000 AS held_seconds FROM latest
+WHERE held <= 86400000000 AND round(sent_eth / received_eth, 9) BETWEEN 0.9 AND 1
+"""
+
+FIFO_LOTS = f"""
+WITH {_MOVED}, payments AS (
+    SELECT from_address AS address, id, micros, value_eth,
+        sum(value_eth) OVER (PARTITION BY from_address ORDER BY micros, id) AS paid
+    FROM moved WHERE from_address <> '' AND from_address IN (SELECT lower(address) FROM dwh_wallets)
+), lots AS (
+    SELECT to_address AS address, id, micros, value_eth FROM moved
+    UNION ALL
+    SELECT address, NULL, NULL, max(shortfall) FROM (
+        SELECT address, paid - (SELECT coalesce(sum(r.value_eth), 0) FROM moved r
+            WHERE r.to_address = p.address AND r.micros <= p.micros) AS shortfall
+        FROM payments p
+    ) WHERE shortfall > 0 GROUP BY address
+), receipts AS (
+    SELECT *, sum(value_eth) OVER (PARTITION BY address ORDER BY micros NULLS FIRST, id) AS received
+    FROM lots
+)
+SELECT address AS wallet_address, p.id AS payment_id, r.id AS receipt_id,
+    least(paid, received) - greatest(paid - p.value_eth, received - r.value_eth) AS amount_eth,
+    (p.micros - r.micros) // 1000000 AS held_seconds
+FROM payments p JOIN receipts r USING (address) WHERE amount_eth > 0
+"""

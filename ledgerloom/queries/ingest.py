@@ -5,20 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.addresses import is_filled
 from ledgerloom.operators import decode, registry
-from ledgerloom.operators.keyed import first_per_key, flag_matching
+from ledgerloom.operators.keyed import apply_changes
 from ledgerloom.operators.raw_store import current_documents
 from ledgerloom.plans import ingest
 from ledgerloom.queries.snapshot import RUN_TIME, working_store
-from ledgerloom.schemas import (
-    ADDRESS_COLUMNS,
-    EXPLORER_RESPONSES,
-    RAW_TRANSACTIONS,
-    RAW_WALLETS,
-    TRANSFER,
-    WALLET,
-)
+from ledgerloom.schemas import EXPLORER_RESPONSES, RAW_TRANSACTIONS, RAW_WALLETS, WALLET
 from ledgerloom.sources import explorer
 from ledgerloom.sources.parquet import scan
 from ledgerloom.sources.scratch import new_folder
@@ -50,31 +42,13 @@ def triage_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_native_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sound item of the ETH feed as a typed transfer, exact to the wei."""
     responses = scan(spark, data_dir, EXPLORER_RESPONSES).where(decode.is_native())
-    transfers = ingest.decode_transfers(responses, decode.read_native_items, working_store(spark))
-    return transfers.select(
-        "response_id", "item_index", "hash", *TRANSFER, "value_wei", "tx_timestamp", "fetched_at"
-    )
+    return decode.native_transfers(ingest.decode_responses(responses, working_store(spark)))
 
 
 def decode_token_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sound item of the token feed, with its amount scaled by the token's own decimals."""
     responses = scan(spark, data_dir, EXPLORER_RESPONSES).where(decode.is_token())
-    return ingest.decode_transfers(responses, decode.read_token_items, working_store(spark)).select(
-        "response_id",
-        "item_index",
-        "hash",
-        *ADDRESS_COLUMNS,
-        "value_raw",
-        "amount",
-        "gas_used",
-        "gas_price",
-        "block_number",
-        "tx_timestamp",
-        "token_name",
-        "token_symbol",
-        "contract_address",
-        "fetched_at",
-    )
+    return decode.token_transfers(ingest.decode_responses(responses, working_store(spark)))
 
 
 def ingest_wallet_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,13 +61,9 @@ def ingest_wallet_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_fetch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw wallets after noting each one's latest page size; `is_new` marks the added ones."""
     raw = working_store(spark, data_dir)
-    before = raw.read(RAW_WALLETS)
-    ingest.record_fetch_counts(scan(spark, data_dir, EXPLORER_RESPONSES), raw)
-    after = flag_matching(raw.read(RAW_WALLETS), before, "doc_id", "was_stored")
-    counted = after.withColumn("is_new", ~F.col("was_stored")).where(
-        is_filled(F.col("address")) | F.col("is_new")
-    )
-    return first_per_key(counted, "address", F.col("doc_id")).drop("doc_id", "was_stored")
+    before = current_documents(raw.read(RAW_WALLETS), "address").withColumn("is_new", F.lit(False))
+    written = ingest.record_fetch_counts(scan(spark, data_dir, EXPLORER_RESPONSES), raw)
+    return apply_changes(before, written, "address").drop("doc_id")
 
 
 def crawl_native_and_token_transfers(

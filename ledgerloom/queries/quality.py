@@ -5,13 +5,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.operators import decode
 from ledgerloom.operators import marts as models
-from ledgerloom.operators.decode import NATIVE, TOKEN
 from ledgerloom.operators.registry import ROUTES, watch_list
 from ledgerloom.operators.warehouse import read_cursor
 from ledgerloom.plans.marts import derive_models, with_sources
-from ledgerloom.plans.monitoring import record_checks, record_monitors
-from ledgerloom.quality import audits, checks, monitors
+from ledgerloom.plans.monitoring import monitor_warehouse, record_checks
+from ledgerloom.quality import audits, checks, feed, monitors
 from ledgerloom.quality.rules import RULE_CHECKS
 from ledgerloom.queries.snapshot import RUN_TIME, staged_transactions, staged_wallets, working_store
 from ledgerloom.schemas import (
@@ -26,7 +26,6 @@ from ledgerloom.schemas import (
     Table,
 )
 from ledgerloom.sources.parquet import scan
-from ledgerloom.sources.scratch import materialize
 
 _TIME = "transaction_timestamp"
 
@@ -80,7 +79,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = [
         checks.accepted_values("stg_transactions", "is_error", [True, False]),
         checks.accepted_values("wallet_requests", "route", ROUTES),
-        checks.accepted_values("explorer_responses", "api_action", [NATIVE, TOKEN]),
+        checks.accepted_values("explorer_responses", "api_action", [decode.NATIVE, decode.TOKEN]),
     ]
     return checks.list_violations(relations, rules)
 
@@ -106,13 +105,9 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_report(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """Run and record all six anomaly monitors, and give each one's verdict."""
-    monitored = monitors.Monitored(
-        wallets=staged_wallets(spark, data_dir),
-        staged=materialize(staged_transactions(spark, data_dir)),
-        runs=scan(spark, data_dir, MONITOR_RUNS),
-        as_of=as_of,
-    )
-    return record_monitors(monitored, working_store(spark))
+    warehouse = scan(spark, data_dir, DWH_WALLETS), scan(spark, data_dir, DWH_TRANSACTIONS)
+    runs = scan(spark, data_dir, MONITOR_RUNS)
+    return monitor_warehouse(*warehouse, runs, working_store(spark), as_of)
 
 
 def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,12 +162,31 @@ def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.late_arrival_audit(scan(spark, data_dir, DWH_TRANSACTIONS))
 
 
+def token_amounts_in_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wallets whose ETH volume includes crawled token amounts, and their volume without."""
+    return audits.token_amounts_in_marts(
+        scan(spark, data_dir, RAW_TRANSACTIONS), scan(spark, data_dir, DWH_TRANSACTIONS)
+    )
+
+
 def fetch_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The block ranges that polling may have missed because a page was full."""
-    return audits.fetch_coverage_gaps(scan(spark, data_dir, EXPLORER_RESPONSES))
+    return feed.fetch_coverage_gaps(scan(spark, data_dir, EXPLORER_RESPONSES))
+
+
+def unfetched_block_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The block ranges that a backfill has to request, as no page of their wallet covers them."""
+    return feed.unfetched_block_ranges(scan(spark, data_dir, EXPLORER_RESPONSES))
+
+
+def page_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ETH transfers that explorer pages report in more than one version, and what differs."""
+    responses = scan(spark, data_dir, EXPLORER_RESPONSES).where(decode.is_native())
+    items = decode.read_items(decode.parse_responses(responses))
+    return feed.page_disagreements(decode.native_transfers(items))
 
 
 def wallet_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each watched wallet was last fetched successfully, and the failures since."""
     watched = watch_list(scan(spark, data_dir, RAW_WALLETS))
-    return audits.wallet_fetch_status(watched, scan(spark, data_dir, EXPLORER_RESPONSES))
+    return feed.wallet_fetch_status(watched, scan(spark, data_dir, EXPLORER_RESPONSES))

@@ -1,6 +1,6 @@
 """The results of the checks, monitors and audits, in DuckDB's SQL."""
 
-from ledgerloom.queries.ingest_sql import PAGES
+from ledgerloom.queries.ingest_sql import NATIVE_TRANSFERS, PAGES
 from ledgerloom.queries.marts_sql import WALLET_MARTS, summary
 from ledgerloom.queries.snapshot_sql import CURRENT_TRANSACTIONS, CURSOR, RUN_TIME, STAGED, WATCHED
 
@@ -280,3 +280,45 @@ SELECT address AS wallet_address, count(response_id) AS fetches, max(fetched_at)
     count(*) FILTER (NOT made_good) AS failures_since
 FROM watched LEFT JOIN fetches ON wallet_address = address GROUP BY address
 """
+
+TOKEN_AMOUNTS_IN_MARTS = f"""
+WITH {STAGED}, {CURRENT_TRANSACTIONS}
+SELECT s.wallet_address, count(*) AS transaction_count, count(d.hash) AS token_rows,
+    sum(s.value_eth) AS reported_volume_eth,
+    coalesce(sum(s.value_eth) FILTER (d.hash IS NULL), 0) AS native_volume_eth
+FROM staged s LEFT JOIN current_transactions d
+    ON d.hash = s.transaction_hash AND d.value_eth = s.value_eth AND d.contract_address <> ''
+WHERE s.wallet_address IS NOT NULL GROUP BY 1 HAVING token_rows > 0
+"""
+
+UNFETCHED_BLOCK_RANGES = f"""
+WITH {PAGES}, numbered AS MATERIALIZED (
+    SELECT response_id, item ->> 'blockNumber' AS block FROM items
+    WHERE api_action = 'txlist' AND regexp_full_match(item ->> 'blockNumber', '[0-9]{{1,18}}')
+), covered AS (
+    SELECT wallet_address, if(item_count >= 100, min(block::BIGINT), 0) AS lowest,
+        max(block::BIGINT) AS highest
+    FROM numbered JOIN pages USING (response_id) GROUP BY response_id, wallet_address, item_count
+)
+SELECT DISTINCT * FROM (
+    SELECT wallet_address, (SELECT coalesce(max(o.highest), 0) FROM covered o
+        WHERE o.wallet_address = c.wallet_address AND o.lowest < c.lowest) AS start_block,
+        lowest AS end_block
+    FROM covered c
+) WHERE start_block < end_block
+"""
+
+_CHAIN_FACTS = """from_address, to_address, value_eth, gas_used, gas_price, block_number, is_error,
+    tx_timestamp"""
+_VARYING = ", ".join(
+    f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)"
+    for name in _CHAIN_FACTS.replace(",", "").split()
+)
+
+PAGE_DISAGREEMENTS = f"""
+WITH {PAGES}, {NATIVE_TRANSFERS}
+SELECT hash, count(DISTINCT ({_CHAIN_FACTS})) AS versions,
+    concat_ws(',', {_VARYING}) AS differing_columns,
+    min(fetched_at) AS first_seen_at, max(fetched_at) AS last_seen_at
+FROM native_transfers GROUP BY hash HAVING versions > 1
+"""

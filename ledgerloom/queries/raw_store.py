@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.addresses import normalize_address, validate_address
 from ledgerloom.operators import raw_store, registry, statistics
+from ledgerloom.operators.documents import profile_fields
 from ledgerloom.operators.listings import page_documents
 from ledgerloom.plans import dumps, ingest
 from ledgerloom.queries.snapshot import working_store
@@ -29,6 +30,12 @@ def register_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.register_wallets(requests, working_store(spark, data_dir))
 
 
+def ensure_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wallets that fetch requests add to the raw store without a registration or any check."""
+    requests = scan(spark, data_dir, WALLET_REQUESTS)
+    return ingest.ensure_wallets(requests, working_store(spark, data_dir)).drop("doc_id")
+
+
 def lookup_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wallet document that each lookup request finds; a miss gives no row."""
     return registry.lookup_wallets(
@@ -95,6 +102,11 @@ def scan_document_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return dumps.scan_document_dump(scan(spark, data_dir, DOCUMENT_DUMP), working_store(spark))
 
 
+def document_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields the dumped documents really have, in which JSON types and how often."""
+    return profile_fields(scan(spark, data_dir, DOCUMENT_DUMP))
+
+
 def export_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw store as JSON Lines, and read the transactions back as they were written."""
     export = new_folder(spark, "export")

@@ -82,3 +82,12 @@ SELECT doc_id, hash, wallet_address, from_address, to_address, value_eth::VARCHA
     {_iso("tx_timestamp")}, {_iso("fetched_at")}, token_name, token_symbol, contract_address
 FROM raw_transactions
 """
+
+ENSURE_WALLETS = """
+SELECT lower(address) AS address, 0 AS transaction_count, min(requested_at) AS added_at,
+    min(requested_at) AS last_updated, NULL::DOUBLE AS balance_eth
+FROM wallet_requests r
+WHERE route = 'fetch' AND address <> ''
+    AND NOT EXISTS (SELECT 1 FROM raw_wallets w WHERE w.address = lower(r.address))
+GROUP BY lower(address)
+"""

@@ -1,10 +1,11 @@
 """The streaming jobs, each run over a snapshot's files until it has caught up."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerloom.operators.keyed import flag_matching
+from ledgerloom.functions.times import instant
 from ledgerloom.operators.raw_store import current_documents
 from ledgerloom.queries.snapshot import RUN_TIME, with_prior_id, working_store
 from ledgerloom.schemas import (
@@ -49,14 +50,18 @@ def stream_sync(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME)
     """The warehouse's transactions after a continuous sync; `synced` marks those it has seen."""
     warehouse = working_store(spark, data_dir)
     before = warehouse.read(DWH_TRANSACTIONS)
+    # A load time later than every stored one marks exactly the rows that the stream touches.
+    latest = before.agg(F.max("loaded_at")).first()[0]
+    load_time = as_of if latest is None or latest < as_of else latest + timedelta(microseconds=1)
     sync.stream_sync(
         scan_stream(spark, data_dir, RAW_TRANSACTIONS),
         lambda: scan(spark, data_dir, RAW_WALLETS),
         warehouse,
-        clock=lambda: as_of,
+        clock=lambda: load_time,
     ).awaitTermination()
-    after = with_prior_id(warehouse.read(DWH_TRANSACTIONS), before, "hash").drop("loaded_at")
-    return flag_matching(after, warehouse.read(sync.SYNCED_HASHES), "hash", "synced")
+    after = with_prior_id(warehouse.read(DWH_TRANSACTIONS), before, "hash")
+    synced = F.col("loaded_at").eqNullSafe(instant(load_time))
+    return after.withColumn("synced", synced).drop("loaded_at")
 
 
 def stream_marts(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:

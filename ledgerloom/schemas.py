@@ -1,5 +1,6 @@
 """Every stored table with its declared columns. Times are `timestamp_ntz` and mean UTC."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,11 +22,10 @@ class Table:
     def ddl(self) -> str:
         return ddl(self.columns)
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Keep the declared columns, in the declared order and types."""
-        return rows.selectExpr(
-            *(f"cast(`{name}` as {kind}) as `{name}`" for name, kind in self.columns.items())
-        )
+    def conform(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The declared columns, in the declared order and types, followed by those in `keep`."""
+        declared = (f"cast(`{name}` as {kind}) as `{name}`" for name, kind in self.columns.items())
+        return rows.selectExpr(*declared, *keep)
 
 
 def ddl(columns: dict[str, str]) -> str:

@@ -11,6 +11,7 @@ class Files:
     def __init__(self, spark: SparkSession):
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._temporary: list[str] = []
 
     def _locate(self, path: str):
         location = self._hadoop.Path(path)
@@ -28,6 +29,10 @@ class Files:
         system, location = self._locate(pattern)
         return len(system.globStatus(location) or ())
 
+    def matching(self, pattern: str) -> list[str]:
+        system, location = self._locate(pattern)
+        return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
         stream = system.open(location)
@@ -47,3 +52,20 @@ class Files:
             stream.close()
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(path)
+
+    def create_temporary_folder(self, path: str) -> None:
+        """Make a new folder that is removed, if it is still there, when the application ends."""
+        system, location = self._locate(path)
+        if system.exists(location):
+            raise FileExistsError(path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+        self._temporary.append(path)
+
+    def remove(self, path: str) -> None:
+        """Remove a temporary folder that this object made, or something in one; nothing else."""
+        if not any(f"{path}/".startswith(f"{own}/") for own in self._temporary):
+            raise PermissionError(path)
+        system, location = self._locate(path)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)

@@ -3,13 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.documents import document_json, exported_type, json_name
+from ledgerloom.operators.documents import KINDS, document_json, exported_type, json_name
 from ledgerloom.operators.keyed import union_all
 from ledgerloom.schemas import RAW_TRANSACTIONS, RAW_WALLETS, Table, ddl
+from ledgerloom.sources.files import Files
 
 # An export holds one folder per kind of document.
 FOLDERS = {RAW_TRANSACTIONS: "transactions", RAW_WALLETS: "wallets"}
-_KINDS = {RAW_TRANSACTIONS: "transaction", RAW_WALLETS: "wallet"}
+
+
+def claim_export_folder(spark: SparkSession, export: str) -> None:
+    """Mark a folder as an export. Files that no export wrote are never replaced by one."""
+    files, marker = Files(spark), f"{export}/_EXPORT"
+    if files.exists(marker):
+        return
+    for folder in FOLDERS.values():
+        if files.exists(f"{export}/{folder}"):
+            raise FileExistsError(f"{export}/{folder} exists and is not an earlier export.")
+    files.create_text(marker, "")
 
 
 def export_documents(documents: DataFrame, table: Table, export: str) -> None:
@@ -32,9 +43,9 @@ def read_dump_lines(spark: SparkSession, export: str) -> DataFrame:
     again reads in the same order.
     """
     lines = union_all(
-        spark.read.text(f"{export}/{folder}").select(
-            F.lit(_KINDS[table]).alias("doc_kind"), F.col("value").alias("json_text")
+        spark.read.text(f"{export}/{FOLDERS[kind.table]}").select(
+            F.lit(label).alias("doc_kind"), F.col("value").alias("json_text")
         )
-        for table, folder in FOLDERS.items()
+        for label, kind in KINDS.items()
     )
     return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")

@@ -28,6 +28,16 @@ def scan_stream(
     return reader.parquet(pattern)
 
 
+def save_bucketed(rows: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+    """Save rows as a new catalog table that is bucketed by `key`, and read it back.
+
+    The shuffle is paid once. With transactions bucketed by `hash`, every later staging, uniqueness
+    check and reconciliation works within the buckets.
+    """
+    rows.repartition(buckets, key).write.bucketBy(buckets, key).saveAsTable(name, "parquet")
+    return rows.sparkSession.table(name)
+
+
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     nulls = (f"cast(null as {kind}) as `{name}`" for name, kind in table.columns.items())
     return spark.sql(f"select {', '.join(nulls)} where false")

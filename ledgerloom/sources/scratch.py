@@ -1,20 +1,32 @@
-"""Intermediate results that are computed once and outlive the loss of an executor."""
+"""Intermediate results that are computed once and outlive the loss of an executor.
+
+They are written as Parquet to the shared folder. That cuts their lineage, and it tells Spark their
+measured size, so that later joins broadcast them exactly when they are below the threshold.
+"""
 
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.sources.files import Files
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder in `spark.checkpoint.dir`. Only a local session may fall back on a temporary one."""
+    """The folder in `spark.checkpoint.dir`. Only a local session falls back on a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
     return context.getCheckpointDir()
@@ -25,23 +37,51 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/ledgerloom/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder and read them back.
+class Scratch:
+    """The intermediate tables of one job, in a new folder of their own.
 
-    This cuts the lineage. It also tells Spark the rows' measured size, so that it broadcasts them
-    in later joins exactly when they are below its broadcast threshold.
+    The folder is removed when the `with` block ends, and at the latest with the application.
     """
-    path = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def __init__(self, spark: SparkSession):
+        self._files = Files(spark)
+        self._folder = new_folder(spark, "scratch")
+        self._files.create_temporary_folder(self._folder)
+        self._named: dict[str, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._files.remove(self._folder)
+
+    def table(self, rows: DataFrame, name: str | None = None) -> DataFrame:
+        """Write the rows and read them back.
+
+        A table supersedes the last one with its `name`, which is then removed. So a loop keeps one
+        copy of its state, however many steps it takes.
+        """
+        path = f"{self._folder}/{uuid4().hex}"
+        # Dictionaries cost more time to build than they save in a table that is read a few times.
+        rows.write.option("parquet.enable.dictionary", False).parquet(path)
+        if name in self._named:
+            self._files.remove(self._named[name])
+        if name:
+            self._named[name] = path
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """An intermediate table that a returned DataFrame reads, so it lasts as long as the session."""
+    return Scratch(rows.sparkSession).table(rows)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors, with their measured size, while several actions use them."""
+    """Keep a batch on the executors while several actions use it. Lost blocks are recomputed."""
     rows.persist()
     try:
-        rows.write.format("noop").mode("append").save()
+        rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

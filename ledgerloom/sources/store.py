@@ -6,7 +6,8 @@ run again. Incremental jobs write only the rows that changed. No file is ever ch
 """
 
 import json
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,12 @@ from ledgerloom.session import in_parallel
 from ledgerloom.sources.files import Files
 from ledgerloom.sources.parquet import empty_table, table_path
 
-# An upsert that finds this many change folders folds them into its own, to keep reads short.
+# An upsert that finds this many change folders first folds them into one, to keep reads short.
 MAX_CHANGE_FOLDERS = 8
 _DELETED = "_deleted"
 
+Marks = dict[str, str | int | None]
+
 
 class ConcurrentCommit(RuntimeError):
     """Another job committed to the store after this one opened it."""
@@ -55,7 +58,18 @@ class Upsert:
     replacing: DataFrame | None = None
 
 
-Write = Replace | Append | Upsert
+@dataclass(frozen=True)
+class Prepared:
+    """A write whose files are complete but not yet published. `rows` reads those files."""
+
+    table: Table
+    rows: DataFrame
+    base: list[str]
+    changes: list[str]
+    version: int
+
+
+Write = Replace | Append | Upsert | Prepared
 
 
 class Store:
@@ -78,21 +92,24 @@ class Store:
     def refresh(self) -> None:
         """Move on to the newest commit."""
         self.version = self._files.count(f"{self.root}/_commits/*.json")
-        self._state = {"tables": {}, "marks": {}}
-        if self.version:
-            self._state = json.loads(self._files.read_text(self._commit_path(self.version)))
+        self._state = self._read_commit(self.version)
+
+    def tables(self) -> list[Table]:
+        """The tables that have been committed, as they were declared at the time."""
+        entries = self._state["tables"].values()
+        return [Table(entry["name"], entry["columns"], tuple(entry["key"])) for entry in entries]
 
     def has(self, table: Table) -> bool:
         return any(self._folders(table))
 
     def read(self, table: Table) -> DataFrame:
         base_folders, change_folders = self._folders(table)
-        rows = empty_table(self.spark, table)
-        if base_folders:
-            rows = self.spark.read.schema(table.ddl).parquet(*base_folders)
+        if not base_folders:
+            return empty_table(self.spark, table)
+        rows = self.spark.read.schema(table.ddl).parquet(*base_folders)
         if not change_folders:
             return rows
-        changes = self._newest(table, self._read_changes(table, change_folders))
+        changes = self._newest_changes(table, change_folders)
         unchanged = rows.join(changes, list(table.key), "left_anti")
         return changes.where(~F.col(_DELETED)).drop(_DELETED).unionByName(unchanged)
 
@@ -100,14 +117,44 @@ class Store:
         """A progress value that an earlier commit stored together with its tables."""
         return self._state["marks"].get(name)
 
-    def commit(self, *writes: Write, marks: dict[str, str | int | None] | None = None) -> None:
-        """Run the writes, then publish all of them, and the marks, at once."""
+    def prepare(self, write: Write, keep: Sequence[str] = ()) -> Prepared:
+        """Run a write ahead of its commit, so that a job's other writes can build on its rows.
+
+        The columns in `keep` are written too. The job sees them, but the table's readers do not.
+        """
+        if isinstance(write, Prepared):
+            return write
+        table, rows = write.table, write.table.conform(write.rows, keep)
+        base, changes = ([], []) if isinstance(write, Replace) else self._folders(table)
+        if not isinstance(write, Upsert) or not base:
+            folder, written = self._write_folder(table, rows)
+            return Prepared(table, written, [*base, folder], changes, self.version)
+
+        if len(changes) >= MAX_CHANGE_FOLDERS:
+            folded, _ = self._write_folder(table, self._newest_changes(table, changes))
+            changes = [folded]
+        rows = rows.withColumn(_DELETED, F.lit(False))
+        if write.replacing is not None:
+            rows = rows.join(write.replacing.select(*table.key), list(table.key), "full")
+            rows = rows.fillna(True, [_DELETED])
+        folder, written = self._write_folder(table, rows)
+        upserted = written.where(~F.col(_DELETED)).drop(_DELETED)
+        return Prepared(table, upserted, base, [*changes, folder], self.version)
+
+    def commit(self, *writes: Write, marks: Marks | None = None) -> None:
+        """Run the writes side by side, then publish all of them, and the marks, at once."""
         names = [write.table.name for write in writes]
         if len(set(names)) < len(names):
             raise ValueError(f"A commit writes each table once, not {names}.")
-        written = dict(zip(names, in_parallel(self.spark, self._write, writes), strict=True))
+        prepared = in_parallel(self.spark, self.prepare, writes)
+        if any(each.version != self.version for each in prepared):
+            raise ConcurrentCommit(self.root)
+        tables = {
+            each.table.name: {**asdict(each.table), "base": each.base, "changes": each.changes}
+            for each in prepared
+        }
         state = {
-            "tables": self._state["tables"] | written,
+            "tables": self._state["tables"] | tables,
             "marks": self._state["marks"] | (marks or {}),
         }
         try:
@@ -117,12 +164,39 @@ class Store:
         self._state, self.version = state, self.version + 1
 
     def compact(self, *tables: Table) -> None:
-        """Rewrite each table as one plain Parquet folder."""
-        self.commit(*(Replace(table, self.read(table)) for table in tables))
+        """Rewrite each table that is spread over several folders as one plain Parquet folder."""
+        spread = [table for table in tables if sum(map(len, self._folders(table))) > 1]
+        if spread:
+            self.commit(*(Replace(table, self.read(table)) for table in spread))
+
+    def unused_folders(self, versions_kept: int = 1) -> list[str]:
+        """The folders that none of the newest commits needs, for a retention job to expire.
+
+        They hold superseded versions and the output of stopped jobs. What a running job has
+        written for its coming commit is not listed.
+        """
+        kept = range(max(self.version - max(versions_kept, 1), 0) + 1, self.version + 1)
+        used = {
+            folder
+            for version in kept
+            for entry in self._read_commit(version)["tables"].values()
+            for folder in entry["base"] + entry["changes"]
+        }
+        written = self._files.matching(f"{self.root}/*/{'[0-9]' * 10}-*")
+        return [
+            folder
+            for folder in written
+            if folder not in used and int(folder.rpartition("/")[2][:10]) <= self.version
+        ]
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010d}.json"
 
+    def _read_commit(self, version: int) -> dict:
+        if not version:
+            return {"tables": {}, "marks": {}}
+        return json.loads(self._files.read_text(self._commit_path(version)))
+
     def _folders(self, table: Table) -> tuple[list[str], list[str]]:
         if table.name in self._state["tables"]:
             entry = self._state["tables"][table.name]
@@ -130,31 +204,17 @@ class Store:
         seeded = self._seed and self._files.exists(table_path(self._seed, table))
         return [table_path(self._seed, table)] if seeded else [], []
 
-    def _write(self, write: Write) -> dict[str, list[str]]:
-        table, rows = write.table, write.table.conform(write.rows)
+    def _write_folder(self, table: Table, rows: DataFrame) -> tuple[str, DataFrame]:
         folder = f"{self.root}/{table.name}/{self.version + 1:010d}-{uuid4().hex[:12]}"
-        base, changes = ([], []) if isinstance(write, Replace) else self._folders(table)
-        if not isinstance(write, Upsert) or not base:
-            rows.write.parquet(folder)
-            return {"base": [*base, folder], "changes": changes}
-
-        rows = rows.withColumn(_DELETED, F.lit(False))
-        if write.replacing is not None:
-            rows = rows.join(write.replacing.select(*table.key), list(table.key), "full")
-            rows = rows.fillna(True, [_DELETED])
-        if len(changes) >= MAX_CHANGE_FOLDERS:
-            rows, changes = self._newest(table, [*self._read_changes(table, changes), rows]), []
         rows.write.parquet(folder)
-        return {"base": base, "changes": [*changes, folder]}
-
-    def _read_changes(self, table: Table, folders: list[str]) -> list[DataFrame]:
-        schema = f"{table.ddl}, {_DELETED} boolean"
-        return [self.spark.read.schema(schema).parquet(folder) for folder in folders]
-
-    @staticmethod
-    def _newest(table: Table, changes: list[DataFrame]) -> DataFrame:
-        """The last change of each key, given the change sets from oldest to newest."""
-        if len(changes) == 1:
-            return changes[0]
-        aged = union_all(rows.withColumn("_age", F.lit(-n)) for n, rows in enumerate(changes))
+        return folder, self.spark.read.schema(rows.schema).parquet(folder)
+
+    def _newest_changes(self, table: Table, folders: list[str]) -> DataFrame:
+        """The last change of each key, given the change folders from oldest to newest."""
+        reader = self.spark.read.schema(f"{table.ddl}, {_DELETED} boolean")
+        if len(folders) == 1:
+            return reader.parquet(*folders)
+        aged = union_all(
+            reader.parquet(folder).withColumn("_age", F.lit(-n)) for n, folder in enumerate(folders)
+        )
         return first_per_key(aged, table.key, F.col("_age")).drop("_age")

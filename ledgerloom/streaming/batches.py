@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.sources.store import Store, Write
+from ledgerloom.sources.store import Marks, Store, Write
 
 # Publishes the writes of one micro-batch; it is called like `Store.commit`.
 Commit = Callable[..., None]
@@ -34,7 +34,7 @@ def apply_batches(
     """
 
     def once(batch: DataFrame, number: int) -> None:
-        def commit(*writes: Write, marks: dict | None = None) -> None:
+        def commit(*writes: Write, marks: Marks | None = None) -> None:
             store.commit(*writes, marks={**(marks or {}), name: number})
 
         store.refresh()

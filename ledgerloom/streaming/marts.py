@@ -11,9 +11,8 @@ from ledgerloom.operators import incremental
 from ledgerloom.operators import marts as models
 from ledgerloom.operators.keyed import matching, missing, union_all
 from ledgerloom.operators.staging import stage_wallets
-from ledgerloom.plans.marts import SUMMARIZED_ROWS, append_write, repair_writes
+from ledgerloom.plans.marts import append_write, repair_write, restage_write
 from ledgerloom.schemas import AMOUNT, STAGED_TRANSACTION, TIME, WALLET_ACTIVITY, Table
-from ledgerloom.sources.scratch import cached
 from ledgerloom.sources.store import Replace, Store, Upsert
 from ledgerloom.streaming.batches import Commit, apply_batches
 
@@ -43,9 +42,9 @@ def stream_marts(
     """After each batch, rewrite the dates that it touches and extend the append table."""
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        now = clock()
-        with cached(incremental.restage(marts.read(SUMMARIZED_ROWS), batch)) as changes:
-            commit(*repair_writes(changes, marts, now), append_write(changes, marts, now))
+        now, changes = clock(), restage_write(batch, marts)
+        rows = changes.rows
+        commit(changes, repair_write(rows, marts, now), append_write(rows, marts, now))
 
     return apply_batches(loads, marts, "stream_marts", apply, interval)
 
@@ -70,19 +69,21 @@ def stream_wallet_activity(
     def apply(batch: DataFrame, commit: Commit) -> None:
         nonlocal is_laid_out
         counted, stored_totals = marts.read(COUNTED_ROWS), marts.read(ADDRESS_TOTALS)
-        with (
-            cached(incremental.restage(counted, batch)) as changes,
-            cached(incremental.updated_address_totals(stored_totals, counted, changes)) as totals,
-        ):
-            losers = incremental.wallets_with_losses(changes)
-            touched = union_all([totals, losers])
-            if is_laid_out:
-                of_wallets = matching(staged_wallets, touched, "wallet_address")
-                write = Upsert(WALLET_ACTIVITY, activity(of_wallets, totals))
-            else:
-                all_totals = totals.unionByName(missing(stored_totals, touched, "wallet_address"))
-                write = Replace(WALLET_ACTIVITY, activity(staged_wallets, all_totals))
-            commit(write, Upsert(COUNTED_ROWS, changes), Upsert(ADDRESS_TOTALS, totals, losers))
+        restaged = incremental.restage(counted, batch)
+        changes = marts.prepare(Upsert(COUNTED_ROWS, restaged), keep=["displaced"])
+        losers = incremental.wallets_with_losses(changes.rows)
+        updated = incremental.updated_address_totals(stored_totals, counted, changes.rows)
+        totals = marts.prepare(Upsert(ADDRESS_TOTALS, updated, losers))
+
+        touched = union_all([totals.rows, losers])
+        if is_laid_out:
+            of_wallets = matching(staged_wallets, touched, "wallet_address")
+            write = Upsert(WALLET_ACTIVITY, activity(of_wallets, totals.rows))
+        else:
+            untouched = missing(stored_totals, touched, "wallet_address")
+            all_totals = totals.rows.unionByName(untouched)
+            write = Replace(WALLET_ACTIVITY, activity(staged_wallets, all_totals))
+        commit(changes, totals, write)
         is_laid_out = True
 
     return apply_batches(loads, marts, "stream_wallet_activity", apply, interval)

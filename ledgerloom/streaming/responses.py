@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.times import instant
 from ledgerloom.operators import decode
-from ledgerloom.operators.keyed import matching, union_all, unseen
+from ledgerloom.operators.keyed import matching, unseen
 from ledgerloom.plans.ingest import quarantine
-from ledgerloom.quality.audits import OUTCOME_COUNTERS, hourly_fetch_health
+from ledgerloom.quality.feed import OUTCOME_COUNTERS, hourly_fetch_health
 from ledgerloom.schemas import AMOUNT, TIME, Table
-from ledgerloom.sources.scratch import cached
+from ledgerloom.sources.scratch import Scratch, cached
 from ledgerloom.sources.store import Append, Store, Upsert
 from ledgerloom.streaming.batches import Commit, apply_batches
 
@@ -52,13 +52,12 @@ def stream_ingest(responses: DataFrame, raw: Store, interval: str | None = None)
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         fresh = _first_landings(decode.read_pages(batch), batch, raw, LOGGED_RESPONSES)
-        with cached(fresh) as pages:
-            native = decode.read_native_items(pages).withColumnRenamed("value_eth", "amount")
-            items = union_all([native, decode.read_token_items(pages)])
+        with Scratch(raw.spark) as scratch:
+            items = scratch.table(decode.read_items(fresh))
             commit(
                 Append(CHANGE_LOG, decode.sound(items)),
-                Append(LOGGED_RESPONSES, pages),
-                *quarantine(pages, items),
+                Append(LOGGED_RESPONSES, decode.responses_of(items)),
+                *quarantine(items),
             )
 
     return apply_batches(responses, raw, "stream_ingest", apply, interval)
@@ -90,4 +89,4 @@ def _first_landings(pages: DataFrame, batch: DataFrame, store: Store, seen: Tabl
         return pages
     oldest = batch.agg(F.min("fetched_at")).first()[0]
     recent = store.read(seen).where(F.col("fetched_at") >= instant(oldest))
-    return unseen(pages, recent, "response_id")
+    return unseen(pages, recent, "response_id", batch)

@@ -1,26 +1,26 @@
 """A continuous sync from the raw store to the warehouse; stream offsets replace the cursor."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.functions.times import instant, utc_now
+from ledgerloom.functions.times import utc_now
 from ledgerloom.operators import warehouse as steps
-from ledgerloom.operators.keyed import matching, narrowed, union_all
+from ledgerloom.operators.keyed import apply_changes, narrowed
 from ledgerloom.operators.warehouse import TRANSACTION_FEED, WALLET_FEED
-from ledgerloom.plans.sync import refusals, wallet_merge
-from ledgerloom.schemas import DWH_TRANSACTIONS, Table
-from ledgerloom.sources.scratch import cached
+from ledgerloom.plans.sync import refusals, transaction_merge, wallet_merge
+from ledgerloom.schemas import Table
+from ledgerloom.sources.scratch import Scratch
 from ledgerloom.sources.store import Store, Upsert
 from ledgerloom.streaming.batches import Commit, apply_batches
 
-# For each hash that the stream has accepted: its oldest document so far and, if the stream itself
-# inserted the warehouse row, that row's id.
-SYNCED_HASHES = Table(
-    "synced_hashes", {"hash": "string", "doc_id": "string", "id": "bigint"}, key=("hash",)
+# The warehouse rows that the stream itself inserted, each with the document that it came from.
+ROW_SOURCES = Table(
+    "streamed_row_sources", {"hash": "string", "doc_id": "string", "id": "bigint"}, key=("hash",)
 )
 _WALLET_CURSOR = "stream_sync_wallets"
 
@@ -39,43 +39,31 @@ def stream_sync(
     """
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        now, target = clock(), warehouse.read(DWH_TRANSACTIONS)
+        now = clock()
         cursor = (mark := warehouse.mark(_WALLET_CURSOR)) and datetime.fromisoformat(mark)
         wallets = steps.incremental_extract(read_wallets(), WALLET_FEED, cursor)
         cursor = steps.advance_sync_cursor(cursor, wallets.agg(F.max("last_updated")).first()[0])
 
-        offers = steps.conform_to_warehouse(batch, TRANSACTION_FEED, now)
-        oldest = _oldest_so_far(offers, target, warehouse.read(SYNCED_HASHES))
-        with cached(oldest):
-            is_stored, is_own = F.col("is_stored").isNotNull(), F.col("id").isNotNull()
-            inserts = steps.with_new_ids(oldest.where(~is_stored), target, TRANSACTION_FEED)
-            corrections = oldest.where(is_own)
-            touched = (
-                matching(narrowed(target, offers, "hash"), offers, "hash")
-                .join(corrections.select("id"), "id", "left_anti")
-                .withColumn("loaded_at", instant(now))
-            )
-            commit(
-                Upsert(DWH_TRANSACTIONS, union_all([inserts, corrections, touched])),
-                Upsert(SYNCED_HASHES, inserts.unionByName(oldest.where(is_stored))),
-                wallet_merge(wallets, warehouse, now),
-                refusals({WALLET_FEED: wallets, TRANSACTION_FEED: batch}),
-                marks={_WALLET_CURSOR: cursor and cursor.isoformat()},
-            )
+        with Scratch(warehouse.spark) as scratch:
+            merge = transaction_merge(batch, warehouse, now, scratch)
+            if warehouse.has(ROW_SOURCES):
+                corrected = scratch.table(_corrections(batch, warehouse.read(ROW_SOURCES), now))
+                merge = replace(merge, rows=apply_changes(merge.rows, corrected, "id"))
+            merged = warehouse.prepare(merge, keep=["doc_id"])
+        commit(
+            merged,
+            Upsert(ROW_SOURCES, merged.rows.where(F.col("doc_id").isNotNull())),
+            wallet_merge(wallets, warehouse, now),
+            refusals({WALLET_FEED: wallets, TRANSACTION_FEED: batch}),
+            marks={_WALLET_CURSOR: cursor and cursor.isoformat()},
+        )
 
     return apply_batches(documents, warehouse, "stream_sync", apply, interval)
 
 
-def _oldest_so_far(offers: DataFrame, target: DataFrame, synced: DataFrame) -> DataFrame:
-    """The offers that are the oldest document yet of their hash.
-
-    `is_stored` is null for a new hash, and `id` unless an earlier batch inserted the hash's row.
-    """
-    earlier = narrowed(synced, offers, "hash").withColumnRenamed("doc_id", "earlier_doc_id")
-    stored = narrowed(target.select("hash"), offers, "hash").distinct()
-    return (
-        steps.one_offer_per_key(offers, TRANSACTION_FEED)
-        .join(earlier, "hash", "left")
-        .where(F.col("earlier_doc_id").isNull() | (F.col("doc_id") < F.col("earlier_doc_id")))
-        .join(stored.withColumn("is_stored", F.lit(True)), "hash", "left")
-    )
+def _corrections(documents: DataFrame, sources: DataFrame, as_of: datetime) -> DataFrame:
+    """New values for the rows that earlier batches inserted from a younger document."""
+    offers = steps.conform_to_warehouse(documents, TRANSACTION_FEED, as_of)
+    earlier = narrowed(sources, offers, "hash").withColumnRenamed("doc_id", "source_doc_id")
+    paired = steps.one_offer_per_key(offers, TRANSACTION_FEED).join(earlier, "hash")
+    return paired.where(F.col("doc_id") < F.col("source_doc_id"))

@@ -43,6 +43,9 @@ def skewed(spark):
         ("daily_gas_fees", analytics_sql),
         ("late_arrival_audit", quality_sql),
         ("fetch_coverage_gaps", quality_sql),
+        ("unfetched_block_ranges", quality_sql),
+        ("pass_through_transfers", analytics_sql),
+        ("fifo_lots", analytics_sql),
         ("page_transactions", raw_store_sql),
     ],
 )

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from ledgerloom.analytics import network, reach
+from ledgerloom.analytics import reach
 from ledgerloom.queries import analytics
 from ledgerloom.queries.marts_sql import STAGE_TRANSACTIONS
 from ledgerloom.schemas import DWH_TRANSACTIONS, DWH_WALLETS
@@ -49,7 +49,6 @@ def snapshot(request, tmp_path_factory):
     wallets = [{"id": 1, "address": A}, {"id": 2, "address": A.upper()}]
     rows = made_up_network() if request.param == "made up" else []
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(network, "LINKS_PER_LANE", 4)
         patch.setattr(reach, "PRUNE_MIN_LABELS", 3)
         folder = tmp_path_factory.mktemp("network")
         yield write_snapshot(folder, {DWH_TRANSACTIONS: rows, DWH_WALLETS: wallets})
