@@ -7,7 +7,7 @@ those spans, so the calendar bounds its size, however busy the wallet is.
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import sanitized
@@ -18,7 +18,6 @@ from ledgerloom.functions.times import (
     whole_seconds_between,
 )
 from ledgerloom.operators.calendar import fill_calendar
-from ledgerloom.operators.keyed import union_all
 from ledgerloom.operators.staging import dated_with_wallet, transaction_date
 
 _WALLET = "wallet_address"
@@ -36,7 +35,7 @@ def wallet_cadence(staged: DataFrame, today: date) -> DataFrame:
     within_day = Window.partitionBy(_WALLET, "day").orderBy("first")
     # The distinct whole gaps of one day add up to less than 86,400, so there are at most 416.
     days = (
-        seconds.withColumn("gap", whole_seconds_between(F.lag("last").over(within_day), F.col("first")))
+        seconds.withColumn("gap", _gap_before(within_day))
         .groupBy(_WALLET, "day", "gap")
         .agg(F.count("*").alias("times"), *_merged_span())
         .groupBy(_WALLET, "day")
@@ -54,7 +53,7 @@ def wallet_cadence(staged: DataFrame, today: date) -> DataFrame:
         F.struct(F.lit(0).cast("bigint").alias("gap"), F.col("within_a_second").alias("times")),
     )
     gaps = (
-        days.withColumn("overnight", whole_seconds_between(F.lag("last").over(by_day), F.col("first")))
+        days.withColumn("overnight", _gap_before(by_day))
         .withColumn("streak_start", F.when(~continues, F.col("day")))
         .withColumn("streak", F.date_diff("day", F.max("streak_start").over(by_day)) + 1)
         .select("*", F.posexplode(F.concat(more_gaps, "gaps")).alias("entry", "tally"))
@@ -79,11 +78,17 @@ def wallet_cadence(staged: DataFrame, today: date) -> DataFrame:
     )
 
 
-def _merged_span() -> list:
+def _gap_before(spans: WindowSpec) -> Column:
+    return whole_seconds_between(F.lag("last").over(spans), F.col("first"))
+
+
+def _merged_span() -> list[Column]:
     return [F.sum("rows").alias("rows"), F.min("first").alias("first"), F.max("last").alias("last")]
 
 
-def wallet_activity_bursts(staged: DataFrame, max_gap: timedelta = timedelta(minutes=30)) -> DataFrame:
+def wallet_activity_bursts(
+    staged: DataFrame, max_gap: timedelta = timedelta(minutes=30)
+) -> DataFrame:
     """Split each wallet's timeline wherever two rows are more than `max_gap` apart.
 
     The rows of one clock interval of that length are always in one burst, so only whole
@@ -110,14 +115,16 @@ def wallet_activity_bursts(staged: DataFrame, max_gap: timedelta = timedelta(min
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
-            *(F.sum(name).alias(name) for name in ("transaction_count", "failed_count", "volume_eth")),
+            F.sum("transaction_count").alias("transaction_count"),
+            F.sum("failed_count").alias("failed_count"),
+            F.sum("volume_eth").alias("volume_eth"),
         )
         .drop("burst")
     )
 
 
 def wallet_cohort_retention(staged: DataFrame) -> DataFrame:
-    """Wallets by the Monday of their first active week, and how many are active in each later one."""
+    """Wallets by the Monday of their first active week, and how many return in each later one."""
     week = F.col("week")
     active = (
         dated_with_wallet(staged)
@@ -172,7 +179,7 @@ def rolling_active_wallets(staged: DataFrame, spans: Sequence[int] = (1, 7, 30))
     # Span 0 stands for the day itself, on which the wallets enter every window.
     enters = F.col("span") == 0
 
-    def wallets_where(condition, column="wallets"):
+    def wallets_where(condition: Column, column: str = "wallets") -> Column:
         return F.sum(F.when(condition, F.col(column)).otherwise(0))
 
     steps = (
@@ -185,7 +192,7 @@ def rolling_active_wallets(staged: DataFrame, spans: Sequence[int] = (1, 7, 30))
         )
     )
 
-    def unless_gap(count):
+    def unless_gap(count: Column) -> Column:
         return F.when(F.col("is_gap"), 0).otherwise(count)
 
     so_far = Window.orderBy(day)
@@ -198,7 +205,8 @@ def rolling_active_wallets(staged: DataFrame, spans: Sequence[int] = (1, 7, 30))
     last_day = F.max(F.when(unless_gap(F.col("entering")) > 0, day)).over(Window.partitionBy())
     return (
         fill_calendar(steps, "activity_date")
-        .select(day, *active, unless_gap(F.col("new_wallets")).alias("new_wallets"), last_day.alias("end"))
+        .withColumn("new_wallets", unless_gap(F.col("new_wallets")))
+        .select(day, *active, "new_wallets", last_day.alias("end"))
         .where(day <= F.col("end"))
         .drop("end")
     )

@@ -11,7 +11,11 @@ from ledgerloom.schemas import Table
 _SKETCHED = {"wallets": "wallet_address", "senders": "from_address", "receivers": "to_address"}
 DAILY_SKETCHES = Table(
     "daily_address_sketches",
-    {"transaction_date": "date", "transaction_count": "bigint"} | dict.fromkeys(_SKETCHED, "binary"),
+    {
+        "transaction_date": "date",
+        "transaction_count": "bigint",
+        **dict.fromkeys(_SKETCHED, "binary"),
+    },
     key=("transaction_date",),
 )
 # 2^14 HyperLogLog registers take at most 16 KB and have a standard error of 0.8%.
@@ -38,7 +42,7 @@ def daily_address_sketches(staged: DataFrame) -> DataFrame:
 
 
 def approx_active_addresses(sketches: DataFrame) -> DataFrame:
-    """Distinct wallets, senders and receivers per day, week and month, from daily sketches alone."""
+    """Distinct wallets, senders and receivers per day, week and month, from sketches alone."""
     day = F.col("transaction_date")
     starts = {"day": day, "week": F.trunc(day, "week"), "month": F.trunc(day, "month")}
     periods = F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values()))
@@ -85,7 +89,8 @@ def approx_heavy_addresses(documents: DataFrame, share: float = 0.005) -> DataFr
     with the data is shuffled and the counts carry no error.
     """
     address = F.col("address")
-    ends = documents.select(both_ends(F.lower("from_address"), F.lower("to_address")).alias("address"))
+    sender, receiver = F.lower("from_address"), F.lower("to_address")
+    ends = documents.select(both_ends(sender, receiver).alias("address"))
     ends = ends.where(is_filled(address))
     # A document has up to two ends, so a heavy address holds at least half of `share` of them.
     candidates = ends.stat.freqItems(["address"], 0.4 * share).first()[0]

@@ -74,7 +74,8 @@ def daily_wallet_balances(staged: DataFrame) -> DataFrame:
             _total(value, is_sender()).alias("sent_eth"),
             _total(value, is_receiver()).alias("received_eth"),
         )
-        .withColumns({"out": F.sum("sent_eth").over(so_far), "in": F.sum("received_eth").over(so_far)})
+        .withColumn("out", F.sum("sent_eth").over(so_far))
+        .withColumn("in", F.sum("received_eth").over(so_far))
         .withColumn("net_balance_eth", exact_difference(F.col("in"), F.col("out")))
     )
     flows = ("transaction_count", "sent_eth", "received_eth")
@@ -89,7 +90,7 @@ def daily_wallet_balances(staged: DataFrame) -> DataFrame:
 def counterparty() -> Column:
     """The other end of a staged row; null for self-transfers, creations and unrelated rows."""
     sender, receiver = F.col("from_address"), F.col("to_address")
-    other = F.when(is_sender() & ~is_receiver(), receiver).when(is_receiver() & ~is_sender(), sender)
+    other = F.when(is_sender() != is_receiver(), F.when(is_sender(), receiver).otherwise(sender))
     return F.when(is_filled(sender) & is_filled(receiver), other)
 
 

@@ -33,7 +33,8 @@ def both_directions(links: DataFrame) -> DataFrame:
 def undirected(links: DataFrame) -> DataFrame:
     """Each linked pair once, lower end first."""
     ends = "source", "target"
-    return links.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
+    ordered = links.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
+    return ordered.distinct()
 
 
 def _number_addresses(links: DataFrame) -> DataFrame:

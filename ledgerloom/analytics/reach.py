@@ -14,6 +14,8 @@ from ledgerloom.operators.staging import dated, has_failed
 from ledgerloom.sources.parquet import literal_rows
 from ledgerloom.sources.scratch import Scratch, materialize
 
+# Among this few links a step costs less than writing its result, so several are taken at once.
+FEW_LINKS = 250_000
 STEPS_PER_WRITE = 4
 # Spent links are dropped once the labels in play are this many, and this share of the links.
 PRUNE_MIN_LABELS = 50_000
@@ -88,7 +90,8 @@ def _spread(
         links = scratch.table(links, "links")
         link_count = links.count()
         while True:
-            labels = materialize(_advance(labels, links, passed_on))
+            steps = STEPS_PER_WRITE if link_count <= FEW_LINKS else 1
+            labels = materialize(_advance(labels, links, passed_on, steps))
             in_play, fresh = labels.agg(F.count("*"), F.count_if("is_fresh")).first()
             if not fresh:
                 break
@@ -105,15 +108,18 @@ def _spread(
     return union_all([*set_aside, labels]).groupBy("address").agg(F.min("label").alias("label"))
 
 
-def _advance(labels: DataFrame, links: DataFrame, passed_on: Column) -> DataFrame:
-    """Pass the fresh labels on for several steps. Fresh are then those that the last one lowered."""
+def _advance(labels: DataFrame, links: DataFrame, passed_on: Column, steps: int) -> DataFrame:
+    """Pass the fresh labels on for some steps. Fresh are then those that the last step lowered."""
     frontier, passed = labels.where("is_fresh"), [labels]
-    for _ in range(STEPS_PER_WRITE):
+    for _ in range(steps):
         senders = frontier.select(F.col("address").alias("source"), "label")
-        offers = attach(links, senders, "source", "inner").select(
-            F.col("target").alias("address"), passed_on.alias("label")
+        frontier = (
+            attach(links, senders, "source", "inner")
+            .select(F.col("target").alias("address"), passed_on.alias("label"))
+            .where("address is not null and label is not null")
+            .groupBy("address")
+            .agg(F.min("label").alias("label"))
         )
-        frontier = offers.dropna().groupBy("address").agg(F.min("label").alias("label"))
         passed.append(frontier)
     passed[-1] = frontier.withColumnRenamed("label", "last_offer")
     held, offered = F.min("label"), F.min("last_offer")

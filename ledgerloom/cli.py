@@ -1,25 +1,25 @@
 """The command line: one subcommand per job, for a scheduler or spark-submit to call."""
 
 import argparse
-import inspect
 import logging
 import os
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import schemas
 from ledgerloom.functions.times import as_utc, utc_now
 from ledgerloom.operators import registry
-from ledgerloom.plans import cycles, dumps, ingest, monitoring
+from ledgerloom.plans import cycles, dumps, forecasts, ingest, monitoring
 from ledgerloom.plans import marts as mart_jobs
 from ledgerloom.plans import sync as sync_jobs
+from ledgerloom.queries.catalog import snapshot_queries
 from ledgerloom.session import build_session
 from ledgerloom.sources import explorer
 from ledgerloom.sources.parquet import scan, scan_stream
+from ledgerloom.sources.relational import BATCH_SIZE, RelationalTable
 from ledgerloom.sources.store import Store
 from ledgerloom.streaming import marts as mart_streams
 from ledgerloom.streaming import registry as registry_stream
@@ -27,21 +27,28 @@ from ledgerloom.streaming import responses as response_streams
 from ledgerloom.streaming import sync as sync_stream
 
 API_KEY_VARIABLE = "EXPLORER_API_KEY"
-_QUERY_MODULES = "ingest raw_store warehouse marts quality streams analytics learning".split()
-_STORES = ("raw", "warehouse", "marts")
+LOGIN_VARIABLES = {"user": "DATABASE_USER", "password": "DATABASE_PASSWORD"}
+_STORES = ("raw", "warehouse", "marts", "models", "store")
 _OPTIONS = {
     "raw": {"required": True, "help": "folder of the raw store"},
     "warehouse": {"required": True, "help": "folder of the warehouse store"},
     "marts": {"required": True, "help": "folder of the marts store"},
+    "models": {"required": True, "help": "folder of the store for learned models and scores"},
+    "store": {"required": True, "help": "folder of any store"},
+    "versions-kept": {"type": int, "default": 10, "help": "commits that readers may still use"},
     "landing": {"required": True, "help": "folder in which <table>.parquet files land"},
     "export": {"required": True, "help": "folder for the JSON Lines files"},
     "explorer-url": {"required": True, "help": f"the explorer's API; key in ${API_KEY_VARIABLE}"},
-    "connections": {"type": int, "default": 1, "help": "parallel requests to the explorer"},
+    "connections": {"type": int, "default": 1, "help": "connections used side by side"},
+    "jdbc-url": {"required": True, "help": "login in $DATABASE_USER and $DATABASE_PASSWORD"},
+    "table": {"default": "transactions", "help": "name of the relational table"},
+    "batch-size": {"type": int, "default": BATCH_SIZE, "help": "rows per round trip"},
     "pace": {"type": float, "default": 0.25, "help": "seconds between a connection's requests"},
     "list-limit": {"type": int, "default": registry.LIST_LIMIT, "help": "0 lists all wallets"},
     "fetch-limit": {"type": int, "default": registry.FETCH_LIMIT, "help": "0 fetches all listed"},
     "fallback": {"nargs": "*", "default": (), "help": "addresses for when wallets cannot be read"},
     "interval": {"help": "keep running, with a batch every e.g. '10 minutes'"},
+    "statement": {"required": True, "help": "the SQL text"},
     "name": {"required": True, "help": "the query"},
     "data": {"required": True, "help": "folder of the snapshot"},
     "output": {"help": "new Parquet folder for the result; without it, the first rows are shown"},
@@ -70,6 +77,13 @@ def _exit_code(results: DataFrame) -> int:
     return int(any(finding.status != "warn" for finding in findings))
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=44)
+
+
 def register(spark: SparkSession, args: Namespace) -> None:
     """Apply the landed registration requests to the raw store."""
     requests = scan(spark, args.landing, schemas.WALLET_REQUESTS)
@@ -147,6 +161,18 @@ def export(spark: SparkSession, args: Namespace) -> None:
     dumps.export_raw_documents(args.raw, args.export)
 
 
+def scan_dump(spark: SparkSession, args: Namespace) -> None:
+    """Read JSON Lines into typed rows, and quarantine the unsound lines in the raw store."""
+    _deliver(dumps.scan_document_dump(args.export, args.raw), args)
+
+
+def load_database(spark: SparkSession, args: Namespace) -> None:
+    """Insert the warehouse's transactions that a relational table lacks."""
+    login = {name: os.environ[each] for name, each in LOGIN_VARIABLES.items() if each in os.environ}
+    table = RelationalTable(args.jdbc_url, args.table, login, args.connections)
+    table.load(args.warehouse.read(schemas.DWH_TRANSACTIONS), args.batch_size)
+
+
 def stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Append landing responses' transfers to the change log."""
     landed = scan_stream(spark, args.landing, schemas.EXPLORER_RESPONSES)
@@ -191,15 +217,32 @@ def stream_wallet_activity(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
-def snapshot_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of the query modules, by name."""
-    modules = [import_module(f"ledgerloom.queries.{name}") for name in _QUERY_MODULES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Fit and save the failure, activity and segment models."""
+    transactions = args.warehouse.read(schemas.DWH_TRANSACTIONS)
+    forecasts.train_models(transactions, args.models, args.as_of.date())
+
+
+def score(spark: SparkSession, args: Namespace) -> None:
+    """Score the warehouse with the saved models."""
+    transactions = args.warehouse.read(schemas.DWH_TRANSACTIONS)
+    forecasts.score_ledger(transactions, args.models, args.as_of.date())
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold a store's changes into plain tables, and list the folders that are safe to expire."""
+    args.store.compact(*args.store.tables())
+    for folder in args.store.unused_folders(args.versions_kept):
+        print(folder)
+
+
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a Spark SQL statement over the stored tables and the ten models."""
+    for store in (args.warehouse, args.marts):
+        for table in store.tables():
+            store.read(table).createOrReplaceTempView(table.name)
+    mart_jobs.open_models(*_warehouse_tables(args.warehouse), args.marts)
+    _deliver(spark.sql(args.statement), args)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -207,11 +250,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
     known = snapshot_queries()
     if args.name not in known:
         raise SystemExit(f"Unknown query {args.name}. Choose from: {', '.join(sorted(known))}")
-    result = known[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=44)
+    _deliver(known[args.name](spark, args.data), args)
 
 
 # Each command with the options that it takes.
@@ -227,12 +266,18 @@ _COMMANDS = {
     repair: "warehouse marts",
     monitor: "warehouse marts",
     export: "raw export",
+    scan_dump: "export raw output",
+    load_database: "warehouse jdbc-url table connections batch-size",
     stream_ingest: "landing raw interval",
     stream_fetch_health: "landing marts interval",
     stream_wallet_registry: "landing raw interval",
     stream_sync: "landing warehouse interval",
     stream_marts: "landing marts interval",
     stream_wallet_activity: "landing warehouse marts interval",
+    train: "warehouse models",
+    score: "warehouse models",
+    compact: "store versions-kept",
+    sql: "warehouse marts statement output",
     query: "name data output",
 }
 

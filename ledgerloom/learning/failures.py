@@ -42,7 +42,8 @@ def train_failure_model(staged: DataFrame, models: Store) -> None:
     flagged = staged.where(F.col("is_error").isNotNull())
     fold = F.pmod(F.xxhash64("transaction_id"), F.lit(_FOLDS))
     rows = materialize(_observations(flagged).withColumn("fold", fold))
-    total, failed, level = rows.agg(F.count("*"), F.count_if("is_error"), F.avg("log_price")).first()
+    overall = rows.agg(F.count("*"), F.count_if("is_error"), F.avg("log_price"))
+    total, failed, level = overall.first()
     priors = {"base_rate": (failed + 1) / (total + 2), "price_level": level or 0.0}
 
     by_fold = rows.groupBy("receiver", "fold").agg(
@@ -92,7 +93,8 @@ def _with_features(
     rows: DataFrame, records: DataFrame, keys: list[str], priors: dict[str, float]
 ) -> DataFrame:
     base_rate = priors["base_rate"]
-    level = _pulled(F.sum("log_price"), F.count("log_price"), priors["price_level"], _DAY_PRIOR_ROWS)
+    priced = F.count("log_price")
+    level = _pulled(F.sum("log_price"), priced, priors["price_level"], _DAY_PRIOR_ROWS)
     levels = rows.groupBy("day").agg(level.alias("day_level"))
     rate = _pulled(F.col("failed"), F.col("seen"), base_rate, _RECEIVER_PRIOR_ROWS)
     price = F.coalesce(F.col("log_price") - F.col("day_level"), F.lit(0.0))

@@ -17,7 +17,7 @@ INTERCEPT = "intercept"
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> dict[str, float]:
-    """The intercept and one weight per feature. Without both outcomes, only the base rate counts."""
+    """The intercept and a weight per feature. Without both outcomes, only the base rate counts."""
     vectors = examples.select(
         array_to_vector(F.array(*features)).alias("features"),
         F.col(label).cast("double").alias("label"),

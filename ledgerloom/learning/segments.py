@@ -16,7 +16,7 @@ FEATURES = ("log_count", "log_volume", "sent_share", "failure_share")
 # One row per segment and feature. The centre is in standardised units: (value - mean) * scale.
 SEGMENT_CENTRES = Table(
     "segment_centres",
-    {"segment": "int", "feature": "string", "mean": "double", "scale": "double", "centre": "double"},
+    {"segment": "int", "feature": "string"} | dict.fromkeys(("mean", "scale", "centre"), "double"),
 )
 
 
@@ -57,14 +57,16 @@ def train_segments(features: DataFrame, models: Store, segments: int = SEGMENTS)
         for segment, centre in enumerate(centres)
         for axis, coordinate in zip(scaling, centre, strict=True)
     ]
-    models.commit(Replace(SEGMENT_CENTRES, literal_rows(models.spark, SEGMENT_CENTRES.columns, rows)))
+    saved = literal_rows(models.spark, SEGMENT_CENTRES.columns, rows)
+    models.commit(Replace(SEGMENT_CENTRES, saved))
 
 
 def assign_segments(features: DataFrame, models: Store) -> DataFrame:
     """Add the `segment` whose saved centre is nearest to each wallet's features."""
     distances = {}
     for axis in models.read(SEGMENT_CENTRES).collect():
-        distances[axis.segment] = distances.get(axis.segment, 0) + (_scaled(axis) - axis.centre) ** 2
+        squared = (_scaled(axis) - axis.centre) ** 2
+        distances[axis.segment] = distances.get(axis.segment, 0) + squared
     if not distances:
         raise LookupError(f"No segments have been trained in {models.root}.")
     candidates = [

@@ -47,7 +47,7 @@ def unusual_transfer_scores(staged: DataFrame) -> DataFrame:
         "hour": _hour_surprise(common),
     }
     surprises = {name: F.col(f"{name}_surprise") for name in parts}
-    ranked = [F.struct(part.alias("part"), F.lit(name).alias("name")) for name, part in surprises.items()]
+    ranked = [F.struct(surprises[name].alias("part"), F.lit(name).alias("name")) for name in parts]
     return (
         attach(attach(transfers, dealings, pair), habits, "wallet_address")
         .select(
@@ -56,7 +56,7 @@ def unusual_transfer_scores(staged: DataFrame) -> DataFrame:
             "transaction_timestamp",
             "value_eth",
             "counterparty",
-            *(F.coalesce(part, F.lit(0.0)).alias(f"{name}_surprise") for name, part in parts.items()),
+            *(F.zeroifnull(part).alias(f"{name}_surprise") for name, part in parts.items()),
         )
         .withColumn("unusual_score", sum(surprises.values()))
         .withColumn(

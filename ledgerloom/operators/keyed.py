@@ -37,7 +37,7 @@ def top_per_key(
 
 
 def first_per_key(rows: DataFrame, keys: Keys, *order: Column) -> DataFrame:
-    """One whole row per key, the first in the given order; copies are reduced before the shuffle."""
+    """The first whole row of each key in the given order; copies shrink before the shuffle."""
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 

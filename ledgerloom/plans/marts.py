@@ -93,12 +93,13 @@ def _publish(views: Mapping[str, DataFrame], marts: Store) -> dict[str, DataFram
 
 
 def open_models(wallets: DataFrame, transactions: DataFrame, marts: Store) -> dict[str, DataFrame]:
-    """Name all ten models in a reader's session, without building any.
+    """Name the warehouse tables and all ten models in a reader's session, without building any.
 
     The views show the warehouse as it is now, and the marts are those of the latest build.
     """
     outline = staging.standardize_transactions(transactions)
-    return _publish(_views(wallets, staging.stage_transactions(transactions), outline), marts)
+    views = _views(wallets, staging.stage_transactions(transactions), outline)
+    return _publish(with_sources(views, wallets, transactions), marts)
 
 
 def build_marts(

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType, StringType
 
@@ -31,7 +31,8 @@ def dimension_anomalies(wallets: DataFrame, staged: DataFrame, runs: DataFrame)
     A wallet is present from `added_at` and active from the first load of one of its rows.
     """
     first_load = F.min(F.struct("loaded_at")).alias("first_load")
-    history = wallets.join(staged.groupBy("wallet_address").agg(first_load), "wallet_address", "left")
+    first_loads = staged.groupBy("wallet_address").agg(first_load)
+    history = wallets.join(first_loads, "wallet_address", "left")
 
     def step(time: Column, inactive: int, active: int) -> Column:
         return F.struct(
@@ -57,12 +58,13 @@ def _levels_at_runs(steps: DataFrame, runs: DataFrame) -> DataFrame:
     """
     levels = [name for name in steps.columns if name != "time"]
     time, start, earlier = F.col("time"), F.col("started_at"), F.col("earlier_start")
-    spans = runs.select(
-        start, F.lag(start).over(Window.partitionBy(start.cast("date")).orderBy(start)).alias("earlier_start")
-    )
-    next_run = (
-        (time.cast("date") == start.cast("date")) & (time <= start) & (earlier.isNull() | (time > earlier))
-    )
+    same_day = Window.partitionBy(start.cast("date")).orderBy(start)
+    spans = runs.select(start, F.lag(start).over(same_day).alias("earlier_start"))
+    next_run = [
+        time.cast("date") == start.cast("date"),
+        time <= start,
+        earlier.isNull() | (time > earlier),
+    ]
     moved = (
         steps.join(spans, next_run, "left")
         .groupBy(F.coalesce(start, end_of_day(time.cast("date"))).alias("started_at"))
@@ -94,9 +96,14 @@ def freshness_anomalies(rows: DataFrame, time_column: str) -> DataFrame:
             spans.withColumn("bucket", bucket)
             .withColumn("gap", longest_gap("bucket"))
             .groupBy("bucket")
-            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("gap").alias("gap"))
+            .agg(
+                F.min("first").alias("first"),
+                F.max("last").alias("last"),
+                F.max("gap").alias("gap"),
+            )
         )
-    days = fill_calendar(spans.select(F.col("bucket").alias(_DAY), longest_gap().alias("gap")), _DAY)
+    gaps = spans.select(F.col("bucket").alias(_DAY), longest_gap().alias("gap"))
+    days = fill_calendar(gaps, _DAY)
     value = F.when(~F.col("is_gap"), F.col("gap"))
     return score_series(days.select(_DAY, value.alias("metric_value")), [], [_DAY])
 
@@ -156,7 +163,7 @@ def column_anomalies(
     return _score_daily(rows, time_column, chosen).drop("column_name")
 
 
-def _by_day(rows: DataFrame, time_column: str):
+def _by_day(rows: DataFrame, time_column: str) -> GroupedData:
     time = F.col(time_column)
     return rows.where(time.isNotNull()).groupBy(time.cast("date").alias(_DAY))
 
@@ -167,7 +174,8 @@ def _score_daily(
     """Score one series per (column, metric). On an empty day counts are 0 and the rest null."""
     profile = F.array(*(aggregate.cast("double") for aggregate in metrics.values()))
     days = fill_calendar(_by_day(rows, time_column).agg(profile.alias("profile")), _DAY)
-    column_name, metric = (F.lit(list(names))[F.col("index")] for names in zip(*metrics, strict=True))
+    columns, names = zip(*metrics, strict=True)
+    column_name, metric = F.lit(list(columns))[F.col("index")], F.lit(list(names))[F.col("index")]
     value = F.when(~F.col("is_gap"), F.col("value")).when(metric.endswith("_count"), 0.0)
     points = days.select(_DAY, "is_gap", F.posexplode("profile").alias("index", "value")).select(
         column_name.alias("column_name"), metric.alias("metric"), _DAY, value.alias("metric_value")

@@ -67,7 +67,9 @@ def daily_gas_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def latest_wallet_transactions(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
+def latest_wallet_transactions(
+    spark: SparkSession, data_dir: str, page_size: int = 100
+) -> DataFrame:
     """Every wallet's newest transactions, as its statement page."""
     return timeline.latest_wallet_transactions(staged_transactions(spark, data_dir), page_size)
 
@@ -99,7 +101,8 @@ def address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address's importance in the transfer network, to find hubs worth watching."""
-    return network.address_rank(staged_transactions(spark, data_dir), staged_wallets(spark, data_dir))
+    staged = staged_transactions(spark, data_dir)
+    return network.address_rank(staged, staged_wallets(spark, data_dir))
 
 
 def discovery_hops(spark: SparkSession, data_dir: str, origins: int = 3) -> DataFrame:

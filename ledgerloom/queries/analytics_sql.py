@@ -15,7 +15,8 @@ WITH {STAGED}, ends AS (
 ), flows AS (
     SELECT id AS wallet_id, lower(address) AS address, count(transaction_id) AS transfer_count,
         coalesce(sum({_SANITIZED}) FILTER ({_SENDS} AND is_error IS NOT TRUE), 0) AS sent_eth,
-        coalesce(sum({_SANITIZED}) FILTER ({_RECEIVES} AND is_error IS NOT TRUE), 0) AS received_eth,
+        coalesce(sum({_SANITIZED}) FILTER ({_RECEIVES} AND is_error IS NOT TRUE), 0)
+            AS received_eth,
         coalesce(sum({_FEE}) FILTER ({_SENDS}), 0) AS fees
     FROM dwh_wallets LEFT JOIN ends ON wallet_address = lower(address) GROUP BY 1, 2
 )

@@ -4,7 +4,6 @@ from ledgerloom.queries.snapshot_sql import (
     CURRENT_TRANSACTIONS,
     CURRENT_WALLETS,
     RUN_TIME,
-    TRANSFER,
     WATCHED,
     eth,
 )
@@ -95,7 +94,8 @@ LENIENT_TRANSFERS = f"""defaulted AS (
 _LAST_WRITE = """QUALIFY row_number() OVER (
     PARTITION BY hash ORDER BY fetched_at DESC, response_id DESC, item_index DESC) = 1"""
 
-INGESTED = f"""{CURRENT_TRANSACTIONS}, last_writes AS (SELECT * FROM native_transfers {_LAST_WRITE}),
+INGESTED = f"""{CURRENT_TRANSACTIONS},
+last_writes AS (SELECT * FROM native_transfers {_LAST_WRITE}),
 ingested AS (
     SELECT * EXCLUDE (doc_id) FROM current_transactions ANTI JOIN last_writes USING (hash)
     UNION ALL BY NAME

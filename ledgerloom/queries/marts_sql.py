@@ -5,7 +5,8 @@ from ledgerloom.queries.warehouse_sql import merged_transactions, merged_wallets
 
 _LAST_BUILD = "TIMESTAMP '2024-03-01 12:00:00'"
 _LAST_REPAIR = "TIMESTAMP '2024-03-23 12:00:00'"
-_TIME_ORDER = "PARTITION BY wallet_address ORDER BY transaction_timestamp NULLS LAST, transaction_id"
+_TIME_ORDER = """PARTITION BY wallet_address
+    ORDER BY transaction_timestamp NULLS LAST, transaction_id"""
 
 
 def summary(name: str, rows: str, built_at: str) -> str:

@@ -40,7 +40,7 @@ def quality_report(
     as_of: datetime = RUN_TIME,
     rules: Sequence[checks.Check] = RULE_CHECKS,
 ) -> DataFrame:
-    """Run and record the declared rule checks on the warehouse and on a first build of the models."""
+    """Run and record the declared checks on the warehouse and on a first build of the models."""
     warehouse = scan(spark, data_dir, DWH_WALLETS), scan(spark, data_dir, DWH_TRANSACTIONS)
     relations = with_sources(derive_models(*warehouse, as_of), *warehouse)
     return record_checks(relations, rules, working_store(spark), as_of)
@@ -48,7 +48,8 @@ def quality_report(
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key values that occur more than once in the raw, warehouse and staged tables."""
-    relations = _by_name(spark, data_dir, RAW_TRANSACTIONS, RAW_WALLETS, DWH_TRANSACTIONS, DWH_WALLETS)
+    tables = RAW_TRANSACTIONS, RAW_WALLETS, DWH_TRANSACTIONS, DWH_WALLETS
+    relations = _by_name(spark, data_dir, *tables)
     relations["stg_wallets"] = staged_wallets(spark, data_dir)
     rules = [
         *checks.unique("raw_transactions", "hash"),

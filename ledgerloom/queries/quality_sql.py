@@ -211,7 +211,8 @@ ANOMALY_REPORT = "\nUNION ALL ".join(
     f"""SELECT '{name}' AS monitor, '{severity}' AS severity, count(*) AS points,
     count(is_anomaly) AS scored_points, count(*) FILTER (is_anomaly) AS anomalies,
     max({time}::DATE) FILTER (is_anomaly) AS last_anomaly_date,
-    CASE WHEN anomalies = 0 THEN 'pass' WHEN severity = 'error' THEN 'fail' ELSE 'warn' END AS status
+    CASE WHEN anomalies = 0 THEN 'pass' WHEN severity = 'error' THEN 'fail' ELSE 'warn' END
+        AS status
 FROM ({points})"""
     for name, severity, time, points in _MONITORS
 )
@@ -247,7 +248,8 @@ WITH first_loads AS (
     QUALIFY row_number() OVER (PARTITION BY hash ORDER BY loaded_at, id) = 1
 )
 SELECT tx_timestamp::DATE AS transaction_date, count(*) AS transaction_count,
-    count(*) FILTER (late) AS late_count, coalesce(sum(value_eth) FILTER (late), 0) AS late_volume_eth,
+    count(*) FILTER (late) AS late_count,
+    coalesce(sum(value_eth) FILTER (late), 0) AS late_volume_eth,
     list(delay ORDER BY delay)[(count(*) + 1) // 2] AS median_delay_seconds,
     max(delay) AS max_delay_seconds
 FROM first_loads WHERE tx_timestamp IS NOT NULL GROUP BY 1

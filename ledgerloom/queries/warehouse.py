@@ -159,7 +159,7 @@ def amounts_to_wei(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def add_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key every transaction by its wallet, sender and receiver, and name the first with that key."""
+    """Key each transaction by its wallet, sender and receiver, and name the first of each key."""
     key = surrogate_key(*map(F.col, ADDRESS_COLUMNS)).alias("surrogate_key")
     keyed = scan(spark, data_dir, DWH_TRANSACTIONS).select("id", key)
     firsts = keyed.groupBy("surrogate_key").agg(F.min("id").alias("first_id"))

@@ -112,7 +112,9 @@ FROM (SELECT unnest(['raw_wallets', 'raw_transactions']) AS source_table)
 GROUP BY source_table
 """
 
-RELATIONAL_BATCH_LOAD = "SELECT * FROM dwh_transactions QUALIFY id = min(id) OVER (PARTITION BY hash)"
+RELATIONAL_BATCH_LOAD = """
+SELECT * FROM dwh_transactions QUALIFY id = min(id) OVER (PARTITION BY hash)
+"""
 
 WALLET_STATS = """
 SELECT address, transaction_count, count(t.id) AS actual_tx_count,
@@ -150,7 +152,8 @@ FROM measured
 
 TOP_WALLETS = """
 SELECT (row_number() OVER (
-        ORDER BY sum(value_eth) DESC NULLS FIRST, wallet_address NULLS LAST))::INTEGER AS volume_rank,
+        ORDER BY sum(value_eth) DESC NULLS FIRST, wallet_address NULLS LAST
+    ))::INTEGER AS volume_rank,
     wallet_address, count(*) AS tx_count, sum(value_eth) AS total_volume
 FROM dwh_transactions GROUP BY wallet_address QUALIFY volume_rank <= 10
 """

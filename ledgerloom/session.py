@@ -23,7 +23,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("ledgerloom").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -32,10 +32,11 @@ def stream_wallet_registry(
             cached(_merged_history(arrived, wallets, raw.read(REQUEST_HISTORY))) as history,
         ):
             registered = F.col("registered_at").isNotNull()
+            only_fetched = ~registered & ~F.col("was_stored")
             documents = union_all(
                 [
                     registry.reset_wallets(wallets, history.where(registered)),
-                    registry.blank_wallets(wallets, history.where(~registered & ~F.col("was_stored"))),
+                    registry.blank_wallets(wallets, history.where(only_fetched)),
                 ]
             )
             commit(Upsert(RAW_WALLETS, documents), Upsert(REQUEST_HISTORY, history))

@@ -24,7 +24,7 @@ ADDRESSES = [
     "",
     None,
 ]
-AMOUNTS = [None, "0", "1", "1", "-2.5", "1E-18", "0.333333333333333333", "9876543.210987654321012345"]
+AMOUNTS = [None, "0", "1", "1", "-2.5", "1E-18", "0." + "3" * 18, "9876543.210987654321012345"]
 # Around the cursor, the replayed builds, midnight, and the hour that New York's clocks skip.
 MOMENTS = ["03-25 00:00", "03-01 12:00", "03-23 12:00", "03-10 02:30", "02-29 23:59:59.999999"]
 NUMBERS = ["0", "007", "21000", "9" * 18, "9" * 19, "", "-1", "1.5", "1e3", "12\n", "٣", 42, None]
@@ -58,7 +58,8 @@ def tables(seed: int) -> dict[schemas.Table, list[dict]]:
     def moment() -> datetime:
         if random.random() < 0.25:
             return at(pick(MOMENTS))
-        offset = timedelta(minutes=pick([0, 0, 29, 30, 60, 61, 1439]), microseconds=pick([0, 0, 1, 500000]))
+        minutes = pick([0, 0, 29, 30, 60, 61, 1439])
+        offset = timedelta(minutes=minutes, microseconds=pick([0, 0, 1, 500000]))
         return at("02-15 00:00") + timedelta(days=pick([*range(20), *range(23, 44)])) + offset
 
     def maybe(value):
@@ -172,7 +173,8 @@ def tables(seed: int) -> dict[schemas.Table, list[dict]]:
             for number in numbers(400)
         ],
         schemas.RAW_WALLETS: [
-            {"doc_id": f"{number:024x}", "address": pick(ADDRESSES), **wallet(), "balance_eth": maybe(0.0)}
+            {"doc_id": f"{number:024x}", "address": pick(ADDRESSES), **wallet()}
+            | {"balance_eth": maybe(0.0)}
             for number in numbers(45)
         ],
         schemas.EXPLORER_RESPONSES: with_copies([response(number) for number in range(90)]),
@@ -181,5 +183,5 @@ def tables(seed: int) -> dict[schemas.Table, list[dict]]:
             {"state_id": "other", "synced_at": at("01-01 00:00")},
             {"state_id": "last_sync", "synced_at": at("03-25 00:00") if seed % 2 else None},
         ],
-        schemas.MONITOR_RUNS: [{"run_id": number, "started_at": moment()} for number in numbers(40)],
+        schemas.MONITOR_RUNS: [{"run_id": run, "started_at": moment()} for run in numbers(40)],
     }

@@ -130,7 +130,8 @@ def in_order(rows: Iterable[Iterable]) -> list[tuple]:
     """Rows as tuples, sorted by everything but their floats, nulls last."""
 
     def key(row: tuple) -> list:
-        return [(value is None, 0 if value is None or isinstance(value, float) else value) for value in row]
+        exact = [0 if isinstance(value, float) else value for value in row]
+        return [(value is None, 0 if value is None else value) for value in exact]
 
     return sorted(map(tuple, rows), key=key)
 

@@ -4,18 +4,21 @@ import pytest
 
 from ledgerloom import schemas
 from ledgerloom.cli import main
+from ledgerloom.plans import forecasts
+from ledgerloom.sources.relational import RelationalTable, embedded_database
 from ledgerloom.sources.store import Store
 from tests.support import A, at, item, land, response, rows_of
 
 
-def test_from_registration_to_marts(spark, tmp_path):
+def test_from_registration_to_marts(spark, tmp_path, capsys):
     request = {"request_id": 1, "route": "register", "address": A, "requested_at": at("03-01")}
     land(tmp_path / "landing", schemas.WALLET_REQUESTS, [request])
     page = [item("h1", value=str(2 * 10**18))]
     land(tmp_path / "landing", schemas.EXPLORER_RESPONSES, [response(1, page)])
 
-    def run(command, *folders):
-        options = [f"--{name}={tmp_path / name}" for name in folders]
+    def run(command, *folders, **values):
+        values |= {name: tmp_path / name for name in folders}
+        options = [f"--{name.replace('_', '-')}={value}" for name, value in values.items()]
         return main(["--as-of", "2024-04-01T02:00:00+02:00", command, *options])
 
     assert run("register", "landing", "raw") == 0
@@ -24,7 +27,30 @@ def test_from_registration_to_marts(spark, tmp_path):
     assert run("build", "warehouse", "marts") == 0
     assert run("monitor", "warehouse", "marts") == 0
     activity = Store(spark, str(tmp_path / "marts")).read(schemas.WALLET_ACTIVITY)
-    assert rows_of(activity, "wallet_address", "net_balance_eth", "updated_at") == [(A, -2, at("04-01"))]
+    columns = "wallet_address", "net_balance_eth", "updated_at"
+    assert rows_of(activity, *columns) == [(A, -2, at("04-01"))]
+
+    assert run("compact", store=tmp_path / "raw", versions_kept=1) == 0
+    assert capsys.readouterr().out.count("/raw_wallets/") == 2
+    statement = "select txn_rank_desc, is_active from ods_transactions natural join dim_wallets"
+    assert run("sql", "warehouse", "marts", "output", statement=statement) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "output"))) == [(1, True)]
+
+    url = embedded_database(spark)
+    assert run("load-database", "warehouse", jdbc_url=url) == 0
+    assert rows_of(RelationalTable(url).scan(spark), "hash") == [("h1",)]
+    assert run("export", "raw", "export") == run("scan-dump", "export", "raw") == 0
+    assert "h1" in capsys.readouterr().out
+
+
+def test_saved_models_score_a_later_day(spark, data_root, tmp_path):
+    folders = [f"--{name}={tmp_path / name}" for name in ("warehouse", "models")]
+    for day, command in (("2024-03-01", "train"), ("2024-03-20", "score")):
+        assert main([f"--seed={data_root / 'sf0.001'}", f"--as-of={day}", command, *folders]) == 0
+    models = Store(spark, str(tmp_path / "models"))
+    for table in (forecasts.FAILURE_SCORES, forecasts.ACTIVITY_FORECAST, forecasts.WALLET_SEGMENTS):
+        scores = [row[-1] for row in models.read(table).collect()]
+        assert scores and None not in scores
 
 
 def test_a_failed_check_sets_the_exit_code(spark, awkward_snapshot, tmp_path, capsys):

@@ -2,10 +2,13 @@
 
 import json
 import re
+from collections import Counter
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Context, Decimal
 
-from ledgerloom.operators.documents import KINDS, SCANNED_COLUMNS, json_name
+import pytest
+
+from ledgerloom.operators.documents import KINDS, SCANNED_COLUMNS, json_name, profile_fields
 from ledgerloom.plans import dumps
 from ledgerloom.queries.raw_store import scan_document_dump
 from ledgerloom.schemas import AMOUNT, DOCUMENT_DUMP, RAW_TRANSACTIONS, RAW_WALLETS, TIME
@@ -54,7 +57,8 @@ def test_unsound_lines_are_quarantined_with_a_reason(spark, store):
 
 
 def test_defaults_apply_and_other_fields_do_not_matter(spark, store):
-    line = '{"address":" a ","added_at":"2024-03-10T02:30:00.5","gas_used":"x","notes":{"n":1,"n":2}}'
+    line = '{"address":" a ","added_at":"2024-03-10T02:30:00.5",'
+    line += '"gas_used":"x","notes":{"n":1,"n":2}}'
     scanned = scan_lines(spark, store, "wallet", [line])
     columns = "doc_key", "transaction_count", "added_at", "last_updated", "is_error"
     assert rows_of(scanned, *columns) == [(" a ", 0, at("03-10 02:30:00.5"), None, None)]
@@ -74,6 +78,35 @@ def test_an_export_replaces_the_last_and_scans_back_exactly(spark, awkward_snaps
     assert set(rows_of(raw.read(dumps.UNSOUND_LINES), "reason")) == {("missing_key",)}
 
 
+def test_an_export_never_replaces_files_that_are_not_an_export(store, tmp_path):
+    precious = tmp_path / "data" / "wallets" / "notes.txt"
+    precious.parent.mkdir(parents=True)
+    precious.touch()
+    with pytest.raises(FileExistsError):
+        dumps.export_raw_documents(store, str(tmp_path / "data"))
+    assert precious.exists()
+
+
+def test_the_field_profile_agrees_with_pythons_json_reader(spark, data_root):
+    _, lines = run_sql(data_root / "sf0.1", "SELECT doc_kind, json_text FROM document_dump")
+    odd = ["{}", '{"":null,"hash":[]}', '{"hash":1e400}', '{"hash":"h"} x', "[{}]", "null"]
+    lines += [(label, text) for label in ("transaction", "other") for text in odd]
+    names = {type(None): "null", str: "text", bool: "boolean", int: "number", float: "number"}
+    documents, fields = Counter(), Counter()
+    for label, text in lines:
+        try:
+            entries = json.loads(text).items()
+        except (AttributeError, ValueError):
+            continue
+        documents[label] += 1
+        fields.update((label, name, names.get(type(value), "nested")) for name, value in entries)
+
+    known = {(label, json_name(name)) for label in KINDS for name in KINDS[label].table.columns}
+    expected = [(*key, n, n / documents[key[0]], key[:2] in known) for key, n in fields.items()]
+    dump = [{"doc_kind": label, "json_text": text} for label, text in lines]
+    assert_same_rows(profile_fields(frame(spark, DOCUMENT_DUMP, dump)).collect(), expected)
+
+
 def read_value(value, column_type):
     """One JSON value as Python reads it; raises an error if it does not fit."""
     if column_type == TIME:

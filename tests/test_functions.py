@@ -121,6 +121,8 @@ def test_document_ids_rise_with_time(spark):
 def test_only_one_complete_object_is_read(spark):
     # Made up for the test: all but the first two texts are deliberately corrupted.
     whole = ['{"a":"x"}', ' {"b":[1],\n"a":"x"} ']
-    broken = ['{"a":"x"', '{"a":"x"} y', '{"a":"x"},{}', '[{"a":"x"}]', "{'a':'x'}", "null", "", None]
-    read = evaluate(spark, lambda text: json_object(text, "a string"), ["string"], zip(whole + broken))
+    broken = ['{"a":"x"', '{"a":"x"} y', '{"a":"x"},{}', '[{"a":"x"}]', "{'a':'x'}"]
+    broken += ["null", "", None]
+    texts = zip(whole + broken)
+    read = evaluate(spark, lambda text: json_object(text, "a string"), ["string"], texts)
     assert read == [("x",)] * len(whole) + [None] * len(broken)

@@ -6,11 +6,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.cli import snapshot_queries
 from ledgerloom.operators import keyed, listings, ordered, registry
+from ledgerloom.operators.staging import stage_transactions
 from ledgerloom.queries import analytics_sql, marts_sql, quality_sql, raw_store_sql
-from ledgerloom.schemas import RAW_WALLETS
-from ledgerloom.sources.parquet import scan
+from ledgerloom.queries.catalog import snapshot_queries
+from ledgerloom.schemas import DWH_TRANSACTIONS, RAW_WALLETS
+from ledgerloom.sources.parquet import save_bucketed, scan
 from tests.support import assert_same_rows, executed_plan, rows_of, run_sql, settings
 
 QUERIES = snapshot_queries()
@@ -84,6 +85,18 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, skewed):
     assert Counter(row["count"] for row in joined.collect()) == {20_000: 20_000, 1: 40_000}
 
 
+def test_a_table_bucketed_by_hash_is_staged_without_a_shuffle(spark, awkward_snapshot):
+    transactions = scan(spark, awkward_snapshot, DWH_TRANSACTIONS)
+    staged = stage_transactions(save_bucketed(transactions, "by_hash", "hash", buckets=4))
+    assert "Exchange" not in executed_plan(staged)
+    assert_same_rows(staged.collect(), run_sql(awkward_snapshot, marts_sql.STAGE_TRANSACTIONS)[1])
+
+
+def test_unused_running_measures_cost_nothing(spark, awkward_snapshot, tiny_slices):
+    timeline = QUERIES["transaction_timeline"](spark, awkward_snapshot)
+    assert "_slice" not in executed_plan(timeline.select("transaction_id", "value_eth"))
+
+
 def test_null_keys_match_nothing(spark):
     rows = spark.sql("select * from values (1), (1), (2), (null) as rows(key)")
     other = spark.sql("select * from values (1), (1), (null) as other(key)")

@@ -28,7 +28,8 @@ from tests.support import (
 )
 
 HELD_OUT_FLAGS = f"""
-WITH {STAGED} SELECT transaction_id, is_error FROM staged WHERE transaction_timestamp >= '2024-03-01'
+WITH {STAGED}
+SELECT transaction_id, is_error FROM staged WHERE transaction_timestamp >= '2024-03-01'
 """
 HELD_OUT_ACTIVITY = f"""
 WITH {OWNED}
@@ -39,13 +40,15 @@ FROM owned GROUP BY 1 HAVING history > 0
 WALLET_FEATURES = f"""
 WITH {STAGED}
 SELECT wallet_address, ln(1 + count(*)), ln(1 + sum(if(value_eth > 0, value_eth, 0))),
-    count(*) FILTER (from_address = wallet_address) / count(*), count(*) FILTER (is_error) / count(*)
+    count(*) FILTER (from_address = wallet_address) / count(*),
+    count(*) FILTER (is_error) / count(*)
 FROM staged WHERE wallet_address IS NOT NULL GROUP BY 1
 """
 
 
 def area_under_roc(pairs) -> float:
-    scored = pd.DataFrame([pair for pair in pairs if pair[0] is not None], columns=["label", "score"])
+    labelled = [pair for pair in pairs if pair[0] is not None]
+    scored = pd.DataFrame(labelled, columns=["label", "score"])
     positives, negatives = scored.label.sum(), (~scored.label).sum()
     ranks = scored.score.rank()[scored.label].sum()
     return (ranks - positives * (positives + 1) / 2) / (positives * negatives)
@@ -61,10 +64,11 @@ def test_failures_are_predicted_on_later_transactions(spark, data_root):
     assert area_under_roc(rows_of(scored, "is_error", "failure_probability")) >= 0.75
 
 
-def test_failure_predictions_use_neither_gas_used_nor_the_outcome(spark, awkward_snapshot, tmp_path):
+def test_failure_predictions_use_neither_gas_used_nor_outcome(spark, awkward_snapshot, tmp_path):
     def alter(row):
         is_scored = row["tx_timestamp"] and row["tx_timestamp"] >= at("03-01")
-        return {"gas_used": row["id"], "is_error": not row["is_error"] if is_scored else row["is_error"]}
+        is_error = not row["is_error"] if is_scored else row["is_error"]
+        return {"gas_used": row["id"], "is_error": is_error}
 
     scored = rows_of(learning.predict_failed_transactions(spark, awkward_snapshot))
     assert_same_rows([row[:2] for row in scored], run_sql(awkward_snapshot, HELD_OUT_FLAGS)[1])
@@ -132,7 +136,8 @@ def test_saved_segments_take_in_new_wallets_even_if_all_were_alike(spark, store)
     alike = [transfer(n, f"wallet{n}", value="0.1") for n in range(7)]
     segments.train_segments(segments.wallet_features(staged(spark, alike)), store)
     newcomer = segments.wallet_features(staged(spark, [transfer(1, A, value="500")]))
-    assert rows_of(segments.assign_segments(newcomer, Store(spark, store.root)), "segment") == [(0,)]
+    assigned = segments.assign_segments(newcomer, Store(spark, store.root))
+    assert rows_of(assigned, "segment") == [(0,)]
 
 
 def test_planted_oddities_score_highest_for_the_right_reason(spark):
@@ -140,7 +145,8 @@ def test_planted_oddities_score_highest_for_the_right_reason(spark):
 
     def routine(id, wallet, typical, hour, partner=C):
         time = at("01-01") + timedelta(days=id % 60, hours=hour + random.randrange(2))
-        return transfer(id, wallet, wallet, partner, f"{typical * random.uniform(0.8, 1.2):.6f}", time)
+        value = f"{typical * random.uniform(0.8, 1.2):.6f}"
+        return transfer(id, wallet, wallet, partner, value, time)
 
     # What is routine for one wallet is planted in the other's history.
     rows = [routine(n, A, 1, 9) for n in range(200)]
@@ -148,7 +154,8 @@ def test_planted_oddities_score_highest_for_the_right_reason(spark):
     rows += [routine(1001, A, 500, 9), routine(1002, A, 1, 9, D), routine(1003, A, 1, 21)]
     rows += [transfer(1004, A, None, None, None, None), transfer(1005, None)]
     scored = unusual.unusual_transfer_scores(staged(spark, rows))
-    ranked = rows_of(scored.orderBy(scored.unusual_score.desc()).limit(3), "transaction_id", "main_reason")
+    highest = scored.orderBy(scored.unusual_score.desc()).limit(3)
+    ranked = rows_of(highest, "transaction_id", "main_reason")
     assert ranked == [(1001, "amount"), (1002, "counterparty"), (1003, "hour")]
     blank = scored.where("transaction_id > 1003")
     assert rows_of(blank, "transaction_id", "unusual_score", "main_reason") == [(1004, 0.0, None)]
@@ -156,7 +163,8 @@ def test_planted_oddities_score_highest_for_the_right_reason(spark):
 
 def test_every_odd_row_gets_a_finite_score(spark, awkward_snapshot):
     scores = rows_of(learning.unusual_transfer_scores(spark, awkward_snapshot), "unusual_score")
-    ((owned,),) = run_sql(awkward_snapshot, f"WITH {STAGED} SELECT count(wallet_address) FROM staged")[1]
+    count_owned = f"WITH {STAGED} SELECT count(wallet_address) FROM staged"
+    ((owned,),) = run_sql(awkward_snapshot, count_owned)[1]
     assert len(scores) == owned
     assert all(0 <= score < 1000 for (score,) in scores)
 

@@ -50,6 +50,7 @@ def snapshot(request, tmp_path_factory):
     rows = made_up_network() if request.param == "made up" else []
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(reach, "PRUNE_MIN_LABELS", 3)
+        patch.setattr(reach, "FEW_LINKS", 700)
         folder = tmp_path_factory.mktemp("network")
         yield write_snapshot(folder, {DWH_TRANSACTIONS: rows, DWH_WALLETS: wallets})
 
@@ -117,7 +118,7 @@ def test_traced_funds(spark, snapshot, ledger):
             for onward in sent[address]:
                 if onward[0] >= time:
                     heapq.heappush(arrivals, onward)
-    expected = [(address, *sources, time) for address, time in reached.items() if address not in sources]
+    expected = [(address, *sources, reached[address]) for address in reached.keys() - sources]
     assert_same_rows(analytics.trace_funds(spark, snapshot).collect(), expected)
 
 
@@ -132,8 +133,9 @@ def test_rank(spark, snapshot, ledger):
         received = {address: unsent / len(addresses) for address in addresses}
         for sender, receiver in edges:
             received[receiver] += scores[sender] / outgoing[sender]
-        scores = {address: 0.15 / len(addresses) + 0.85 * received[address] for address in addresses}
+        scores = {each: 0.15 / len(addresses) + 0.85 * received[each] for each in addresses}
 
-    watched = {address for (address,) in run_sql(snapshot, "SELECT lower(address) FROM dwh_wallets")[1]}
+    _, wallets = run_sql(snapshot, "SELECT lower(address) FROM dwh_wallets")
+    watched = {address for (address,) in wallets}
     expected = [(address, score, address in watched) for address, score in scores.items()]
     assert_same_rows(analytics.address_rank(spark, snapshot).collect(), expected)

@@ -1,7 +1,6 @@
 """Rule checks and anomaly monitors."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerloom.plans import monitoring
 from ledgerloom.quality import checks, monitors
@@ -17,14 +16,14 @@ STEADY = [100, 102, 98, 101, 99, 100, 100]
 @pytest.fixture
 def relations(spark):
     return {
-        "child": spark.sql("select * from values (1), (1), (2), (3), (3), (null), (null) as t(key)"),
+        "child": spark.sql("select explode(array(1, 1, 2, 3, 3, null, null)) as key"),
         "parent": spark.sql("select * from values (1), (1), (9), (null) as t(id)"),
-        "broken": spark.range(2).select(F.raise_error(F.lit("unreadable")).cast("int").alias("key")),
+        "broken": spark.range(2).selectExpr("int(raise_error('unreadable')) as key"),
     }
 
 
 def outcomes(relations, rules):
-    return [(result["failures"], result["status"]) for result in checks.run_checks(relations, rules)]
+    return [(each["failures"], each["status"]) for each in checks.run_checks(relations, rules)]
 
 
 def test_the_default_rules_are_45_distinct_checks():
@@ -84,7 +83,8 @@ def test_monitors_keep_their_points_and_history_though_one_cannot_run(spark, sto
     ]
     for as_of in (at("03-31"), NOW, NOW):
         runs = monitoring.log_monitor_run(store, as_of)
-        verdicts = monitoring.record_monitors(monitors.Monitored(None, ledger, runs, as_of), store, chosen)
+        monitored = monitors.Monitored(None, ledger, runs, as_of)
+        verdicts = monitoring.record_monitors(monitored, store, chosen)
 
     assert rows_of(verdicts) == [
         ("column_anomalies", "warn", 20, 6, 1, at("01-10").date(), "warn"),

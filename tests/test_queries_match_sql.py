@@ -6,7 +6,7 @@ from importlib.util import find_spec
 
 import pytest
 
-from ledgerloom.cli import snapshot_queries
+from ledgerloom.queries.catalog import snapshot_queries
 from tests.support import assert_same_rows, run_sql, write_snapshot
 
 QUERIES = snapshot_queries()

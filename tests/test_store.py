@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.schemas import Table
 from ledgerloom.sources import store as store_module
-from ledgerloom.sources.scratch import materialize, shared_folder
+from ledgerloom.sources.files import Files
+from ledgerloom.sources.scratch import Scratch, materialize, shared_folder
 from ledgerloom.sources.store import Append, ConcurrentCommit, Replace, Store, Upsert
 from tests.support import frame, land, rows_of
 
@@ -15,7 +16,7 @@ LOG = Table("log", NOTES.columns)
 
 @pytest.fixture
 def notes(spark):
-    return lambda texts: frame(spark, NOTES, [{"id": id, "text": text} for id, text in texts.items()])
+    return lambda texts: frame(spark, NOTES, [{"id": id, "text": texts[id]} for id in texts])
 
 
 def test_an_unwritten_table_is_empty_and_typed(store):
@@ -49,6 +50,28 @@ def test_a_failed_write_publishes_nothing(spark, store, notes):
         assert (view.mark("step"), view.has(LOG)) == (1, False)
 
 
+def test_a_prepared_write_is_readable_by_its_job_alone_until_the_commit(spark, store, notes):
+    store.commit(Replace(NOTES, notes({1: "a", 2: "b"})))
+    changes = notes({3: "c"}).withColumn("why", F.lit("new"))
+    prepared = store.prepare(Upsert(NOTES, changes, notes({1: None})), keep=["why"])
+    assert rows_of(prepared.rows) == [(3, "c", "new")]
+    assert rows_of(Store(spark, store.root).read(NOTES)) == [(1, "a"), (2, "b")]
+    store.commit(prepared)
+    assert rows_of(store.read(NOTES)) == [(2, "b"), (3, "c")]
+    with pytest.raises(ConcurrentCommit):
+        store.commit(prepared)
+
+
+def test_only_folders_that_no_reader_or_writer_needs_are_listed_as_unused(store, notes):
+    first = store.prepare(Replace(NOTES, notes({1: "a"})))
+    abandoned = store.prepare(Append(LOG, notes({1: "a"})))
+    store.commit(first)
+    store.commit(Replace(NOTES, notes({2: "b"})))
+    store.prepare(Append(LOG, notes({3: "still being written"})))
+    assert store.unused_folders(versions_kept=2) == abandoned.base
+    assert sorted(store.unused_folders()) == abandoned.base + first.base
+
+
 def test_a_reader_keeps_its_version_and_a_stale_writer_is_refused(spark, store, notes):
     store.commit(Append(LOG, notes({1: "a"})))
     other = Store(spark, store.root)
@@ -80,7 +103,24 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_job_removes_its_own_intermediate_tables_and_nothing_else(spark, tmp_path):
+    files, lasting = Files(spark), materialize(spark.range(3))
+    with Scratch(spark) as scratch:
+        first = scratch.table(lasting, "state")
+        second = scratch.table(first.where("id > 0"), "state")
+        assert not any(map(files.exists, first.inputFiles()))
+        assert second.count() == 2
+    assert not any(map(files.exists, second.inputFiles()))
+    assert lasting.count() == 3
+
+    with pytest.raises(FileExistsError):
+        files.create_temporary_folder(str(tmp_path))
+    with pytest.raises(PermissionError):
+        files.remove(str(tmp_path))

@@ -74,7 +74,8 @@ def test_ingest(run_roughly, assert_matches):
     store = run_roughly(schemas.EXPLORER_RESPONSES, responses.stream_ingest)
     assert store.version == 3
     assert_matches(store.read(responses.CHANGE_LOG), streams_sql.STREAM_INGEST)
-    failed = f"SELECT response_id, outcome FROM ({ingest_sql.TRIAGE_RESPONSES}) WHERE outcome <> 'ok'"
+    triaged = ingest_sql.TRIAGE_RESPONSES
+    failed = f"SELECT response_id, outcome FROM ({triaged}) WHERE outcome <> 'ok'"
     assert_matches(store.read(schemas.FAILED_RESPONSES), failed)
 
 

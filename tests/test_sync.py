@@ -51,7 +51,11 @@ def test_a_first_sync_takes_everything_and_a_second_writes_nothing(spark, store)
     assert (again.loaded(RAW_TRANSACTIONS), again.statistics["recently_loaded"]) == (0, 0)
 
 
-def test_the_first_write_wins_and_a_reload_repairs_what_a_sync_missed(spark, store):
+@pytest.mark.parametrize("rewrite_share", [0.01, 100])
+def test_the_first_write_wins_and_a_reload_repairs_what_a_sync_missed(
+    spark, store, monkeypatch, rewrite_share
+):
+    monkeypatch.setattr(sync, "REWRITE_SHARE", rewrite_share)
     sync.incremental_sync(*raw_tables(spark, DOCUMENTS), store, at("03-06"))
     later = [document(1, "03-07", value="99"), document(4, "03-05")]
     sync.incremental_sync(*raw_tables(spark, later), store, at("03-08"))
@@ -85,7 +89,7 @@ def test_a_cycle_stopped_before_its_load_restarts_without_fetching_again(spark,
     raw, warehouse = Store(spark, raw.root), Store(spark, warehouse.root)
     assert contents(warehouse) == [[]] * len(TABLES)
 
-    report = cycles.fetch_and_sync_cycle(lambda _: pytest.fail("fetched again"), raw, warehouse, NOW)
+    report = cycles.fetch_and_sync_cycle(lambda _: pytest.fail("refetched"), raw, warehouse, NOW)
     assert report.wallets_triggered == 1
     assert rows_of(warehouse.read(DWH_TRANSACTIONS), "hash") == [("h1",)]
     assert rows_of(warehouse.read(DWH_WALLETS), "address", "transaction_count") == [(A, 1), (B, 0)]
@@ -93,7 +97,8 @@ def test_a_cycle_stopped_before_its_load_restarts_without_fetching_again(spark,
 
 def test_a_relational_load_resumes_and_survives_a_repeated_task(spark, monkeypatch):
     largest = Decimal("99999999999999999999.999999999999999999")
-    rows = [transfer(1, value=largest), transfer(2, hash="h1 ", receiver=""), transfer(3, receiver=None)]
+    rows = [transfer(1, value=largest), transfer(2, hash="h1 ", receiver="")]
+    rows.append(transfer(3, receiver=None))
     table = RelationalTable(embedded_database(spark), connections=3)
     table.load(frame(spark, DWH_TRANSACTIONS, rows[:1]))
 
