@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_TYPES = "VOID:null,STRING:text,BOOLEAN:boolean,BIGINT:number,DECIMAL:number,DOUBLE:number"
 
 
 def json_object(text: Column, fields: str) -> Column:
@@ -33,11 +34,6 @@ def _read_whole(text: Column, data_type: str) -> Column:
 
 def json_type(value: Column) -> Column:
     """What a variant holds: null, text, boolean, number or nested. A missing value is null."""
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull() | F.is_variant_null(value), "null")
-        .when(kind == "STRING", "text")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), "number")
-        .otherwise("nested")
-    )
+    spark_type = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "(", 1)
+    names = F.str_to_map(F.lit(_JSON_TYPES))
+    return F.coalesce(F.try_element_at(names, spark_type), F.lit("nested"))

@@ -1,7 +1,8 @@
 """Which transactions are likely to fail, judged by what is known before they run.
 
 The model sees the receiver's record, the gas price against that day's level, and the amount. It
-never sees the gas used, which is known only afterwards.
+never sees the gas used, which is known only afterwards. Training and scoring read their rows
+several times, so pass them staged rows that have been written down.
 """
 
 import math
@@ -20,13 +21,20 @@ from ledgerloom.learning.logistic import (
 from ledgerloom.operators.keyed import attach
 from ledgerloom.operators.staging import transaction_date
 from ledgerloom.schemas import Table
-from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.store import Replace, Store
 
 PARAMETERS = parameter_table("failure_model")
 RECEIVER_RECORDS = Table(
     "failure_model_receivers", {"receiver": "string", "seen": "bigint", "failed": "bigint"}
 )
+INPUTS = (
+    "transaction_id",
+    "transaction_timestamp",
+    "to_address",
+    "gas_price",
+    "value_eth",
+    "is_error",
+)
 FEATURES = ("receiver_risk", "relative_price", "moves_no_value", "log_value")
 
 _FOLDS = 5
@@ -41,7 +49,7 @@ def train_failure_model(staged: DataFrame, models: Store) -> None:
     """Fit the model on the staged rows that have a failure flag, and save it."""
     flagged = staged.where(F.col("is_error").isNotNull())
     fold = F.pmod(F.xxhash64("transaction_id"), F.lit(_FOLDS))
-    rows = materialize(_observations(flagged).withColumn("fold", fold))
+    rows = _observations(flagged).withColumn("fold", fold)
     overall = rows.agg(F.count("*"), F.count_if("is_error"), F.avg("log_price"))
     total, failed, level = overall.first()
     priors = {"base_rate": (failed + 1) / (total + 2), "price_level": level or 0.0}
@@ -70,7 +78,7 @@ def train_failure_model(staged: DataFrame, models: Store) -> None:
 def score_failures(staged: DataFrame, models: Store) -> DataFrame:
     """Each staged row's probability of failure under the saved model, beside its actual flag."""
     parameters = read_parameters(models, PARAMETERS)
-    rows = materialize(_observations(staged))
+    rows = _observations(staged)
     return _with_features(rows, models.read(RECEIVER_RECORDS), ["receiver"], parameters).select(
         "transaction_id", "is_error", probability(parameters, FEATURES).alias("failure_probability")
     )
@@ -98,7 +106,8 @@ def _with_features(
     levels = rows.groupBy("day").agg(level.alias("day_level"))
     rate = _pulled(F.col("failed"), F.col("seen"), base_rate, _RECEIVER_PRIOR_ROWS)
     price = F.coalesce(F.col("log_price") - F.col("day_level"), F.lit(0.0))
-    return attach(attach(rows, levels, "day"), records, keys).withColumns(
+    # The calendar bounds the broadcast: there is one level per date.
+    return attach(rows.join(F.broadcast(levels), "day", "left"), records, keys).withColumns(
         {
             "receiver_risk": F.log(rate / (1 - rate)) - math.log(base_rate / (1 - base_rate)),
             "relative_price": F.greatest(F.least(price, F.lit(_PRICE_BOUND)), F.lit(-_PRICE_BOUND)),

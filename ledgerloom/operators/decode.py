@@ -55,6 +55,11 @@ def succeeded() -> Column:
     return F.col("outcome") == "ok"
 
 
+def of_feed(responses: DataFrame, action: str) -> DataFrame:
+    """The responses of one feed. As a constant, the action lets Spark drop the other's rules."""
+    return responses.where(F.col("api_action") == action).withColumn("api_action", F.lit(action))
+
+
 def parse_responses(responses: DataFrame, fields: Sequence[str] = ITEM_FIELDS) -> DataFrame:
     """Each landed row as a page: its `outcome`, `error_message`, `item_count` and `items`.
 
@@ -152,9 +157,10 @@ def read_items(pages: DataFrame, lenient: bool = False) -> DataFrame:
         "reason", F.when(F.col("item_index").isNotNull(), _first_fault(rules))
     )
 
-    # Only sound items are converted, since the numbers of the others may be out of any range.
-    is_sound = _is_sound()
-    whole = {name: F.when(is_sound, numbers[name].try_cast("bigint")) for name in _MAX_DIGITS}
+    # The numbers of an unsound item may be out of any range, which must not raise an error.
+    exponent = F.when(F.length(decimals) <= _MAX_DECIMALS_DIGITS, decimals)
+    time = numbers["timeStamp"]
+    seconds = F.when(F.length(time) <= _MAX_DIGITS["timeStamp"], time.try_cast("bigint"))
 
     def asset(field: str, for_eth: str | None) -> Column:
         return F.when(token, F.coalesce(item[field], F.lit(""))).when(~strict, for_eth)
@@ -164,13 +170,13 @@ def read_items(pages: DataFrame, lenient: bool = False) -> DataFrame:
             "hash": item["hash"],
             "from_address": F.when(strict | (item["from"] != ""), F.lower(item["from"])),
             "to_address": F.when(item["to"] != "", F.lower(item["to"])),
-            "amount": F.when(is_sound, scale_base_units(units, decimals)),
-            "value_wei": F.when(is_sound & strict, units.try_cast(WEI)),
+            "amount": scale_base_units(units, exponent),
+            "value_wei": F.when(strict, units.try_cast(WEI)),
             "value_raw": F.when(~strict, F.regexp_replace(units, r"\A0+(?=[0-9])", "")),
-            "gas_used": whole["gasUsed"],
-            "gas_price": whole["gasPrice"],
-            "block_number": whole["blockNumber"],
-            "tx_timestamp": from_epoch_seconds(whole["timeStamp"]),
+            "gas_used": numbers["gasUsed"].try_cast("bigint"),
+            "gas_price": numbers["gasPrice"].try_cast("bigint"),
+            "block_number": numbers["blockNumber"].try_cast("bigint"),
+            "tx_timestamp": from_epoch_seconds(seconds),
             "is_error": ~token & item["isError"].eqNullSafe("1"),
             "token_name": asset("tokenName", "ETH"),
             "token_symbol": asset("tokenSymbol", "ETH"),

@@ -185,18 +185,19 @@ class _Cuts:
 
 
 def _place_cuts(places: DataFrame) -> _Cuts | None:
-    """Cut after every `_SAMPLE_PER_SLICE` sampled rows of a group; None if no group has as many."""
+    """Cut the groups that would fill more than an average partition; None if there are none."""
     total = places.count()
     partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(total // MIN_SLICE_ROWS, _SLICES_PER_PARTITION * partitions, MAX_CUTS // 2)
     if slices < 2:
         return None
     spacing = min(_SAMPLE_PER_SLICE, math.ceil(total / slices))
-    turn = F.row_number().over(Window.partitionBy("place._0").orderBy("place"))
+    in_group = Window.partitionBy("place._0").orderBy("place")
+    counters = {"turn": F.row_number().over(in_group), "size": F.count("*").over(_whole(in_group))}
     found = (
         places.sample(min(1.0, spacing * slices / total), seed=0)
-        .withColumn("turn", turn)
-        .where(F.col("turn") % spacing == 0)
+        .withColumns(counters)
+        .where((F.col("size") * partitions >= spacing * slices) & (F.col("turn") % spacing == 0))
         .select(F.col("place._0").alias("group"), F.to_json("place", _MICROSECONDS).alias("cut"))
         .orderBy("cut")
         .take(MAX_CUTS)

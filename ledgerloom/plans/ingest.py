@@ -100,7 +100,7 @@ def decode_responses(responses: DataFrame, raw: Store) -> DataFrame:
 
 
 def _native_items(responses: DataFrame) -> DataFrame:
-    return decode.read_items(decode.parse_responses(responses.where(decode.is_native())))
+    return decode.read_items(decode.parse_responses(decode.of_feed(responses, decode.NATIVE)))
 
 
 def _fetch_counts(fetches: DataFrame, raw: Store) -> Upsert:

@@ -36,7 +36,7 @@ def top_counterparties(spark: SparkSession, data_dir: str, limit: int = 5) -> Da
 
 
 def _token_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
-    responses = scan(spark, data_dir, EXPLORER_RESPONSES).where(decode.is_token())
+    responses = decode.of_feed(scan(spark, data_dir, EXPLORER_RESPONSES), decode.TOKEN)
     return decode.token_transfers(decode.read_items(decode.parse_responses(responses)))
 
 

@@ -41,13 +41,13 @@ def triage_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_native_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sound item of the ETH feed as a typed transfer, exact to the wei."""
-    responses = scan(spark, data_dir, EXPLORER_RESPONSES).where(decode.is_native())
+    responses = decode.of_feed(scan(spark, data_dir, EXPLORER_RESPONSES), decode.NATIVE)
     return decode.native_transfers(ingest.decode_responses(responses, working_store(spark)))
 
 
 def decode_token_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sound item of the token feed, with its amount scaled by the token's own decimals."""
-    responses = scan(spark, data_dir, EXPLORER_RESPONSES).where(decode.is_token())
+    responses = decode.of_feed(scan(spark, data_dir, EXPLORER_RESPONSES), decode.TOKEN)
     return decode.token_transfers(ingest.decode_responses(responses, working_store(spark)))
 
 

@@ -18,7 +18,8 @@ def predict_failed_transactions(
     spark: SparkSession, data_dir: str, cutoff: date = FAILURE_CUTOFF
 ) -> DataFrame:
     """Learn from the transactions before `cutoff` how likely each later one is to fail."""
-    staged, models = staged_transactions(spark, data_dir), working_store(spark)
+    staged = materialize(staged_transactions(spark, data_dir).select(*failures.INPUTS))
+    models = working_store(spark)
     failures.train_failure_model(staged.where(transaction_date() < cutoff), models)
     return failures.score_failures(staged.where(transaction_date() >= cutoff), models)
 

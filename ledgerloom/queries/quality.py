@@ -182,7 +182,7 @@ def unfetched_block_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ETH transfers that explorer pages report in more than one version, and what differs."""
-    responses = scan(spark, data_dir, EXPLORER_RESPONSES).where(decode.is_native())
+    responses = decode.of_feed(scan(spark, data_dir, EXPLORER_RESPONSES), decode.NATIVE)
     items = decode.read_items(decode.parse_responses(responses))
     return feed.page_disagreements(decode.native_transfers(items))
 

@@ -35,6 +35,7 @@ CHANGE_LOG = Table(
         "fetched_at": TIME,
     },
 )
+_NOT_LOGGED = ("value_wei", "value_raw", "token_name")
 _COUNTERS = ("responses", *OUTCOME_COUNTERS.values(), "item_count")
 FETCH_HEALTH = Table(
     "hourly_fetch_health",
@@ -53,7 +54,7 @@ def stream_ingest(responses: DataFrame, raw: Store, interval: str | None = None)
     def apply(batch: DataFrame, commit: Commit) -> None:
         fresh = _first_landings(decode.read_pages(batch), batch, raw, LOGGED_RESPONSES)
         with Scratch(raw.spark) as scratch:
-            items = scratch.table(decode.read_items(fresh))
+            items = scratch.table(decode.read_items(fresh).drop(*_NOT_LOGGED))
             commit(
                 Append(CHANGE_LOG, decode.sound(items)),
                 Append(LOGGED_RESPONSES, decode.responses_of(items)),

@@ -24,9 +24,11 @@ SPLIT_SMALL_PARTITIONS = {
 
 
 @pytest.fixture
-def tiny_slices(monkeypatch):
+def tiny_slices(spark, monkeypatch):
     monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 4)
     monkeypatch.setattr(listings, "MAX_TOP_K", 10)
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        yield
 
 
 @pytest.fixture
