@@ -1,6 +1,13 @@
-"""What can be reached from given wallets: by any links, or by funds moving forward in time."""
+"""What can be reached from given wallets: by any links, or by funds moving forward in time.
 
-from collections.abc import Sequence
+Both searches pass labels along links until every address holds its least one. Most of a transfer
+network lies a few steps from its hubs, and the rest on thin relay chains. So a search drops the
+links that it has spent, and if it still goes on, it bridges the chains with ever longer shortcuts.
+"""
+
+import operator
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +27,19 @@ STEPS_PER_WRITE = 4
 # Spent links are dropped once the labels in play are this many, and this share of the links.
 PRUNE_MIN_LABELS = 50_000
 PRUNE_SHARE = 0.05
+STEPS_BEFORE_SHORTCUTS = 20
+
+
+@dataclass(frozen=True)
+class _Search:
+    """How labels travel along links, each of which has a `source`, a `target` and a `way`."""
+
+    # What a link offers its target, given its source's `label`; null for nothing.
+    offer: Column
+    # Whether a link could still lower its target's `label`.
+    can_improve: Column
+    # The way along one link and then another; null if they cannot be taken in that order.
+    joined: Callable[[Column, Column], Column]
 
 
 def busiest_wallets(staged: DataFrame, limit: int) -> list[str]:
@@ -33,15 +53,15 @@ def discovery_hops(staged: DataFrame, origins: Sequence[str]) -> DataFrame:
 
     `hops` is its least number of links from one, and `origin_address` the lowest that is so near.
     """
-    # One number orders the ways to an address by hops, then origin, and aggregates without sorting.
+    # One number orders routes by hops, then origin; unlike a pair, it aggregates without a sort.
     origins = sorted(set(origins))
     label, per_hop = F.col("label"), max(len(origins), 1)
     names = F.lit(origins).cast("array<string>")
+    links = both_directions(undirected(transfer_links(staged)))
     found = _spread(
-        both_directions(undirected(transfer_links(staged))),
+        links.withColumn("way", F.lit(per_hop).cast("bigint")),
         _seeds(staged, origins, F.array_position(names, F.col("address")) - 1),
-        passed_on=label + per_hop,
-        can_improve=F.lit(False),
+        _Search(offer=label + F.col("way"), can_improve=F.lit(False), joined=operator.add),
     )
     return found.select(
         "address",
@@ -55,13 +75,24 @@ def trace_funds(staged: DataFrame, source: str | None) -> DataFrame:
 
     Funds move along successful transfers of a positive amount, each no earlier than the last.
     """
+
+    def journey(departs: Column, arrives: Column) -> Column:
+        return F.struct(departs.alias("departs"), arrives.alias("arrives"))
+
+    def joined(first: Column, second: Column) -> Column:
+        connects = first["arrives"] <= second["departs"]
+        return F.when(connects, journey(first["departs"], second["arrives"]))
+
     moves = transfer_links(dated(staged)).where((F.col("value_eth") > 0) & ~has_failed())
-    time, reached = F.col("transaction_timestamp"), F.col("label")
+    time, reached, way = F.col("transaction_timestamp"), F.col("label"), F.col("way")
     found = _spread(
-        moves.select("source", "target", time),
+        moves.select("source", "target", journey(time, time).alias("way")),
         _seeds(staged, [source] if source else [], instant(datetime.min)),
-        passed_on=F.when(time >= reached, time),
-        can_improve=time < reached,
+        _Search(
+            offer=F.when(way["departs"] >= reached, way["arrives"]),
+            can_improve=way["arrives"] < reached,
+            joined=joined,
+        ),
     )
     return found.where(F.col("address") != source).select(
         "address",
@@ -71,51 +102,47 @@ def trace_funds(staged: DataFrame, source: str | None) -> DataFrame:
 
 
 def _seeds(staged: DataFrame, addresses: Sequence[str], label: Column) -> DataFrame:
-    rows = [{"address": address} for address in set(addresses)]
+    rows = [{"address": address} for address in addresses]
     return literal_rows(staged.sparkSession, {"address": "string"}, rows).withColumn("label", label)
 
 
-def _spread(
-    links: DataFrame, seeds: DataFrame, passed_on: Column, can_improve: Column
-) -> DataFrame:
-    """Pass labels along links until every address that can be reached holds its least one.
-
-    `passed_on` is what a link offers its target, given its source's `label`. `can_improve` tells
-    whether a link could still lower its target's `label`. Once many addresses are labelled, the
-    links that can no longer improve them are dropped and those labels set aside, so the many last
-    steps along relay chains touch little data.
-    """
-    labels, set_aside = seeds.withColumn("is_fresh", F.lit(True)), []
+def _spread(links: DataFrame, seeds: DataFrame, search: _Search) -> DataFrame:
+    """Every address that can be reached from the seeds, with its least label."""
+    labels, set_aside, steps_taken = seeds.withColumn("is_fresh", F.lit(True)), [], 0
     with Scratch(links.sparkSession) as scratch:
         links = scratch.table(links, "links")
-        link_count = links.count()
+        link_count, is_bridged = links.count(), False
         while True:
             steps = STEPS_PER_WRITE if link_count <= FEW_LINKS else 1
-            labels = materialize(_advance(labels, links, passed_on, steps))
+            labels = materialize(_advance(labels, links, search.offer, steps))
+            steps_taken += steps
             in_play, fresh = labels.agg(F.count("*"), F.count_if("is_fresh")).first()
             if not fresh:
                 break
-            if in_play >= max(PRUNE_MIN_LABELS, PRUNE_SHARE * link_count):
-                targets = labels.select(F.col("address").alias("target"), "label")
-                is_useful = F.col("label").isNull() | can_improve
-                useful = attach(links, targets, "target").where(is_useful).drop("label")
-                links = scratch.table(useful, "links")
+            # A label that came by a shortcut may yet fall, so from then on all stay in play.
+            if is_bridged:
+                continue
+            is_long = steps_taken >= STEPS_BEFORE_SHORTCUTS
+            if is_long or in_play >= max(PRUNE_MIN_LABELS, PRUNE_SHARE * link_count):
+                links = scratch.table(_unspent(links, labels, search.can_improve), "links")
                 link_count = links.count()
                 set_aside.append(labels.where(~F.col("is_fresh")))
                 labels = labels.where("is_fresh")
+            if is_long:
+                links, is_bridged = _bridged(links, link_count, search, scratch), True
     if not set_aside:
         return labels
     return union_all([*set_aside, labels]).groupBy("address").agg(F.min("label").alias("label"))
 
 
-def _advance(labels: DataFrame, links: DataFrame, passed_on: Column, steps: int) -> DataFrame:
+def _advance(labels: DataFrame, links: DataFrame, offer: Column, steps: int) -> DataFrame:
     """Pass the fresh labels on for some steps. Fresh are then those that the last step lowered."""
     frontier, passed = labels.where("is_fresh"), [labels]
     for _ in range(steps):
         senders = frontier.select(F.col("address").alias("source"), "label")
         frontier = (
             attach(links, senders, "source", "inner")
-            .select(F.col("target").alias("address"), passed_on.alias("label"))
+            .select(F.col("target").alias("address"), offer.alias("label"))
             .where("address is not null and label is not null")
             .groupBy("address")
             .agg(F.min("label").alias("label"))
@@ -131,3 +158,42 @@ def _advance(labels: DataFrame, links: DataFrame, passed_on: Column, steps: int)
             F.coalesce(offered < held, held.isNull()).alias("is_fresh"),
         )
     )
+
+
+def _unspent(links: DataFrame, labels: DataFrame, can_improve: Column) -> DataFrame:
+    targets = labels.select(F.col("address").alias("target"), "label")
+    is_useful = F.col("label").isNull() | can_improve
+    return attach(links, targets, "target").where(is_useful).drop("label")
+
+
+def _bridged(links: DataFrame, link_count: int, search: _Search, scratch: Scratch) -> DataFrame:
+    """Add shortcuts over 2, 4, 8... links along chains, which then take logarithmically many steps.
+
+    A shortcut only repeats a route that the links still offer, so it can change no result.
+    """
+    levels = [links]
+    while 2 ** len(levels) <= link_count and not levels[-1].isEmpty():
+        levels.append(scratch.table(_doubled(levels[-1], search)))
+    return scratch.table(union_all(levels))
+
+
+def _doubled(links: DataFrame, search: _Search) -> DataFrame:
+    """Join the links into and out of each address that has at most two of either."""
+
+    def meeting_at(end: str, far_end: str) -> DataFrame:
+        link = F.struct(F.col(far_end).alias("address"), "way")
+        both = F.array_distinct(F.array(F.min(link), F.max(link)))
+        grouped = links.groupBy(F.col(end).alias("via"))
+        few = grouped.agg(F.when(F.count("*") <= 2, both).alias("few"))
+        return few.select("via", F.explode("few").alias(far_end))
+
+    return (
+        meeting_at("target", "source")
+        .join(meeting_at("source", "target"), "via")
+        .select(
+            F.col("source.address").alias("source"),
+            F.col("target.address").alias("target"),
+            search.joined(F.col("source.way"), F.col("target.way")).alias("way"),
+        )
+        .where("source <> target and way is not null")
+    )

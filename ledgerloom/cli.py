@@ -25,6 +25,7 @@ from ledgerloom.streaming import marts as mart_streams
 from ledgerloom.streaming import registry as registry_stream
 from ledgerloom.streaming import responses as response_streams
 from ledgerloom.streaming import sync as sync_stream
+from ledgerloom.streaming.batches import Changes
 
 API_KEY_VARIABLE = "EXPLORER_API_KEY"
 LOGIN_VARIABLES = {"user": "DATABASE_USER", "password": "DATABASE_PASSWORD"}
@@ -192,25 +193,28 @@ def stream_wallet_registry(spark: SparkSession, args: Namespace) -> None:
 
 
 def stream_sync(spark: SparkSession, args: Namespace) -> None:
-    """Merge landing raw documents into the warehouse."""
+    """Merge what is committed to the raw store into the warehouse."""
+
+    def read_wallets() -> DataFrame:
+        args.raw.refresh()
+        return args.raw.read(schemas.RAW_WALLETS)
+
+    documents = Changes(args.raw, schemas.RAW_TRANSACTIONS)
     sync_stream.stream_sync(
-        scan_stream(spark, args.landing, schemas.RAW_TRANSACTIONS),
-        lambda: scan(spark, args.landing, schemas.RAW_WALLETS),
-        args.warehouse,
-        interval=args.interval,
+        documents, read_wallets, args.warehouse, interval=args.interval
     ).awaitTermination()
 
 
 def stream_marts(spark: SparkSession, args: Namespace) -> None:
-    """Keep the daily summary and the append table current from landing warehouse loads."""
-    loads = scan_stream(spark, args.landing, schemas.DWH_TRANSACTIONS)
+    """Keep the daily summary and the append table current with the warehouse."""
+    loads = Changes(args.warehouse, schemas.DWH_TRANSACTIONS)
     mart_streams.stream_marts(loads, args.marts, interval=args.interval).awaitTermination()
 
 
 def stream_wallet_activity(spark: SparkSession, args: Namespace) -> None:
-    """Keep wallet activity current from landing warehouse loads."""
+    """Keep wallet activity current with the warehouse."""
     mart_streams.stream_wallet_activity(
-        scan_stream(spark, args.landing, schemas.DWH_TRANSACTIONS),
+        Changes(args.warehouse, schemas.DWH_TRANSACTIONS),
         args.warehouse.read(schemas.DWH_WALLETS),
         args.marts,
         interval=args.interval,
@@ -271,9 +275,9 @@ _COMMANDS = {
     stream_ingest: "landing raw interval",
     stream_fetch_health: "landing marts interval",
     stream_wallet_registry: "landing raw interval",
-    stream_sync: "landing warehouse interval",
-    stream_marts: "landing marts interval",
-    stream_wallet_activity: "landing warehouse marts interval",
+    stream_sync: "raw warehouse interval",
+    stream_marts: "warehouse marts interval",
+    stream_wallet_activity: "warehouse marts interval",
     train: "warehouse models",
     score: "warehouse models",
     compact: "store versions-kept",

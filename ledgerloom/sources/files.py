@@ -53,6 +53,10 @@ class Files:
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(path)
 
+    def create_folder(self, path: str) -> None:
+        system, location = self._locate(path)
+        system.mkdirs(location)
+
     def create_temporary_folder(self, path: str) -> None:
         """Make a new folder that is removed, if it is still there, when the application ends."""
         system, location = self._locate(path)

@@ -8,6 +8,7 @@ run again. Incremental jobs write only the rows that changed. No file is ever ch
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import chain
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,15 +104,22 @@ class Store:
         return any(self._folders(table))
 
     def read(self, table: Table) -> DataFrame:
-        base_folders, change_folders = self._folders(table)
-        if not base_folders:
-            return empty_table(self.spark, table)
-        rows = self.spark.read.schema(table.ddl).parquet(*base_folders)
-        if not change_folders:
-            return rows
-        changes = self._newest_changes(table, change_folders)
-        unchanged = rows.join(changes, list(table.key), "left_anti")
-        return changes.where(~F.col(_DELETED)).drop(_DELETED).unionByName(unchanged)
+        return self._read_folders(table, *self._folders(table))
+
+    def written_between(self, table: Table, after: int, through: int) -> DataFrame:
+        """The rows that the commits in a range of versions wrote, each in its latest state.
+
+        Rows that were merely rewritten, as by a compaction, come along unchanged.
+        """
+        earlier, later = (self._folders(table, self._read_commit(n)) for n in (after, through))
+        known = set(chain(*earlier)) if after else set()
+        base, changes = ([each for each in folders if each not in known] for folders in later)
+        return self._read_folders(table, base, changes)
+
+    def versions(self) -> DataFrame:
+        """A stream of the `version` of every commit, past and future."""
+        self._files.create_folder(f"{self.root}/_commits")
+        return self.spark.readStream.schema("version bigint").json(f"{self.root}/_commits")
 
     def mark(self, name: str) -> str | int | None:
         """A progress value that an earlier commit stored together with its tables."""
@@ -154,6 +162,7 @@ class Store:
             for each in prepared
         }
         state = {
+            "version": self.version + 1,
             "tables": self._state["tables"] | tables,
             "marks": self._state["marks"] | (marks or {}),
         }
@@ -197,13 +206,21 @@ class Store:
             return {"tables": {}, "marks": {}}
         return json.loads(self._files.read_text(self._commit_path(version)))
 
-    def _folders(self, table: Table) -> tuple[list[str], list[str]]:
-        if table.name in self._state["tables"]:
-            entry = self._state["tables"][table.name]
+    def _folders(self, table: Table, state: dict | None = None) -> tuple[list[str], list[str]]:
+        if entry := (state or self._state)["tables"].get(table.name):
             return entry["base"], entry["changes"]
         seeded = self._seed and self._files.exists(table_path(self._seed, table))
         return [table_path(self._seed, table)] if seeded else [], []
 
+    def _read_folders(self, table: Table, base: list[str], changes: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(table.ddl)
+        rows = reader.parquet(*base) if base else empty_table(self.spark, table)
+        if not changes:
+            return rows
+        changed = self._newest_changes(table, changes)
+        unchanged = rows.join(changed, list(table.key), "left_anti")
+        return changed.where(~F.col(_DELETED)).drop(_DELETED).unionByName(unchanged)
+
     def _write_folder(self, table: Table, rows: DataFrame) -> tuple[str, DataFrame]:
         folder = f"{self.root}/{table.name}/{self.version + 1:010d}-{uuid4().hex[:12]}"
         rows.write.parquet(folder)

@@ -6,18 +6,40 @@ executors' state stores, so every stream keeps it beside its output.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.schemas import Table
 from ledgerloom.sources.store import Marks, Store, Write
 
 # Publishes the writes of one micro-batch; it is called like `Store.commit`.
 Commit = Callable[..., None]
 
 
+@dataclass(frozen=True)
+class Changes:
+    """The rows that jobs write to a table of another store, commit by commit.
+
+    This is how one layer follows the layer before it, without seeing half a load.
+    """
+
+    store: Store
+    table: Table
+
+    def rows_of(self, versions: DataFrame) -> DataFrame:
+        first, last = versions.agg(F.min("version"), F.max("version")).first()
+        return self.store.written_between(self.table, first - 1, last)
+
+
+# A streaming DataFrame, such as that of a landing folder, or the changes of a stored table.
+Source = DataFrame | Changes
+
+
 def apply_batches(
-    stream: DataFrame,
+    source: Source,
     store: Store,
     name: str,
     apply: Callable[[DataFrame, Commit], None],
@@ -32,6 +54,9 @@ def apply_batches(
     With an `interval` such as "10 minutes" the query keeps running; without one it ends when it
     has caught up.
     """
+    follows_store = isinstance(source, Changes)
+    if follows_store and source.store.root == store.root:
+        raise ValueError("A stream that followed its own store would never catch up.")
 
     def once(batch: DataFrame, number: int) -> None:
         def commit(*writes: Write, marks: Marks | None = None) -> None:
@@ -40,8 +65,9 @@ def apply_batches(
         store.refresh()
         done = store.mark(name)
         if done is None or number > done:
-            apply(batch, commit)
+            apply(source.rows_of(batch) if follows_store else batch, commit)
 
+    stream = source.store.versions() if follows_store else source
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", f"{store.root}/_streams/{name}")
     return writer.foreachBatch(once).trigger(**trigger).start()

@@ -14,7 +14,7 @@ from ledgerloom.operators.staging import stage_wallets
 from ledgerloom.plans.marts import append_write, repair_write, restage_write
 from ledgerloom.schemas import AMOUNT, STAGED_TRANSACTION, TIME, WALLET_ACTIVITY, Table
 from ledgerloom.sources.store import Replace, Store, Upsert
-from ledgerloom.streaming.batches import Commit, apply_batches
+from ledgerloom.streaming.batches import Commit, Source, apply_batches
 
 # The staged rows that wallet activity stands on, and their totals per address, watched or not.
 COUNTED_ROWS = Table("counted_transactions", STAGED_TRANSACTION, key=("transaction_hash",))
@@ -34,7 +34,7 @@ ADDRESS_TOTALS = Table(
 
 
 def stream_marts(
-    loads: DataFrame,
+    loads: Source,
     marts: Store,
     clock: Callable[[], datetime] = utc_now,
     interval: str | None = None,
@@ -50,7 +50,7 @@ def stream_marts(
 
 
 def stream_wallet_activity(
-    loads: DataFrame,
+    loads: Source,
     wallets: DataFrame,
     marts: Store,
     clock: Callable[[], datetime] = utc_now,

@@ -16,7 +16,7 @@ from ledgerloom.plans.sync import refusals, transaction_merge, wallet_merge
 from ledgerloom.schemas import Table
 from ledgerloom.sources.scratch import Scratch
 from ledgerloom.sources.store import Store, Upsert
-from ledgerloom.streaming.batches import Commit, apply_batches
+from ledgerloom.streaming.batches import Commit, Source, apply_batches
 
 # The warehouse rows that the stream itself inserted, each with the document that it came from.
 ROW_SOURCES = Table(
@@ -26,7 +26,7 @@ _WALLET_CURSOR = "stream_sync_wallets"
 
 
 def stream_sync(
-    documents: DataFrame,
+    documents: Source,
     read_wallets: Callable[[], DataFrame],
     warehouse: Store,
     clock: Callable[[], datetime] = utc_now,

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from random import Random
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
@@ -12,7 +13,16 @@ from ledgerloom.analytics import reach
 from ledgerloom.queries import analytics
 from ledgerloom.queries.marts_sql import STAGE_TRANSACTIONS
 from ledgerloom.schemas import DWH_TRANSACTIONS, DWH_WALLETS
-from tests.support import A, assert_same_rows, at, run_sql, transfer, write_snapshot
+from tests.support import (
+    A,
+    assert_same_rows,
+    at,
+    rows_of,
+    run_sql,
+    staged,
+    transfer,
+    write_snapshot,
+)
 
 
 def made_up_network() -> list[dict]:
@@ -51,6 +61,7 @@ def snapshot(request, tmp_path_factory):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(reach, "PRUNE_MIN_LABELS", 3)
         patch.setattr(reach, "FEW_LINKS", 700)
+        patch.setattr(reach, "STEPS_BEFORE_SHORTCUTS", 2)
         folder = tmp_path_factory.mktemp("network")
         yield write_snapshot(folder, {DWH_TRANSACTIONS: rows, DWH_WALLETS: wallets})
 
@@ -139,3 +150,22 @@ def test_rank(spark, snapshot, ledger):
     watched = {address for (address,) in wallets}
     expected = [(address, score, address in watched) for address, score in scores.items()]
     assert_same_rows(analytics.address_rank(spark, snapshot).collect(), expected)
+
+
+def test_a_long_chain_takes_few_steps(spark):
+    """A ring of 601 addresses, around which funds move one way, a minute per link."""
+    start, size = at("01-01"), 601
+    ring = [
+        transfer(n, A, f"r{n}", f"r{(n + 1) % size}", time=start + timedelta(minutes=n))
+        for n in range(size)
+    ]
+    with (
+        mock.patch.object(reach, "STEPS_BEFORE_SHORTCUTS", 4),
+        mock.patch.object(reach, "_advance", wraps=reach._advance) as advance,
+    ):
+        ledger = staged(spark, ring)
+        hops = rows_of(reach.discovery_hops(ledger, ["r0"]), "address", "hops")
+        traced = rows_of(reach.trace_funds(ledger, "r0"), "address", "first_reached_at")
+    assert dict(hops) == {f"r{n}": min(n, size - n) for n in range(size)}
+    assert dict(traced) == {f"r{n}": start + timedelta(minutes=n - 1) for n in range(1, size)}
+    assert sum(steps for (*_, steps), _ in advance.call_args_list) <= 40

@@ -10,8 +10,9 @@ from ledgerloom import schemas
 from ledgerloom.operators.raw_store import current_documents
 from ledgerloom.queries import ingest_sql, streams_sql, warehouse_sql
 from ledgerloom.sources.parquet import scan, scan_stream
-from ledgerloom.sources.store import Store
+from ledgerloom.sources.store import Store, Upsert
 from ledgerloom.streaming import marts, registry, responses, sync
+from ledgerloom.streaming.batches import Changes
 from tests import awkward_ledger
 from tests.support import (
     NOW,
@@ -138,3 +139,30 @@ def test_a_running_stream_takes_a_wallets_only_row_away(spark, store, tmp_path):
         (1, 0, 0, None),
         (2, 1, 1, at("01-01 10:00")),
     ]
+
+
+def test_each_layer_follows_the_commits_of_the_one_before(spark, tmp_path):
+    land(tmp_path / "seed", schemas.DWH_TRANSACTIONS, [transfer(1)])
+    raw, summaries = Store(spark, str(tmp_path / "raw")), Store(spark, str(tmp_path / "marts"))
+    warehouse = Store(spark, str(tmp_path / "warehouse"), seed=str(tmp_path / "seed"))
+
+    def write(number, value):
+        document = transfer(number, value=value, doc_id=f"d{number}")
+        table = schemas.RAW_TRANSACTIONS
+        raw.commit(Upsert(table, frame(spark, table, [document])))
+
+    def catch_up():
+        documents, wallets = Changes(raw, schemas.RAW_TRANSACTIONS), raw.read(schemas.RAW_WALLETS)
+        sync.stream_sync(documents, lambda: wallets, warehouse).awaitTermination()
+        loads = Changes(warehouse, schemas.DWH_TRANSACTIONS)
+        marts.stream_marts(loads, summaries).awaitTermination()
+        summary = summaries.read(schemas.DAILY_SUMMARY)
+        return rows_of(summary, "transaction_count", "total_volume_eth")
+
+    assert catch_up() == []
+    write(2, "99")
+    write(2, "20")
+    assert catch_up() == [(2, 21)]
+    write(3, "300")
+    assert rows_of(raw.written_between(schemas.RAW_TRANSACTIONS, 2, 3), "hash") == [("h3",)]
+    assert catch_up() == [(3, 321)]
