@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.schemas import Table
 from ledgerloom.sources.parquet import literal_rows
-from ledgerloom.sources.scratch import cached
+from ledgerloom.sources.scratch import Scratch
 from ledgerloom.sources.store import Replace, Store
 
 INTERCEPT = "intercept"
@@ -18,19 +18,18 @@ INTERCEPT = "intercept"
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> dict[str, float]:
     """The intercept and a weight per feature. Without both outcomes, only the base rate counts."""
-    vectors = examples.select(
-        array_to_vector(F.array(*features)).alias("features"),
-        F.col(label).cast("double").alias("label"),
-    )
-    with cached(vectors):
-        total, positives = vectors.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    with Scratch(examples.sparkSession) as scratch:
+        rows = scratch.table(examples.select(*features, F.col(label).cast("double").alias("label")))
+        total, positives = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if positives in (0, total):
             odds = (positives + 1) / (total - positives + 1)
             return {INTERCEPT: math.log(odds)} | dict.fromkeys(features, 0.0)
+        vectors = rows.select(array_to_vector(F.array(*features)).alias("features"), "label")
         # A penalty worth one example keeps the weights finite on small or separable data.
         model = LogisticRegression(regParam=1 / total, tol=1e-5).fit(vectors)
-    weights = dict(zip(features, model.coefficients.toArray().tolist(), strict=True))
-    return {INTERCEPT: model.intercept} | weights
+    # The last digits depend on the order in which tasks happen to finish.
+    weights = [round(float(weight), 6) for weight in (model.intercept, *model.coefficients)]
+    return dict(zip((INTERCEPT, *features), weights, strict=True))
 
 
 def probability(weights: Mapping[str, float], features: Sequence[str]) -> Column:

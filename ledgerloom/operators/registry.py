@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.addresses import is_filled, looks_like_address, normalize_address
 from ledgerloom.functions.keys import document_id
 from ledgerloom.functions.times import instant
-from ledgerloom.operators.keyed import attach, first_per_key, narrowed, unseen
+from ledgerloom.operators.keyed import attach, first_per_key, narrowed
 from ledgerloom.operators.ordered import running, running_sum
 from ledgerloom.operators.raw_store import with_stored_document
 from ledgerloom.schemas import RAW_WALLETS
@@ -39,34 +39,33 @@ def _documents(rows: DataFrame, created_at: Column, **fields: Column) -> DataFra
     )
 
 
+def _started_afresh(rows: DataFrame, time: Column, balance: Column) -> DataFrame:
+    fields = {"transaction_count": F.lit(0), "added_at": time, "last_updated": time}
+    return _documents(rows, time, balance_eth=balance, **fields)
+
+
 def reset_wallets(wallets: DataFrame, registrations: DataFrame) -> DataFrame:
     """Create or reset the document of each distinct `address` as of its `registered_at`."""
-    time = F.col("registered_at")
-    return _documents(
-        with_stored_document(registrations, wallets, "address"),
-        time,
-        transaction_count=F.lit(0),
-        added_at=time,
-        last_updated=time,
-        balance_eth=F.lit(0.0),
-    )
+    paired = with_stored_document(registrations, wallets, "address")
+    return _started_afresh(paired, F.col("registered_at"), balance=F.lit(0.0))
 
 
 def ensure_wallets(wallets: DataFrame, sightings: DataFrame) -> DataFrame:
     """Blank documents, dated `seen_at`, for the distinct addresses that the store lacks."""
-    return blank_wallets(wallets.limit(0), unseen(sightings, wallets, "address"))
+    unknown = with_stored_document(sightings, wallets, "address").where(F.col("stored").isNull())
+    return _started_afresh(unknown, F.col("seen_at"), balance=F.lit(None))
 
 
-def blank_wallets(wallets: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Make the document of each distinct `address` that of a wallet first seen at `seen_at`."""
-    time = F.col("seen_at")
-    return _documents(
-        with_stored_document(sightings, wallets, "address"),
-        time,
-        transaction_count=F.lit(0),
-        added_at=time,
-        last_updated=time,
-    )
+def requested_wallets(wallets: DataFrame, history: DataFrame) -> DataFrame:
+    """The documents that follow from each address's whole `request_history`.
+
+    A registration decides alone. Without one, a wallet dates from its first fetch request, unless
+    it `was_stored` before any request and so stays as it is.
+    """
+    registered = F.col("registered_at").isNotNull()
+    decided = history.where(registered | ~F.col("was_stored"))
+    paired = with_stored_document(decided, wallets, "address")
+    return _started_afresh(paired, F.coalesce("registered_at", "seen_at"), F.when(registered, 0.0))
 
 
 def registrations(requests: DataFrame) -> DataFrame:

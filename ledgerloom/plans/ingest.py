@@ -47,9 +47,10 @@ class CrawlReport:
 def register_wallets(requests: DataFrame, raw: Store) -> DataFrame:
     """Create or reset a wallet for each valid registration request; return every outcome."""
     accepted = registry.registrations(requests)
-    documents = registry.reset_wallets(raw.read(RAW_WALLETS), accepted)
-    outcomes = registry.registration_outcomes(requests, accepted, documents)
-    raw.commit(Upsert(RAW_WALLETS, documents), Replace(REGISTRATION_OUTCOMES, outcomes))
+    reset = registry.reset_wallets(raw.read(RAW_WALLETS), accepted)
+    documents = raw.prepare(Upsert(RAW_WALLETS, reset), keep=["is_new"])
+    outcomes = registry.registration_outcomes(requests, accepted, documents.rows)
+    raw.commit(documents, Replace(REGISTRATION_OUTCOMES, outcomes))
     return raw.read(REGISTRATION_OUTCOMES)
 
 

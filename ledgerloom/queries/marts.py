@@ -13,6 +13,7 @@ from ledgerloom.plans import cycles
 from ledgerloom.plans import marts as jobs
 from ledgerloom.queries.snapshot import (
     RUN_TIME,
+    published,
     staged_transactions,
     staged_wallets,
     transaction_outline,
@@ -25,10 +26,9 @@ from ledgerloom.schemas import (
     TRANSACTIONS_APPEND,
     WALLET_ACTIVITY,
     WALLET_DIMENSION,
-    Table,
 )
 from ledgerloom.sources.parquet import scan
-from ledgerloom.sources.store import Replace, Store
+from ledgerloom.sources.store import Store
 
 # A snapshot holds no marts, so an incremental query first replays the build before it. These are
 # the default times of that earlier build.
@@ -60,11 +60,6 @@ def raw_running_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _publish(marts: Store, table: Table, rows: DataFrame) -> DataFrame:
-    marts.commit(Replace(table, rows))
-    return marts.read(table)
-
-
 def _activity(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     totals = models.address_totals(staged_transactions(spark, data_dir))
     per_wallet = models.wallet_transaction_totals(staged_wallets(spark, data_dir), totals)
@@ -73,20 +68,20 @@ def _activity(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
 
 def wallet_activity(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """Publish how much each watched wallet sent and received, and its net flow."""
-    return _publish(working_store(spark), WALLET_ACTIVITY, _activity(spark, data_dir, as_of))
+    return published(WALLET_ACTIVITY, _activity(spark, data_dir, as_of))
 
 
 def wallet_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each wallet's registry attributes together with its activity."""
     activity = _activity(spark, data_dir, RUN_TIME)
     dimension = models.wallet_dimension(staged_wallets(spark, data_dir), activity)
-    return _publish(working_store(spark), WALLET_DIMENSION, dimension)
+    return published(WALLET_DIMENSION, dimension)
 
 
 def daily_summary(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """Publish each date's counts, distinct participants, volume, failures and gas."""
     daily = models.daily_transactions(staged_transactions(spark, data_dir))
-    return _publish(working_store(spark), DAILY_SUMMARY, models.daily_summary(daily, as_of))
+    return published(DAILY_SUMMARY, models.daily_summary(daily, as_of))
 
 
 def _build_twice(

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import staging
-from ledgerloom.schemas import DWH_TRANSACTIONS, DWH_WALLETS
+from ledgerloom.schemas import DWH_TRANSACTIONS, DWH_WALLETS, Table
 from ledgerloom.sources.parquet import scan
 from ledgerloom.sources.scratch import new_folder
-from ledgerloom.sources.store import Store
+from ledgerloom.sources.store import Replace, Store
 
 # Queries never read the clock, so that they give the same result on the same snapshot. This is
 # the run time unless `as_of` is given.
@@ -21,6 +21,13 @@ def working_store(spark: SparkSession, seed: str | None = None) -> Store:
     return Store(spark, new_folder(spark, "store"), seed)
 
 
+def published(table: Table, rows: DataFrame) -> DataFrame:
+    """Publish rows as a table of a new store, and read that table."""
+    store = working_store(rows.sparkSession)
+    store.commit(Replace(table, rows))
+    return store.read(table)
+
+
 def staged_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_wallets(scan(spark, data_dir, DWH_WALLETS))
 

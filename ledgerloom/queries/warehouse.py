@@ -11,7 +11,7 @@ from ledgerloom.operators import listings, statistics
 from ledgerloom.operators import warehouse as steps
 from ledgerloom.operators.keyed import attach
 from ledgerloom.plans import cycles, sync
-from ledgerloom.queries.snapshot import RUN_TIME, with_prior_id, working_store
+from ledgerloom.queries.snapshot import RUN_TIME, published, with_prior_id, working_store
 from ledgerloom.schemas import (
     ADDRESS_COLUMNS,
     DWH_TRANSACTIONS,
@@ -21,22 +21,26 @@ from ledgerloom.schemas import (
     RAW_WALLETS,
     REFUSED_DOCUMENTS,
     SYNC_STATE,
+    Table,
 )
 from ledgerloom.sources.explorer import replay_all
 from ledgerloom.sources.parquet import literal_rows, scan
 from ledgerloom.sources.relational import BATCH_SIZE, RelationalTable, embedded_database
 
-_CYCLE_REPORT = {
-    "wallets_triggered": "bigint",
-    "wallets_loaded": "bigint",
-    "transactions_loaded": "bigint",
-    "total_wallets": "bigint",
-    "total_transactions": "bigint",
-    "total_volume_eth": "decimal(38,4)",
-    "avg_value_eth": "decimal(38,6)",
-    "unique_wallets": "bigint",
-    "recently_loaded": "bigint",
-}
+CYCLE_REPORT = Table(
+    "cycle_report",
+    {
+        "wallets_triggered": "bigint",
+        "wallets_loaded": "bigint",
+        "transactions_loaded": "bigint",
+        "total_wallets": "bigint",
+        "total_transactions": "bigint",
+        "total_volume_eth": "decimal(38,4)",
+        "avg_value_eth": "decimal(38,6)",
+        "unique_wallets": "bigint",
+        "recently_loaded": "bigint",
+    },
+)
 
 
 def _raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -93,7 +97,7 @@ def fetch_and_sync_cycle(
         "transactions_loaded": report.sync.loaded(RAW_TRANSACTIONS),
         **report.sync.statistics,
     }
-    return literal_rows(spark, _CYCLE_REPORT, [row])
+    return published(CYCLE_REPORT, literal_rows(spark, CYCLE_REPORT.columns, [row]))
 
 
 def warehouse_rejects(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:

@@ -5,8 +5,6 @@ measured size, so that later joins broadcast them exactly when they are below th
 """
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Self
 from uuid import uuid4
 
@@ -74,14 +72,3 @@ class Scratch:
 def materialize(rows: DataFrame) -> DataFrame:
     """An intermediate table that a returned DataFrame reads, so it lasts as long as the session."""
     return Scratch(rows.sparkSession).table(rows)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch on the executors while several actions use it. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        rows.select().write.format("noop").mode("append").save()
-        yield rows
-    finally:
-        rows.unpersist()

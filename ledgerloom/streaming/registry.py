@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators import registry
-from ledgerloom.operators.keyed import flag_matching, matching, narrowed, union_all
+from ledgerloom.operators.keyed import flag_matching, matching, narrowed
 from ledgerloom.schemas import RAW_WALLETS, TIME, Table
-from ledgerloom.sources.scratch import cached
 from ledgerloom.sources.store import Store, Upsert
 from ledgerloom.streaming.batches import Commit, apply_batches
 
@@ -26,20 +25,10 @@ def stream_wallet_registry(
     """Reset a wallet on its latest registration, and add an unknown one on its earliest fetch."""
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        wallets = raw.read(RAW_WALLETS)
-        with (
-            cached(registry.request_history(batch)) as arrived,
-            cached(_merged_history(arrived, wallets, raw.read(REQUEST_HISTORY))) as history,
-        ):
-            registered = F.col("registered_at").isNotNull()
-            only_fetched = ~registered & ~F.col("was_stored")
-            documents = union_all(
-                [
-                    registry.reset_wallets(wallets, history.where(registered)),
-                    registry.blank_wallets(wallets, history.where(only_fetched)),
-                ]
-            )
-            commit(Upsert(RAW_WALLETS, documents), Upsert(REQUEST_HISTORY, history))
+        wallets, arrived = raw.read(RAW_WALLETS), registry.request_history(batch)
+        merged = _merged_history(arrived, wallets, raw.read(REQUEST_HISTORY))
+        history = raw.prepare(Upsert(REQUEST_HISTORY, merged))
+        commit(history, Upsert(RAW_WALLETS, registry.requested_wallets(wallets, history.rows)))
 
     return apply_batches(requests, raw, "stream_wallet_registry", apply, interval)
 

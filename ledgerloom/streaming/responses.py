@@ -10,7 +10,7 @@ from ledgerloom.operators.keyed import matching, unseen
 from ledgerloom.plans.ingest import quarantine
 from ledgerloom.quality.feed import OUTCOME_COUNTERS, hourly_fetch_health
 from ledgerloom.schemas import AMOUNT, TIME, Table
-from ledgerloom.sources.scratch import Scratch, cached
+from ledgerloom.sources.scratch import Scratch
 from ledgerloom.sources.store import Append, Store, Upsert
 from ledgerloom.streaming.batches import Commit, apply_batches
 
@@ -71,7 +71,8 @@ def stream_fetch_health(
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         fresh = _first_landings(decode.triage_responses(batch), batch, store, COUNTED_RESPONSES)
-        with cached(fresh) as triaged:
+        with Scratch(store.spark) as scratch:
+            triaged = scratch.table(fresh)
             added = hourly_fetch_health(triaged)
             so_far = matching(store.read(FETCH_HEALTH), added, FETCH_HEALTH.key)
             sums = (F.sum(name).alias(name) for name in _COUNTERS)

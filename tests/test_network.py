@@ -19,6 +19,7 @@ from tests.support import (
     at,
     rows_of,
     run_sql,
+    settings,
     staged,
     transfer,
     write_snapshot,
@@ -98,13 +99,16 @@ def distances(neighbours, origin):
     return hops
 
 
-def test_clusters(spark, snapshot, ledger):
+@pytest.mark.parametrize("links_at_once", [3, 10_000])
+def test_clusters(spark, snapshot, ledger, monkeypatch, links_at_once):
     neighbours, expected = neighbours_in(ledger), {}
     for address in neighbours:
         if address not in expected:
             members = distances(neighbours, address)
             expected |= {member: (member, min(members), len(members)) for member in members}
-    assert_same_rows(analytics.address_clusters(spark, snapshot).collect(), expected.values())
+    monkeypatch.setattr(network, "BATCHES_AT_ONCE", 1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(links_at_once)}):
+        assert_same_rows(analytics.address_clusters(spark, snapshot).collect(), expected.values())
 
 
 def test_hops(spark, snapshot, ledger):
