@@ -88,11 +88,13 @@ class Store:
         self._seed = seed and self._files.absolute(seed)
         if self._seed and not self._files.exists(self._seed):
             raise FileNotFoundError(seed)
+        self.version = self._files.count(f"{self.root}/_commits/*.json")
         self.refresh()
 
     def refresh(self) -> None:
         """Move on to the newest commit."""
-        self.version = self._files.count(f"{self.root}/_commits/*.json")
+        while self._files.exists(self._commit_path(self.version + 1)):
+            self.version += 1
         self._state = self._read_commit(self.version)
 
     def tables(self) -> list[Table]:
