@@ -4,8 +4,9 @@ import argparse
 import logging
 import os
 from argparse import Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,16 +17,17 @@ from ledgerloom.plans import cycles, dumps, forecasts, ingest, monitoring
 from ledgerloom.plans import marts as mart_jobs
 from ledgerloom.plans import sync as sync_jobs
 from ledgerloom.queries.catalog import snapshot_queries
+from ledgerloom.schemas import Table
 from ledgerloom.session import build_session
 from ledgerloom.sources import explorer
-from ledgerloom.sources.parquet import scan, scan_stream
+from ledgerloom.sources.parquet import scan_stream
 from ledgerloom.sources.relational import BATCH_SIZE, RelationalTable
 from ledgerloom.sources.store import Store
 from ledgerloom.streaming import marts as mart_streams
 from ledgerloom.streaming import registry as registry_stream
 from ledgerloom.streaming import responses as response_streams
 from ledgerloom.streaming import sync as sync_stream
-from ledgerloom.streaming.batches import Changes
+from ledgerloom.streaming.batches import Changes, apply_batches
 
 API_KEY_VARIABLE = "EXPLORER_API_KEY"
 LOGIN_VARIABLES = {"user": "DATABASE_USER", "password": "DATABASE_PASSWORD"}
@@ -85,10 +87,20 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show(truncate=44)
 
 
+def _on_new_files(args: Namespace, table: Table, job: Callable[[DataFrame], object]) -> None:
+    """Run a repeatable raw-store job on the files that landed since the command's last run."""
+    landed, name = scan_stream(args.raw.spark, args.landing, table), args.run.__name__
+    running = apply_batches(landed, args.raw, name, lambda rows, _: job(rows), args.interval)
+    running.awaitTermination()
+
+
 def register(spark: SparkSession, args: Namespace) -> None:
-    """Apply the landed registration requests to the raw store."""
-    requests = scan(spark, args.landing, schemas.WALLET_REQUESTS)
-    ingest.register_wallets(requests, args.raw).groupBy("outcome").count().show()
+    """Apply newly landed registration requests to the raw store."""
+
+    def apply(requests: DataFrame) -> None:
+        ingest.register_wallets(requests, args.raw).groupBy("outcome").count().show()
+
+    _on_new_files(args, schemas.WALLET_REQUESTS, apply)
 
 
 def fetch(spark: SparkSession, args: Namespace) -> None:
@@ -104,14 +116,15 @@ def fetch(spark: SparkSession, args: Namespace) -> None:
 
 
 def ingest_fetches(spark: SparkSession, args: Namespace) -> None:
-    """Upsert the landed ETH pages into the raw store."""
-    ingest.ingest_wallet_fetches(scan(spark, args.landing, schemas.EXPLORER_RESPONSES), args.raw)
+    """Upsert newly landed ETH pages into the raw store."""
+    job = partial(ingest.ingest_wallet_fetches, raw=args.raw)
+    _on_new_files(args, schemas.EXPLORER_RESPONSES, job)
 
 
 def crawl(spark: SparkSession, args: Namespace) -> None:
-    """Upsert the landed ETH and token pages, and watch their counterparties."""
-    responses = scan(spark, args.landing, schemas.EXPLORER_RESPONSES)
-    ingest.crawl_transfers(responses, args.raw, args.as_of)
+    """Upsert newly landed ETH and token pages, and watch their counterparties."""
+    job = partial(ingest.crawl_transfers, raw=args.raw, as_of=args.as_of)
+    _on_new_files(args, schemas.EXPLORER_RESPONSES, job)
 
 
 def sync(spark: SparkSession, args: Namespace) -> None:
@@ -259,9 +272,9 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 # Each command with the options that it takes.
 _COMMANDS = {
-    register: "landing raw",
+    register: "landing raw interval",
     fetch: f"raw landing {_FETCH_OPTIONS}",
-    ingest_fetches: "landing raw",
+    ingest_fetches: "landing raw interval",
     crawl: "landing raw",
     sync: "raw warehouse",
     cycle: f"raw warehouse {_FETCH_OPTIONS}",
@@ -299,7 +312,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for run, options in _COMMANDS.items():
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, interval=None)
         for option in options.split():
             command.add_argument(f"--{option}", **_OPTIONS[option])
     return parser

@@ -131,11 +131,13 @@ def column_metrics(column: Column, data_type: DataType) -> dict[str, Column]:
     elif isinstance(data_type, NumericType):
         summable = column.cast("decimal(20,0)") if isinstance(data_type, IntegralType) else column
         number = column.cast("double")
+        # Equal values must give exactly 0, which merging partial results can miss by a rounding.
+        varies = (F.min(number) < F.max(number)).cast("int")
         metrics |= {
             "min": F.min(number),
             "max": F.max(number),
             "mean": mean(summable),
-            "stddev": F.stddev_samp(number),
+            "stddev": F.stddev_samp(number) * varies,
             "zero_count": F.count_if(number == 0),
         }
     return metrics

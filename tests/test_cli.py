@@ -23,6 +23,9 @@ def test_from_registration_to_marts(spark, tmp_path, capsys):
 
     assert run("register", "landing", "raw") == 0
     assert run("ingest-fetches", "landing", "raw") == 0
+    assert run("register", "landing", "raw") == 0
+    wallets = Store(spark, str(tmp_path / "raw")).read(schemas.RAW_WALLETS)
+    assert rows_of(wallets, "transaction_count") == [(1,)], "an old request reset the wallet again"
     assert run("sync", "raw", "warehouse") == 0
     assert run("build", "warehouse", "marts") == 0
     assert run("monitor", "warehouse", "marts") == 0
