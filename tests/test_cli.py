@@ -1,10 +1,13 @@
 """A deployment driven from the command line, from the first registration to the marts."""
 
+from pathlib import Path
+
 import pytest
 
 from ledgerloom import schemas
 from ledgerloom.cli import main
 from ledgerloom.plans import forecasts
+from ledgerloom.queries.catalog import snapshot_queries
 from ledgerloom.sources.relational import RelationalTable, embedded_database
 from ledgerloom.sources.store import Store
 from tests.support import A, at, item, land, response, rows_of
@@ -68,3 +71,8 @@ def test_a_query_is_run_by_name(spark, data_root, tmp_path):
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10
     with pytest.raises(SystemExit, match="wallet_activity"):
         main(["query", "--name=unknown", *options])
+
+
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in snapshot_queries() if f"`{name}`" not in readme] == []
