@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.addresses import both_ends, is_filled
 from ledgerloom.operators.keyed import assign_row_ids, attach, flag_matching
 from ledgerloom.operators.staging import has_failed
+from ledgerloom.sources.parquet import literal_rows
 from ledgerloom.sources.scratch import Scratch, materialize
 
 # A task connects this many Arrow batches of links at a time, which bounds its memory.
@@ -139,7 +140,8 @@ def address_rank(
         )
         flows = flows.unionByName(scratch.table(from_pool))
 
-        scores = staged.sparkSession.sql(f"select {_POOL}L as node, 1D as score")
+        at_start = [{"node": _POOL, "score": 1.0}]
+        scores = literal_rows(staged.sparkSession, {"node": "bigint", "score": "double"}, at_start)
         for done in range(1, iterations + 1):
             scores = (
                 attach(flows, scores, "node", "inner")
