@@ -1,3 +1,10 @@
 """Ingest, warehouse, model and monitor a ledger of watched Ethereum wallets on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The Python code that tasks run travels with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

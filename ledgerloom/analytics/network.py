@@ -4,22 +4,21 @@ Both algorithms iterate on numbered addresses, which shuffle at a fraction of th
 text. They write their state to the shared folder as they go, so a lost executor costs a few steps.
 """
 
-from collections.abc import Iterator
-from itertools import islice
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.addresses import both_ends, is_filled
+from ledgerloom.operators.components import (
+    connected_components,
+    relabel,
+    undirected,
+    with_component,
+)
 from ledgerloom.operators.keyed import assign_row_ids, attach, flag_matching
 from ledgerloom.operators.staging import has_failed
 from ledgerloom.sources.parquet import literal_rows
 from ledgerloom.sources.scratch import Scratch, materialize
 
-# A task connects this many Arrow batches of links at a time, which bounds its memory.
-BATCHES_AT_ONCE = 200
 DAMPING = 0.85
 RANK_ITERATIONS = 20
 ITERATIONS_PER_WRITE = 10
@@ -38,85 +37,23 @@ def both_directions(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(F.struct("source", "target"), reverse)))
 
 
-def undirected(links: DataFrame) -> DataFrame:
-    """Each linked pair once, lower end first."""
-    ends = "source", "target"
-    ordered = links.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
-    return ordered.distinct()
-
-
 def _number_addresses(links: DataFrame) -> DataFrame:
     addresses = links.select(both_ends(F.col("source"), F.col("target")).alias("address"))
     return assign_row_ids(addresses.distinct(), "address", 0, "node")
 
 
-def _relabel(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace both ends of each link by a table of (old label, new label)."""
-    for end in ("source", "target"):
-        links = attach(links, labels.toDF(end, "label"), end, "inner")
-        links = links.drop(end).withColumnRenamed("label", end)
-    return links
-
-
 def address_clusters(staged: DataFrame) -> DataFrame:
-    """Each address with the lowest address and the size of the network that it is part of.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step a node merges
-    into the lowest node that any task finds it connected to, under a new random order each time.
-    The graph shrinks by a constant factor, so even a long chain takes logarithmically many steps.
-    """
-    between_nodes = F.col("source") != F.col("target")
-    # On one 64-bit number xxhash64 is a permutation, so unrelated nodes never share a label.
-    label = F.xxhash64(F.min("lowest")).alias("label")
+    """Each address with the lowest address and the size of the network that it is part of."""
     with Scratch(staged.sparkSession) as scratch:
         pairs = scratch.table(undirected(transfer_links(staged)))
         numbers = scratch.table(_number_addresses(pairs))
-        links = scratch.table(_relabel(pairs.where(between_nodes), numbers), "links")
-        merges = [numbers.toDF("node", "label")]
-        while not links.isEmpty():
-            merges.append(scratch.table(_connect_within_tasks(links).groupBy("node").agg(label)))
-            contracted = undirected(_relabel(links, merges[-1]).where(between_nodes))
-            links = scratch.table(contracted, "links")
-        members = materialize(_final_labels(merges).toDF("address", "step", "label"))
-
-    clusters = members.groupBy("step", "label").agg(
+        components = connected_components(relabel(pairs, numbers), scratch)
+        members = materialize(with_component(numbers, components, "node").drop("node"))
+
+    clusters = members.groupBy("component").agg(
         F.min("address").alias("cluster_address"), F.count("*").alias("cluster_size")
     )
-    return attach(members, clusters, ["step", "label"]).drop("step", "label")
-
-
-def _connect_within_tasks(links: DataFrame) -> DataFrame:
-    """Each `node` of a task's links, with the `lowest` one that those links connect it to."""
-
-    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, BATCHES_AT_ONCE)):
-            columns = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
-            nodes, places = np.unique(np.concatenate(columns), return_inverse=True)
-            ends, root = places.reshape(2, -1), np.arange(len(nodes))
-            while ends.size:
-                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-                while not np.array_equal(root, root[root]):
-                    root = root[root]
-                ends = root[ends]
-                ends = ends[:, ends[0] != ends[1]]
-            yield pa.record_batch([nodes, nodes[root]], names=["node", "lowest"])
-
-    return links.select("source", "target").mapInArrow(connect, "node bigint, lowest bigint")
-
-
-def _final_labels(merges: list[DataFrame]) -> DataFrame:
-    """Follow each node through the merges, smallest table first, to its last step and label."""
-    final = None
-    for step, merge in reversed(list(enumerate(merges))):
-        merged = merge.select("node", F.lit(step).alias("step"), "label")
-        if final is not None:
-            merged = attach(merged, final.toDF("label", "last_step", "last_label"), "label").select(
-                "node",
-                F.coalesce("last_step", "step").alias("step"),
-                F.coalesce("last_label", "label").alias("label"),
-            )
-        final = merged
-    return final
+    return attach(members, clusters, "component").drop("component")
 
 
 def address_rank(

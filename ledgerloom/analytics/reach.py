@@ -13,9 +13,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.analytics.network import both_directions, transfer_links, undirected
+from ledgerloom.analytics.network import both_directions, transfer_links
 from ledgerloom.functions.addresses import is_filled
 from ledgerloom.functions.times import instant
+from ledgerloom.operators.components import undirected
 from ledgerloom.operators.keyed import attach, union_all
 from ledgerloom.operators.staging import dated, has_failed
 from ledgerloom.sources.parquet import literal_rows

@@ -10,6 +10,7 @@ from unittest import mock
 import pytest
 
 from ledgerloom.analytics import network, reach
+from ledgerloom.operators import components
 from ledgerloom.queries import analytics
 from ledgerloom.queries.marts_sql import STAGE_TRANSACTIONS
 from ledgerloom.schemas import DWH_TRANSACTIONS, DWH_WALLETS
@@ -106,7 +107,7 @@ def test_clusters(spark, snapshot, ledger, monkeypatch, links_at_once):
         if address not in expected:
             members = distances(neighbours, address)
             expected |= {member: (member, min(members), len(members)) for member in members}
-    monkeypatch.setattr(network, "BATCHES_AT_ONCE", 1)
+    monkeypatch.setattr(components, "BATCHES_AT_ONCE", 1)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(links_at_once)}):
         assert_same_rows(analytics.address_clusters(spark, snapshot).collect(), expected.values())
 
