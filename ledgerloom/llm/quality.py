@@ -11,6 +11,7 @@ each distinct combination of votes, and the number of rules bounds those.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from ledgerloom.llm.runtime import keep
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
+# A power of two.
 REPEAT_WINDOW = 8
 # Twelve rules have at most 3 ** 12 = 531,441 combinations of votes.
 MAX_RULES = 12
@@ -208,11 +210,25 @@ def _repeated_words(words: Column) -> Column:
         return F.aggregate(new, F.lit(0), lambda total, more: total + more)
 
     width = F.lit(REPEAT_WINDOW)
-    hashes = F.array_distinct(F.transform(starts, lambda start: F.xxhash64(window(start))))
+    hashes = F.array_distinct(_window_hashes(words))
     windows = F.transform(starts, lambda at: F.struct(window(at).alias("words"), at.alias("start")))
     exact = let(let(F.sort_array(windows), repeated_starts), covered)
     return F.when(F.size(hashes) > F.size(words) - REPEAT_WINDOW, 0).otherwise(exact)
 
 
+def _window_hashes(words: Column) -> Column:
+    """A hash of every window, built from those of half its width without copying any word."""
+
+    def doubled(halves: Column, width: int) -> Column:
+        count = F.greatest(F.size(halves) - width, F.lit(0))
+        left, right = F.slice(halves, 1, count), F.slice(halves, width + 1, count)
+        return F.zip_with(left, right, lambda a, b: F.shiftleft(a, width).bitwiseXOR(b))
+
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    for power in range(REPEAT_WINDOW.bit_length() - 1):
+        hashes = let(hashes, partial(doubled, width=2**power))
+    return hashes
+
+
 def _log_odds(probability: float) -> float:
     return math.log(probability / (1 - probability))

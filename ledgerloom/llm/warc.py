@@ -72,7 +72,7 @@ def write_warc(
     control characters in a URL are percent-encoded. `captured_at` is the records' date, in UTC.
 
     The dictionary is trained on at most `sample_records` records. A file is closed once it has
-    `archive_bytes`. The index, in the subfolder `_index`, gives the `archive`, `offset` and `length`
+    `archive_bytes`. The index, in `_index/records`, gives the `archive`, `offset` and `length`
     of every record's frame, and is complete only when all files are.
     """
     spark, files = pages.sparkSession, Files(pages.sparkSession)

@@ -67,7 +67,7 @@ class ArchiveWriter:
 
 
 def read_records(path: str, offset: int | None = None) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The headers, with lower-cased names, and the block of each record, from a frame's `offset` on.
+    """Each record's headers, with lower-cased names, and block, from a frame's `offset` on.
 
     The dictionary may be plain, compressed or absent. One record is in memory at a time.
     """
