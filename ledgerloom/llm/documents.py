@@ -56,9 +56,14 @@ def apply_findings(
     text_col: str,
     apply: Callable[[DataFrame, Column], DataFrame],
 ) -> DataFrame:
-    """Join each row to its document's findings, which `apply` gets as a struct, null if none."""
+    """Join each row to its document's findings, which `apply` gets as a struct, null if none.
+
+    The findings grow with the corpus, so they are not broadcast. They are far smaller than the
+    texts, though, so each partition hashes its findings and streams the texts past without a sort.
+    """
     name = unused_name(docs)
     found = F.col(name)
     same = [part == found[key] for key, part in zip(DOCUMENT, document_key(id_col, text_col))]
-    joined = docs.join(findings.select(F.struct("*").alias(name)), same, "left")
+    packed = findings.select(F.struct("*").alias(name))
+    joined = docs.join(packed.hint("shuffle_hash"), same, "left")
     return apply(joined, found).drop(name)
