@@ -10,6 +10,7 @@ from ledgerloom.functions.amounts import (
     from_wei,
     or_zero,
     sanitized,
+    wide_sum,
 )
 from ledgerloom.operators.calendar import fill_calendar
 from ledgerloom.operators.keyed import top_per_key
@@ -74,9 +75,8 @@ def daily_wallet_balances(staged: DataFrame) -> DataFrame:
             _total(value, is_sender()).alias("sent_eth"),
             _total(value, is_receiver()).alias("received_eth"),
         )
-        .withColumn("out", F.sum("sent_eth").over(so_far))
-        .withColumn("in", F.sum("received_eth").over(so_far))
-        .withColumn("net_balance_eth", exact_difference(F.col("in"), F.col("out")))
+        .withColumn("net", exact_difference(F.col("received_eth"), F.col("sent_eth")))
+        .withColumn("net_balance_eth", F.sum("net").over(so_far))
     )
     flows = ("transaction_count", "sent_eth", "received_eth")
     return fill_calendar(active_days, "balance_date", ["wallet_address"]).select(
@@ -105,7 +105,7 @@ def top_counterparties(staged: DataFrame, limit: int = 5) -> DataFrame:
             F.count("*").alias("transfer_count"),
             _total(value, is_sender()).alias("sent_eth"),
             _total(value, is_receiver()).alias("received_eth"),
-            F.sum(value).alias("exchanged"),
+            F.struct(*wide_sum(value).floor_and_fraction()).alias("exchanged"),
         )
     )
     order = [F.desc("exchanged"), F.col("counterparty")]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.addresses import is_filled
 from ledgerloom.functions.amounts import exact_difference, exact_sum, or_zero, zero
 from ledgerloom.functions.times import seconds_between, whole_seconds_between
-from ledgerloom.operators.keyed import attach, matching
+from ledgerloom.operators.keyed import attach, first_per_key, matching
 from ledgerloom.operators.ordered import earlier_max, running, running_sum
 from ledgerloom.operators.staging import dated, has_failed
 from ledgerloom.sources.scratch import Scratch, materialize
@@ -45,7 +45,8 @@ def pass_through_transfers(
 ) -> DataFrame:
     """The payments that forward most or all of their sender's latest receipt soon after it.
 
-    An address that mostly does this is a relay, and the wallets worth watching are beyond it.
+    A receipt is forwarded once, by the first such payment. An address that mostly does this is a
+    relay, and the wallets worth watching are beyond it.
     """
     receipt, value = F.col("receipt"), F.col("value_eth")
     received = F.when(~F.col("is_payment"), F.struct(_TIME, "transaction_id", value))
@@ -54,7 +55,8 @@ def pass_through_transfers(
     )
     share = F.round(value.cast("double") / receipt["value_eth"].cast("double"), 9)
     is_soon = seconds_between(receipt[_TIME], F.col(_TIME)) <= within.total_seconds()
-    return looked_back.where(F.col("is_payment") & is_soon & share.between(min_share, 1)).select(
+    forwards = looked_back.where(F.col("is_payment") & is_soon & share.between(min_share, 1))
+    return first_per_key(forwards, "receipt.transaction_id", *_time_order()).select(
         "address",
         receipt["transaction_id"].alias("receipt_id"),
         F.col("transaction_id").alias("payment_id"),

@@ -6,6 +6,7 @@ need a 39th digit, and `abs` and negation keep only 34 digits. These functions l
 
 import operator
 from collections.abc import Callable
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -15,6 +16,8 @@ from ledgerloom.schemas import AMOUNT, WEI
 
 ETH_DECIMALS = 18
 _ONE_DIGIT_SPARE = "decimal(37,18)"
+# It takes over 10^14 amounts of at most this size to overflow their sum.
+_ORDINARY = 10**6
 
 
 def zero() -> Column:
@@ -83,3 +86,56 @@ def rounded_mean(total: Column, count: Column, places: int) -> Column:
     shifted = to_wei(total) + half_step
     steps = F.try_divide(shifted - F.try_mod(shifted, step), step).cast("decimal(28,0)")
     return (steps * F.lit(Decimal(1).scaleb(-places))).cast(f"decimal(38,{places})")
+
+
+@dataclass(frozen=True)
+class WideSum:
+    """An exact sum that may be too large for an amount, in two parts that can be summed again.
+
+    `whole` holds the whole units of the rare huge terms, null if there is none; `rest` all else.
+    """
+
+    whole: Column
+    rest: Column
+
+    def as_amount(self) -> Column:
+        """The sum, or null if it does not fit."""
+        wei = F.try_add(F.try_multiply(self.whole, F.lit(10**ETH_DECIMALS)), to_wei(self.rest))
+        return F.when(self.whole.isNull(), self.rest).otherwise(from_wei(wei))
+
+    def as_double(self) -> Column:
+        rough = self.whole.cast("double") + self.rest.cast("double")
+        return F.coalesce(self.as_amount().cast("double"), rough)
+
+    def floor_and_fraction(self) -> tuple[Column, Column]:
+        """Two parts that sort as the sums do."""
+        return F.coalesce(self.whole, F.lit(0)) + F.floor(self.rest), F.pmod(self.rest, F.lit(1))
+
+    def truncated(self) -> tuple[Column, Column]:
+        """The whole units and a remainder of at most one, both with the sign of the sum."""
+        floor, fraction = self.floor_and_fraction()
+        carry = (floor < 0).cast("tinyint")
+        return floor + carry, (fraction - carry).cast(AMOUNT)
+
+
+def wide_sum(amount: Column) -> WideSum:
+    """Aggregate: the exact sum of amounts, which no number of rows or size of amounts overflows."""
+    is_huge = ~amount.between(-_ORDINARY, _ORDINARY)
+    return WideSum(
+        F.sum(F.when(is_huge, F.floor(amount).cast(WEI))),
+        F.sum(F.when(is_huge, F.pmod(amount, F.lit(1))).otherwise(amount)),
+    )
+
+
+def mean_amount(amount: Column) -> Column:
+    """Aggregate: `mean` for amounts, whose sum need not fit an amount."""
+    return F.try_divide(wide_sum(amount).as_double(), F.count(amount))
+
+
+def rounded_wide_mean(units: Column, remainder: Column, count: Column, places: int) -> Column:
+    """`rounded_mean` of a sum in its `truncated` parts."""
+    left_over = F.try_mod(units, count)
+    evenly = F.try_divide(units - left_over, count).cast("decimal(21,0)")
+    rest = left_over.cast("decimal(18,0)") + remainder.cast("decimal(19,18)")
+    share = rounded_mean(rest.cast(AMOUNT), count, places).cast(f"decimal({places + 1},{places})")
+    return (evenly + share).cast(f"decimal(38,{places})")

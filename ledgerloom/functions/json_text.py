@@ -1,10 +1,14 @@
 """Strict reading of JSON text, inside the JVM."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_TYPES = "VOID:null,STRING:text,BOOLEAN:boolean,BIGINT:number,DECIMAL:number,DOUBLE:number"
+# A field name that no text can know.
+_END = f"end_{uuid4().hex}"
 
 
 def json_object(text: Column, fields: str) -> Column:
@@ -12,7 +16,7 @@ def json_object(text: Column, fields: str) -> Column:
 
     A field of another type than declared reads as null.
     """
-    return _read_whole(text, f"struct<{fields}>")
+    return _read_whole(text, f"struct<{fields}, {_END} boolean>").dropFields(_END)
 
 
 def json_fields(text: Column) -> Column:
@@ -24,11 +28,11 @@ def _read_whole(text: Column, data_type: str) -> Column:
     """On its own, `from_json` accepts cut-off objects and ignores whatever follows the first.
 
     So the text is read as the first element of a pair, which is whole only if the parser got past
-    the text's end.
+    the text's end. The second element is a marker that the text cannot supply by itself.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
     pair = F.from_json(wrapped, f"array<{data_type}>", _STANDARD_JSON)
-    whole = F.filter(F.array(pair), lambda read: (F.size(read) == 2) & F.get(read, 1).isNull())
+    whole = F.filter(F.array(pair), lambda got: (F.size(got) == 2) & ~F.get(got, 1)[_END].isNull())
     return F.get(F.get(whole, 0), 0)
 
 

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.amounts import sanitized
+from ledgerloom.functions.amounts import sanitized, wide_sum
 from ledgerloom.operators.staging import is_sender
 from ledgerloom.schemas import Table
 from ledgerloom.sources.parquet import literal_rows
@@ -28,7 +28,7 @@ def wallet_features(staged: DataFrame) -> DataFrame:
         .groupBy("wallet_address")
         .agg(
             F.log1p(rows).alias("log_count"),
-            F.log1p(F.sum(sanitized(F.col("value_eth")))).alias("log_volume"),
+            F.log1p(wide_sum(sanitized(F.col("value_eth"))).as_double()).alias("log_volume"),
             (F.count_if(is_sender()) / rows).alias("sent_share"),
             (F.count_if("is_error") / rows).alias("failure_share"),
         )

@@ -68,14 +68,21 @@ def parse_responses(responses: DataFrame, fields: Sequence[str] = ITEM_FIELDS) -
     else `error`. Items hold the given `fields` as text. Nothing is shuffled, so copies of a
     response remain; they do no harm where the last write wins.
     """
-    item_array = f"array<struct<{ddl(dict.fromkeys(fields, 'string'))}>>"
+    item_type = f"struct<{ddl(dict.fromkeys(fields, 'string'))}>"
+    item_array = f"array<{item_type}>"
     body, envelope, other = F.col("body"), F.col("envelope"), F.col("other_result")
     # Error texts, and arrays with an element that is no object, need a second, untyped look.
     untyped = F.when(
         envelope.isNotNull() & envelope["result"].isNull(),
         json_object(body, "result variant")["result"],
     )
-    result = F.coalesce(envelope["result"], other.try_cast(item_array))
+    # A variant tells which elements are objects, but only their text keeps long numbers whole.
+    mixed = F.zip_with(
+        other.try_cast(item_array),
+        json_object(body, "result array<string>")["result"],
+        lambda item, text: F.when(item.isNotNull(), F.from_json(text, item_type)),
+    )
+    result = F.coalesce(envelope["result"], F.col("mixed_result"))
     result_text = F.when(json_type(other) == "text", other.try_cast("string"))
     accepted = envelope["status"].eqNullSafe("1")
     outcome = (
@@ -91,6 +98,7 @@ def parse_responses(responses: DataFrame, fields: Sequence[str] = ITEM_FIELDS) -
             "envelope", json_object(body, f"status string, message string, result {item_array}")
         )
         .withColumn("other_result", untyped)
+        .withColumn("mixed_result", F.when(other.isNotNull(), mixed))
         .withColumn("outcome", outcome)
         .select(
             *RESPONSE,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.addresses import is_filled
-from ledgerloom.functions.amounts import or_zero
+from ledgerloom.functions.amounts import from_wei, or_zero
 from ledgerloom.functions.times import whole_seconds_between
 from ledgerloom.operators.keyed import first_per_key, narrowed
 from ledgerloom.operators.ordered import flag_upper_half
@@ -100,13 +100,17 @@ def token_amounts_in_marts(documents: DataFrame, transactions: DataFrame) -> Dat
     """The wallets whose ETH volume includes token amounts, and that volume without them.
 
     A crawl stores whole tokens in `value_eth`, and the sync drops the fields that say so. A
-    counted row is a token row if its hash's document names a contract and has the same amount.
+    counted row is a token row if its hash's document has the same amount from a token write. The
+    contract address outlives a later ETH write, which shows as the asset ETH or as a `value_wei`
+    that agrees with the amount.
     """
     names_contract = is_filled(F.col("contract_address"))
+    is_eth = (F.col("token_name") == "ETH") & (F.col("token_symbol") == "ETH")
+    is_eth |= from_wei(F.col("value_wei")) == F.col("value_eth")
     candidates = narrowed(documents, documents.where(names_contract), "hash")
     tokens = (
         current_documents(candidates, "hash")
-        .where(names_contract)
+        .where(names_contract & ~is_eth.eqNullSafe(True))
         .select("hash", F.col("value_eth").alias("token_amount"))
     )
     value = F.col("value_eth")

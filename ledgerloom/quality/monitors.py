@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType, StringType
 
-from ledgerloom.functions.amounts import mean
+from ledgerloom.functions.amounts import mean, mean_amount
 from ledgerloom.functions.times import end_of_day, floor_time, seconds_between
 from ledgerloom.operators.calendar import fill_calendar
 from ledgerloom.operators.keyed import union_all
 from ledgerloom.operators.staging import STAGED_NAMES
 from ledgerloom.quality.scoring import score_series
+from ledgerloom.schemas import AMOUNT
 
 _DAY = "bucket_date"
 _RUN_ORDER = ["started_at", "run_id"]
@@ -136,7 +137,7 @@ def column_metrics(column: Column, data_type: DataType) -> dict[str, Column]:
         metrics |= {
             "min": F.min(number),
             "max": F.max(number),
-            "mean": mean(summable),
+            "mean": (mean_amount if data_type.simpleString() == AMOUNT else mean)(summable),
             "stddev": F.stddev_samp(number) * varies,
             "zero_count": F.count_if(number == 0),
         }

@@ -217,6 +217,7 @@ WITH {_MOVED}, latest AS (
 )
 SELECT * EXCLUDE (held), held // 1000000 AS held_seconds FROM latest
 WHERE held <= 86400000000 AND round(sent_eth / received_eth, 9) BETWEEN 0.9 AND 1
+QUALIFY row_number() OVER (PARTITION BY receipt_id ORDER BY held, payment_id) = 1
 """
 
 FIFO_LOTS = f"""

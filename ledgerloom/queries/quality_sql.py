@@ -290,6 +290,8 @@ SELECT s.wallet_address, count(*) AS transaction_count, count(d.hash) AS token_r
     coalesce(sum(s.value_eth) FILTER (d.hash IS NULL), 0) AS native_volume_eth
 FROM staged s LEFT JOIN current_transactions d
     ON d.hash = s.transaction_hash AND d.value_eth = s.value_eth AND d.contract_address <> ''
+    AND (d.token_name = 'ETH' AND d.token_symbol = 'ETH') IS NOT TRUE
+    AND d.value_wei IS DISTINCT FROM replace(d.value_eth::VARCHAR, '.', '')::HUGEINT
 WHERE s.wallet_address IS NOT NULL GROUP BY 1 HAVING token_rows > 0
 """
 

@@ -42,3 +42,9 @@ def test_only_prompt_payments_of_about_the_latest_receipt_pass_through(spark):
     ]
     passed = holdings.pass_through_transfers(staged(spark, ledger))
     assert rows_of(passed) == [(A, 2, 5, 10, 9, 24 * HOUR)]
+
+
+def test_a_receipt_is_forwarded_only_once(spark):
+    payments = [transfer(n, A, A, C, "9.5", f"01-01 0{9 - n}:00") for n in (2, 3, 4)]
+    ledger = staged(spark, [transfer(1, A, B, A, "10", "01-01 01:00"), *payments])
+    assert rows_of(holdings.pass_through_transfers(ledger), "receipt_id", "payment_id") == [(1, 4)]
