@@ -17,7 +17,7 @@ from ledgerloom.analytics.network import both_directions, transfer_links
 from ledgerloom.functions.addresses import is_filled
 from ledgerloom.functions.times import instant
 from ledgerloom.operators.components import undirected
-from ledgerloom.operators.keyed import attach, union_all
+from ledgerloom.operators.keyed import attach, matching, top_per_key, union_all
 from ledgerloom.operators.staging import dated, has_failed
 from ledgerloom.sources.parquet import literal_rows
 from ledgerloom.sources.scratch import Scratch, materialize
@@ -29,6 +29,8 @@ STEPS_PER_WRITE = 4
 PRUNE_MIN_LABELS = 50_000
 PRUNE_SHARE = 0.05
 STEPS_BEFORE_SHORTCUTS = 20
+# Shortcuts are made of this many ways between two addresses. The search itself follows all ways.
+SHORTCUT_WAYS = 32
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,8 @@ class _Search:
     can_improve: Column
     # The way along one link and then another; null if they cannot be taken in that order.
     joined: Callable[[Column, Column], Column]
+    # Among the ways between two addresses that agree in this, the least makes the others useless.
+    entry: Column
 
 
 def busiest_wallets(staged: DataFrame, limit: int) -> list[str]:
@@ -62,7 +66,12 @@ def discovery_hops(staged: DataFrame, origins: Sequence[str]) -> DataFrame:
     found = _spread(
         links.withColumn("way", F.lit(per_hop).cast("bigint")),
         _seeds(staged, origins, F.array_position(names, F.col("address")) - 1),
-        _Search(offer=label + F.col("way"), can_improve=F.lit(False), joined=operator.add),
+        _Search(
+            offer=label + F.col("way"),
+            can_improve=F.lit(False),
+            joined=operator.add,
+            entry=F.lit(True),
+        ),
     )
     return found.select(
         "address",
@@ -93,6 +102,7 @@ def trace_funds(staged: DataFrame, source: str | None) -> DataFrame:
             offer=F.when(way["departs"] >= reached, way["arrives"]),
             can_improve=way["arrives"] < reached,
             joined=joined,
+            entry=way["departs"],
         ),
     )
     return found.where(F.col("address") != source).select(
@@ -115,7 +125,7 @@ def _spread(links: DataFrame, seeds: DataFrame, search: _Search) -> DataFrame:
         link_count, is_bridged = links.count(), False
         while True:
             steps = STEPS_PER_WRITE if link_count <= FEW_LINKS else 1
-            labels = materialize(_advance(labels, links, search.offer, steps))
+            labels = scratch.table(_advance(labels, links, search.offer, steps), "labels")
             steps_taken += steps
             in_play, fresh = labels.agg(F.count("*"), F.count_if("is_fresh")).first()
             if not fresh:
@@ -127,13 +137,14 @@ def _spread(links: DataFrame, seeds: DataFrame, search: _Search) -> DataFrame:
             if is_long or in_play >= max(PRUNE_MIN_LABELS, PRUNE_SHARE * link_count):
                 links = scratch.table(_unspent(links, labels, search.can_improve), "links")
                 link_count = links.count()
-                set_aside.append(labels.where(~F.col("is_fresh")))
+                set_aside.append(scratch.table(labels.where(~F.col("is_fresh"))))
                 labels = labels.where("is_fresh")
             if is_long:
                 links, is_bridged = _bridged(links, link_count, search, scratch), True
-    if not set_aside:
-        return labels
-    return union_all([*set_aside, labels]).groupBy("address").agg(F.min("label").alias("label"))
+        if set_aside:
+            least = F.min("label").alias("label")
+            labels = union_all([*set_aside, labels]).groupBy("address").agg(least)
+        return materialize(labels)
 
 
 def _advance(labels: DataFrame, links: DataFrame, offer: Column, steps: int) -> DataFrame:
@@ -172,29 +183,34 @@ def _bridged(links: DataFrame, link_count: int, search: _Search, scratch: Scratc
 
     A shortcut only repeats a route that the links still offer, so it can change no result.
     """
-    levels = [links]
+    levels = [scratch.table(_best_ways(_without_leaves(links), search))]
     while 2 ** len(levels) <= link_count and not levels[-1].isEmpty():
         levels.append(scratch.table(_doubled(levels[-1], search)))
-    return scratch.table(union_all(levels))
+    return scratch.table(union_all([links, *levels[1:]]))
+
+
+def _without_leaves(links: DataFrame) -> DataFrame:
+    """The links between addresses that have several neighbours. No route leads through others."""
+    links = links.where("source <> target")
+    neighbours = both_directions(undirected(links)).groupBy("source").count()
+    inner = neighbours.where("count > 1").select("source")
+    return matching(matching(links, inner, "source"), inner.toDF("target"), "target")
+
+
+def _best_ways(links: DataFrame, search: _Search) -> DataFrame:
+    pair = ["source", "target"]
+    ways = links.groupBy(*pair, search.entry.alias("entry")).agg(F.min("way").alias("way"))
+    return top_per_key(ways, pair, [F.col("way")], SHORTCUT_WAYS, "rank").select(*pair, "way")
 
 
 def _doubled(links: DataFrame, search: _Search) -> DataFrame:
-    """Join the links into and out of each address that has at most two of either."""
+    """Join the ways into and out of each address that has at most two neighbours on either side."""
 
     def meeting_at(end: str, far_end: str) -> DataFrame:
-        link = F.struct(F.col(far_end).alias("address"), "way")
-        both = F.array_distinct(F.array(F.min(link), F.max(link)))
-        grouped = links.groupBy(F.col(end).alias("via"))
-        few = grouped.agg(F.when(F.count("*") <= 2, both).alias("few"))
-        return few.select("via", F.explode("few").alias(far_end))
+        neighbours = links.groupBy(end).agg(F.count_distinct(far_end).alias("neighbours"))
+        thin = matching(links, neighbours.where("neighbours <= 2"), end)
+        return thin.select(F.col(end).alias("via"), far_end, F.col("way").alias(f"{far_end}_way"))
 
-    return (
-        meeting_at("target", "source")
-        .join(meeting_at("source", "target"), "via")
-        .select(
-            F.col("source.address").alias("source"),
-            F.col("target.address").alias("target"),
-            search.joined(F.col("source.way"), F.col("target.way")).alias("way"),
-        )
-        .where("source <> target and way is not null")
-    )
+    shortcuts = meeting_at("target", "source").join(meeting_at("source", "target"), "via")
+    shortcuts = shortcuts.withColumn("way", search.joined(F.col("source_way"), F.col("target_way")))
+    return _best_ways(shortcuts.where("source <> target and way is not null"), search)

@@ -9,7 +9,7 @@ from unittest import mock
 
 import pytest
 
-from ledgerloom.analytics import network, reach
+from ledgerloom.analytics import reach
 from ledgerloom.operators import components
 from ledgerloom.queries import analytics
 from ledgerloom.queries.marts_sql import STAGE_TRANSACTIONS
@@ -174,3 +174,24 @@ def test_a_long_chain_takes_few_steps(spark):
     assert dict(hops) == {f"r{n}": min(n, size - n) for n in range(size)}
     assert dict(traced) == {f"r{n}": start + timedelta(minutes=n - 1) for n in range(1, size)}
     assert sum(steps for (*_, steps), _ in advance.call_args_list) <= 40
+
+
+def test_repeated_and_side_payments_do_not_slow_a_long_chain(spark):
+    start, size = at("01-01"), 600
+    payments = [(n, f"r{n + 1}", second) for n in range(size) for second in range(3)]
+    payments += [(n, f"side{n}", 5) for n in range(size)]
+    chain = [
+        transfer(id, A, f"r{n}", receiver, time=start + timedelta(minutes=n, seconds=second))
+        for id, (n, receiver, second) in enumerate(payments)
+    ]
+
+    def run(search, origin, column):
+        with mock.patch.object(reach, "_advance", wraps=reach._advance) as advance:
+            found = rows_of(search(staged(spark, chain), origin), "address", column)
+        assert sum(steps for (*_, steps), _ in advance.call_args_list) <= 60
+        return dict(found)
+
+    hops = {receiver: n + 1 for n, receiver, _ in payments}
+    assert run(reach.discovery_hops, ["r0"], "hops") == hops | {"r0": 0}
+    earliest = {row["to_address"]: row["tx_timestamp"] for row in reversed(chain)}
+    assert run(reach.trace_funds, "r0", "first_reached_at") == earliest
