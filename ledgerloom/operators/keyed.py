@@ -71,19 +71,30 @@ def missing(rows: DataFrame, other: DataFrame, keys: Keys) -> DataFrame:
     return flag_matching(rows, other, keys, "_found").where(~F.col("_found")).drop("_found")
 
 
-def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def narrowed(table: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
     """The table without most rows whose key is not in the batch, at the cost of a scan.
 
     This keeps a large table out of the shuffle of an exact join with a small batch. The batch's
     keys set bits in a Bloom filter (Bloom, 1970) of at most `FILTER_WORDS` rows, which bounds the
     broadcast for any batch: one that is too large for the filter merely lets more rows through.
     """
-    digest = f"xxhash64(`{key}`)"
+    return table.join(*_key_filter(batch, keys), "left_semi")
+
+
+def without_keys(table: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
+    """An anti-join that scans a large table twice, but shuffles only what `narrowed` leaves."""
+    words, all_set = _key_filter(batch, keys)
+    doubtful = table.join(words, all_set, "left_semi").join(batch, _names(keys), "left_anti")
+    return table.join(words, all_set, "left_anti").unionByName(doubtful)
+
+
+def _key_filter(batch: DataFrame, keys: Keys) -> tuple[DataFrame, Column]:
+    digest = f"xxhash64({', '.join(f'`{key}`' for key in _names(keys))})"
     word = F.expr(f"pmod({digest}, {FILTER_WORDS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int({digest} >> {n} & 63))" for n in (40, 46, 52, 58)))
     words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     all_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return table.join(F.broadcast(words), all_set, "left_semi")
+    return F.broadcast(words), all_set
 
 
 def unseen(

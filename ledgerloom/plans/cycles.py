@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from ledgerloom.operators.decode import NATIVE
 from ledgerloom.operators.keyed import narrowed
 from ledgerloom.operators.raw_store import current_documents
-from ledgerloom.operators.registry import FETCH_LIMIT, LIST_LIMIT
 from ledgerloom.operators.warehouse import FEEDS, Feed, incremental_extract, read_cursor
 from ledgerloom.plans.ingest import choose_wallets, ingest_wallet_fetches
 from ledgerloom.plans.marts import build_marts
@@ -36,15 +35,15 @@ def fetch_and_sync_cycle(
     raw: Store,
     warehouse: Store,
     as_of: datetime,
-    list_limit: int = LIST_LIMIT,
-    fetch_limit: int = FETCH_LIMIT,
+    list_limit: int = 0,
+    fetch_limit: int = 0,
     fallback: Sequence[str] = (),
     landing: str | None = None,
 ) -> CycleReport:
     """Fetch the watched wallets' newest ETH pages, ingest them and sync the warehouse.
 
-    The raw store records the run time with the ingest. A cycle that is restarted with the same
-    `as_of` goes straight on to the sync instead of fetching again.
+    Every watched wallet is fetched unless a limit is given. The raw store records the run time
+    with the ingest, so a cycle that is restarted with the same `as_of` does not fetch again.
     """
     if raw.mark("cycle_fetched") != as_of.isoformat():
         watched = choose_wallets(

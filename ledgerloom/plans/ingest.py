@@ -44,13 +44,13 @@ class CrawlReport:
     wallets_found: int
 
 
-def register_wallets(requests: DataFrame, raw: Store) -> DataFrame:
+def register_wallets(requests: DataFrame, raw: Store, marks: Marks | None = None) -> DataFrame:
     """Create or reset a wallet for each valid registration request; return every outcome."""
     accepted = registry.registrations(requests)
     reset = registry.reset_wallets(raw.read(RAW_WALLETS), accepted)
     documents = raw.prepare(Upsert(RAW_WALLETS, reset), keep=["is_new"])
     outcomes = registry.registration_outcomes(requests, accepted, documents.rows)
-    raw.commit(documents, Replace(REGISTRATION_OUTCOMES, outcomes))
+    raw.commit(documents, Replace(REGISTRATION_OUTCOMES, outcomes), marks=marks)
     return raw.read(REGISTRATION_OUTCOMES)
 
 
@@ -66,11 +66,11 @@ def ensure_wallets(requests: DataFrame, raw: Store) -> DataFrame:
 def choose_wallets(
     spark: SparkSession,
     read_wallets: Callable[[], DataFrame],
-    list_limit: int = registry.LIST_LIMIT,
-    fetch_limit: int = registry.FETCH_LIMIT,
+    list_limit: int = 0,
+    fetch_limit: int = 0,
     fallback: Sequence[str] = (),
 ) -> DataFrame:
-    """Fix the watch list of one cycle.
+    """Fix the watch list of one cycle: every wallet, unless a limit above 0 is given.
 
     The `fallback` addresses stand in only if the wallets cannot be read, not if there are none.
     """
@@ -100,7 +100,8 @@ def decode_responses(responses: DataFrame, raw: Store) -> DataFrame:
     return items
 
 
-def _native_items(responses: DataFrame) -> DataFrame:
+def native_items(responses: DataFrame) -> DataFrame:
+    """The items of the ETH feed by the strict rules, copies of a response included."""
     return decode.read_items(decode.parse_responses(decode.of_feed(responses, decode.NATIVE)))
 
 
@@ -111,7 +112,7 @@ def _fetch_counts(fetches: DataFrame, raw: Store) -> Upsert:
 def record_fetch_counts(responses: DataFrame, raw: Store) -> DataFrame:
     """The wallet half of `ingest_wallet_fetches`. Returns the written documents with `is_new`."""
     with Scratch(raw.spark) as scratch:
-        fetches = scratch.table(decode.native_fetches(_native_items(responses)))
+        fetches = scratch.table(decode.native_fetches(native_items(responses)))
         documents = raw.prepare(_fetch_counts(fetches, raw), keep=["is_new"])
     raw.commit(documents)
     return documents.rows
@@ -125,7 +126,7 @@ def ingest_wallet_fetches(
     Returns the number of responses by outcome.
     """
     with Scratch(raw.spark) as scratch:
-        items = scratch.table(_native_items(responses))
+        items = scratch.table(native_items(responses))
         transfers = decode.native_transfers(items)
         changes = raw_store.upsert_raw_transactions(raw.read(RAW_TRANSACTIONS), transfers)
         raw.commit(
@@ -139,7 +140,9 @@ def ingest_wallet_fetches(
     return outcomes
 
 
-def crawl_transfers(responses: DataFrame, raw: Store, as_of: datetime) -> CrawlReport:
+def crawl_transfers(
+    responses: DataFrame, raw: Store, as_of: datetime, marks: Marks | None = None
+) -> CrawlReport:
     """Upsert ETH and token transfers by the lenient rules, then watch everyone who took part.
 
     A token amount goes into `value_eth` and overwrites an ETH transfer with the same hash, so keep
@@ -159,7 +162,8 @@ def crawl_transfers(responses: DataFrame, raw: Store, as_of: datetime) -> CrawlR
         counts = scratch.table(raw_store.discover_addresses(writes, stored))
         wallets = registry.upsert_discovered_wallets(raw.read(RAW_WALLETS), counts, as_of)
         found = raw.prepare(Upsert(RAW_WALLETS, wallets), keep=["is_new"])
-        raw.commit(saved, found, Replace(DISCOVERED_WALLETS, found.rows), *quarantine(items))
+        writes = saved, found, Replace(DISCOVERED_WALLETS, found.rows), *quarantine(items)
+        raw.commit(*writes, marks=marks)
         report = CrawlReport(_count_outcomes(items), saved.rows.count(), counts.count())
     log.info("%s", report)
     return report

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import instant
-from ledgerloom.operators import incremental, staging
+from ledgerloom.operators import incremental, staging, statistics
 from ledgerloom.operators import marts as models
 from ledgerloom.operators.keyed import union_all
 from ledgerloom.operators.timeline import transaction_timeline
@@ -30,7 +30,7 @@ from ledgerloom.schemas import (
 from ledgerloom.session import in_parallel
 from ledgerloom.sources.parquet import literal_rows
 from ledgerloom.sources.scratch import materialize
-from ledgerloom.sources.store import Append, Prepared, Replace, Store, Upsert, Write
+from ledgerloom.sources.store import Append, Marks, Prepared, Replace, Store, Upsert, Write
 
 # How each stored model is built; the other six are views.
 STORED_MODELS = {
@@ -47,6 +47,10 @@ SUMMARIZED_ROWS = Table(
     key=("transaction_hash",),
 )
 _REPAIRED_THROUGH = "summary_repaired_through"
+# Builds, refreshes and backfills write the summary from rows that repairs have not seen. They note
+# the first date that they wrote, and the next repair checks the dates from there on.
+_UNVERIFIED_FROM = "summary_unverified_from"
+REPAIRED = {_UNVERIFIED_FROM: None}
 # A model's control total sums the first of these columns that it has.
 _CONTROL_COLUMNS = ("value_eth", "total_volume_eth", "net_balance_eth")
 
@@ -92,11 +96,23 @@ def _publish(views: Mapping[str, DataFrame], marts: Store) -> dict[str, DataFram
     return published
 
 
+def open_statistics(wallets: DataFrame, transactions: DataFrame) -> dict[str, DataFrame]:
+    """Name `wallet_stats` and `overall_stats` over the warehouse as views for SQL."""
+    views = {
+        "wallet_stats": statistics.wallet_stats(wallets, transactions),
+        "overall_stats": statistics.overall_stats(wallets, transactions),
+    }
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+    return views
+
+
 def open_models(wallets: DataFrame, transactions: DataFrame, marts: Store) -> dict[str, DataFrame]:
-    """Name the warehouse tables and all ten models in a reader's session, without building any.
+    """Name the warehouse, its statistics and all ten models in a session, without building any.
 
     The views show the warehouse as it is now, and the marts are those of the latest build.
     """
+    open_statistics(wallets, transactions)
     outline = staging.standardize_transactions(transactions)
     views = _views(wallets, staging.stage_transactions(transactions), outline)
     return _publish(with_sources(views, wallets, transactions), marts)
@@ -115,6 +131,7 @@ def build_marts(
     Every model can afterwards be queried under its name in the session.
     """
     views = _views(wallets, materialize(staging.stage_transactions(transactions)))
+    first_open = _first_open_date(marts)
 
     def wallet_marts() -> list[Write]:
         activity = models.wallet_activity(views["int_wallet_transactions"], as_of)
@@ -124,7 +141,7 @@ def build_marts(
 
     def daily_mart() -> list[Write]:
         summary = models.daily_summary(views["int_daily_transactions"], as_of)
-        if (first_open := _first_open_date(marts)) is not None:
+        if first_open is not None:
             summary = summary.where(F.col("transaction_date") >= first_open)
         return [marts.prepare(Upsert(DAILY_SUMMARY, summary))]
 
@@ -132,7 +149,7 @@ def build_marts(
         return [marts.prepare(append_write(views["stg_transactions"], marts, as_of))]
 
     built = in_parallel(marts.spark, operator.call, [wallet_marts, daily_mart, append_mart])
-    marts.commit(*chain.from_iterable(built))
+    marts.commit(*chain.from_iterable(built), marks=_unverified(marts, first_open))
     published = _publish(views, marts)
     record_checks(with_sources(published, wallets, transactions), checks, marts, as_of)
     return published
@@ -155,7 +172,7 @@ def control_totals(published: Mapping[str, DataFrame]) -> DataFrame:
             F.lit(name).alias("model"),
             F.lit(kinds.get(name, "view")).alias("kind"),
             F.count("*").alias("row_count"),
-            F.sum(F.lit(amount).cast(AMOUNT)).alias("control_total"),
+            F.try_sum(F.lit(amount).cast(AMOUNT)).alias("control_total"),
         )
 
     return union_all(measure(name, model) for name, model in published.items())
@@ -172,7 +189,17 @@ def refresh_daily_summary(transactions: DataFrame, marts: Store, as_of: datetime
         is_open = F.col("tx_timestamp") >= instant(datetime.combine(first_open, time()))
         staged = staging.stage_recent_transactions(transactions, is_open)
     summary = models.daily_summary(models.daily_transactions(staged), as_of)
-    marts.commit(Upsert(DAILY_SUMMARY, summary))
+    marts.commit(Upsert(DAILY_SUMMARY, summary), marks=_unverified(marts, first_open))
+
+
+def reopen_summary_dates(
+    transactions: DataFrame, dates: Sequence[date], marts: Store, as_of: datetime, marks: Marks
+) -> None:
+    """Replace or add the given dates of the stored summary, which have gained rows."""
+    is_open = F.col("tx_timestamp").cast("date").isin(*dates)
+    daily = models.daily_transactions(staging.stage_recent_transactions(transactions, is_open))
+    write = Upsert(DAILY_SUMMARY, models.daily_summary(daily, as_of))
+    marts.commit(write, marks=marks | _unverified(marts, min(dates)))
 
 
 def append_new_transactions(transactions: DataFrame, marts: Store, as_of: datetime) -> None:
@@ -202,7 +229,7 @@ def repair_daily_summary(transactions: DataFrame, marts: Store, as_of: datetime)
         transactions = transactions.where(loaded_at.isNull() | (loaded_at >= since))
     newest = transactions.where(loaded_at <= instant(as_of)).agg(F.max(loaded_at)).first()[0]
     changes = restage_write(transactions, marts)
-    marks = {_REPAIRED_THROUGH: newest.isoformat() if newest else seen}
+    marks = REPAIRED | {_REPAIRED_THROUGH: newest.isoformat() if newest else seen}
     marts.commit(changes, repair_write(changes.rows, marts, as_of), marks=marks)
 
 
@@ -216,15 +243,43 @@ def restage_write(loads: DataFrame, marts: Store) -> Prepared:
 
 
 def repair_write(changes: DataFrame, marts: Store, as_of: datetime) -> Upsert:
-    """The write that applies restaged rows to the daily summary; a date left empty is deleted."""
-    dates = incremental.touched_dates(changes)
+    """The write that applies restaged rows to the daily summary; a date left empty is deleted.
+
+    Commit it with the marks `REPAIRED`.
+    """
+    unverified = _unverified_dates(marts)
+    dates = sorted({*incremental.touched_dates(changes), *unverified})
     rows = incremental.rows_on(dates, marts.read(SUMMARIZED_ROWS), changes)
     summary = models.daily_summary(models.daily_transactions(rows), as_of)
+    if unverified:
+        summary = _keeping_build_times(summary, marts.read(DAILY_SUMMARY))
     touched = [{"transaction_date": day} for day in dates]
     replacing = literal_rows(marts.spark, {"transaction_date": "date"}, touched)
     return Upsert(DAILY_SUMMARY, summary, replacing)
 
 
+def _unverified(marts: Store, first_written: date | None) -> Marks:
+    first = (first_written or date.min).isoformat()
+    return {_UNVERIFIED_FROM: min(first, marts.mark(_UNVERIFIED_FROM) or first)}
+
+
+def _unverified_dates(marts: Store) -> list[date]:
+    """The stored dates that another job may have written since the last repair, or all at first."""
+    since = marts.mark(_UNVERIFIED_FROM) if marts.has(SUMMARIZED_ROWS) else date.min.isoformat()
+    if not since or not marts.has(DAILY_SUMMARY):
+        return []
+    stored = marts.read(DAILY_SUMMARY).select("transaction_date").collect()
+    return [day for (day,) in stored if day.isoformat() >= since]
+
+
+def _keeping_build_times(summary: DataFrame, stored: DataFrame) -> DataFrame:
+    """A date whose measures turn out to be the stored ones keeps its `updated_at`."""
+    measures = F.struct(*(name for name in DAILY_SUMMARY.columns if name != "updated_at"))
+    stored = stored.select(measures.alias("stored"), F.col("updated_at").alias("built_at"))
+    paired = summary.join(stored, measures == F.col("stored"), "left")
+    return paired.withColumn("updated_at", F.coalesce("built_at", "updated_at"))
+
+
 def _first_open_date(marts: Store) -> date | None:
     """None before the first build, which takes every date."""
     if not marts.has(DAILY_SUMMARY):

@@ -12,11 +12,15 @@ WEI = "decimal(38,0)"
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its column types and, if rows are ever upserted, the key of a row."""
+    """A table's name, its column types and, if rows are ever upserted, the key of a row.
+
+    Its files are `sorted_by` the columns that jobs filter on, so that scans skip most of them.
+    """
 
     name: str
     columns: dict[str, str]
     key: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -55,6 +59,11 @@ RESPONSE = {
 # Landing tables.
 
 EXPLORER_RESPONSES = Table("explorer_responses", {**RESPONSE, "body": "string"})
+BACKFILL_RESPONSES = Table(
+    "backfill_responses",
+    RESPONSE
+    | {"start_block": "bigint", "end_block": "bigint", "page_number": "int", "body": "string"},
+)
 WALLET_REQUESTS = Table(
     "wallet_requests",
     {"request_id": "bigint", "route": "string", "address": "string", "requested_at": TIME},
@@ -81,6 +90,7 @@ RAW_TRANSACTIONS = Table(
         "contract_address": "string",
     },
     key=("doc_id",),
+    sorted_by=("fetched_at",),
 )
 RAW_WALLETS = Table(
     "raw_wallets",
@@ -94,6 +104,7 @@ DWH_TRANSACTIONS = Table(
     "dwh_transactions",
     {"id": "bigint", "hash": "string", **TRANSFER, "tx_timestamp": TIME, "loaded_at": TIME},
     key=("id",),
+    sorted_by=("loaded_at", "tx_timestamp"),
 )
 DWH_WALLETS = Table(
     "dwh_wallets", {"id": "bigint", "address": "string", **WALLET, "loaded_at": TIME}, key=("id",)

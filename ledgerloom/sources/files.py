@@ -33,6 +33,11 @@ class Files:
         system, location = self._locate(pattern)
         return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
         stream = system.open(location)
@@ -42,7 +47,11 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
-        """Make a new file appear whole; raise FileExistsError rather than replace one."""
+        """Make a new file appear whole; raise FileExistsError rather than replace one.
+
+        Two calls at the same instant are told apart only where a rename is atomic and refuses an
+        existing target, as on HDFS.
+        """
         system, location = self._locate(path)
         draft = self._hadoop.Path(location.getParent(), f".{uuid4().hex}.draft")
         stream = system.create(draft, False)

@@ -7,20 +7,20 @@ run again. Incremental jobs write only the rows that changed. No file is ever ch
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from itertools import chain
+from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.keyed import first_per_key, union_all
+from ledgerloom.operators.keyed import first_per_key, union_all, without_keys
 from ledgerloom.schemas import Table
 from ledgerloom.session import in_parallel
 from ledgerloom.sources.files import Files
 from ledgerloom.sources.parquet import empty_table, table_path
 
-# An upsert that finds this many change folders first folds them into one, to keep reads short.
+# A write that finds this many change folders, or small appended ones, first folds them into one.
+# That keeps reads short, and changes neither the table nor what `written_between` reports.
 MAX_CHANGE_FOLDERS = 8
 _DELETED = "_deleted"
 
@@ -68,11 +68,18 @@ class Prepared:
     base: list[str]
     changes: list[str]
     version: int
+    # The folder with the rows that this write brings; None if it only rearranges stored ones.
+    added: str | None
 
 
 Write = Replace | Append | Upsert | Prepared
 
 
+def ranged(table: Table, rows: DataFrame) -> DataFrame:
+    """Give each file a range of the table's sort order. The key splits a very common value."""
+    return rows.repartitionByRange(*table.sorted_by, *table.key) if table.sorted_by else rows
+
+
 class Store:
     """The tables under `root`, as of the newest commit when the store was opened.
 
@@ -100,22 +107,31 @@ class Store:
     def tables(self) -> list[Table]:
         """The tables that have been committed, as they were declared at the time."""
         entries = self._state["tables"].values()
-        return [Table(entry["name"], entry["columns"], tuple(entry["key"])) for entry in entries]
+        return [
+            Table(each["name"], each["columns"], (*each["key"],), (*each.get("sorted_by", ()),))
+            for each in entries
+        ]
 
     def has(self, table: Table) -> bool:
         return any(self._folders(table))
 
-    def read(self, table: Table) -> DataFrame:
-        return self._read_folders(table, *self._folders(table))
+    def read(self, table: Table, version: int | None = None) -> DataFrame:
+        """The table as it is, or as it was at an earlier version. Version 0 is the seed."""
+        state = self._state if version is None else self._read_commit(version)
+        return self._read_folders(table, *self._folders(table, state))
 
     def written_between(self, table: Table, after: int, through: int) -> DataFrame:
-        """The rows that the commits in a range of versions wrote, each in its latest state.
+        """The rows that jobs wrote in a range of versions, each in its latest state.
 
-        Rows that were merely rewritten, as by a compaction, come along unchanged.
+        A replacement writes all rows. Folding and compacting write none.
         """
-        earlier, later = (self._folders(table, self._read_commit(n)) for n in (after, through))
-        known = set(chain(*earlier)) if after else set()
-        base, changes = ([each for each in folders if each not in known] for folders in later)
+        base, changes = [], []
+        for state in map(self._read_commit, range(after + 1, through + 1)):
+            if folder := state["added"].get(table.name):
+                its_base, _ = self._folders(table, state)
+                if its_base == [folder]:
+                    base, changes = [], []
+                (base if folder in its_base else changes).append(folder)
         return self._read_folders(table, base, changes)
 
     def versions(self) -> DataFrame:
@@ -138,7 +154,8 @@ class Store:
         base, changes = ([], []) if isinstance(write, Replace) else self._folders(table)
         if not isinstance(write, Upsert) or not base:
             folder, written = self._write_folder(table, rows)
-            return Prepared(table, written, [*base, folder], changes, self.version)
+            base = [*self._fold_small_folders(table, base), folder]
+            return Prepared(table, written, base, changes, self.version, folder)
 
         if len(changes) >= MAX_CHANGE_FOLDERS:
             folded, _ = self._write_folder(table, self._newest_changes(table, changes))
@@ -149,7 +166,7 @@ class Store:
             rows = rows.fillna(True, [_DELETED])
         folder, written = self._write_folder(table, rows)
         upserted = written.where(~F.col(_DELETED)).drop(_DELETED)
-        return Prepared(table, upserted, base, [*changes, folder], self.version)
+        return Prepared(table, upserted, base, [*changes, folder], self.version, folder)
 
     def commit(self, *writes: Write, marks: Marks | None = None) -> None:
         """Run the writes side by side, then publish all of them, and the marks, at once."""
@@ -166,6 +183,7 @@ class Store:
         state = {
             "version": self.version + 1,
             "tables": self._state["tables"] | tables,
+            "added": {each.table.name: each.added for each in prepared},
             "marks": self._state["marks"] | (marks or {}),
         }
         try:
@@ -175,10 +193,15 @@ class Store:
         self._state, self.version = state, self.version + 1
 
     def compact(self, *tables: Table) -> None:
-        """Rewrite each table that is spread over several folders as one plain Parquet folder."""
+        """Rewrite each table that is spread over several folders as one, sorted across files."""
+
+        def rewrite(table: Table) -> Prepared:
+            rows = ranged(table, self.read(table))
+            return replace(self.prepare(Replace(table, rows)), added=None)
+
         spread = [table for table in tables if sum(map(len, self._folders(table))) > 1]
         if spread:
-            self.commit(*(Replace(table, self.read(table)) for table in spread))
+            self.commit(*in_parallel(self.spark, rewrite, spread))
 
     def unused_folders(self, versions_kept: int = 1) -> list[str]:
         """The folders that none of the newest commits needs, for a retention job to expire.
@@ -220,12 +243,34 @@ class Store:
         if not changes:
             return rows
         changed = self._newest_changes(table, changes)
-        unchanged = rows.join(changed, list(table.key), "left_anti")
+        keys = reader.parquet(*changes).select(*table.key)
+        threshold = self.spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        if sum(map(self._files.size, changes)) <= threshold:
+            unchanged = rows.join(F.broadcast(keys), list(table.key), "left_anti")
+        else:
+            unchanged = without_keys(rows, keys, table.key)
         return changed.where(~F.col(_DELETED)).drop(_DELETED).unionByName(unchanged)
 
+    def _fold_small_folders(self, table: Table, folders: list[str]) -> list[str]:
+        """Merge the newest folders, up to one that is over twice as large as all after it.
+
+        So the number of folders, and the times that a row is rewritten, grow logarithmically.
+        """
+        kept, total = len(folders), 0
+        while kept and len(folders) >= MAX_CHANGE_FOLDERS:
+            size = self._files.size(folders[kept - 1])
+            if size > 2 * total > 0:
+                break
+            kept, total = kept - 1, total + size
+        if len(folders) - kept < MAX_CHANGE_FOLDERS:
+            return folders
+        folded, _ = self._write_folder(table, self._read_folders(table, folders[kept:], []))
+        return [*folders[:kept], folded]
+
     def _write_folder(self, table: Table, rows: DataFrame) -> tuple[str, DataFrame]:
         folder = f"{self.root}/{table.name}/{self.version + 1:010d}-{uuid4().hex[:12]}"
-        rows.write.parquet(folder)
+        ordered = rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows
+        ordered.write.parquet(folder)
         return folder, self.spark.read.schema(rows.schema).parquet(folder)
 
     def _newest_changes(self, table: Table, folders: list[str]) -> DataFrame:

@@ -13,24 +13,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.schemas import Table
+from ledgerloom.sources.files import Files
 from ledgerloom.sources.store import Marks, Store, Write
 
-# Publishes the writes of one micro-batch; it is called like `Store.commit`.
-Commit = Callable[..., None]
+
+@dataclass(frozen=True)
+class Commit:
+    """Publishes the writes of one micro-batch together with `marks`, which hold its number."""
+
+    store: Store
+    marks: Marks
+
+    def __call__(self, *writes: Write, marks: Marks | None = None) -> None:
+        self.store.commit(*writes, marks=(marks or {}) | self.marks)
 
 
 @dataclass(frozen=True)
 class Changes:
     """The rows that jobs write to a table of another store, commit by commit.
 
-    This is how one layer follows the layer before it, without seeing half a load.
+    This is how one layer follows the layer before it, without seeing half a load. The first batch
+    is the whole table as it stands, even if that is only the store's seed.
     """
 
     store: Store
     table: Table
 
+    def versions(self, folder: str) -> DataFrame:
+        """The store's versions, led by a version 0 that is kept in the follower's `folder`."""
+        files = Files(self.store.spark)
+        if not files.exists(f"{folder}/0.json"):
+            files.create_text(f"{folder}/0.json", '{"version": 0}')
+        commits = self.store.versions()
+        return commits.union(self.store.spark.readStream.schema(commits.schema).json(folder))
+
     def rows_of(self, versions: DataFrame) -> DataFrame:
         first, last = versions.agg(F.min("version"), F.max("version")).first()
+        if first == 0:
+            return self.store.read(self.table, last)
         return self.store.written_between(self.table, first - 1, last)
 
 
@@ -59,15 +79,12 @@ def apply_batches(
         raise ValueError("A stream that followed its own store would never catch up.")
 
     def once(batch: DataFrame, number: int) -> None:
-        def commit(*writes: Write, marks: Marks | None = None) -> None:
-            store.commit(*writes, marks={**(marks or {}), name: number})
-
         store.refresh()
         done = store.mark(name)
         if done is None or number > done:
-            apply(source.rows_of(batch) if follows_store else batch, commit)
+            apply(source.rows_of(batch) if follows_store else batch, Commit(store, {name: number}))
 
-    stream = source.store.versions() if follows_store else source
+    stream = source.versions(f"{store.root}/_streams/{name}-start") if follows_store else source
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", f"{store.root}/_streams/{name}")
     return writer.foreachBatch(once).trigger(**trigger).start()

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.functions.times import utc_now
 from ledgerloom.operators import incremental
 from ledgerloom.operators import marts as models
-from ledgerloom.operators.keyed import matching, missing, union_all
+from ledgerloom.operators.keyed import matching, missing, narrowed, union_all
 from ledgerloom.operators.staging import stage_wallets
-from ledgerloom.plans.marts import append_write, repair_write, restage_write
-from ledgerloom.schemas import AMOUNT, STAGED_TRANSACTION, TIME, WALLET_ACTIVITY, Table
+from ledgerloom.plans.marts import REPAIRED, append_write, repair_write, restage_write
+from ledgerloom.schemas import AMOUNT, STAGED_TRANSACTION, TIME, WALLET_ACTIVITY, WEI, Table
 from ledgerloom.sources.store import Replace, Store, Upsert
 from ledgerloom.streaming.batches import Commit, Source, apply_batches
 
@@ -25,7 +25,8 @@ ADDRESS_TOTALS = Table(
         "actual_tx_count": "bigint",
         "total_sent_eth": AMOUNT,
         "total_received_eth": AMOUNT,
-        "total_volume_eth": AMOUNT,
+        "volume_whole": WEI,
+        "volume_rest": AMOUNT,
         "first_transaction_at": TIME,
         "last_transaction_at": TIME,
     },
@@ -44,7 +45,8 @@ def stream_marts(
     def apply(batch: DataFrame, commit: Commit) -> None:
         now, changes = clock(), restage_write(batch, marts)
         rows = changes.rows
-        commit(changes, repair_write(rows, marts, now), append_write(rows, marts, now))
+        writes = changes, repair_write(rows, marts, now), append_write(rows, marts, now)
+        commit(*writes, marks=REPAIRED)
 
     return apply_batches(loads, marts, "stream_marts", apply, interval)
 
@@ -77,7 +79,8 @@ def stream_wallet_activity(
 
         touched = union_all([totals.rows, losers])
         if is_laid_out:
-            of_wallets = matching(staged_wallets, touched, "wallet_address")
+            candidates = narrowed(staged_wallets, touched, "wallet_address")
+            of_wallets = matching(candidates, touched, "wallet_address")
             write = Upsert(WALLET_ACTIVITY, activity(of_wallets, totals.rows))
         else:
             untouched = missing(stored_totals, touched, "wallet_address")

@@ -37,7 +37,7 @@ def _merged_history(arrived: DataFrame, wallets: DataFrame, history: DataFrame)
     stored = narrowed(wallets, arrived, "address")
     flagged = flag_matching(arrived, stored, "address", "was_stored")
     return (
-        flagged.unionByName(matching(history, arrived, "address"))
+        flagged.unionByName(matching(narrowed(history, arrived, "address"), arrived, "address"))
         .groupBy("address")
         .agg(
             F.max("registered_at").alias("registered_at"),

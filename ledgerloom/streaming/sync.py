@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.times import utc_now
 from ledgerloom.operators import warehouse as steps
-from ledgerloom.operators.keyed import apply_changes, narrowed
+from ledgerloom.operators.keyed import apply_changes, matching, narrowed
 from ledgerloom.operators.warehouse import TRANSACTION_FEED, WALLET_FEED
 from ledgerloom.plans.sync import refusals, transaction_merge, wallet_merge
-from ledgerloom.schemas import Table
+from ledgerloom.schemas import DWH_WALLETS, RAW_WALLETS, Table
 from ledgerloom.sources.scratch import Scratch
 from ledgerloom.sources.store import Store, Upsert
 from ledgerloom.streaming.batches import Commit, Source, apply_batches
@@ -22,12 +22,16 @@ from ledgerloom.streaming.batches import Commit, Source, apply_batches
 ROW_SOURCES = Table(
     "streamed_row_sources", {"hash": "string", "doc_id": "string", "id": "bigint"}, key=("hash",)
 )
-_WALLET_CURSOR = "stream_sync_wallets"
+# The version of the raw store up to which wallets are merged; 0 if they come from elsewhere.
+_WALLETS_MERGED = "stream_sync_wallet_version"
+
+# The raw store, whose commits tell which wallets changed, or a function that reads all of them.
+Wallets = Store | Callable[[], DataFrame]
 
 
 def stream_sync(
     documents: Source,
-    read_wallets: Callable[[], DataFrame],
+    wallets: Wallets,
     warehouse: Store,
     clock: Callable[[], datetime] = utc_now,
     interval: str | None = None,
@@ -40,10 +44,7 @@ def stream_sync(
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         now = clock()
-        cursor = (mark := warehouse.mark(_WALLET_CURSOR)) and datetime.fromisoformat(mark)
-        wallets = steps.incremental_extract(read_wallets(), WALLET_FEED, cursor)
-        cursor = steps.advance_sync_cursor(cursor, wallets.agg(F.max("last_updated")).first()[0])
-
+        changed_wallets, version = _changed_wallets(wallets, warehouse, now)
         with Scratch(warehouse.spark) as scratch:
             merge = transaction_merge(batch, warehouse, now, scratch)
             if warehouse.has(ROW_SOURCES):
@@ -53,14 +54,38 @@ def stream_sync(
         commit(
             merged,
             Upsert(ROW_SOURCES, merged.rows.where(F.col("doc_id").isNotNull())),
-            wallet_merge(wallets, warehouse, now),
-            refusals({WALLET_FEED: wallets, TRANSACTION_FEED: batch}),
-            marks={_WALLET_CURSOR: cursor and cursor.isoformat()},
+            wallet_merge(changed_wallets, warehouse, now),
+            refusals({WALLET_FEED: changed_wallets, TRANSACTION_FEED: batch}),
+            marks={_WALLETS_MERGED: version},
         )
 
     return apply_batches(documents, warehouse, "stream_sync", apply, interval)
 
 
+def _changed_wallets(wallets: Wallets, warehouse: Store, as_of: datetime) -> tuple[DataFrame, int]:
+    """All documents of the addresses that changed, the refused ones, and the version read.
+
+    Their times play no part, so no document is too late, and an address's oldest always counts.
+    """
+    merged = warehouse.mark(_WALLETS_MERGED)
+    if is_store := isinstance(wallets, Store):
+        wallets.refresh()
+    documents = wallets.read(RAW_WALLETS) if is_store else wallets()
+    version = wallets.version if is_store else 0
+    if merged is None:
+        return documents, version
+    if is_store:
+        arrived = changed = wallets.written_between(RAW_WALLETS, merged, version)
+    else:
+        compared = "address", "transaction_count", "last_updated"
+        offers = steps.conform_to_warehouse(documents, WALLET_FEED, as_of)
+        offers = steps.one_offer_per_key(offers, WALLET_FEED).select(*compared)
+        arrived, changed = documents, offers.subtract(warehouse.read(DWH_WALLETS).select(*compared))
+    is_refused = steps.is_refused(WALLET_FEED)
+    rivals = matching(narrowed(documents, changed, "address"), changed, "address")
+    return rivals.where(~is_refused).unionByName(arrived.where(is_refused)), version
+
+
 def _corrections(documents: DataFrame, sources: DataFrame, as_of: datetime) -> DataFrame:
     """New values for the rows that earlier batches inserted from a younger document."""
     offers = steps.conform_to_warehouse(documents, TRANSACTION_FEED, as_of)

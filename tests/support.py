@@ -28,6 +28,7 @@ SNAPSHOT_TABLES = (
     schemas.DWH_TRANSACTIONS,
     schemas.DWH_WALLETS,
     schemas.EXPLORER_RESPONSES,
+    schemas.BACKFILL_RESPONSES,
     schemas.WALLET_REQUESTS,
     schemas.DOCUMENT_DUMP,
     schemas.SYNC_STATE,

@@ -121,3 +121,20 @@ def test_a_repair_rewrites_only_touched_dates_and_deletes_emptied_ones(spark, st
         warehouse = frame(spark, DWH_TRANSACTIONS, [*reloaded, lone, moved])
         marts.repair_daily_summary(warehouse, store, as_of)
         assert summary_of(store) == [(date(2024, 1, 1), 4, NOW), (date(2024, 1, 2), 3, EARLIER)]
+
+
+@pytest.mark.parametrize("repaired_before", [False, True])
+def test_a_repair_takes_back_what_a_refresh_counted(spark, store, repaired_before):
+    ledger = [transfer(1, time="01-01 08:00")]
+    if repaired_before:
+        marts.repair_daily_summary(frame(spark, DWH_TRANSACTIONS, ledger), store, EARLIER)
+    days = {2: "01-02 08:00", 3: "01-03 08:00", 4: "01-03 09:00"}
+    ledger += [transfer(id, time=time, loaded_at=EARLIER) for id, time in days.items()]
+    marts.refresh_daily_summary(frame(spark, DWH_TRANSACTIONS, ledger), store, EARLIER)
+    ledger += [transfer(id + 5, time="01-09 08:00", hash=f"h{id}", loaded_at=NOW) for id in (2, 3)]
+    marts.repair_daily_summary(frame(spark, DWH_TRANSACTIONS, ledger), store, NOW)
+    assert summary_of(store) == [
+        (date(2024, 1, 1), 1, EARLIER),
+        (date(2024, 1, 3), 1, NOW),
+        (date(2024, 1, 9), 2, NOW),
+    ]

@@ -8,7 +8,7 @@ from ledgerloom.sources import store as store_module
 from ledgerloom.sources.files import Files
 from ledgerloom.sources.scratch import Scratch, materialize, shared_folder
 from ledgerloom.sources.store import Append, ConcurrentCommit, Replace, Store, Upsert
-from tests.support import frame, land, rows_of
+from tests.support import frame, land, rows_of, settings
 
 NOTES = Table("notes", {"id": "bigint", "text": "string"}, key=("id",))
 LOG = Table("log", NOTES.columns)
@@ -40,6 +40,39 @@ def test_upserts_and_deletes_apply_in_order_across_folding(store, notes, monkeyp
         assert rows_of(store.read(NOTES)) == sorted(expected.items())
 
 
+def test_folding_and_compacting_are_not_reported_as_changes(store, notes, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 2)
+    for id in range(1, 9):
+        store.commit(Upsert(NOTES, notes({id: "a"})), Append(LOG, notes({id: "a"})))
+        for table in (NOTES, LOG):
+            assert rows_of(store.written_between(table, id - 1, id)) == [(id, "a")]
+    assert len({path.rpartition("/")[0] for path in store.read(LOG).inputFiles()}) <= 3
+    assert rows_of(store.read(LOG)) == rows_of(store.read(NOTES))
+    store.compact(NOTES, LOG)
+    assert rows_of(store.written_between(NOTES, 7, 9)) == [(8, "a")]
+
+
+def test_reading_changes_too_large_to_broadcast_does_not_shuffle_the_base(spark, store, notes):
+    base = store.prepare(Replace(NOTES, notes({1: "a", 2: "b", 3: "c"})))
+    store.commit(base)
+    store.commit(Upsert(NOTES, notes({2: "new"}), notes({3: None})))
+
+    def shuffled_files(node, is_shuffled=False):
+        name = node.nodeName()
+        if name.startswith("Scan") and is_shuffled:
+            yield from node.relation().inputFiles()
+        is_shuffled = name == "Exchange" or is_shuffled and name != "BroadcastHashJoin"
+        for n in range(node.children().size()):
+            yield from shuffled_files(node.children().apply(n), is_shuffled)
+
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, plain):
+        table = store.read(NOTES)
+        shuffled = list(shuffled_files(table._jdf.queryExecution().executedPlan()))
+        assert rows_of(table) == [(1, "a"), (2, "new")]
+    assert shuffled and not any(base.added.rpartition("/")[2] in path for path in shuffled)
+
+
 def test_a_failed_write_publishes_nothing(spark, store, notes):
     store.commit(Replace(NOTES, notes({1: "old"})), marks={"step": 1})
     failing = notes({2: "x"}).withColumn("text", F.raise_error(F.lit("disk full")))

@@ -159,10 +159,31 @@ def test_each_layer_follows_the_commits_of_the_one_before(spark, tmp_path):
         summary = summaries.read(schemas.DAILY_SUMMARY)
         return rows_of(summary, "transaction_count", "total_volume_eth")
 
-    assert catch_up() == []
+    assert catch_up() == [(1, 1)]
     write(2, "99")
     write(2, "20")
     assert catch_up() == [(2, 21)]
     write(3, "300")
     assert rows_of(raw.written_between(schemas.RAW_TRANSACTIONS, 2, 3), "hash") == [("h3",)]
     assert catch_up() == [(3, 321)]
+
+
+@pytest.mark.parametrize("follows_store", [True, False])
+def test_late_untimed_and_repeated_wallets_are_merged(spark, tmp_path, follows_store):
+    raw, warehouse = (Store(spark, str(tmp_path / name)) for name in ("raw", "warehouse"))
+    wallets = raw if follows_store else lambda: raw.read(schemas.RAW_WALLETS)
+
+    def arrive(day, *documents):
+        fields = "doc_id", "address", "transaction_count", "last_updated"
+        rows = frame(spark, schemas.RAW_WALLETS, [dict(zip(fields, each)) for each in documents])
+        raw.commit(Upsert(schemas.RAW_WALLETS, rows))
+        raw.compact(schemas.RAW_WALLETS)
+        changes = Changes(raw, schemas.RAW_TRANSACTIONS)
+        sync.stream_sync(changes, wallets, warehouse, lambda: at(day)).awaitTermination()
+
+    arrive("04-01", ("w1", A, 1, at("03-20")), ("w2", "idle", 2, at("03-20")))
+    arrive("04-02", ("w3", A, 77, at("03-25")), ("w4", B, 4, at("01-01")), ("w5", "c", 5, None))
+    merged = warehouse.read(schemas.DWH_WALLETS)
+    counts = rows_of(merged, "address", "transaction_count")
+    assert counts == [(A, 1), (B, 4), ("c", 5), ("idle", 2)]
+    assert rows_of(merged.where("address = 'idle'"), "loaded_at") == [(at("04-01"),)]
