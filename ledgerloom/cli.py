@@ -12,22 +12,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import schemas
 from ledgerloom.functions.times import as_utc, utc_now
-from ledgerloom.operators import registry
-from ledgerloom.plans import cycles, dumps, forecasts, ingest, monitoring
+from ledgerloom.plans import (
+    backfill,
+    cycles,
+    dumps,
+    forecasts,
+    ingest,
+    monitoring,
+    relational,
+    search,
+    service,
+)
 from ledgerloom.plans import marts as mart_jobs
 from ledgerloom.plans import sync as sync_jobs
 from ledgerloom.queries.catalog import snapshot_queries
 from ledgerloom.schemas import Table
 from ledgerloom.session import build_session
 from ledgerloom.sources import explorer
-from ledgerloom.sources.parquet import scan_stream
-from ledgerloom.sources.relational import BATCH_SIZE, RelationalTable
-from ledgerloom.sources.store import Store
+from ledgerloom.sources.parquet import scan, scan_stream
+from ledgerloom.sources.relational import BATCH_SIZE, CONNECTIONS, RelationalTable
+from ledgerloom.sources.store import Marks, Store
 from ledgerloom.streaming import marts as mart_streams
 from ledgerloom.streaming import registry as registry_stream
 from ledgerloom.streaming import responses as response_streams
 from ledgerloom.streaming import sync as sync_stream
-from ledgerloom.streaming.batches import Changes, apply_batches
+from ledgerloom.streaming.batches import Changes, Commit, apply_batches
 
 API_KEY_VARIABLE = "EXPLORER_API_KEY"
 LOGIN_VARIABLES = {"user": "DATABASE_USER", "password": "DATABASE_PASSWORD"}
@@ -42,13 +51,16 @@ _OPTIONS = {
     "landing": {"required": True, "help": "folder in which <table>.parquet files land"},
     "export": {"required": True, "help": "folder for the JSON Lines files"},
     "explorer-url": {"required": True, "help": f"the explorer's API; key in ${API_KEY_VARIABLE}"},
-    "connections": {"type": int, "default": 1, "help": "connections used side by side"},
+    "connections": {"type": int, "help": f"by default 1 to the explorer, {CONNECTIONS} over JDBC"},
     "jdbc-url": {"required": True, "help": "login in $DATABASE_USER and $DATABASE_PASSWORD"},
     "table": {"default": "transactions", "help": "name of the relational table"},
     "batch-size": {"type": int, "default": BATCH_SIZE, "help": "rows per round trip"},
     "pace": {"type": float, "default": 0.25, "help": "seconds between a connection's requests"},
-    "list-limit": {"type": int, "default": registry.LIST_LIMIT, "help": "0 lists all wallets"},
-    "fetch-limit": {"type": int, "default": registry.FETCH_LIMIT, "help": "0 fetches all listed"},
+    "list-limit": {"type": int, "default": 0, "help": "list only so many wallets; 0 lists all"},
+    "fetch-limit": {"type": int, "default": 0, "help": "fetch only so many; 0 fetches all"},
+    "address": {"required": True, "help": "the wallet's address"},
+    "role": {"choices": search.ROLES, "default": "wallet", "help": "the address's part in a row"},
+    "blocks": {"required": True, "type": int, "nargs": 2, "help": "first and last block"},
     "fallback": {"nargs": "*", "default": (), "help": "addresses for when wallets cannot be read"},
     "interval": {"help": "keep running, with a batch every e.g. '10 minutes'"},
     "statement": {"required": True, "help": "the SQL text"},
@@ -69,7 +81,11 @@ def _warehouse_tables(warehouse: Store) -> tuple[DataFrame, DataFrame]:
 
 def _transport(args: Namespace) -> explorer.Transport:
     send = explorer.HttpSender(args.explorer_url, os.environ.get(API_KEY_VARIABLE, ""))
-    return explorer.PacedTransport(send, args.connections, args.pace)
+    return explorer.PacedTransport(send, args.connections or 1, args.pace)
+
+
+def _login() -> dict[str, str]:
+    return {name: os.environ[each] for name, each in LOGIN_VARIABLES.items() if each in os.environ}
 
 
 def _exit_code(results: DataFrame) -> int:
@@ -87,18 +103,21 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show(truncate=44)
 
 
-def _on_new_files(args: Namespace, table: Table, job: Callable[[DataFrame], object]) -> None:
-    """Run a repeatable raw-store job on the files that landed since the command's last run."""
+def _on_new_files(args: Namespace, table: Table, job: Callable[..., object]) -> None:
+    """Run a raw-store job once on each landed file; it commits the batch number as its `marks`."""
+
+    def apply(rows: DataFrame, commit: Commit) -> None:
+        job(rows, marks=commit.marks)
+
     landed, name = scan_stream(args.raw.spark, args.landing, table), args.run.__name__
-    running = apply_batches(landed, args.raw, name, lambda rows, _: job(rows), args.interval)
-    running.awaitTermination()
+    apply_batches(landed, args.raw, name, apply, args.interval).awaitTermination()
 
 
 def register(spark: SparkSession, args: Namespace) -> None:
     """Apply newly landed registration requests to the raw store."""
 
-    def apply(requests: DataFrame) -> None:
-        ingest.register_wallets(requests, args.raw).groupBy("outcome").count().show()
+    def apply(requests: DataFrame, marks: Marks) -> None:
+        ingest.register_wallets(requests, args.raw, marks).groupBy("outcome").count().show()
 
     _on_new_files(args, schemas.WALLET_REQUESTS, apply)
 
@@ -115,6 +134,19 @@ def fetch(spark: SparkSession, args: Namespace) -> None:
     explorer.explorer_fetch(watched, _transport(args), args.landing)
 
 
+def fetch_wallet(spark: SparkSession, args: Namespace) -> int:
+    """Fetch one named wallet now, watched or not; exit with 1 if the explorer gives no page."""
+    answers = service.serve_fetch_requests(args.address, _transport(args), args.raw, args.as_of)
+    answers.show(truncate=False)
+    return int(answers.where("transactions_saved is not null").isEmpty())
+
+
+def load_backfill(spark: SparkSession, args: Namespace) -> None:
+    """Load the landed backfill pages, and reopen the days of the summary that they add to."""
+    responses = scan(spark, args.landing, schemas.BACKFILL_RESPONSES)
+    backfill.load_backfill(responses, args.raw, args.warehouse, args.marts, args.as_of)
+
+
 def ingest_fetches(spark: SparkSession, args: Namespace) -> None:
     """Upsert newly landed ETH pages into the raw store."""
     job = partial(ingest.ingest_wallet_fetches, raw=args.raw)
@@ -182,11 +214,40 @@ def scan_dump(spark: SparkSession, args: Namespace) -> None:
 
 def load_database(spark: SparkSession, args: Namespace) -> None:
     """Insert the warehouse's transactions that a relational table lacks."""
-    login = {name: os.environ[each] for name, each in LOGIN_VARIABLES.items() if each in os.environ}
-    table = RelationalTable(args.jdbc_url, args.table, login, args.connections)
+    table = RelationalTable(args.jdbc_url, args.table, _login(), args.connections or CONNECTIONS)
     table.load(args.warehouse.read(schemas.DWH_TRANSACTIONS), args.batch_size)
 
 
+def sync_database(spark: SparkSession, args: Namespace) -> int:
+    """Merge every raw document into a relational warehouse, and build the marts from that."""
+    database = relational.Database.at(args.jdbc_url, _login(), args.connections or CONNECTIONS)
+    tables = _raw_tables(args.raw)
+    relational.sync_database(*tables, database, args.marts, args.as_of, args.batch_size)
+    return _exit_code(monitoring.check_results(args.marts, args.as_of))
+
+
+def find(spark: SparkSession, args: Namespace) -> None:
+    """Find an address's transactions in a store that stream-search keeps."""
+    _deliver(search.find_by_address(args.store, args.role, args.address.lower()), args)
+
+
+def find_blocks(spark: SparkSession, args: Namespace) -> None:
+    """Find the transactions of a block range in a store that stream-search keeps."""
+    _deliver(search.find_by_blocks(args.store, *args.blocks), args)
+
+
+def stream_search(spark: SparkSession, args: Namespace) -> None:
+    """Keep a searchable copy of the warehouse current with its loads."""
+
+    def apply(loads: DataFrame, commit: Commit) -> None:
+        args.warehouse.refresh()
+        wallets = args.warehouse.read(schemas.DWH_WALLETS)
+        search.make_searchable(wallets, loads, args.store, commit.marks)
+
+    changes = Changes(args.warehouse, schemas.DWH_TRANSACTIONS)
+    apply_batches(changes, args.store, "stream_search", apply, args.interval).awaitTermination()
+
+
 def stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Append landing responses' transfers to the change log."""
     landed = scan_stream(spark, args.landing, schemas.EXPLORER_RESPONSES)
@@ -207,14 +268,9 @@ def stream_wallet_registry(spark: SparkSession, args: Namespace) -> None:
 
 def stream_sync(spark: SparkSession, args: Namespace) -> None:
     """Merge what is committed to the raw store into the warehouse."""
-
-    def read_wallets() -> DataFrame:
-        args.raw.refresh()
-        return args.raw.read(schemas.RAW_WALLETS)
-
     documents = Changes(args.raw, schemas.RAW_TRANSACTIONS)
     sync_stream.stream_sync(
-        documents, read_wallets, args.warehouse, interval=args.interval
+        documents, args.raw, args.warehouse, interval=args.interval
     ).awaitTermination()
 
 
@@ -254,7 +310,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a Spark SQL statement over the stored tables and the ten models."""
+    """Run a Spark SQL statement over the stored tables, their statistics and the models."""
     for store in (args.warehouse, args.marts):
         for table in store.tables():
             store.read(table).createOrReplaceTempView(table.name)
@@ -274,6 +330,8 @@ def query(spark: SparkSession, args: Namespace) -> None:
 _COMMANDS = {
     register: "landing raw interval",
     fetch: f"raw landing {_FETCH_OPTIONS}",
+    fetch_wallet: "raw address explorer-url connections pace",
+    load_backfill: "landing raw warehouse marts",
     ingest_fetches: "landing raw interval",
     crawl: "landing raw",
     sync: "raw warehouse",
@@ -285,6 +343,10 @@ _COMMANDS = {
     export: "raw export",
     scan_dump: "export raw output",
     load_database: "warehouse jdbc-url table connections batch-size",
+    sync_database: "raw marts jdbc-url connections batch-size",
+    find: "store address role output",
+    find_blocks: "store blocks output",
+    stream_search: "warehouse store interval",
     stream_ingest: "landing raw interval",
     stream_fetch_health: "landing marts interval",
     stream_wallet_registry: "landing raw interval",

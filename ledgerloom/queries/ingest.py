@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import decode, registry
 from ledgerloom.operators.keyed import apply_changes
 from ledgerloom.operators.raw_store import current_documents
-from ledgerloom.plans import ingest
+from ledgerloom.plans import ingest, service
 from ledgerloom.queries.snapshot import RUN_TIME, working_store
-from ledgerloom.schemas import EXPLORER_RESPONSES, RAW_TRANSACTIONS, RAW_WALLETS, WALLET
+from ledgerloom.schemas import (
+    EXPLORER_RESPONSES,
+    RAW_TRANSACTIONS,
+    RAW_WALLETS,
+    WALLET,
+    WALLET_REQUESTS,
+)
 from ledgerloom.sources import explorer
 from ledgerloom.sources.parquet import scan
 from ledgerloom.sources.scratch import new_folder
@@ -58,6 +64,19 @@ def ingest_wallet_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_documents(raw.read(RAW_TRANSACTIONS), "hash").drop("doc_id")
 
 
+def serve_fetch_requests(
+    spark: SparkSession, data_dir: str, transport: explorer.Transport | None = None
+) -> DataFrame:
+    """The answer to each request to fetch a wallet, with that wallet's state after all of them.
+
+    Unless a transport is given, the snapshot's recorded responses are replayed.
+    """
+    transport = transport or explorer.replay_latest(scan(spark, data_dir, EXPLORER_RESPONSES))
+    raw = working_store(spark, data_dir)
+    answers = service.serve_fetch_requests(scan(spark, data_dir, WALLET_REQUESTS), transport, raw)
+    return service.with_wallet_state(answers.drop("error"), raw)
+
+
 def record_fetch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw wallets after noting each one's latest page size; `is_new` marks the added ones."""
     raw = working_store(spark, data_dir)

@@ -5,15 +5,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.amounts import from_wei, to_wei
+from ledgerloom.functions.amounts import from_wei, or_zero, to_wei
 from ledgerloom.functions.keys import surrogate_key
-from ledgerloom.operators import listings, statistics
+from ledgerloom.functions.times import instant
+from ledgerloom.operators import listings, registry, statistics
 from ledgerloom.operators import warehouse as steps
-from ledgerloom.operators.keyed import attach
-from ledgerloom.plans import cycles, sync
+from ledgerloom.operators.keyed import attach, union_all
+from ledgerloom.plans import backfill, cycles, marts, relational, search, sync
 from ledgerloom.queries.snapshot import RUN_TIME, published, with_prior_id, working_store
 from ledgerloom.schemas import (
     ADDRESS_COLUMNS,
+    BACKFILL_RESPONSES,
+    DAILY_SUMMARY,
     DWH_TRANSACTIONS,
     DWH_WALLETS,
     EXPLORER_RESPONSES,
@@ -21,6 +24,8 @@ from ledgerloom.schemas import (
     RAW_WALLETS,
     REFUSED_DOCUMENTS,
     SYNC_STATE,
+    WALLET_ACTIVITY,
+    WALLET_REQUESTS,
     Table,
 )
 from ledgerloom.sources.explorer import replay_all
@@ -131,6 +136,82 @@ def relational_batch_load(
     return table.scan(spark)
 
 
+def relational_warehouse_sync(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = RUN_TIME,
+    database: relational.Database | None = None,
+    batch_size: int = BATCH_SIZE,
+) -> DataFrame:
+    """Each wallet of a relational warehouse, with its figures, after merging every raw document.
+
+    The database starts out with the snapshot's warehouse. Unless one is given, a new embedded
+    database is used, which takes a local session.
+    """
+    database = database or relational.Database.at(embedded_database(spark))
+    wallets, transactions = _warehouse_tables(spark, data_dir)
+    database.wallets.load(wallets, batch_size)
+    database.transactions.load(transactions, batch_size)
+    built = relational.sync_database(
+        *_raw_tables(spark, data_dir), database, working_store(spark), as_of, batch_size
+    )
+    loaded = built[DWH_TRANSACTIONS.name].where(F.col("loaded_at") == instant(as_of))
+    balances = built[WALLET_ACTIVITY.name].select(F.col("wallet_id").alias("id"), "net_balance_eth")
+    merged = with_prior_id(built[DWH_WALLETS.name], wallets, "address")
+    return (
+        merged.join(built["wallet_stats"].drop("transaction_count"), "address")
+        .join(loaded.groupBy(F.col("wallet_address").alias("address")).count(), "address", "left")
+        .join(balances, "id")
+        .select(
+            *merged.columns,
+            "actual_tx_count",
+            F.coalesce("count", F.lit(0)).alias("loaded_tx_count"),
+            "total_sent_eth",
+            "total_received_eth",
+            "net_balance_eth",
+        )
+    )
+
+
+def load_backfill(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
+    """The daily summary after loading the backfill pages, with what each date gained from them."""
+    raw, warehouse = working_store(spark, data_dir), working_store(spark, data_dir)
+    summaries = working_store(spark)
+    marts.refresh_daily_summary(warehouse.read(DWH_TRANSACTIONS), summaries, as_of)
+    responses = scan(spark, data_dir, BACKFILL_RESPONSES)
+    backfill.load_backfill(responses, raw, warehouse, summaries, as_of)
+    gains = warehouse.read(backfill.BACKFILLED_DATES)
+    return (
+        summaries.read(DAILY_SUMMARY)
+        .join(gains, "transaction_date", "left")
+        .select(
+            "transaction_date",
+            F.coalesce("added_transactions", F.lit(0)).alias("added_transactions"),
+            or_zero(F.col("added_volume_eth")).alias("added_volume_eth"),
+            "transaction_count",
+            "unique_wallets",
+            "total_volume_eth",
+            "failed_transactions",
+        )
+    )
+
+
+def lookup_transactions(
+    spark: SparkSession, data_dir: str, blocks: tuple[int, int] = (41_100_000, 41_150_399)
+) -> DataFrame:
+    """The transactions of the looked-up addresses in each role, and those in a range of blocks."""
+    store = working_store(spark)
+    search.make_searchable(*_warehouse_tables(spark, data_dir), store)
+    lookups = registry.lowered_requests(scan(spark, data_dir, WALLET_REQUESTS), "lookup")
+    addresses = lookups.select("address").where("address <> ''")
+    found = {role: search.find_by_addresses(store, role, addresses) for role in search.ROLES}
+    found["block"] = search.find_by_blocks(store, *blocks)
+    return union_all(
+        rows.select(F.lit(kind).alias("lookup_kind"), *DWH_TRANSACTIONS.columns)
+        for kind, rows in found.items()
+    )
+
+
 def wallet_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warehouse wallet's count, sent and received, on the tables as stored."""
     return statistics.wallet_stats(*_warehouse_tables(spark, data_dir))

@@ -11,6 +11,7 @@ from ledgerloom.queries.catalog import snapshot_queries
 from ledgerloom.sources.relational import RelationalTable, embedded_database
 from ledgerloom.sources.store import Store
 from tests.support import A, at, item, land, response, rows_of
+from tests.test_streaming import forget_batch
 
 
 def test_from_registration_to_marts(spark, tmp_path, capsys):
@@ -25,6 +26,7 @@ def test_from_registration_to_marts(spark, tmp_path, capsys):
         return main(["--as-of", "2024-04-01T02:00:00+02:00", command, *options])
 
     assert run("register", "landing", "raw") == 0
+    forget_batch(tmp_path / "raw", 0)
     assert run("ingest-fetches", "landing", "raw") == 0
     assert run("register", "landing", "raw") == 0
     wallets = Store(spark, str(tmp_path / "raw")).read(schemas.RAW_WALLETS)
@@ -39,9 +41,14 @@ def test_from_registration_to_marts(spark, tmp_path, capsys):
     assert run("compact", store=tmp_path / "raw", versions_kept=1) == 0
     assert capsys.readouterr().out.count("/raw_wallets/") == 2
     statement = "select txn_rank_desc, is_active from ods_transactions natural join dim_wallets"
+    statement += " where wallet_address in (select address from wallet_stats, overall_stats)"
     assert run("sql", "warehouse", "marts", "output", statement=statement) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "output"))) == [(1, True)]
 
+    assert run("stream-search", "warehouse", "store") == 0
+    assert run("find", "store", address=A.upper(), role="sender") == 0
+    assert "h1" in capsys.readouterr().out
+
     url = embedded_database(spark)
     assert run("load-database", "warehouse", jdbc_url=url) == 0
     assert rows_of(RelationalTable(url).scan(spark), "hash") == [("h1",)]
