@@ -14,9 +14,10 @@ _END = f"end_{uuid4().hex}"
 def json_object(text: Column, fields: str) -> Column:
     """A struct of the declared `fields`; null unless the text is one complete JSON object.
 
-    A field of another type than declared reads as null.
+    A field of another type than declared reads as null. The struct also keeps the field of the end
+    marker, because dropping it would make Spark repeat the parsing for every other field.
     """
-    return _read_whole(text, f"struct<{fields}, {_END} boolean>").dropFields(_END)
+    return _read_whole(text, f"struct<{fields}, {_END} boolean>")
 
 
 def json_fields(text: Column) -> Column:

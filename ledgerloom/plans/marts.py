@@ -46,6 +46,7 @@ SUMMARIZED_ROWS = Table(
     {**STAGED_TRANSACTION, "transaction_date": "date"},
     key=("transaction_hash",),
 )
+_TIMELINE = "ods_transactions"
 _REPAIRED_THROUGH = "summary_repaired_through"
 # Builds, refreshes and backfills write the summary from rows that repairs have not seen. They note
 # the first date that they wrote, and the next repair checks the dates from there on.
@@ -66,6 +67,7 @@ def derive_models(
     activity = models.wallet_activity(views["int_wallet_transactions"], as_of)
     appended = incremental.rows_to_append(views["stg_transactions"], None, as_of)
     return views | {
+        _TIMELINE: transaction_timeline(views["stg_transactions"]),
         WALLET_ACTIVITY.name: activity,
         WALLET_DIMENSION.name: models.wallet_dimension(views["ods_wallets"], activity),
         DAILY_SUMMARY.name: models.daily_summary(views["int_daily_transactions"], as_of),
@@ -73,9 +75,8 @@ def derive_models(
     }
 
 
-def _views(
-    wallets: DataFrame, staged: DataFrame, outline: DataFrame | None = None
-) -> dict[str, DataFrame]:
+def _views(wallets: DataFrame, staged: DataFrame) -> dict[str, DataFrame]:
+    """All views but the timeline, which has to sample the rows before it can be planned."""
     stg_wallets = staging.stage_wallets(wallets)
     ods_wallets = staging.validated_wallets(stg_wallets).select(*stg_wallets.columns)
     totals = models.wallet_transaction_totals(ods_wallets, models.address_totals(staged))
@@ -83,7 +84,6 @@ def _views(
         "stg_wallets": stg_wallets,
         "stg_transactions": staged,
         "ods_wallets": ods_wallets,
-        "ods_transactions": transaction_timeline(staged, outline),
         "int_wallet_transactions": totals,
         "int_daily_transactions": models.daily_transactions(staged),
     }
@@ -114,7 +114,8 @@ def open_models(wallets: DataFrame, transactions: DataFrame, marts: Store) -> di
     """
     open_statistics(wallets, transactions)
     outline = staging.standardize_transactions(transactions)
-    views = _views(wallets, staging.stage_transactions(transactions), outline)
+    views = _views(wallets, staging.stage_transactions(transactions))
+    views[_TIMELINE] = transaction_timeline(views["stg_transactions"], outline)
     return _publish(with_sources(views, wallets, transactions), marts)
 
 
@@ -148,7 +149,11 @@ def build_marts(
     def append_mart() -> list[Write]:
         return [marts.prepare(append_write(views["stg_transactions"], marts, as_of))]
 
-    built = in_parallel(marts.spark, operator.call, [wallet_marts, daily_mart, append_mart])
+    def timeline() -> DataFrame:
+        return transaction_timeline(views["stg_transactions"])
+
+    steps = timeline, wallet_marts, daily_mart, append_mart
+    views[_TIMELINE], *built = in_parallel(marts.spark, operator.call, steps)
     marts.commit(*chain.from_iterable(built), marks=_unverified(marts, first_open))
     published = _publish(views, marts)
     record_checks(with_sources(published, wallets, transactions), checks, marts, as_of)
