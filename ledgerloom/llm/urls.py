@@ -81,8 +81,9 @@ def judge_urls(
         index = workspace.table(index_rules(rules, tokens))
         decisions = keep(_decide(tokens.join(index, "token")))
 
-    decided = F.col(name)
-    judged = pages.join(decisions.select(F.struct("*").alias(name)), url == decided["url"], "left")
+    # The decisions grow with the corpus, as the token counts do, so neither is ever broadcast.
+    decided, packed = F.col(name), decisions.select(F.struct("*").alias(name))
+    judged = pages.join(packed.hint("shuffle_hash"), url == decided["url"], "left")
     columns = {
         "host": _host(url),
         "path": _path(url),
@@ -102,7 +103,7 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     tokens = F.explode_outer(F.regexp_extract_all(literal, F.lit(_WHOLE_TOKEN), 0))
     offers = rules.where(is_sound).select(*RULE_COLUMNS, tokens.alias("token")).fillna("")
 
-    offers = attach(offers, url_tokens.groupBy("token").count(), "token")
+    offers = attach(offers, url_tokens.groupBy("token").count().hint("merge"), "token")
     rarest = F.col("count").asc_nulls_first(), F.length("token").desc(), F.col("token")
     regex = F.when(is_site, _site_regex(rule)).otherwise(_pattern_regex(rule))
     filed = first_per_key(offers, list(RULE_COLUMNS), *rarest)
