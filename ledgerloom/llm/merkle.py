@@ -2,8 +2,9 @@
 
 A paragraph is the text between two line feeds. A section ends with a blank paragraph, before a
 Markdown heading, or with a paragraph that its own digest picks. As these borders depend on content
-alone, an insertion changes its own section and not all later ones. Equal roots mean equal texts,
-and two trees show where their texts differ without the texts being at hand.
+alone, an insertion changes its own section and not all later ones. A paragraph's leaves are its
+sentences, so an edit is located closely even in a text that is one long paragraph. Equal roots mean
+equal texts, and two trees show where their texts differ without the texts being at hand.
 """
 
 from collections import Counter
@@ -20,13 +21,14 @@ from ledgerloom.operators.keyed import first_per_key
 
 # In a text without blank lines or headings, a section has this many paragraphs on average.
 SECTION_PARAGRAPHS = 8
+SENTENCE_ENDS = (". ", "? ", "! ")
 DIGEST_BYTES = 16
 # Each level hashes under a prefix of its own, so that no text can pose as a list of digests.
-_PARAGRAPH, _SECTION, _ROOT = b"\x00", b"\x01", b"\x02"
+_SENTENCE, _PARAGRAPH, _SECTION, _ROOT = b"\x00", b"\x01", b"\x02", b"\x03"
 
-# A section holds its paragraphs' digests, joined, and their lengths with the line feed.
-TREE = """struct<root string,
-    sections array<struct<digest binary, start int, digests binary, lengths array<int>>>>"""
+# A paragraph holds its sentences' digests, joined, and their lengths with the space or line feed.
+_PARAGRAPHS = "array<struct<digest binary, start int, digests binary, lengths array<int>>>"
+TREE = f"struct<root string, sections array<struct<digest binary, paragraphs {_PARAGRAPHS}>>>"
 _SPANS = "array<struct<start int, end int>>"
 
 
@@ -49,9 +51,10 @@ def with_differences(pairs: DataFrame, old: Column, new: Column) -> DataFrame:
     """Compare two trees in every row, descending only into branches that differ.
 
     `removed` and `added` are the ranges of code points, from 0 and without their end, of the
-    paragraphs that only the old and only the new text has. A repeated paragraph counts as often as
-    it occurs, and a moved one is no edit. `likeness` is the share of both texts in common
-    paragraphs, from 0 to 1. A null tree is an absent document, which is like no other.
+    sentences that only the old and only the new text has. A repeated sentence counts as often as
+    it occurs, and a moved one is no edit unless it gains or loses the end of a paragraph.
+    `likeness` is the share of both texts in common sentences, from 0 to 1. A null tree is an absent
+    document, which is like no other.
     """
     ddl = f"likeness double, removed {_SPANS}, added {_SPANS}"
 
@@ -88,27 +91,40 @@ def _digest(level: bytes, content: bytes) -> bytes:
 
 
 def _build_tree(text: str) -> tuple[str, list[tuple]]:
-    paragraphs = text.split("\n")
-    sections, digests, lengths, start = [], [], [], 0
-    for paragraph, following in zip(paragraphs, [*paragraphs[1:], None]):
-        digests.append(_digest(_PARAGRAPH, paragraph.encode()))
-        lengths.append(len(paragraph) + 1)
-        is_picked = digests[-1][0] % SECTION_PARAGRAPHS == 0
-        if is_picked or not paragraph.strip() or following is None or following.startswith("#"):
-            children = b"".join(digests)
-            sections.append((_digest(_SECTION, children), start, children, lengths))
-            digests, lengths, start = [], [], start + sum(lengths)
+    lines = text.split("\n")
+    sections, paragraphs, start = [], [], 0
+    for line, following in zip(lines, [*lines[1:], None]):
+        sentences = _split_sentences(line)
+        leaves = b"".join([_digest(_SENTENCE, sentence.encode()) for sentence in sentences])
+        digest = _digest(_PARAGRAPH, leaves)
+        paragraphs.append((digest, start, leaves, list(map(len, sentences))))
+        start += len(line) + 1
+        is_picked = digest[0] % SECTION_PARAGRAPHS == 0
+        if is_picked or not line.strip() or following is None or following.startswith("#"):
+            children = b"".join(paragraph[0] for paragraph in paragraphs)
+            sections.append((_digest(_SECTION, children), paragraphs))
+            paragraphs = []
     return sha256(_ROOT + b"".join(section[0] for section in sections)).hexdigest(), sections
 
 
+def _split_sentences(paragraph: str) -> list[str]:
+    """Each sentence with the space after it, and the last with a line feed."""
+    for end in SENTENCE_ENDS:
+        paragraph = paragraph.replace(end, end + "\n")
+    sentences = paragraph.split("\n")
+    sentences[-1] += "\n"
+    return sentences
+
+
 def _compare_trees(old: dict | None, new: dict | None) -> tuple[float, list, list]:
     if old and new and old["root"] == new["root"]:
         return 1.0, [], []
-    before, after = (tree["sections"] if tree else [] for tree in (old, new))
-    size = sum(sum(section["lengths"]) for section in before + after)
-    before, after = _paragraphs(_unmatched(before, after)), _paragraphs(_unmatched(after, before))
-    removed, added = _unmatched(before, after), _unmatched(after, before)
-    edited = sum(paragraph["length"] for paragraph in removed + added)
+    removed, added = (tree["sections"] if tree else [] for tree in (old, new))
+    size = sum(sum(paragraph["lengths"]) for paragraph in _paragraphs(removed + added))
+    for children in (_paragraphs, _sentences):
+        removed, added = children(_unmatched(removed, added)), children(_unmatched(added, removed))
+    removed, added = _unmatched(removed, added), _unmatched(added, removed)
+    edited = sum(sentence["length"] for sentence in removed + added)
     return (size - edited) / max(size, 1), _spans(removed), _spans(added)
 
 
@@ -124,20 +140,24 @@ def _unmatched(nodes: list[dict], others: list[dict]) -> list[dict]:
 
 
 def _paragraphs(sections: list[dict]) -> list[dict]:
-    paragraphs = []
-    for section in sections:
-        start = section["start"]
-        for n, length in enumerate(section["lengths"]):
-            digest = section["digests"][n * DIGEST_BYTES : (n + 1) * DIGEST_BYTES]
-            paragraphs.append({"digest": digest, "start": start, "length": length})
+    return [paragraph for section in sections for paragraph in section["paragraphs"]]
+
+
+def _sentences(paragraphs: list[dict]) -> list[dict]:
+    sentences = []
+    for paragraph in paragraphs:
+        start = paragraph["start"]
+        for n, length in enumerate(paragraph["lengths"]):
+            digest = paragraph["digests"][n * DIGEST_BYTES : (n + 1) * DIGEST_BYTES]
+            sentences.append({"digest": digest, "start": start, "length": length})
             start += length
-    return paragraphs
+    return sentences
 
 
-def _spans(paragraphs: list[dict]) -> list[tuple[int, int]]:
+def _spans(sentences: list[dict]) -> list[tuple[int, int]]:
     spans: list[tuple[int, int]] = []
-    for paragraph in paragraphs:
-        start, end = paragraph["start"], paragraph["start"] + paragraph["length"] - 1
+    for sentence in sentences:
+        start, end = sentence["start"], sentence["start"] + sentence["length"] - 1
         if spans and spans[-1][1] + 1 == start:
             start = spans.pop()[0]
         spans.append((start, end))

@@ -44,6 +44,23 @@ def test_differences_against_counting_paragraphs(spark):
         assert row.likeness == pytest.approx(2 * common / (len(row.old) + len(row.new) + 2))
 
 
+def test_edits_inside_one_paragraph_are_located_by_sentence(spark):
+    old = "Één. Two? Three! Four."
+    versions = old.replace("Two", "2"), old.replace("! ", "!\n")
+    edited, split = compare(spark, [(old, new) for new in versions])
+    assert (edited.removed, edited.added, edited.likeness) == ([(5, 9)], [(5, 7)], 36 / 44)
+    assert split.removed == split.added == [(10, 16)]
+
+
+def test_differences_against_counting_sentences(spark):
+    random, stock = Random(5), ["\n", "End.\n", "End. ", "Why? ", "é😀! ", "3.5 of 4. ", "# A. "]
+    lists = [[*random.choices(stock, k=random.randrange(40)), "\n"] for _ in range(60)]
+    texts = ["".join(sentences)[:-1] for sentences in lists]
+    for row, old, new in zip(compare(spark, list(zip(texts, texts[1:]))), lists, lists[1:]):
+        common = sum(map(len, (Counter(old) & Counter(new)).elements()))
+        assert row.likeness == pytest.approx(2 * common / (len(row.old) + len(row.new) + 2))
+
+
 def test_changes_between_two_versions_of_a_corpus(spark):
     old = [(1, "same"), (2, "keep\nold"), (2, "keep\nold"), (3, "gone"), (5, None), (None, "x")]
     new = [(1, "same"), (2, "keep\nnew"), (4, "fresh"), (5, ""), (None, "y")]
