@@ -48,6 +48,12 @@ def awkward_snapshot(tmp_path_factory) -> str:
     return write_snapshot(tmp_path_factory.mktemp("awkward"), awkward_ledger.tables(seed=1))
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a ready-made query on a snapshot of hand-built tables."""
+    return lambda query, tables, *more: query(spark, write_snapshot(tmp_path, tables), *more)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

@@ -4,7 +4,7 @@ import json
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from unittest import mock
@@ -52,6 +52,11 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(f"2024-{text}")
 
 
+def on(text: str) -> date:
+    """A date in 2024, such as on("01-31")."""
+    return at(text).date()
+
+
 def transfer(id, wallet=A, sender=A, receiver=B, value="1", time="01-01 10:00", **other) -> dict:
     """A warehouse transaction."""
     return {
@@ -155,6 +160,14 @@ def assert_same_rows(actual: Iterable[Iterable], expected: Iterable[Iterable]) -
     assert len(actual) == len(expected)
 
 
+def assert_result(result: DataFrame, columns: str, expected: Iterable[Iterable]) -> None:
+    """The result has these columns, given as "name type, ...", and in them the expected rows."""
+    typed = [tuple(column.split()) for column in columns.split(", ")]
+    chosen = result.select(*(name for name, _ in typed))
+    assert chosen.dtypes == typed
+    assert_same_rows(chosen.collect(), expected)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in values}
