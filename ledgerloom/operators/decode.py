@@ -13,6 +13,7 @@ from ledgerloom.functions.addresses import is_filled
 from ledgerloom.functions.amounts import ETH_DECIMALS, scale_base_units
 from ledgerloom.functions.json_text import json_object, json_type
 from ledgerloom.functions.times import from_epoch_seconds
+from ledgerloom.operators.keyed import first_per_key, sifted
 from ledgerloom.schemas import ADDRESS_COLUMNS, RESPONSE, TRANSFER, WEI, ddl
 
 # The explorer's names for its two feeds, and for the fields of an item.
@@ -111,8 +112,11 @@ def parse_responses(responses: DataFrame, fields: Sequence[str] = ITEM_FIELDS) -
 
 
 def read_pages(responses: DataFrame, fields: Sequence[str] = ITEM_FIELDS) -> DataFrame:
-    """One page per response. Copies are dropped after parsing, so bodies are never shuffled."""
-    return parse_responses(responses, fields).dropDuplicates(list(RESPONSE))
+    """One page per response. Only the few that may have landed twice are shuffled."""
+    repeated = responses.groupBy("response_id").count().where(F.col("count") > 1)
+    doubtful, single = sifted(responses, repeated, "response_id")
+    distinct = first_per_key(doubtful, list(RESPONSE), F.col("response_id"))
+    return parse_responses(single.unionByName(distinct), fields)
 
 
 def triage_responses(responses: DataFrame) -> DataFrame:

@@ -81,11 +81,16 @@ def narrowed(table: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
     return table.join(*_key_filter(batch, keys), "left_semi")
 
 
+def sifted(table: DataFrame, batch: DataFrame, keys: Keys) -> tuple[DataFrame, DataFrame]:
+    """What `narrowed` leaves of a table, and the rest, whose keys are surely not in the batch."""
+    words, all_set = _key_filter(batch, keys)
+    return table.join(words, all_set, "left_semi"), table.join(words, all_set, "left_anti")
+
+
 def without_keys(table: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
     """An anti-join that scans a large table twice, but shuffles only what `narrowed` leaves."""
-    words, all_set = _key_filter(batch, keys)
-    doubtful = table.join(words, all_set, "left_semi").join(batch, _names(keys), "left_anti")
-    return table.join(words, all_set, "left_anti").unionByName(doubtful)
+    doubtful, absent = sifted(table, batch, keys)
+    return absent.unionByName(doubtful.join(batch, _names(keys), "left_anti"))
 
 
 def _key_filter(batch: DataFrame, keys: Keys) -> tuple[DataFrame, Column]:
@@ -131,6 +136,6 @@ def assign_row_ids(
     lane = F.conv(F.substring(F.md5(F.col(key)), 1, 4), 16, 10).cast("bigint")
     in_lane = Window.partitionBy("_lane", "_numbered").orderBy(key)
     turn = F.row_number().over(in_lane).cast("bigint") - 1
-    row_id = F.when(F.col("_numbered"), F.lit(above) + 1 + turn * ID_LANES + F.col("_lane"))
+    row_id = F.when(F.col("_numbered"), turn * ID_LANES + F.col("_lane") + 1 + above)
     laned = rows.withColumns({"_lane": lane, "_numbered": F.lit(where)})
     return laned.withColumn(name, row_id).drop("_lane", "_numbered")
