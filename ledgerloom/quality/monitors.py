@@ -1,10 +1,12 @@
 """Anomaly monitors: each reduces a table to a few short series and scores them."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from functools import cached_property
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType, StringType
 
@@ -15,9 +17,11 @@ from ledgerloom.operators.keyed import union_all
 from ledgerloom.operators.staging import STAGED_NAMES
 from ledgerloom.quality.scoring import score_series
 from ledgerloom.schemas import AMOUNT
+from ledgerloom.sources.scratch import materialize
 
 _DAY = "bucket_date"
 _RUN_ORDER = ["started_at", "run_id"]
+_COLUMN_METRICS = ("average", "null_count")
 
 
 def volume_anomalies(rows: DataFrame, present_from: str, runs: DataFrame) -> DataFrame:
@@ -111,8 +115,11 @@ def freshness_anomalies(rows: DataFrame, time_column: str) -> DataFrame:
 
 def event_freshness_anomalies(rows: DataFrame, time_column: str, as_of: datetime) -> DataFrame:
     """Score the age of the newest row at the end of each day, up to the day before `as_of`."""
-    newest = _by_day(rows, time_column).agg(F.max(time_column).alias("newest"))
-    days = fill_calendar(newest, _DAY, through=as_of.date() - timedelta(days=1))
+    return _score_ages(daily_profile(rows, time_column, [time_column]), as_of)
+
+
+def _score_ages(profile: DataFrame, as_of: datetime) -> DataFrame:
+    days = fill_calendar(profile, _DAY, through=as_of.date() - timedelta(days=1))
     age = seconds_between(F.col("newest"), end_of_day(F.col(_DAY)))
     return score_series(days.select(_DAY, age.alias("metric_value")), [], [_DAY])
 
@@ -144,46 +151,59 @@ def column_metrics(column: Column, data_type: DataType) -> dict[str, Column]:
     return metrics
 
 
+def daily_profile(rows: DataFrame, time_column: str, columns: Sequence[str]) -> DataFrame:
+    """One row per date, from one pass: its `newest` time and the `metrics` of the columns."""
+    time = F.col(time_column)
+    metrics = [
+        F.struct(
+            F.lit(column).alias("column_name"),
+            F.lit(metric).alias("metric"),
+            aggregate.cast("double").alias("value"),
+        )
+        for column in columns
+        for metric, aggregate in column_metrics(F.col(column), rows.schema[column].dataType).items()
+    ]
+    by_day = rows.where(time.isNotNull()).groupBy(time.cast("date").alias(_DAY))
+    return by_day.agg(F.max(time).alias("newest"), F.array(*metrics).alias("metrics"))
+
+
 def all_columns_anomalies(rows: DataFrame, time_column: str) -> DataFrame:
-    """Score the daily profile of every column, taken in one pass."""
-    metrics = {
-        (field.name, metric): aggregate
-        for field in rows.schema
-        for metric, aggregate in column_metrics(F.col(field.name), field.dataType).items()
-    }
-    return _score_daily(rows, time_column, metrics)
+    """Score the daily profile of every column."""
+    return _score_profile(daily_profile(rows, time_column, rows.columns))
 
 
 def column_anomalies(
-    rows: DataFrame,
-    time_column: str,
-    column: str,
-    metrics: Sequence[str] = ("average", "null_count"),
+    rows: DataFrame, time_column: str, column: str, metrics: Sequence[str] = _COLUMN_METRICS
 ) -> DataFrame:
     """Score some of one column's `column_metrics` by day; `average` is another name for `mean`."""
     known = column_metrics(F.col(column), rows.schema[column].dataType)
-    chosen = {(column, name): known["mean" if name == "average" else name] for name in metrics}
-    return _score_daily(rows, time_column, chosen).drop("column_name")
+    if unknown := [name for name in metrics if _profiled_as(name) not in known]:
+        raise ValueError(f"The column {column} has no metrics named {unknown}.")
+    return _score_column(daily_profile(rows, time_column, [column]), column, metrics)
 
 
-def _by_day(rows: DataFrame, time_column: str) -> GroupedData:
-    time = F.col(time_column)
-    return rows.where(time.isNotNull()).groupBy(time.cast("date").alias(_DAY))
+def _profiled_as(metric: str) -> str:
+    return "mean" if metric == "average" else metric
 
 
-def _score_daily(
-    rows: DataFrame, time_column: str, metrics: Mapping[tuple[str, str], Column]
+def _score_column(
+    profile: DataFrame, column: str, metrics: Sequence[str] = _COLUMN_METRICS
 ) -> DataFrame:
-    """Score one series per (column, metric). On an empty day counts are 0 and the rest null."""
-    profile = F.array(*(aggregate.cast("double") for aggregate in metrics.values()))
-    days = fill_calendar(_by_day(rows, time_column).agg(profile.alias("profile")), _DAY)
-    columns, names = zip(*metrics, strict=True)
-    column_name, metric = F.lit(list(columns))[F.col("index")], F.lit(list(names))[F.col("index")]
-    value = F.when(~F.col("is_gap"), F.col("value")).when(metric.endswith("_count"), 0.0)
-    points = days.select(_DAY, "is_gap", F.posexplode("profile").alias("index", "value")).select(
-        column_name.alias("column_name"), metric.alias("metric"), _DAY, value.alias("metric_value")
-    )
-    return score_series(points, ["column_name", "metric"], [_DAY])
+    names = F.array(*(F.when(F.col("metric") == _profiled_as(name), name) for name in metrics))
+    points = _daily_points(profile).where(F.col("column_name") == column).drop("column_name")
+    chosen = points.withColumn("metric", F.explode(F.array_compact(names)))
+    return score_series(chosen, ["metric"], [_DAY])
+
+
+def _score_profile(profile: DataFrame) -> DataFrame:
+    return score_series(_daily_points(profile), ["column_name", "metric"], [_DAY])
+
+
+def _daily_points(profile: DataFrame) -> DataFrame:
+    """One series per column and metric. On an empty day counts are 0 and the rest null."""
+    days = fill_calendar(profile, _DAY).select(_DAY, "is_gap", F.inline("metrics"))
+    value = F.when(~F.col("is_gap"), F.col("value")).when(F.col("metric").endswith("_count"), 0.0)
+    return days.select("column_name", "metric", _DAY, value.alias("metric_value"))
 
 
 @dataclass(frozen=True)
@@ -194,6 +214,17 @@ class Monitored:
     staged: DataFrame
     runs: DataFrame
     as_of: datetime
+    _profiling: Lock = field(default_factory=Lock, init=False, repr=False)
+
+    def profile(self) -> DataFrame:
+        """The transactions' `daily_profile`, taken once for all monitors that ask for it."""
+        with self._profiling:
+            return self._profile
+
+    @cached_property
+    def _profile(self) -> DataFrame:
+        rows = under_warehouse_names(self.staged)
+        return materialize(daily_profile(rows, "tx_timestamp", rows.columns))
 
 
 @dataclass(frozen=True)
@@ -212,17 +243,9 @@ _TIME = "transaction_timestamp"
 MONITORS = (
     Monitor("volume_anomalies", "error", lambda m: volume_anomalies(m.wallets, "added_at", m.runs)),
     Monitor("freshness_anomalies", "error", lambda m: freshness_anomalies(m.staged, _TIME)),
-    Monitor(
-        "event_freshness_anomalies",
-        "warn",
-        lambda m: event_freshness_anomalies(m.staged, _TIME, m.as_of),
-    ),
-    Monitor(
-        "all_columns_anomalies",
-        "warn",
-        lambda m: all_columns_anomalies(under_warehouse_names(m.staged), "tx_timestamp"),
-    ),
-    Monitor("column_anomalies", "warn", lambda m: column_anomalies(m.staged, _TIME, "value_eth")),
+    Monitor("event_freshness_anomalies", "warn", lambda m: _score_ages(m.profile(), m.as_of)),
+    Monitor("all_columns_anomalies", "warn", lambda m: _score_profile(m.profile())),
+    Monitor("column_anomalies", "warn", lambda m: _score_column(m.profile(), "value_eth")),
     Monitor(
         "dimension_anomalies", "error", lambda m: dimension_anomalies(m.wallets, m.staged, m.runs)
     ),

@@ -1,7 +1,10 @@
 """Rule checks and anomaly monitors."""
 
+from unittest import mock
+
 import pytest
 
+from ledgerloom.operators import keyed
 from ledgerloom.plans import monitoring
 from ledgerloom.quality import checks, monitors
 from ledgerloom.quality.rules import RULE_CHECKS
@@ -42,6 +45,13 @@ def test_each_kind_of_check_counts_its_own_failures(relations):
     assert outcomes(relations, rules) == expected
 
 
+def test_values_that_only_seem_to_repeat_are_not_counted(relations, monkeypatch):
+    monkeypatch.setattr(keyed, "FILTER_WORDS", 1)
+    spark = relations["child"].sparkSession
+    keys = {"keys": spark.range(1000).selectExpr("string(id % 900) as value")}
+    assert outcomes(keys, checks.unique("keys", "value")) == [(100, "fail")]
+
+
 def test_a_check_that_cannot_run_stops_no_other(relations):
     rules = [
         *checks.unique("child", "no_such_column", "key"),
@@ -74,6 +84,16 @@ def test_scoring(spark):
     assert verdicts == {name: verdict for name, (_, verdict) in cases.items()}
 
 
+def test_the_daily_monitors_share_one_profile(spark, store):
+    names = "event_freshness_anomalies", "all_columns_anomalies", "column_anomalies"
+    chosen = [monitor for monitor in monitors.MONITORS if monitor.name in names]
+    monitored = monitors.Monitored(None, staged(spark, [transfer(1)]), None, at("01-03"))
+    with mock.patch.object(monitors, "daily_profile", wraps=monitors.daily_profile) as profile:
+        verdicts = monitoring.record_monitors(monitored, store, chosen)
+    assert profile.call_count == 1
+    assert dict(rows_of(verdicts, "monitor", "points")) == dict(zip(names, (2, 65, 2)))
+
+
 def test_monitors_keep_their_points_and_history_though_one_cannot_run(spark, store):
     days = [transfer(day, time=f"01-{day:02} 10:00", value=1 + day // 10) for day in range(1, 11)]
     ledger = staged(spark, days)
