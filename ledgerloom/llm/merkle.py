@@ -2,18 +2,22 @@
 
 A paragraph is the text between two line feeds. A section ends with a blank paragraph, before a
 Markdown heading, or with a paragraph that its own digest picks. As these borders depend on content
-alone, an insertion changes its own section and not all later ones. A paragraph's leaves are its
-sentences, so an edit is located closely even in a text that is one long paragraph. Equal roots mean
-equal texts, and two trees show where their texts differ without the texts being at hand.
+alone, an insertion changes its own section and not all later ones. Equal roots mean equal texts,
+and two trees show where their texts differ without the texts being at hand. Checksums of the
+sentences hang below the paragraphs, and narrow an edit down inside a long one.
 """
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Sequence
 from hashlib import sha256
+from itertools import chain, pairwise
+from typing import NamedTuple, Self
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_digest
 
 from ledgerloom.llm.expressions import text_or_empty
 from ledgerloom.llm.runtime import unused_name, with_computed
@@ -22,13 +26,14 @@ from ledgerloom.operators.keyed import first_per_key
 # In a text without blank lines or headings, a section has this many paragraphs on average.
 SECTION_PARAGRAPHS = 8
 SENTENCE_ENDS = (". ", "? ", "! ")
-DIGEST_BYTES = 16
 # Each level hashes under a prefix of its own, so that no text can pose as a list of digests.
-_SENTENCE, _PARAGRAPH, _SECTION, _ROOT = b"\x00", b"\x01", b"\x02", b"\x03"
+_PARAGRAPH, _SECTION, _ROOT = b"\x00", b"\x01", b"\x02"
 
-# A paragraph holds its sentences' digests, joined, and their lengths with the space or line feed.
-_PARAGRAPHS = "array<struct<digest binary, start int, digests binary, lengths array<int>>>"
-TREE = f"struct<root string, sections array<struct<digest binary, paragraphs {_PARAGRAPHS}>>>"
+# A level lists its nodes in text order, each with 64 bits of its digest and its length, which takes
+# in the space or line feed after it. A node's children are those that lie within its range.
+LEVELS = ("sections", "paragraphs", "sentences")
+_NODES = "array<struct<digest bigint, length int>>"
+TREE = f"struct<root string, {', '.join(f'{level} {_NODES}' for level in LEVELS)}>"
 _SPANS = "array<struct<start int, end int>>"
 
 
@@ -38,12 +43,7 @@ def with_merkle_tree(docs: DataFrame, text_col: str = "text", tree_col: str = "t
     A null text counts as empty, which is one empty paragraph. Rows do not affect each other.
     """
     name = unused_name(docs)
-    trees = with_computed(
-        docs,
-        lambda texts: [[_build_tree(text) for text in texts.to_pylist()]],
-        f"{name} {TREE}",
-        text_or_empty(text_col),
-    )
+    trees = with_computed(docs, _build_trees, f"{name} {TREE}", text_or_empty(text_col))
     return trees.withColumn(tree_col, F.col(name)).drop(name)
 
 
@@ -57,11 +57,7 @@ def with_differences(pairs: DataFrame, old: Column, new: Column) -> DataFrame:
     document, which is like no other.
     """
     ddl = f"likeness double, removed {_SPANS}, added {_SPANS}"
-
-    def compare(olds: pa.Array, news: pa.Array) -> Iterator[tuple]:
-        return zip(*map(_compare_trees, olds.to_pylist(), news.to_pylist()))
-
-    return with_computed(pairs, compare, ddl, old, new)
+    return with_computed(pairs, _compare_trees, ddl, old, new)
 
 
 def changed_documents(
@@ -86,25 +82,31 @@ def changed_documents(
     )
 
 
-def _digest(level: bytes, content: bytes) -> bytes:
-    return sha256(level + content).digest()[:DIGEST_BYTES]
+def _build_trees(texts: pa.Array) -> list[pa.StructArray]:
+    roots, *levels = zip(*map(_build_tree, texts.to_pylist()))
+    columns = [pa.array(roots), *map(_level_array, levels)]
+    return [pa.StructArray.from_arrays(columns, ["root", *LEVELS])]
 
 
-def _build_tree(text: str) -> tuple[str, list[tuple]]:
+def _build_tree(text: str) -> tuple:
+    """The root, and for each level its nodes' stored digests, joined, and their lengths."""
     lines = text.split("\n")
-    sections, paragraphs, start = [], [], 0
-    for line, following in zip(lines, [*lines[1:], None]):
-        sentences = _split_sentences(line)
-        leaves = b"".join([_digest(_SENTENCE, sentence.encode()) for sentence in sentences])
-        digest = _digest(_PARAGRAPH, leaves)
-        paragraphs.append((digest, start, leaves, list(map(len, sentences))))
-        start += len(line) + 1
-        is_picked = digest[0] % SECTION_PARAGRAPHS == 0
-        if is_picked or not line.strip() or following is None or following.startswith("#"):
-            children = b"".join(paragraph[0] for paragraph in paragraphs)
-            sections.append((_digest(_SECTION, children), paragraphs))
-            paragraphs = []
-    return sha256(_ROOT + b"".join(section[0] for section in sections)).hexdigest(), sections
+    digests = [sha256(_PARAGRAPH + line.encode()).digest() for line in lines]
+    lengths = [len(line) + 1 for line in lines]
+    ends = [
+        n
+        for n, (digest, line, following) in enumerate(zip(digests, lines, lines[1:]), 1)
+        if digest[0] % SECTION_PARAGRAPHS == 0 or not line.strip() or following.startswith("#")
+    ]
+    parts = [slice(*borders) for borders in pairwise([0, *ends, len(lines)])]
+    sections = [sha256(_SECTION + b"".join(digests[part])).digest() for part in parts]
+    sentences = list(chain.from_iterable(map(_split_sentences, lines)))
+    return (
+        sha256(_ROOT + b"".join(sections)).hexdigest(),
+        (b"".join([digest[:8] for digest in sections]), [sum(lengths[part]) for part in parts]),
+        (b"".join([digest[:8] for digest in digests]), lengths),
+        (b"".join(map(xxh3_64_digest, map(str.encode, sentences))), list(map(len, sentences))),
+    )
 
 
 def _split_sentences(paragraph: str) -> list[str]:
@@ -116,49 +118,76 @@ def _split_sentences(paragraph: str) -> list[str]:
     return sentences
 
 
-def _compare_trees(old: dict | None, new: dict | None) -> tuple[float, list, list]:
-    if old and new and old["root"] == new["root"]:
-        return 1.0, [], []
-    removed, added = (tree["sections"] if tree else [] for tree in (old, new))
-    size = sum(sum(paragraph["lengths"]) for paragraph in _paragraphs(removed + added))
-    for children in (_paragraphs, _sentences):
-        removed, added = children(_unmatched(removed, added)), children(_unmatched(added, removed))
-    removed, added = _unmatched(removed, added), _unmatched(added, removed)
-    edited = sum(sentence["length"] for sentence in removed + added)
-    return (size - edited) / max(size, 1), _spans(removed), _spans(added)
-
-
-def _unmatched(nodes: list[dict], others: list[dict]) -> list[dict]:
-    """The nodes that are left when each of the others has cancelled one with its digest."""
-    available = Counter(other["digest"] for other in others)
-    left = []
-    for node in nodes:
-        available[node["digest"]] -= 1
-        if available[node["digest"]] < 0:
-            left.append(node)
-    return left
-
-
-def _paragraphs(sections: list[dict]) -> list[dict]:
-    return [paragraph for section in sections for paragraph in section["paragraphs"]]
-
-
-def _sentences(paragraphs: list[dict]) -> list[dict]:
-    sentences = []
-    for paragraph in paragraphs:
-        start = paragraph["start"]
-        for n, length in enumerate(paragraph["lengths"]):
-            digest = paragraph["digests"][n * DIGEST_BYTES : (n + 1) * DIGEST_BYTES]
-            sentences.append({"digest": digest, "start": start, "length": length})
-            start += length
-    return sentences
+def _level_array(of_each_tree: Sequence[tuple[bytes, list[int]]]) -> pa.ListArray:
+    digests, lengths = zip(*of_each_tree)
+    return _lists_of_structs(
+        np.cumsum([0, *map(len, lengths)]),
+        digest=np.frombuffer(b"".join(digests), "<i8"),
+        length=np.fromiter(chain.from_iterable(lengths), np.int32),
+    )
 
 
-def _spans(sentences: list[dict]) -> list[tuple[int, int]]:
-    spans: list[tuple[int, int]] = []
-    for sentence in sentences:
-        start, end = sentence["start"], sentence["start"] + sentence["length"] - 1
-        if spans and spans[-1][1] + 1 == start:
-            start = spans.pop()[0]
-        spans.append((start, end))
-    return spans
+def _lists_of_structs(offsets: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
+    structs = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(offsets, structs)
+
+
+class _Nodes(NamedTuple):
+    """Nodes of one level in a batch of trees. `start` counts through the texts laid end to end."""
+
+    row: np.ndarray
+    digest: np.ndarray
+    start: np.ndarray
+    length: np.ndarray
+
+    @classmethod
+    def of(cls, trees: pa.StructArray, level: str) -> Self:
+        lists = pc.struct_field(trees, level)
+        row = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0))
+        digest, length = (field.to_numpy() for field in lists.flatten().flatten())
+        return cls(row, digest, np.cumsum(length) - length, length)
+
+    def take(self, chosen: np.ndarray) -> Self:
+        return self._make(field[chosen] for field in self)
+
+    def below(self, parents: Self) -> Self:
+        ends = np.append(0, parents.start + parents.length)
+        return self.take(self.start < ends[np.searchsorted(parents.start, self.start, "right")])
+
+    def unmatched(self, others: Self) -> Self:
+        """The nodes left when each of the others has cancelled one with its row and digest."""
+        keys, offered = self.digest + self.row, np.sort(others.digest + others.row)
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        earlier_copies = np.arange(len(keys)) - np.searchsorted(keys, keys)
+        matches = np.searchsorted(offered, keys, "right") - np.searchsorted(offered, keys)
+        return self.take(np.sort(order[earlier_copies >= matches]))
+
+    def total_lengths(self, rows: int) -> np.ndarray:
+        return np.bincount(self.row, self.length, rows).astype(np.int64)
+
+    def spans(self, text_lengths: np.ndarray) -> pa.ListArray:
+        """For each row, the ranges that these nodes cover in its text, with neighbours merged."""
+        start = (self.start - (np.cumsum(text_lengths) - text_lengths)[self.row]).astype(np.int32)
+        end = start + self.length
+        opens = np.ones(len(start), bool)
+        opens[1:] = (np.diff(self.row) > 0) | (start[1:] != end[:-1])
+        offsets = np.searchsorted(self.row[opens], np.arange(len(text_lengths) + 1))
+        return _lists_of_structs(offsets, start=start[opens], end=end[np.roll(opens, -1)] - 1)
+
+
+def _compare_trees(olds: pa.StructArray, news: pa.StructArray) -> tuple:
+    """The likeness, and the removed and added ranges, of all pairs in a batch, level by level."""
+    sides, rows = (olds, news), len(olds)
+    differs = pc.not_equal(*(pc.struct_field(trees, "root") for trees in sides))
+    differs = differs.fill_null(True).to_numpy(zero_copy_only=False)
+    old, new = (_Nodes.of(trees, LEVELS[0]) for trees in sides)
+    old_lengths, new_lengths = old.total_lengths(rows), new.total_lengths(rows)
+    old, new = old.take(differs[old.row]), new.take(differs[new.row])
+    removed, added = old.unmatched(new), new.unmatched(old)
+    for level in LEVELS[1:]:
+        old, new = _Nodes.of(olds, level).below(removed), _Nodes.of(news, level).below(added)
+        removed, added = old.unmatched(new), new.unmatched(old)
+    size = old_lengths + new_lengths
+    common = size - removed.total_lengths(rows) - added.total_lengths(rows)
+    return common / np.maximum(size, 1), removed.spans(old_lengths), added.spans(new_lengths)

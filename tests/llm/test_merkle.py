@@ -29,8 +29,8 @@ def test_an_insertion_into_a_long_text_changes_only_its_own_section(spark):
     edited = "\n".join([*lines[:100], "ünïcode 😀", *lines[100:]])
     (row,) = compare(spark, [("\n".join(lines), edited)])
     assert row.removed == [] and [edited[a:b] for a, b in row.added] == ["ünïcode 😀"]
-    known = {bytes(section.digest) for section in row.old_tree.sections}
-    assert sum(bytes(section.digest) not in known for section in row.new_tree.sections) <= 2
+    known = {section.digest for section in row.old_tree.sections}
+    assert sum(section.digest not in known for section in row.new_tree.sections) <= 2
 
 
 def test_differences_against_counting_paragraphs(spark):
