@@ -1,5 +1,6 @@
 """Strict reading of JSON text, inside the JVM."""
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import Column
@@ -14,18 +15,17 @@ _END = f"end_{uuid4().hex}"
 def json_object(text: Column, fields: str) -> Column:
     """A struct of the declared `fields`; null unless the text is one complete JSON object.
 
-    A field of another type than declared reads as null. The struct also keeps the field of the end
-    marker, because dropping it would make Spark repeat the parsing for every other field.
+    A field of another type than declared reads as null.
     """
-    return _read_whole(text, f"struct<{fields}, {_END} boolean>")
+    return _read_whole(text, f"struct<{fields}, {_END} boolean>", lambda got: got.dropFields(_END))
 
 
 def json_fields(text: Column) -> Column:
     """A map of all fields to variants; null unless the text is one complete JSON object."""
-    return _read_whole(text, "map<string, variant>")
+    return _read_whole(text, "map<string, variant>", lambda got: got)
 
 
-def _read_whole(text: Column, data_type: str) -> Column:
+def _read_whole(text: Column, data_type: str, finish: Callable[[Column], Column]) -> Column:
     """On its own, `from_json` accepts cut-off objects and ignores whatever follows the first.
 
     So the text is read as the first element of a pair, which is whole only if the parser got past
@@ -34,7 +34,8 @@ def _read_whole(text: Column, data_type: str) -> Column:
     wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
     pair = F.from_json(wrapped, f"array<{data_type}>", _STANDARD_JSON)
     whole = F.filter(F.array(pair), lambda got: (F.size(got) == 2) & ~F.get(got, 1)[_END].isNull())
-    return F.get(F.get(whole, 0), 0)
+    # Outside an array function, `finish` would make Spark repeat the parsing for every field.
+    return F.get(F.transform(whole, lambda got: finish(F.get(got, 0))), 0)
 
 
 def json_type(value: Column) -> Column:
