@@ -39,9 +39,11 @@ class Scratch:
     """The intermediate tables of one job, in a new folder of their own.
 
     The folder is removed when the `with` block ends, and at the latest with the application.
+    `compression` names a Parquet codec to use instead of the session's.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, compression: str | None = None):
+        self._compression = compression
         self._files = Files(spark)
         self._folder = new_folder(spark, "scratch")
         self._files.create_temporary_folder(self._folder)
@@ -61,7 +63,8 @@ class Scratch:
         """
         path = f"{self._folder}/{uuid4().hex}"
         # Dictionaries cost more time to build than they save in a table that is read a few times.
-        rows.write.option("parquet.enable.dictionary", False).parquet(path)
+        writer = rows.write.option("parquet.enable.dictionary", False)
+        writer.parquet(path, compression=self._compression)
         if name in self._named:
             self._files.remove(self._named[name])
         if name:
