@@ -51,7 +51,8 @@ def pack_documents(
     texts = docs.select(F.col(id_col).cast("bigint"), text_or_empty(text_col).cast("binary"))
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     tokenize = partial(_tokenize, definition, end_id, capacity, arrow_schema(_PIECES))
-    pieces = keep(texts.toDF("id", "text").mapInArrow(tokenize, _PIECES))
+    # Half of an id's bytes are zero, which only a codec with entropy coding wins back.
+    pieces = keep(texts.toDF("id", "text").mapInArrow(tokenize, _PIECES), "zstd")
 
     histogram = dict(pieces.groupBy("length").count().collect())
     schema = pa.schema(dict.fromkeys(Slots._fields, pa.int64()))

@@ -42,9 +42,9 @@ class Workspace(Scratch):
             settings.set(_CLEANUP_SETTING, before)
 
 
-def keep(rows: DataFrame) -> DataFrame:
+def keep(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """A workspace table that a returned DataFrame reads, so it lasts as long as the session."""
-    return Workspace(rows.sparkSession).table(rows)
+    return Workspace(rows.sparkSession, compression).table(rows)
 
 
 def unused_name(rows: DataFrame, *reserved: str) -> str:
