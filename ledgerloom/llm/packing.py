@@ -23,6 +23,8 @@ from ledgerloom.llm.runtime import arrow_schema, as_batch, keep, with_computed
 from ledgerloom.llm.tokens import ID_BYTES, TokenEncoder, pack_ids
 
 _PIECES = "id bigint, copy int, start bigint, length bigint, doc_tokens bigint, ids binary"
+# A row costs a sort about as much as this many token ids do.
+_ROW_TOKENS = 32
 
 
 def pack_documents(
@@ -113,13 +115,18 @@ def _tokenize(
             yield as_batch(pieces, schema)
 
 
-def _ranked(pieces: DataFrame, histogram: dict[int, int], capacity: int) -> DataFrame:
-    """Number the pieces of each length from 0.
+def lane_count(pieces: int, length: int) -> int:
+    """Over how many lanes the pieces of one length are spread to be numbered.
 
-    The n pieces of a length are spread over √n lanes that are numbered apart, so no task sorts more
-    than about √n rows of it, even if most pieces have that length.
+    One task sorts a lane's pieces with their ids, and another the bare sizes of a length's lanes.
+    This number gives both about the same work, which grows only with the root of the corpus.
     """
-    lanes = ", ".join(str(isqrt(histogram.get(length, 1))) for length in range(capacity + 1))
+    return isqrt(pieces * (1 + length // _ROW_TOKENS))
+
+
+def _ranked(pieces: DataFrame, histogram: dict[int, int], capacity: int) -> DataFrame:
+    """Number the pieces of each length from 0, lane by lane, as most may have the same length."""
+    lanes = ", ".join(str(lane_count(histogram.get(n, 1), n)) for n in range(capacity + 1))
     lane = F.pmod(F.xxhash64("id", "copy", "start"), F.expr(f"array({lanes})[int(length)]"))
     laned = pieces.withColumn("lane", lane)
     through = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from ledgerloom.llm import queries
 from ledgerloom.llm.bin_slack import best_fill, patterns
-from ledgerloom.llm.packing import assemble_sequences, pack_documents
+from ledgerloom.llm.packing import assemble_sequences, lane_count, pack_documents
 from ledgerloom.llm.tokens import TokenEncoder, pack_ids
 from tests.llm.corpus import documents, run_sql, with_clashing_columns
 from tests.support import rows_of
@@ -73,6 +73,12 @@ def test_the_plan_stays_small_for_any_number_of_pieces():
     assert placed == histogram and len(plan) <= 256 * 10
 
 
+@pytest.mark.parametrize("length", [1, 300, 4096])
+def test_a_billion_pieces_of_one_length_make_small_lanes(length):
+    lanes = lane_count(10**9, length)
+    assert lanes < 10**6 and 10**9 // lanes * len(pack_ids([0] * length)) < 50 * 10**6
+
+
 def test_the_query_packs_every_id_once_with_little_padding(spark, data_root, encoders):
     pieces = queries.packed_pieces(spark, str(data_root / "sf0.01")).orderBy("start").collect()
     for doc in run_sql(data_root / "sf0.01", "from documents"):
