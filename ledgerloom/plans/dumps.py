@@ -6,12 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.documents import SCANNED_COLUMNS, parse_documents
 from ledgerloom.schemas import DOCUMENT_DUMP, Table
 from ledgerloom.session import in_parallel
-from ledgerloom.sources.json_lines import (
-    FOLDERS,
-    claim_export_folder,
-    export_documents,
-    read_dump_lines,
-)
+from ledgerloom.sources.json_lines import FOLDERS, export_documents, new_export, read_dump_lines
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.store import Replace, Store
 
@@ -20,9 +15,10 @@ UNSOUND_LINES = Table("unsound_lines", {**DOCUMENT_DUMP.columns, "reason": "stri
 
 
 def export_raw_documents(raw: Store, export: str) -> None:
-    """Write both raw tables, repeated and keyless documents included, below `export`."""
-    claim_export_folder(raw.spark, export)
-    in_parallel(raw.spark, lambda table: export_documents(raw.read(table), table, export), FOLDERS)
+    """Write both raw tables, repeated and keyless documents included, as the current export."""
+    spark = raw.spark
+    with new_export(spark, export) as folder:
+        in_parallel(spark, lambda table: export_documents(raw.read(table), table, folder), FOLDERS)
 
 
 def scan_document_dump(dump: DataFrame | str, raw: Store) -> DataFrame:

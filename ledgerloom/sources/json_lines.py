@@ -1,4 +1,13 @@
-"""The raw store as folders of JSON Lines files."""
+"""The raw store as folders of JSON Lines files.
+
+Each export is written to a new subfolder and then published by a numbered file in `_exports` that
+names it. So it replaces the last one at a stroke, and a stopped export leaves that one readable.
+Nothing is removed; superseded subfolders are left to a retention job.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,28 +21,33 @@ from ledgerloom.sources.files import Files
 FOLDERS = {RAW_TRANSACTIONS: "transactions", RAW_WALLETS: "wallets"}
 
 
-def claim_export_folder(spark: SparkSession, export: str) -> None:
-    """Mark a folder as an export. Files that no export wrote are never replaced by one."""
-    files, marker = Files(spark), f"{export}/_EXPORT"
-    if files.exists(marker):
-        return
-    for folder in FOLDERS.values():
-        if files.exists(f"{export}/{folder}"):
-            raise FileExistsError(f"{export}/{folder} exists and is not an earlier export.")
-    files.create_text(marker, "")
+@contextmanager
+def new_export(spark: SparkSession, export: str) -> Iterator[str]:
+    """A new subfolder of `export`, which becomes the current export unless the block fails."""
+    files = Files(spark)
+    number = _published(files, export) + 1
+    name = f"{number:010d}-{uuid4().hex[:12]}"
+    yield f"{export}/{name}"
+    files.create_text(_pointer(export, number), name)
+
+
+def current_export(spark: SparkSession, export: str) -> str:
+    """The subfolder last published, or `export` itself for a dump that another tool wrote."""
+    files = Files(spark)
+    number = _published(files, export)
+    return f"{export}/{files.read_text(_pointer(export, number))}" if number else export
 
 
-def export_documents(documents: DataFrame, table: Table, export: str) -> None:
-    """Write every document of a raw table as one JSON line, replacing its earlier export."""
-    lines = documents.select(document_json(table))
-    lines.write.mode("overwrite").text(f"{export}/{FOLDERS[table]}")
+def export_documents(documents: DataFrame, table: Table, folder: str) -> None:
+    """Write every document of a raw table as one JSON line into the folder of a new export."""
+    documents.select(document_json(table)).write.text(f"{folder}/{FOLDERS[table]}")
 
 
 def read_export(spark: SparkSession, table: Table, export: str) -> DataFrame:
     """Exported documents under their column names, with decimals and times still as text."""
     fields = {json_name(name): exported_type(kind) for name, kind in table.columns.items()}
     reader = spark.read.schema(ddl(fields)).option("mode", "FAILFAST")
-    return reader.json(f"{export}/{FOLDERS[table]}").toDF(*table.columns)
+    return reader.json(f"{current_export(spark, export)}/{FOLDERS[table]}").toDF(*table.columns)
 
 
 def read_dump_lines(spark: SparkSession, export: str) -> DataFrame:
@@ -42,10 +56,19 @@ def read_dump_lines(spark: SparkSession, export: str) -> DataFrame:
     Line ids are unique but not consecutive. They follow the files' splits, which a task that runs
     again reads in the same order.
     """
+    folder = current_export(spark, export)
     lines = union_all(
-        spark.read.text(f"{export}/{FOLDERS[kind.table]}").select(
+        spark.read.text(f"{folder}/{FOLDERS[kind.table]}").select(
             F.lit(label).alias("doc_kind"), F.col("value").alias("json_text")
         )
         for label, kind in KINDS.items()
     )
     return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
+
+
+def _published(files: Files, export: str) -> int:
+    return files.count(f"{export}/_exports/*.txt")
+
+
+def _pointer(export: str, number: int) -> str:
+    return f"{export}/_exports/{number:010d}.txt"

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Context, Decimal
+from unittest import mock
 
 import pytest
 
@@ -12,8 +13,10 @@ from ledgerloom.operators.documents import KINDS, SCANNED_COLUMNS, json_name, pr
 from ledgerloom.plans import dumps
 from ledgerloom.queries.raw_store import scan_document_dump
 from ledgerloom.schemas import AMOUNT, DOCUMENT_DUMP, RAW_TRANSACTIONS, RAW_WALLETS, TIME
-from ledgerloom.sources.store import Store
-from tests.support import assert_same_rows, at, frame, rows_of, run_sql
+from ledgerloom.sources.files import Files
+from ledgerloom.sources.json_lines import read_export
+from ledgerloom.sources.store import Replace, Store
+from tests.support import Stopped, assert_same_rows, at, frame, rows_of, run_sql
 
 
 def scan_lines(spark, store, kind, texts):
@@ -78,13 +81,26 @@ def test_an_export_replaces_the_last_and_scans_back_exactly(spark, awkward_snaps
     assert set(rows_of(raw.read(dumps.UNSOUND_LINES), "reason")) == {("missing_key",)}
 
 
-def test_an_export_never_replaces_files_that_are_not_an_export(store, tmp_path):
-    precious = tmp_path / "data" / "wallets" / "notes.txt"
-    precious.parent.mkdir(parents=True)
-    precious.touch()
-    with pytest.raises(FileExistsError):
-        dumps.export_raw_documents(store, str(tmp_path / "data"))
-    assert precious.exists()
+def test_an_export_shows_only_when_whole_and_removes_no_file(spark, store, tmp_path):
+    folder = tmp_path / "data"
+    (folder / "wallets").mkdir(parents=True)
+    (folder / "wallets" / "dump.json").write_text('{"address":"foreign"}')
+
+    def export(address):
+        store.commit(Replace(RAW_WALLETS, frame(spark, RAW_WALLETS, [{"address": address}])))
+        dumps.export_raw_documents(store, str(folder))
+
+    def addresses():
+        return rows_of(read_export(spark, RAW_WALLETS, str(folder)), "address")
+
+    assert addresses() == [("foreign",)]
+    export("first")
+    earlier = {folder / "wallets" / "dump.json", *folder.rglob("*")}
+    with mock.patch.object(Files, "create_text", side_effect=Stopped), pytest.raises(Stopped):
+        dumps.export_raw_documents(Store(spark, str(tmp_path / "empty")), str(folder))
+    assert addresses() == [("first",)]
+    export("second")
+    assert addresses() == [("second",)] and earlier <= set(folder.rglob("*"))
 
 
 def test_the_field_profile_agrees_with_pythons_json_reader(spark, data_root):
