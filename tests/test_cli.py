@@ -1,6 +1,7 @@
 """A deployment driven from the command line, from the first registration to the marts."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -56,6 +57,14 @@ def test_from_registration_to_marts(spark, tmp_path, capsys):
     assert "h1" in capsys.readouterr().out
 
 
+def test_the_database_is_loaded_over_several_connections_by_default(spark, tmp_path):
+    command = ["load-database", f"--warehouse={tmp_path}", "--jdbc-url=jdbc:unused"]
+    with mock.patch("ledgerloom.cli.RelationalTable") as table:
+        assert main(command) == main([*command, "--connections=1"]) == 0
+    default, chosen = (call.args[-1] for call in table.call_args_list)
+    assert default > 1 and chosen == 1
+
+
 def test_saved_models_score_a_later_day(spark, data_root, tmp_path):
     folders = [f"--{name}={tmp_path / name}" for name in ("warehouse", "models")]
     for day, command in (("2024-03-01", "train"), ("2024-03-20", "score")):
