@@ -2,14 +2,15 @@
 
 import json
 import re
-from functools import lru_cache
+import string
+from collections.abc import Callable
 from struct import pack
 
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
 # The ids of this many words are remembered, in about 100 MB.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 650_000
 
 # The steps of a tokenizer that lower-cases, drops white space and ends a token with each run of
 # letters. Under them, the ids of a word do not depend on its neighbours.
@@ -40,11 +41,30 @@ _WORD_BY_WORD = {
         ],
     },
 }
-# Latin-1 letters, which normalising only lower-cases, followed by ASCII punctuation.
-_SIMPLE_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:;?]*)")
+# Latin-1 letters, which normalising only lower-cases.
+_LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Marks that can trail a word's letters without becoming part of a special token.
+_MARKS = string.punctuation.encode().translate(None, b"<|>")
 _BRACKETED = re.compile(r"<\S+>")
 
 
+class _WordIds(dict):
+    """The ids of each word, encoded on first use. A full memory is emptied and starts again.
+
+    Common words are back at once, and a hit is a plain lookup with no order of use to keep up.
+    """
+
+    def __init__(self, encode_word: Callable[[bytes], bytes]):
+        self._encode_word = encode_word
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self._encode_word(word)
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
+
+
 class TokenEncoder:
     """Encodes whole texts without special tokens, reusing the ids of words where that is exact."""
 
@@ -58,31 +78,38 @@ class TokenEncoder:
         )
         if self._by_word:
             split = self._tokenizer.pre_tokenizer.pre_tokenize_str
-            self._byte_spelling = {point: split(chr(point))[0][0] for point in range(0xDF, 0x100)}
-            self._word_ids = lru_cache(CACHED_WORDS)(self._encode_word)
+            accented = (split(chr(point))[0][0] for point in range(0xDF, 0x100))
+            self._byte_spelling = [*map(chr, range(0xDF)), *accented]
+            self._merge = self._tokenizer.model.tokenize
+            ids = range(max(self._tokenizer.get_vocab().values()) + 1)
+            self._id_bytes = [each.to_bytes(ID_BYTES, "little") for each in ids]
+        self._word_ids = _WordIds(self._encode_word)
 
     def encode(self, text: bytes) -> bytes:
         if self._by_word:
-            return b"".join(map(self._word_ids, text.split()))
+            return b"".join(map(self._word_ids.__getitem__, text.split()))
         return self._encode_text(text.decode())
 
     def close(self) -> None:
         """Free the remembered words now, as a Python worker outlives its task."""
-        if self._by_word:
-            self._word_ids.cache_clear()
+        self._word_ids.clear()
 
     def _encode_text(self, text: str) -> bytes:
         return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _encode_word(self, word: bytes) -> bytes:
-        text = word.decode()
-        if not (simple := _SIMPLE_WORD.fullmatch(text)):
-            return self._encode_text(text)
-        letters, punctuation = simple[1].lower(), simple[2]
-        if letters != text:
-            return self._word_ids(letters.encode()) + self._word_ids(punctuation.encode())
-        spelled = letters if letters.isascii() else letters.translate(self._byte_spelling)
-        return pack_ids([token.id for token in self._tokenizer.model.tokenize(spelled)])
+        """Plain words skip the tokenizer's text steps, and share the ids of their bare form."""
+        letters = word.rstrip(_MARKS)
+        if letters.isalpha():
+            bare = letters.lower()
+        elif _LETTERS.fullmatch(letters.decode()):
+            bare = letters.decode().lower().encode()
+        else:
+            return self._encode_text(word.decode())
+        if bare != word:
+            return self._word_ids[bare] + self._word_ids[word[len(letters) :]]
+        spelled = word.decode() if word.isascii() else word.decode().translate(self._byte_spelling)
+        return b"".join([self._id_bytes[token.id] for token in self._merge(spelled)])
 
 
 def pack_ids(ids: list[int]) -> bytes:

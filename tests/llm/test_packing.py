@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from ledgerloom.llm import queries
+from ledgerloom.llm import queries, tokens
 from ledgerloom.llm.bin_slack import best_fill, patterns
 from ledgerloom.llm.packing import assemble_sequences, lane_count, pack_documents
 from ledgerloom.llm.tokens import TokenEncoder, pack_ids
@@ -17,6 +17,7 @@ from tests.llm.corpus import documents, run_sql, with_clashing_columns
 from tests.support import rows_of
 
 FRAGMENTS = [*"aZÉßÿíàµİΣ×7.,'!- \n\x1c\xa0́", "'s", "The", "<|endoftext|>", "😀"]
+FRAGMENTS += [*"<|>=_@", "endoftext", "'S"]
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +53,13 @@ def test_remembered_words_give_the_ids_of_the_whole_text(encoders, text):
         assert encoder.encode(text.encode()) == pack_ids(token_ids(tokenizer, text))
 
 
+def test_a_full_memory_of_words_changes_no_ids(encoders, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 3)
+    (encoder, tokenizer), text = encoders[0], "One, two. Three four! five Six one, TWO. " * 5
+    assert encoder.encode(text.encode()) == pack_ids(token_ids(tokenizer, text))
+    assert len(encoder._word_ids) <= 3
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_the_best_fill_against_all_multisets(seed):
     random = Random(seed)
