@@ -9,19 +9,10 @@ filled as (
     select doc_id, number, regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') as content
     from lines where regexp_matches(line, '[^ \t-\r]')
 ),
-triples as (
-    select *, lead(content) over in_text as second, lead(content, 2) over in_text as third
-    from filled window in_text as (partition by doc_id order by number)
-),
-starts as (
-    select doc_id, number, third is not null and row_number() over (
-        partition by content, second, third order by doc_id, number) > 1 as is_repeat
-    from triples
-),
 marked as (
     select doc_id, number,
-        bool_or(is_repeat) over (partition by doc_id order by number rows 2 preceding) as is_cut
-    from starts
+        row_number() over (partition by content order by doc_id, number) > 1 as is_cut
+    from filled
 ),
 runs as (
     select doc_id, min(number)::int as first, max(number)::int + 1 as stop

@@ -49,7 +49,8 @@ def test_random_lines_against_brute_force(spark, min_lines, gram_lines, kinds):
     assert rows_of(result, "doc_id", "text") == list(enumerate(brute_force(texts, min_lines)))
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("options, rest_of_same", [({"min_lines": 3}, "same"), ({}, "")])
+def test_odd_rows(spark, options, rest_of_same):
     long = "\n".join(words("long", 60_000))
     cases = [
         (None, "a\nb\nc\nlast", "last"),
@@ -61,11 +62,11 @@ def test_odd_rows(spark):
         (4, "", ""),
         (5, long, long),
         (6, f"{long}\nmore", "more"),
-        (7, "\n".join(["same"] * 60_000), "same"),
+        (7, "\n".join(["same"] * 60_000), rest_of_same),
     ]
     docs = with_clashing_columns(documents(spark, [case[:2] for case in cases]))
     with settings(spark, NO_BROADCASTS):
-        rows = remove_repeated_lines(docs).collect()
+        rows = remove_repeated_lines(docs, **options).collect()
     expected = sorted(((doc_id, rest) for doc_id, _, rest in cases), key=str)
     assert sorted(((row.doc_id, row.text) for row in rows), key=str) == expected
     (cut,) = [row for row in rows if row.text == "own\n\nend"]
@@ -73,6 +74,13 @@ def test_odd_rows(spark):
     assert_untouched(rows)
 
 
+def test_single_lines_and_pairs_are_removed_by_default(spark):
+    texts = ["a\nb\nc", "own\na\nend", "b\nc\nmore", "c", "twice\nonce\ntwice"]
+    result = remove_repeated_lines(documents(spark, enumerate(texts)))
+    expected = ["a\nb\nc", "own\nend", "more", "", "twice\nonce"]
+    assert rows_of(result, "doc_id", "text") == list(enumerate(expected))
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 
