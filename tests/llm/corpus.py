@@ -42,6 +42,13 @@ def assert_untouched(rows: list) -> None:
     assert {row[name] for row in rows for name in CLASHING_NAMES} == {"untouched"}
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that a local session has written to shuffle files so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def run_sql(folder: Path, sql: str) -> list[dict]:
     with duckdb.connect() as database:
         for name in ("documents", "pages", "labels"):
