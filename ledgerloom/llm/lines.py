@@ -4,8 +4,8 @@ A *gram* is the hash of a few consecutive lines. The lowest gram of every window
 so two copies of a run that holds a whole window are sure to share one. Each fingerprint is joined
 to its first place in the corpus, and the match is extended both ways, line by line, as far as the
 windows that contain it reach. Beyond that the next fingerprint takes over, so overlapping matches
-add up to the whole repeated run. Where single lines count, as by default, a window is one line, so
-every line is a fingerprint and no match needs extending. Everything runs inside the JVM.
+add up to the whole repeated run. Where single lines count too, as by default, the lines that these
+runs leave are then joined to their own first places. Everything runs inside the JVM.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -30,61 +30,91 @@ def remove_repeated_lines(
     gram_lines: int | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
+    block_lines: int = 3,
 ) -> DataFrame:
     """Every row, without the runs of `min_lines` or more lines that have occurred before.
 
     A run may have begun earlier in the same document or in an earlier one, so the first occurrence
     of every line stays. Lines end at a line feed and are compared without the white space around
-    them. Blank lines neither count nor interrupt a run, and go only if they lie inside one. Two
+    them. Blank lines neither count nor interrupt a run, and go only if they lie inside one. Three
     columns are added: `removed_runs`, as ranges of line numbers from 0 that exclude their `end`,
-    and their total `removed_lines`. `gram_lines` affects only the speed.
+    their total `removed_lines`, and the ranges of `copied_blocks`. These are the parts that
+    winnowing finds: where at least `min_lines` lines, or `block_lines` if single lines go too, have
+    followed each other before. `gram_lines` affects only the speed.
 
     A text without such runs, as a null or empty one, is returned as it is, and one that is repeated
     whole loses all its words. Rows that agree in id and text get the same result.
     """
+    run_lines = block_lines if min_lines == 1 else min_lines
     if gram_lines is None:
-        gram_lines = min(min_lines, 2)
-    if not 1 <= gram_lines <= min_lines:
-        raise ValueError("gram_lines must lie between 1 and min_lines.")
+        gram_lines = min(run_lines, 2)
+    if not 1 <= gram_lines <= run_lines:
+        raise ValueError("gram_lines must lie between 1 and the fewest lines of a block.")
 
     def delete(rows: DataFrame, found: Column) -> DataFrame:
         lines, runs = F.split(text_col, "\n"), F.col("removed_runs")
-        located = F.when(found.isNotNull(), _line_ranges(lines, found["repeated"]))
-        rows = rows.withColumn("removed_runs", F.coalesce(located, F.array().cast(_RUNS)))
-        removed = F.aggregate(runs, F.lit(0), lambda total, run: total + run["end"] - run["start"])
-        text = F.when(F.size(runs) > 0, _without(lines, runs)).otherwise(F.col(text_col))
-        return rows.withColumns({text_col: text, "removed_lines": removed.cast("bigint")})
-
-    findings = _repeated_lines(keyed_texts(docs, id_col, text_col), min_lines, gram_lines)
-    return apply_findings(docs, findings, id_col, text_col, delete)
 
+        def ranges(numbers: Column) -> Column:
+            located = F.when(F.size(numbers) > 0, _line_ranges(lines, numbers))
+            return F.coalesce(located, F.array().cast(_RUNS))
 
-def _repeated_lines(texts: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
-    """The `repeated` lines of each document that has any, numbered among its non-blank lines."""
-    reach, position = min_lines - gram_lines, F.col("position")
-    winnowed = let(_line_hashes(F.col("text")), lambda hashes: _winnow(hashes, gram_lines, reach))
-    with Workspace(texts.sparkSession) as workspace:
-        fingerprints = workspace.table(texts.select(*DOCUMENT, F.inline(winnowed)))
+        rows = rows.withColumn("removed_runs", ranges(found["repeated"]))
+        removed = F.aggregate(runs, F.lit(0), lambda total, run: total + run["end"] - run["start"])
+        columns = {
+            text_col: F.when(F.size(runs) > 0, _without(lines, runs)).otherwise(F.col(text_col)),
+            "removed_lines": removed.cast("bigint"),
+            "copied_blocks": ranges(found["copied"]),
+        }
+        return rows.withColumns(columns)
+
+    with Workspace(docs.sparkSession) as workspace:
+        hashes = _line_hashes(F.col("text")).alias("hashes")
+        hashed = workspace.table(keyed_texts(docs, id_col, text_col).select(*DOCUMENT, hashes))
+        blocks = _copied_lines(hashed, run_lines, gram_lines, workspace)
         if min_lines == 1:
-            later = with_first_place(fingerprints, "gram").where(is_later())
-            return keep(_by_document(later, "position"))
-
-        matches = with_first_place(fingerprints, "gram", "before", "after").where(is_later())
-        extents = {"back": _agreeing_lines("before"), "ahead": _agreeing_lines("after")}
-        matches = workspace.table(matches.withColumns(extents).drop("first"))
-
-        start, end = position - F.col("back"), position + gram_lines + F.col("ahead")
-        runs = matches.where(end - start >= min_lines).select(*DOCUMENT, start, end)
-        others = with_first_place(_unmatched_windows(matches, reach), "window").where(is_later())
-        runs = runs.union(others.select(*DOCUMENT, position, position + min_lines))
-        lines = runs.toDF(*DOCUMENT, "start", "end").withColumn(
-            "line", F.explode(F.sequence("start", F.col("end") - 1))
-        )
-        return keep(_by_document(lines, "line"))
+            findings = keep(_with_single_lines(hashed, workspace.table(blocks), workspace))
+        else:
+            findings = keep(blocks.withColumn("repeated", F.col("copied")))
+    return apply_findings(docs, findings, id_col, text_col, delete)
 
 
-def _by_document(lines: DataFrame, number: str) -> DataFrame:
-    return lines.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set(number)).alias("repeated"))
+def _copied_lines(
+    hashed: DataFrame, min_lines: int, gram_lines: int, workspace: Workspace
+) -> DataFrame:
+    """Each document's lines that were `copied` in a run, numbered among its non-blank lines."""
+    reach, position = min_lines - gram_lines, F.col("position")
+    winnowed = _winnow(F.col("hashes"), gram_lines, reach)
+    fingerprints = workspace.table(hashed.select(*DOCUMENT, F.inline(winnowed)))
+    matches = with_first_place(fingerprints, "gram", "before", "after").where(is_later())
+    extents = {"back": _agreeing_lines("before"), "ahead": _agreeing_lines("after")}
+    matches = workspace.table(matches.withColumns(extents).drop("first"))
+
+    start, end = position - F.col("back"), position + gram_lines + F.col("ahead")
+    runs = matches.where(end - start >= min_lines).select(*DOCUMENT, start, end)
+    others = with_first_place(_unmatched_windows(matches, reach), "window").where(is_later())
+    runs = runs.union(others.select(*DOCUMENT, position, position + min_lines))
+    lines = runs.toDF(*DOCUMENT, "start", "end").withColumn(
+        "line", F.explode(F.sequence("start", F.col("end") - 1))
+    )
+    return lines.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set("line")).alias("copied"))
+
+
+def _with_single_lines(hashed: DataFrame, blocks: DataFrame, workspace: Workspace) -> DataFrame:
+    """The `copied` lines and all `repeated` ones of each document that has any.
+
+    No copied line is a first occurrence, so the others need only be compared with each other.
+    """
+    copied, single = (F.coalesce(name, F.array()) for name in ("copied", "single"))
+    others = F.transform(
+        F.array_except(indexes(F.size("hashes")), copied),
+        lambda at: F.struct(at.alias("position"), F.col("hashes")[at].alias("line")),
+    )
+    left = hashed.join(blocks, DOCUMENT, "left").select(*DOCUMENT, F.inline(others))
+    left = workspace.table(left)
+    later = with_first_place(left, "line").where(is_later())
+    singles = later.groupBy(*DOCUMENT).agg(F.collect_set("position").alias("single"))
+    repeated = F.sort_array(F.concat(copied, single)).alias("repeated")
+    return blocks.join(singles, DOCUMENT, "full").select(*DOCUMENT, "copied", repeated)
 
 
 def _line_hashes(text: Column) -> Column:

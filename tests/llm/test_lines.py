@@ -81,6 +81,18 @@ def test_single_lines_and_pairs_are_removed_by_default(spark):
     assert rows_of(result, "doc_id", "text") == list(enumerate(expected))
 
 
+def test_the_query_tells_copied_blocks_from_lines_that_were_met_apart(spark, tmp_path):
+    texts = ["a\nb\nc\nd", "d\nc\nb\nown", "d\nmore\na\nb\n\nc\nend", "a\nb"]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.line_dedup(spark, str(tmp_path)).orderBy("doc_id")
+    assert result.select("text", "removed_runs", "copied_blocks").collect() == [
+        (texts[0], [], []),
+        ("own", [(0, 3)], []),
+        ("more\nend", [(0, 1), (2, 6)], [(2, 6)]),
+        ("", [(0, 2)], []),
+    ]
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 
