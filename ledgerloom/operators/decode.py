@@ -237,6 +237,12 @@ def responses_of(items: DataFrame) -> DataFrame:
     return items.where(_opens_page()).select(*RESPONSE, "outcome", "error_message").distinct()
 
 
+def noteworthy(items: DataFrame) -> DataFrame:
+    """The few items that `responses_of` and `unsound` need: each page's first, and the unsound."""
+    kept = items.where(_opens_page() | F.col("reason").isNotNull())
+    return kept.select(*RESPONSE, "outcome", "error_message", "item_index", "reason", "item")
+
+
 def native_fetches(items: DataFrame) -> DataFrame:
     """One row per response of the ETH feed; `saved` counts its sound items, null if it failed."""
     copies = F.count_if(_opens_page())

@@ -63,7 +63,7 @@ def fetch_and_sync_cycle(
 def _current_changes(raw: Store, feed: Feed, cursor: datetime | None) -> DataFrame:
     """The current documents, which alone an ingest maintains, that may be past the cursor."""
     documents = raw.read(feed.source)
-    changed = incremental_extract(documents, feed, cursor)
+    changed = incremental_extract(raw.outline(feed.source), feed, cursor)
     return current_documents(narrowed(documents, changed, feed.key), feed.key)
 
 

@@ -23,6 +23,7 @@ from ledgerloom.schemas import (
     UNSOUND_ITEMS,
     Table,
 )
+from ledgerloom.session import in_parallel
 from ledgerloom.sources.parquet import literal_rows
 from ledgerloom.sources.scratch import Scratch, materialize
 from ledgerloom.sources.store import Marks, Replace, Store, Upsert
@@ -127,15 +128,18 @@ def ingest_wallet_fetches(
     """
     with Scratch(raw.spark) as scratch:
         items = scratch.table(native_items(responses))
+        # About one row per page each, and read several times.
+        digests = decode.native_fetches(items), decode.noteworthy(items)
+        fetches, notes = in_parallel(raw.spark, scratch.table, digests)
         transfers = decode.native_transfers(items)
         changes = raw_store.upsert_raw_transactions(raw.read(RAW_TRANSACTIONS), transfers)
         raw.commit(
             Upsert(RAW_TRANSACTIONS, changes),
-            _fetch_counts(decode.native_fetches(items), raw),
-            *quarantine(items),
+            _fetch_counts(fetches, raw),
+            *quarantine(notes),
             marks=marks,
         )
-        outcomes = _count_outcomes(items)
+        outcomes = _count_outcomes(notes)
     log.info("Ingested responses: %s", outcomes)
     return outcomes
 
