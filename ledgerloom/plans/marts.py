reload_and_rebuild_marts: compute each table once and reuse it

Symptom: After a reload, every read of the wallets merged the old table with a change set of nearly the same size. A first build wrote the staged rows twice, and the checks rescanned them under three names.
Fix: The reload writes the wallets whole, a first build uses the append table's files as its staged rows, and checks that apply one rule to the same values are counted once. All ten models and 45 check results are still published.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1012 -> 871 s, shuffle 2.87 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 6.25 -> 4.65 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 3639 -> 2851 s, shuffle 23.30 -> 21.65 GB, spill 0.00 -> 0.00 GB, read 38.41 -> 28.96 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 1074 -> 907 s, shuffle 2.78 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 4.50 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -131,7 +131,8 @@ def build_marts(
     The wallet marts are replaced whole, and the two incremental marts updated, in one commit.
     Every model can afterwards be queried under its name in the session.
     """
-    views = _views(wallets, materialize(staging.stage_transactions(transactions)))
+    staged, appended = _stage_and_append(transactions, marts, as_of)
+    views = _views(wallets, staged)
     first_open = _first_open_date(marts)
 
     def wallet_marts() -> list[Write]:
@@ -147,7 +148,7 @@ def build_marts(
         return [marts.prepare(Upsert(DAILY_SUMMARY, summary))]
 
     def append_mart() -> list[Write]:
-        return [marts.prepare(append_write(views["stg_transactions"], marts, as_of))]
+        return [marts.prepare(appended)]
 
     def timeline() -> DataFrame:
         return transaction_timeline(views["stg_transactions"])
@@ -160,6 +161,21 @@ def build_marts(
     return published
 
 
+def _stage_and_append(
+    transactions: DataFrame, marts: Store, as_of: datetime
+) -> tuple[DataFrame, Write]:
+    """The staged rows, written down, and the write that extends the append table.
+
+    A first build appends every staged row, so there one set of files serves as both.
+    """
+    staged = staging.stage_transactions(transactions)
+    if marts.has(TRANSACTIONS_APPEND):
+        staged = materialize(staged)
+        return staged, append_write(staged, marts, as_of)
+    appended = marts.prepare(append_write(staged, marts, as_of))
+    return appended.rows.select(*STAGED_TRANSACTION), appended
+
+
 def with_sources(
     built: Mapping[str, DataFrame], wallets: DataFrame, transactions: DataFrame
 ) -> dict[str, DataFrame]:

@@ -3,28 +3,35 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from ledgerloom.plans import cycles, ingest
+from ledgerloom.plans import cycles, ingest, marts, sync
+from ledgerloom.quality import checks
 from ledgerloom.schemas import (
     DWH_TRANSACTIONS,
+    DWH_WALLETS,
     EXPLORER_RESPONSES,
     FAILED_RESPONSES,
     RAW_TRANSACTIONS,
     RAW_WALLETS,
     SYNC_STATE,
+    TRANSACTIONS_APPEND,
     UNSOUND_ITEMS,
 )
 from ledgerloom.sources.explorer import replay_all
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.store import Replace, Store, Upsert
 from tests.support import (
     NOW,
     A,
     B,
+    C,
     at,
+    executed_plan,
     frame,
     item,
     response,
     rows_of,
     settings,
+    staged,
     transfer,
     write_snapshot,
 )
@@ -100,3 +107,55 @@ def test_an_ingest_notes_its_pages_without_reading_all_items_each_time(spark, st
     unsound = rows_of(store.read(UNSOUND_ITEMS), "response_id", "item_index", "reason")
     assert unsound == [(2, 0, "missing_hash"), (2, 2, "bad_value")]
     assert rows_of(store.read(RAW_WALLETS), "address", "transaction_count") == [(A, LARGE), (B, 0)]
+
+
+def test_reloaded_wallets_are_read_without_a_join(spark, store):
+    stored = [{"id": id, "address": address} for id, address in enumerate([A, A, B, None], 1)]
+    store.commit(Replace(DWH_WALLETS, frame(spark, DWH_WALLETS, stored)))
+    documents = [
+        {"doc_id": f"w{n}", "address": address, "transaction_count": n}
+        for n, address in enumerate([A, A, C, None, ""], 1)
+    ]
+    raw = frame(spark, RAW_WALLETS, documents), frame(spark, RAW_TRANSACTIONS, [])
+    sync.full_reload(*raw, store, NOW)
+    wallets = store.read(DWH_WALLETS)
+    columns = wallets.id > 4, "address", "transaction_count", "loaded_at"
+    assert rows_of(wallets, *columns) == [
+        (False, A, 1, NOW),
+        (False, A, 1, NOW),
+        (False, B, None, None),
+        (False, None, None, None),
+        (True, C, 3, NOW),
+    ]
+    assert "Join" not in executed_plan(wallets)
+
+
+def test_a_first_build_writes_the_staged_rows_once(spark, store):
+    ledger = [transfer(1), transfer(2, hash="h1"), transfer(3, None, time=None, hash=None)]
+    warehouse = frame(spark, DWH_WALLETS, []), frame(spark, DWH_TRANSACTIONS, ledger)
+    view = marts.build_marts(*warehouse, store, NOW, checks=[])["stg_transactions"]
+    expected = staged(spark, ledger)
+    assert (view.dtypes, rows_of(view)) == (expected.dtypes, rows_of(expected))
+    assert set(view.inputFiles()) == set(store.read(TRANSACTIONS_APPEND).inputFiles())
+
+
+def test_views_that_pass_a_column_on_share_its_checks(spark):
+    rows = materialize(spark.range(LARGE).selectExpr("nullif(id, 0) as key", "id % 2 as odd"))
+    relations = {
+        "table": rows,
+        "view": rows.withColumn("added", rows.odd + 1),
+        "filtered": rows.where("key is not null"),
+        "replaced": rows.withColumn("key", rows.odd),
+        "doubled": rows.union(rows),
+    }
+
+    def failures(*names: str) -> list[int]:
+        rules = [rule for name in names for rule in checks.not_null(name, "key")]
+        rules += [checks.accepted_values(name, "odd", [n]) for n, name in enumerate(names, 1)]
+        return [result["failures"] for result in checks.run_checks(relations, rules)]
+
+    assert failures("table", "view") == [1, 1, 1, 2]
+    assert failures("table", "filtered", "replaced", "doubled")[:4] == [1, 0, 0, 2]
+    rules = checks.not_null("table", "key", "odd") + checks.not_null("view", "key")
+    with at_most_passes(spark, 1):
+        checks.run_checks(relations, rules)
