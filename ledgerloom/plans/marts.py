@@ -29,7 +29,7 @@ from ledgerloom.schemas import (
 )
 from ledgerloom.session import in_parallel
 from ledgerloom.sources.parquet import literal_rows
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import Scratch, materialize
 from ledgerloom.sources.store import Append, Marks, Prepared, Replace, Store, Upsert, Write
 
 # How each stored model is built; the other six are views.
@@ -242,14 +242,15 @@ def repair_daily_summary(transactions: DataFrame, marts: Store, as_of: datetime)
     """Rewrite just the dates on which rows start or stop counting, so as to equal a full build.
 
     Loads reach the warehouse whole and in time order. So a repair reads only the rows from the
-    newest load that the last one saw, and those without a load time.
+    newest load that the last one saw, and those without a load time. It picks them out once.
     """
-    loaded_at = F.col("loaded_at")
-    if seen := marts.mark(_REPAIRED_THROUGH):
-        since = instant(datetime.fromisoformat(seen))
-        transactions = transactions.where(loaded_at.isNull() | (loaded_at >= since))
-    newest = transactions.where(loaded_at <= instant(as_of)).agg(F.max(loaded_at)).first()[0]
-    changes = restage_write(transactions, marts)
+    loaded_at, loads = F.col("loaded_at"), transactions
+    with Scratch(marts.spark) as scratch:
+        if seen := marts.mark(_REPAIRED_THROUGH):
+            since = instant(datetime.fromisoformat(seen))
+            loads = scratch.table(transactions.where(loaded_at.isNull() | (loaded_at >= since)))
+        newest = loads.where(loaded_at <= instant(as_of)).agg(F.max(loaded_at)).first()[0]
+        changes = restage_write(loads, marts)
     marks = REPAIRED | {_REPAIRED_THROUGH: newest.isoformat() if newest else seen}
     marts.commit(changes, repair_write(changes.rows, marts, as_of), marks=marks)
 
@@ -268,6 +269,10 @@ def repair_write(changes: DataFrame, marts: Store, as_of: datetime) -> Upsert:
 
     Commit it with the marks `REPAIRED`.
     """
+    if not (marts.has(SUMMARIZED_ROWS) or marts.has(DAILY_SUMMARY)):
+        # The changes are all rows and no date is replaced, so the dates need not be looked up.
+        summary = models.daily_summary(models.daily_transactions(changes), as_of)
+        return Upsert(DAILY_SUMMARY, summary)
     unverified = _unverified_dates(marts)
     dates = sorted({*incremental.touched_dates(changes), *unverified})
     rows = incremental.rows_on(dates, marts.read(SUMMARIZED_ROWS), changes)

@@ -3,9 +3,12 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pytest
+
 from ledgerloom.plans import cycles, ingest, marts, sync
 from ledgerloom.quality import checks
 from ledgerloom.schemas import (
+    DAILY_SUMMARY,
     DWH_TRANSACTIONS,
     DWH_WALLETS,
     EXPLORER_RESPONSES,
@@ -28,6 +31,7 @@ from tests.support import (
     executed_plan,
     frame,
     item,
+    on,
     response,
     rows_of,
     settings,
@@ -159,3 +163,36 @@ def test_views_that_pass_a_column_on_share_its_checks(spark):
     rules = checks.not_null("table", "key", "odd") + checks.not_null("view", "key")
     with at_most_passes(spark, 1):
         checks.run_checks(relations, rules)
+
+
+def summary_of(store):
+    return rows_of(store.read(DAILY_SUMMARY), "transaction_date", "transaction_count", "updated_at")
+
+
+def test_a_first_repair_does_not_look_up_its_dates(spark, store):
+    ledger = materialize(frame(spark, DWH_TRANSACTIONS, map(transfer, range(LARGE))))
+    with at_most_passes(spark, 3):
+        marts.repair_daily_summary(ledger, store, NOW)
+    assert summary_of(store) == [(on("01-01"), LARGE, NOW)]
+
+
+def test_a_later_repair_reads_the_warehouse_once(spark, store):
+    first = [transfer(0, loaded_at=at("01-04"))]
+    marts.repair_daily_summary(frame(spark, DWH_TRANSACTIONS, first), store, at("01-05"))
+    superseded = [transfer(id, hash="h0") for id in range(2, LARGE)]
+    late = transfer(1, time="01-02", loaded_at=NOW)
+    ledger = materialize(frame(spark, DWH_TRANSACTIONS, [*first, *superseded, late]).coalesce(1))
+    with settings(spark, {"spark.sql.parquet.filterPushdown": "false"}), at_most_passes(spark, 1):
+        marts.repair_daily_summary(ledger, store, NOW)
+    assert summary_of(store) == [(on("01-01"), 1, at("01-05")), (on("01-02"), 1, NOW)]
+
+
+@pytest.mark.parametrize("first_rows", [0, 3])
+def test_repairs_of_empty_undated_untimed_and_repeated_rows(spark, store, first_rows):
+    ledger = [transfer(1, time=None), transfer(2, None, hash=None), transfer(3, hash=None)]
+    marts.repair_daily_summary(frame(spark, DWH_TRANSACTIONS, ledger[:first_rows]), store, NOW)
+    assert summary_of(store) == ([(on("01-01"), 1, NOW)] if first_rows else [])
+    untimed = transfer(4, time="01-02", loaded_at=None)
+    ledger = [ledger[0], untimed, untimed, transfer(5, time="01-03", hash="h1")]
+    marts.repair_daily_summary(frame(spark, DWH_TRANSACTIONS, ledger), store, at("04-02"))
+    assert summary_of(store)[-2:] == [(on(day), 1, at("04-02")) for day in ("01-02", "01-03")]
